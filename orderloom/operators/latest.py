@@ -1,0 +1,17 @@
+"""The newest version of each key."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def latest_per_key(rows: DataFrame, key: Sequence[str], version: Sequence[str]) -> DataFrame:
+    """Keep the row with the highest ``version`` columns for each ``key``.
+
+    As an aggregate, it reduces a key to one row per task before the shuffle, however many versions
+    the key has.
+    """
+    values = [name for name in rows.columns if name not in key]
+    newest = F.max_by(F.struct(*values), F.struct(*version))
+    return rows.groupBy(*key).agg(newest.alias("newest")).select(*key, "newest.*")

@@ -1,0 +1,2 @@
+-- uses: known_orders = load_orders, judged_lines
+SELECT * FROM settled_headers UNION ALL BY NAME SELECT * FROM judged_lines
