@@ -16,9 +16,10 @@ def parse_amount(text: Column | str) -> Column:
     text that is no ASCII decimal number and for more than ten digits.
     """
     number = F.regexp_extract(repair_digits(without(text, ",")), _NUMBER, 1)
-    # The decimal cast expands exponents in full: it stalls on 1E-99999999 and refuses 0E50.
-    vanishes = F.upper(text).contains("E") & (F.abs(number.try_cast("double")) < 0.25)
-    return F.when(vanishes, "0").otherwise(number).try_cast(AMOUNT)
+    # The decimal cast expands exponents in full and stalls or fails on extreme ones, so those are settled first.
+    magnitude = F.abs(number.try_cast("double"))
+    in_range = F.when(magnitude < 0.25, "0").when(magnitude < 1e11, number)
+    return F.when(number.isNull() | ~number.contains("E"), number).otherwise(in_range).try_cast(AMOUNT)
 
 
 def is_invalid_amount(text: Column | str, amount: Column | str) -> Column:

@@ -8,6 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from orderloom.operators.sizes import is_small
 from orderloom.session import shuffle_partitions
 
 # A key is hot from this many rows on. The session setting overrides the default.
@@ -31,7 +32,7 @@ def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str
     if how not in _JOIN_TYPES:
         raise ValueError(f"join type must be one of {_JOIN_TYPES}, not {how!r}")
     key = [on] if isinstance(on, str) else list(on)
-    hot = {} if _is_small(table) or _is_small(rows) else _salts_per_hot_key(rows, key)
+    hot = {} if is_small(table) or is_small(rows) else _salts_per_hot_key(rows, key)
     if not hot:
         return rows.join(table, key, how)
 
@@ -42,11 +43,6 @@ def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str
     return salted.join(copies, [*key, "_salt"], how).drop("_salt")
 
 
-def _is_small(rows: DataFrame) -> bool:
-    threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= threshold
-
-
 def _fingerprint(key: Sequence[str]) -> Column:
     """Hashed as text, so that an int key and a bigint key that are equal also hash alike."""
     return F.xxhash64(*(F.col(name).cast("string") for name in key))

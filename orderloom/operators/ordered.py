@@ -14,8 +14,9 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType
+from pyspark.sql.types import ArrayType
 
+from orderloom.operators.sizes import is_small
 from orderloom.session import shuffle_partitions
 
 # Bounds the sample, the cut points and the broadcast summaries, whatever the size of the data.
@@ -70,15 +71,14 @@ def in_order(
     """
     group = _struct(per or [F.lit(0)])
     keyed = rows.withColumn("_key", F.struct(group.alias("group"), _struct(by).alias("place")))
-    cuts = _cut_points(keyed.select("_key"))
+    cuts = [] if per and is_small(rows) else _cut_points(keyed.select("_key"))
     if not cuts:
         window = Window.partitionBy(*per).orderBy(*by)
         return rows.withColumns(
             {name: f.combine(f.within_slice(window), F.lit(None)) for name, f in functions.items()}
         )
 
-    slice_number = _slice_number([cut.key for cut in cuts], keyed.schema["_key"].dataType)
-    sliced = keyed.withColumns({"_group": F.col("_key.group"), "_slice": slice_number})
+    sliced = _with_slice_number(keyed, [cut.key for cut in cuts]).withColumn("_group", F.col("_key.group"))
 
     # Only groups that were cut are summarized, which gives at most two rows per cut point.
     summaries = (
@@ -125,16 +125,19 @@ def _cut_points(keys: DataFrame) -> list[Row]:
     return [point for earlier, point in pairwise(points) if point.group_hash == earlier.group_hash]
 
 
-def _slice_number(cuts: Sequence[str], key_type: DataType) -> Column:
-    """How many ``cuts`` are at or below the row's key, by descending a binary search tree."""
-    strides = [1 << level for level in reversed(range(len(cuts).bit_length()))]
-    levels = ",".join(f"[{','.join(cuts[stride - 1 :: 2 * stride])}]" for stride in strides)
-    tree = F.from_json(F.lit(f"[{levels}]"), ArrayType(ArrayType(key_type)))
+def _with_slice_number(keyed: DataFrame, cuts: Sequence[str]) -> DataFrame:
+    """Add ``_slice``, the number of ``cuts`` at or below the row's key, by binary search.
 
-    def descend(node: Column, level: Column) -> Column:
-        return node * 2 + F.when(F.col("_key") >= F.get(level, node), 1).otherwise(0)
-
-    return F.coalesce(F.aggregate(tree, F.lit(0), descend), F.lit(0))
+    Each step is a projection of its own, which Spark compiles; a loop in an expression it would not.
+    """
+    keys_type = ArrayType(keyed.schema["_key"].dataType)
+    node = F.col("_slice")
+    sliced = keyed.withColumn("_slice", F.lit(0))
+    for level in reversed(range(len(cuts).bit_length())):
+        stride = 1 << level
+        pivots = F.from_json(F.lit(f"[{','.join(cuts[stride - 1 :: 2 * stride])}]"), keys_type)
+        sliced = sliced.withColumn("_slice", node * 2 + F.when(F.col("_key") >= F.get(pivots, node), 1).otherwise(0))
+    return sliced
 
 
 def _struct(columns: Sequence[Column | str]) -> Column:

@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.functions.amounts import total, total_or_zero
@@ -104,17 +104,19 @@ def invoice_audit_sample(invoices: DataFrame, interval: int, start: int) -> Data
     Positive amounts are laid end to end in key order, so the draw can be repeated, a row's chance
     grows with its amount, and every amount of at least ``interval`` is chosen.
     """
-    if interval < 1 or start < 1:
-        raise ValueError("interval and start must be at least 1")
-
-    def points_up_to(units: Column) -> Column:
-        return F.when(units >= start, F.call_function("div", units - start, F.lit(interval)) + 1).otherwise(0)
-
+    if not 1 <= start <= interval:
+        raise ValueError("start must lie between 1 and the interval")
     charges = invoices.where(F.col("inv_amount") > 0).select("inv_reference", "inv_seq", "inv_amount")
-    end = F.col("cumulative_amount")
+
+    # Decimal division is slow, so it is left to sums that outgrow a bigint.
+    past_start = F.col("cumulative_amount") - start
+    past_point = F.coalesce(
+        F.pmod(past_start.try_cast("bigint"), F.lit(interval)), F.pmod(past_start, F.lit(interval)).cast("bigint")
+    )
+    n_hits = F.call_function("div", F.col("inv_amount").cast("bigint") - past_point + (interval - 1), F.lit(interval))
     return (
         in_order(charges, by=["inv_reference", "inv_seq"], cumulative_amount=running_sum("inv_amount"))
-        .withColumn("cumulative_amount", end.cast(TOTAL))
-        .withColumn("n_hits", points_up_to(end) - points_up_to(end - F.col("inv_amount")))
+        .withColumn("cumulative_amount", F.col("cumulative_amount").cast(TOTAL))
+        .withColumn("n_hits", n_hits)
         .where(F.col("n_hits") > 0)
     )

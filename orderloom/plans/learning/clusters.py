@@ -121,5 +121,6 @@ def _cluster(points: DataFrame, k: int, name: str) -> DataFrame:
     """Replace the column ``features`` by the number of the nearest of ``k`` centres."""
     if points.isEmpty():
         return points.drop("features").withColumn(name, F.lit(0))
-    model = KMeans(k=k, seed=1, maxIter=50, tol=0.01, predictionCol=name).fit(points)
+    # The block solver fails when there are fewer distinct points than centres.
+    model = KMeans(k=k, seed=1, maxIter=50, tol=0.01, solver="row", predictionCol=name).fit(points)
     return model.transform(points).drop("features")

@@ -48,31 +48,32 @@ class UpdateMerge:
             .where(F.zeroifnull("n_namesakes") <= 1)
             .withColumn("highest", stored.agg(F.max("supplier_id")).scalar())
         )
-        changes = _numbered_on(resolved, "supplier_id", by=["supplier_name"])
-        return stage(self._apply(SUPPLIERS, changes))
+        return stage(self._apply(SUPPLIERS, _numbered_on(resolved, "supplier_id", by=["supplier_name"])))
 
     @cached_property
     def orders(self) -> DataFrame:
         """The latest acceptable header of an order replaces the stored one, nulls included."""
-        return self._apply(ORDERS, self._order_changes)
+        latest = latest_per_key(rules.accepted(self._headers), ["order_ref"], VERSION)
+        return self._combine(ORDERS, latest, latest.join(self._stored.orders, "order_ref", "left_anti"))
 
     @cached_property
     def order_lines(self) -> DataFrame:
         """The merged lines, each pointing to the invoice row that its latest update restated or added."""
-        links = self._billed_changes.select(*ORDER_LINES.key, F.struct(*INVOICES.key).alias("link"))
-        changes = self._line_changes.join(links, list(ORDER_LINES.key), "left")
-        return self._apply_lines(stage(changes.withColumn("stored_link", F.coalesce("link", "stored_link"))))
+        billed = self._billed_changes.withColumns({"link": F.struct(*INVOICES.key), "inserted": F.col("new_line")})
+        unbilled = self._line_changes.where(F.isnull("inv_reference"))
+        return self._apply(ORDER_LINES, _as_lines(billed).union(_as_lines(unbilled)))
 
     @cached_property
     def order_lines_with_stored_links(self) -> DataFrame:
         """The merged lines for use with the stored invoices: links stay as they were, new lines have none."""
-        return self._apply_lines(self._line_changes)
+        return self._apply(ORDER_LINES, _as_lines(self._line_changes))
 
     @cached_property
     def invoices(self) -> DataFrame:
         """An update restates its line's invoice row if the base is the same, and otherwise adds one."""
         changes = self._billed_changes.select(*INVOICES.columns, *VERSION, "inserted")
-        return self._apply(INVOICES, latest_per_key(changes, [*INVOICES.key, "inserted"], VERSION))
+        restated = latest_per_key(changes.where(~F.col("inserted")), INVOICES.key, VERSION)
+        return self._combine(INVOICES, restated, changes.where("inserted"))
 
     def rejected_suppliers(self) -> DataFrame:
         """The updates whose supplier details cannot be stored, or whose name several suppliers bear."""
@@ -93,27 +94,15 @@ class UpdateMerge:
     def _headers(self) -> DataFrame:
         return stage(rules.judge_headers(self._updates, self.suppliers, self._ref_width))
 
-    @cached_property
-    def _stored_orders_mentioned(self) -> DataFrame:
-        """The stored orders that a header or a line of the batch refers to."""
-        mentioned = self._updates.select(F.substring("order_ref", 1, self._ref_width).alias("order_ref")).distinct()
-        return stage(self._stored.orders.select("order_ref").join(mentioned, "order_ref", "left_semi"))
-
-    @cached_property
-    def _order_changes(self) -> DataFrame:
-        latest = latest_per_key(rules.accepted(self._headers), ["order_ref"], VERSION)
-        known = self._stored_orders_mentioned.withColumn("known", F.lit(True))
-        return stage(latest.join(known, "order_ref", "left").withColumn("inserted", F.isnull("known")))
-
     @cached_property
     def _lines(self) -> DataFrame:
-        parents = rules.accepted(self._headers).select("order_ref").union(self._stored_orders_mentioned).distinct()
-        judged = rules.judge_lines(self._updates, parents, self._ref_width)
-        return stage(judged.withColumn("raw", F.when(F.isnotnull("reason"), F.col("raw"))))
+        amended = rules.accepted(self._headers).select("order_ref").distinct()
+        order_refs = self._stored.orders.select("order_ref").union(amended)
+        return stage(rules.judge_lines(self._updates, order_refs, self._ref_width))
 
     @cached_property
     def _line_changes(self) -> DataFrame:
-        """The latest update of each line with its ``ord_line_seq``, and the ``stored_link`` to its invoice.
+        """The latest update of each line with its ``ord_line_seq``, and the stored ``link`` to its invoice.
 
         Where an order holds a line id several times, the last of those rows is restated.
         """
@@ -124,44 +113,45 @@ class UpdateMerge:
             .groupBy(*_LINE_IDENTITY)
             .agg(
                 F.max("ord_line_seq").alias("ord_line_seq"),
-                F.max_by(F.struct(*INVOICES.key), "ord_line_seq").alias("stored_link"),
+                F.max_by(F.struct(*INVOICES.key), "ord_line_seq").alias("link"),
             )
         )
         highest = siblings.groupBy("order_ref").agg(F.max("ord_line_seq").alias("highest"))
         latest = latest_per_key(lookup(lines, highest, "order_ref"), _LINE_IDENTITY, VERSION)
         resolved = stage(latest.join(siblings, _LINE_IDENTITY, "left"))
-        return stage(_numbered_on(resolved, "ord_line_seq", per=["order_ref"], by=["order_ref_line_id"]))
+        return _numbered_on(resolved, "ord_line_seq", per=["order_ref"], by=["order_ref_line_id"])
 
     @cached_property
     def _billed_changes(self) -> DataFrame:
         """The line changes that carry an invoice, each with the key of the invoice row it is about."""
-        billed = self._line_changes.where(F.isnotnull("inv_reference")).drop("inserted")
-        stored = self._stored.invoices.select(*INVOICES.key)
-        siblings = stage(lookup(stored, billed.select("inv_reference").distinct(), "inv_reference", "left_semi"))
+        same_base = F.col("link.inv_reference") == F.col("inv_reference")
+        billed = (
+            self._line_changes.where(F.isnotnull("inv_reference"))
+            .withColumnRenamed("inserted", "new_line")
+            .withColumn("linked_seq", F.when(same_base, F.col("link.inv_seq")))
+        )
+        bases = rules.accepted(self._lines).select("inv_reference").distinct()
+        siblings = stage(lookup(self._stored.invoices.select(*INVOICES.key), bases, "inv_reference", "left_semi"))
         highest = siblings.groupBy("inv_reference").agg(F.max("inv_seq").alias("highest"))
-
-        # Joining on the update's base and on the line's stored link finds a row only if they agree.
-        restatable = siblings.withColumn("stored_link", F.struct(*INVOICES.key))
-        resolved = stage(lookup(lookup(billed, highest, "inv_reference"), restatable, ["inv_reference", "stored_link"]))
-        return stage(_numbered_on(resolved, "inv_seq", per=["inv_reference"], by=["order_ref", "ord_line_seq"]))
-
-    def _apply_lines(self, changes: DataFrame) -> DataFrame:
-        return self._apply(ORDER_LINES, changes.select(*ORDER_LINES.key, *rules.LINE_FIELDS, "stored_link.*", "inserted"))
+        linked = siblings.withColumn("linked_seq", F.col("inv_seq"))
+        resolved = stage(lookup(lookup(billed, highest, "inv_reference"), linked, ["inv_reference", "linked_seq"]))
+        return _numbered_on(resolved, "inv_seq", per=["inv_reference"], by=["order_ref", "ord_line_seq"])
 
     def _apply(self, spec: TableSpec, changes: DataFrame) -> DataFrame:
-        """Restate stored rows and append new ones; ``changes`` has each key once, and a flag ``inserted``."""
-        restated = changes.where(~F.col("inserted")).select(*spec.key, F.struct(*spec.values).alias("new"))
+        return self._combine(spec, changes.where(~F.col("inserted")), changes.where("inserted"))
+
+    def _combine(self, spec: TableSpec, restated: DataFrame, added: DataFrame) -> DataFrame:
+        """The stored rows with the values of the ``restated`` row of their key, and then the ``added`` rows."""
         new = F.col("new")
         differs = new.isNotNull() & reduce(or_, (~new[name].eqNullSafe(F.col(name)) for name in spec.values))
         values = {name: F.when(new.isNotNull(), new[name]).otherwise(F.col(name)) for name in spec.values}
         kept = (
             getattr(self._stored, spec.name)
-            .join(restated, list(spec.key), "left")
+            .join(restated.select(*spec.key, F.struct(*spec.values).alias("new")), list(spec.key), "left")
             .withColumns(values | {"change": F.when(differs, "updated").otherwise("unchanged")})
         )
-        added = self._stamp.apply(changes.where("inserted"), spec).withColumn("change", F.lit("inserted"))
-        columns = (*spec.columns, *spec.audit_columns, "change")
-        return kept.select(*columns).union(added.select(*columns))
+        columns = (*spec.columns, *spec.audit_columns)
+        return kept.select(*columns, "change").union(self._stamp.apply(added, spec).select(*columns, F.lit("inserted")))
 
 
 def _numbered_on(resolved: DataFrame, number: str, *, by: Sequence[str], per: Sequence[str] = ()) -> DataFrame:
@@ -170,3 +160,7 @@ def _numbered_on(resolved: DataFrame, number: str, *, by: Sequence[str], per: Se
     new = in_order(resolved.where(F.isnull(number)).drop(number), per=per, by=by, **{number: row_number()})
     new = new.withColumns({number: F.col(number) + F.zeroifnull("highest"), "inserted": F.lit(True)})
     return known.unionByName(new).drop("highest")
+
+
+def _as_lines(changes: DataFrame) -> DataFrame:
+    return changes.select(*ORDER_LINES.key, *rules.LINE_FIELDS, "link.*", "inserted")

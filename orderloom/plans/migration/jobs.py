@@ -6,7 +6,6 @@ stopped or refused leaves the earlier tables in place, and can simply be run aga
 
 from __future__ import annotations
 
-from collections import Counter
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -16,7 +15,6 @@ from orderloom.model import INVOICES, ORDER_LINES, ORDERS, REF_WIDTH, SUPPLIERS,
 from orderloom.plans.feed.jobs import stage_extract
 from orderloom.plans.integrity.checks import count_violations
 from orderloom.plans.migration.load import FeedLoad
-from orderloom.plans.migration.rules import ORPHAN
 from orderloom.plans.reports.jobs import export_all_reports
 from orderloom.sources.feed import Extract
 from orderloom.sources.scratch import stage
@@ -84,7 +82,13 @@ def quarantine_rejects(feed: DataFrame, output: str, ref_width: int = REF_WIDTH)
 
 def without_fatal_rows(feed: DataFrame, rejects: DataFrame) -> DataFrame:
     """The part of a refused feed that can be submitted again as it is."""
-    return feed.join(stage(rejects.where("fatal").select("src_row")), "src_row", "left_anti")
+    return feed.join(rejects.where("fatal").select("src_row"), "src_row", "left_anti")
+
+
+def refuse_if_malformed(extract: Extract) -> None:
+    """Raise :class:`LoadRefused` if an extract has unreadable lines, which a strict load must not leave out."""
+    if n_malformed := extract.malformed.count():
+        raise LoadRefused({"extract:malformed_line": n_malformed}, n_malformed, extract.malformed)
 
 
 def migrate_and_report(
@@ -106,18 +110,11 @@ def migrate_and_report(
 
 
 def _refuse_if_any_rule_is_broken(load: FeedLoad) -> None:
-    table = F.when(F.col("row_kind") == "header", ORDERS.name).otherwise(ORDER_LINES.name)
-    own_rule = F.when(F.col("reason") != ORPHAN, F.concat_ws(":", table, "reason"))
-    supplier_rule = F.concat(F.lit(f"{SUPPLIERS.name}:"), "supplier_reason")
-    fatal = load.verdicts().where(own_rule.isNotNull() | supplier_rule.isNotNull())
-
-    # One row per pair of rules, of which there are a few dozen.
-    broken_rules, n_fatal = Counter(), 0
-    for *pair, count in fatal.groupBy(own_rule, supplier_rule).count().collect():
-        broken_rules.update({rule: count for rule in pair if rule})
-        n_fatal += count
-    if n_fatal:
-        raise LoadRefused(dict(broken_rules), n_fatal, load.rejects().where("fatal"))
+    fatal = stage(load.rejects().where("fatal"))
+    # One count per rule, and under the null rule the count over all rules.
+    counts = dict(fatal.rollup(F.concat_ws(":", "target", "reason")).agg(F.count_distinct("src_row")).collect())
+    if n_fatal := counts.pop(None, 0):
+        raise LoadRefused(counts, n_fatal, fatal)
 
 
 def _listed(counts: dict[str, int]) -> str:

@@ -60,7 +60,8 @@ class FeedLoad:
 
     def rejected_suppliers(self) -> DataFrame:
         """The feed rows whose supplier details cannot be stored."""
-        return rules.rejected(self._checked_feed.withColumn("raw", rules.raw_text()), SUPPLIERS.name, "supplier_reason")
+        judged = self._feed.withColumns({"reason": supplier_fault(), "raw": rules.raw_text()})
+        return rules.rejected(judged, SUPPLIERS.name)
 
     def rejected_headers(self) -> DataFrame:
         """The headers that give no order."""
@@ -72,31 +73,21 @@ class FeedLoad:
 
     def rejects(self) -> DataFrame:
         """One quarantine record per feed row and table that it fails to reach."""
-        judged = self._headers.unionByName(self._lines, allowMissingColumns=True)
-        suppliers = rules.rejected(judged, SUPPLIERS.name, "supplier_reason")
-        return suppliers.union(self.rejected_headers()).union(self.rejected_lines())
-
-    def verdicts(self) -> DataFrame:
-        """Every feed row once: ``row_kind``, ``reason``, ``supplier_reason`` and its cleaned amounts."""
-        shared = ("src_row", "reason", "supplier_reason")
-        invoiced = F.isnotnull("inv_reference")
-        headers = self._settled_headers.select(
-            *shared, F.lit("header").alias("row_kind"), F.col("total_amount").alias("amount")
-        )
-        lines = self._lines.select(
-            *shared,
+        return self.rejected_suppliers().union(self.rejected_headers()).union(self.rejected_lines())
+
+    def control_totals(self) -> DataFrame:
+        """Rows and amounts per kind of row that were ``loaded``, ``rejected`` or an ``orphan``."""
+        reason, invoiced = F.col("reason"), F.isnotnull("inv_reference")
+        lines = self._judged_lines.select(
             F.when(invoiced, "invoiced_line").otherwise("line").alias("row_kind"),
+            reason,
             F.col("line_amount").alias("amount"),
             F.when(invoiced, F.col("inv_amount")).alias("inv_amount"),
         )
-        return headers.unionByName(lines, allowMissingColumns=True)
-
-    def control_totals(self) -> DataFrame:
-        """Rows and amounts per kind of row that were ``loaded``, ``rejected`` or an ``orphan``."""
-        reason = F.col("reason")
+        headers = self._settled_headers.select(F.lit("header"), reason, "total_amount", F.lit(None))
         outcome = F.when(reason.isNull(), "loaded").when(reason == rules.ORPHAN, reason).otherwise("rejected")
         return (
-            self.verdicts()
+            lines.union(headers)
             .groupBy("row_kind", outcome.alias("outcome"))
             .agg(
                 F.count("*").alias("n_rows"),
@@ -105,13 +96,9 @@ class FeedLoad:
             )
         )
 
-    @cached_property
-    def _checked_feed(self) -> DataFrame:
-        return self._feed.withColumn("supplier_reason", supplier_fault())
-
     @cached_property
     def _headers(self) -> DataFrame:
-        return stage(rules.judge_headers(self._checked_feed, self.suppliers, self.ref_width))
+        return stage(rules.judge_headers(self._feed, self.suppliers, self.ref_width))
 
     @cached_property
     def _settled_headers(self) -> DataFrame:
@@ -126,12 +113,13 @@ class FeedLoad:
         return lookup(self._headers, stage(repeated), "order_ref").withColumn("reason", F.coalesce("reason", duplicate))
 
     @cached_property
-    def _lines(self) -> DataFrame:
-        """The judged lines. Only those bound for the quarantine keep their raw text."""
+    def _judged_lines(self) -> DataFrame:
         order_refs = rules.accepted(self._headers).select("order_ref").distinct()
-        judged = rules.judge_lines(self._checked_feed, order_refs, self.ref_width)
-        quarantined = F.coalesce("reason", "supplier_reason").isNotNull()
-        return stage(judged.withColumn("raw", F.when(quarantined, F.col("raw"))))
+        return rules.judge_lines(self._feed, order_refs, self.ref_width)
+
+    @cached_property
+    def _lines(self) -> DataFrame:
+        return stage(self._judged_lines)
 
     @cached_property
     def _billed_lines(self) -> DataFrame:

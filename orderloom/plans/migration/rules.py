@@ -1,8 +1,8 @@
 """Which feed rows may be stored, and as what. Full reloads and incremental merges share these rules.
 
-A *judged* row has the typed values it would be stored with, a ``reason`` that is null if it is
-acceptable, and its untouched text in the struct ``raw``. Columns that the feed has besides its 17
-text columns, such as ``src_row``, pass through.
+A *judged* row has the typed values it would be stored with and a ``reason`` that is null if it is
+acceptable. A row that may end up in a quarantine also has its untouched text in the array ``raw``.
+Columns that the feed has besides its 17 text columns, such as ``src_row``, pass through.
 """
 
 from functools import reduce
@@ -15,6 +15,7 @@ from orderloom.functions.references import parent_ref
 from orderloom.model import FEED_COLUMNS, INVOICES, ORDERS, REF_WIDTH, column_widths
 from orderloom.operators import lookup
 from orderloom.plans.feed import cleansing
+from orderloom.sources.scratch import stage
 
 LINE_FIELDS = ("line_description", "line_status", "line_amount")
 
@@ -55,13 +56,17 @@ def judge_headers(feed: DataFrame, suppliers: DataFrame, ref_width: int = REF_WI
 def judge_lines(feed: DataFrame, orders: DataFrame, ref_width: int = REF_WIDTH) -> DataFrame:
     """Judge the feed's lines as order lines, each with the fields of its invoice.
 
-    ``orders`` holds each ``order_ref`` once. In the result, ``order_ref`` is the line's order and
-    ``line_ref`` its reference as keyed. Invoice fields count only if there is an ``inv_reference``.
+    In the result, ``order_ref`` is the line's order and ``line_ref`` its reference as keyed. Invoice
+    fields count only if there is an ``inv_reference``.
+
+    The lines are joined not to ``orders`` but to the references that are missing from it. Those are
+    far fewer, so the wide feed rows need no shuffle until the feed is very much larger.
     """
     lines = feed.where(cleansing.is_line()).withColumn("parent_ref", parent_ref("order_ref", ref_width))
-    parents = orders.select(F.col("order_ref").alias("parent_ref"), F.lit(True).alias("has_parent"))
+    known = orders.select(F.col("order_ref").alias("parent_ref"))
+    missing = stage(lines.select("parent_ref").distinct().join(known, "parent_ref", "left_anti"))
     typed = (
-        lookup(lines, parents, "parent_ref")
+        lookup(lines, missing.withColumn("parent_missing", F.lit(True)), "parent_ref")
         .transform(_with_raw_text)
         .transform(cleansing.split_order_refs, ref_width)
         .transform(cleansing.split_invoice_refs, ref_width)
@@ -86,13 +91,14 @@ def judge_lines(feed: DataFrame, orders: DataFrame, ref_width: int = REF_WIDTH)
     invoiced = F.isnotnull("inv_reference")
     invoice_too_long = invoiced & _too_long(ref_width, "inv_status", "inv_hold_reason", "inv_description")
     reason = (
-        F.when(F.isnull("has_parent") | F.isnull("order_ref"), ORPHAN)
+        F.when(F.col("parent_missing") | F.isnull("order_ref"), ORPHAN)
         .when(F.col("line_id_invalid") | F.col("inv_ref_pay_invalid"), "bad_reference")
         .when(F.col("order_line_amount_invalid") | (invoiced & F.col("invoice_amount_invalid")), "bad_amount")
         .when(_too_long(ref_width, "line_description", "line_status") | invoice_too_long, "too_long")
     )
     columns = ("line_ref", "order_ref", "order_ref_line_id", *LINE_FIELDS, "inv_reference", *INVOICES.values)
-    return typed.select(*_other_columns(feed), *columns, reason.alias("reason"), "raw")
+    raw_if_rejected = F.when(F.isnotnull("reason"), F.col("raw")).alias("raw")
+    return typed.withColumn("reason", reason).select(*_other_columns(feed), *columns, "reason", raw_if_rejected)
 
 
 def accepted(judged: DataFrame) -> DataFrame:
@@ -100,20 +106,23 @@ def accepted(judged: DataFrame) -> DataFrame:
     return judged.where(F.isnull("reason")).drop("reason", "raw")
 
 
-def rejected(judged: DataFrame, target: str, reason: str = "reason") -> DataFrame:
+def rejected(judged: DataFrame, target: str) -> DataFrame:
     """Quarantine records: the raw rows that fail to reach the table ``target``, and why."""
-    return judged.where(F.isnotnull(reason)).select(
+    return judged.where(F.isnotnull("reason")).select(
         *(name for name in _ROW_IDENTIFIERS if name in judged.columns),
         F.lit(target).alias("target"),
-        F.col(reason).alias("reason"),
-        (F.col(reason) != ORPHAN).alias("fatal"),
-        "raw.*",
+        "reason",
+        (F.col("reason") != ORPHAN).alias("fatal"),
+        *(F.get("raw", index).alias(name) for index, name in enumerate(FEED_COLUMNS)),
     )
 
 
 def raw_text() -> Column:
-    """The 17 text columns of a feed row as one struct."""
-    return F.struct(*FEED_COLUMNS)
+    """The 17 text columns of a feed row as an array.
+
+    A struct would push the code that Spark generates for a line past what the JVM will compile.
+    """
+    return F.array(*FEED_COLUMNS)
 
 
 def _with_raw_text(feed: DataFrame) -> DataFrame:

@@ -8,17 +8,19 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from orderloom.sources import files
+
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """Make a new, uniquely named folder that every executor can reach.
 
     That folder, and nothing around it, is removed when the application exits.
     """
-    folder = spark._jvm.org.apache.hadoop.fs.Path(f"{_shared_root(spark)}/{purpose}-{uuid4().hex}")
-    system = folder.getFileSystem(spark._jsc.hadoopConfiguration())
-    system.mkdirs(folder)
-    system.deleteOnExit(folder)
-    return folder.toString()
+    folder = f"{_shared_root(spark)}/{purpose}-{uuid4().hex}"
+    system, location = files.resolve(spark, folder)
+    system.mkdirs(location)
+    system.deleteOnExit(location)
+    return folder
 
 
 def stage(rows: DataFrame) -> DataFrame:

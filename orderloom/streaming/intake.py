@@ -10,9 +10,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from orderloom.functions.dates import whole_seconds_between
-from orderloom.model import AMOUNT, FEED_TEXT_SCHEMA
+from orderloom.model import AMOUNT, FEED_COLUMNS, FEED_TEXT_SCHEMA
 from orderloom.plans.feed import cleansing
-from orderloom.plans.migration.rules import raw_text
 from orderloom.sources.store import Store
 from orderloom.streaming.source import checkpointed
 from orderloom.streaming.upserts import KeyedTable, start_upserts
@@ -52,7 +51,7 @@ def start_feed_ingest(updates: DataFrame, folder: str, interval: str | None = No
     """
     cleaned = (
         updates.dropDuplicates(["update_id"])
-        .withColumn("raw", raw_text())
+        .withColumn("raw", F.struct(*FEED_COLUMNS))
         .transform(cleansing.empties_as_nulls)
         .transform(cleansing.classify_feed)
         .transform(cleansing.clean_phones)

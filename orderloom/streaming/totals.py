@@ -120,7 +120,7 @@ def _replace_versions(batch: Batch, table: KeyedTable, rows: DataFrame) -> DataF
         .where(F.isnull("old") | (F.col("new") > F.col("old")))
     )
     batch.upsert(table, replaced.select(*table.key, "new.*"))
-    signed = replaced.select(*table.key, F.expr("stack(2, new, 1, old, -1) AS (version, sign)"))
+    signed = replaced.select(*table.key, F.explode(F.expr("map(1, new, -1, old)")).alias("sign", "version"))
     return signed.where(F.isnotnull("version")).select(*table.key, "version.*", "sign")
 
 

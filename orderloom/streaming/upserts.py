@@ -34,12 +34,12 @@ class KeyedTable:
 
         The columns of ``matching`` must be ones that never change for a key.
         """
-        schema = f"{self.schema}, batch_id bigint, deleted boolean"
-        needed = releases[-1 - releases[-1].number % SNAPSHOT_EVERY :] if releases else []
-        versions = spark.read.schema(schema).parquet(*(release.path(self.name) for release in needed))
-        if not needed:
-            versions = versions.limit(0)
-        elif matching is not None:
+        if not releases:
+            return spark.range(1).select(F.lit(None).cast(f"struct<{self.schema}>").alias("row")).select("row.*").limit(0)
+        needed = releases[-1 - releases[-1].number % SNAPSHOT_EVERY :]
+        reader = spark.read.schema(f"{self.schema}, batch_id bigint, deleted boolean")
+        versions = reader.parquet(*(release.path(self.name) for release in needed))
+        if matching is not None:
             # Packed into a struct, null parts of a key match each other.
             packed = F.struct(*matching.columns).alias("packed")
             wanted = matching.distinct().select(packed)

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterable, Mapping
+from contextlib import redirect_stdout
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -12,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from orderloom.model import TABLE_SPECS, Tables
 from orderloom.statements import duckdb_sql
 
 
@@ -73,3 +76,26 @@ def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
     for got, wanted in zip(sorted_tuples(actual), sorted_tuples(expected), strict=False):
         assert all(map(same, got, wanted)), (got, wanted)
     assert actual.num_rows == expected.num_rows, (actual.num_rows, expected.num_rows)
+
+
+def tables_of(spark: SparkSession, **rows: Iterable[Mapping | tuple]) -> Tables:
+    """The four tables with the given rows; those not given are empty."""
+    return Tables(*(frame(spark, spec.schema(), rows.get(spec.name, [])) for spec in TABLE_SPECS))
+
+
+def contents(tables: Tables) -> list[list[tuple]]:
+    """All rows of all four tables."""
+    return [sorted_tuples(table) for table in tables]
+
+
+def text_lines(folder: str) -> list[str]:
+    """The lines of a text export on the local disk, its files taken in name order."""
+    files = sorted(Path(folder.removeprefix("file:")).glob("part-*"))
+    return "".join(path.read_text(encoding="utf-8") for path in files).split("\n")[:-1]
+
+
+def plan_of(rows: DataFrame, mode: str = "formatted") -> str:
+    """What ``explain`` prints."""
+    with redirect_stdout(StringIO()) as printed:
+        rows.explain(mode)
+    return printed.getvalue()
