@@ -20,7 +20,7 @@ from orderloom.plans.migration import jobs as migration
 from orderloom.plans.reports import jobs as reports
 from orderloom.session import get_session
 from orderloom.sources.data_folder import draft_tables, stored_tables
-from orderloom.sources.feed import read_extract, read_feed, read_updates
+from orderloom.sources.feed import FEED_FORMATS, read_extract, read_feed, read_updates
 from orderloom.sources.store import Store
 from orderloom.streaming import intake, totals, tracking
 from orderloom.streaming.source import read_update_stream
@@ -37,7 +37,7 @@ _ARGUMENTS = {
     "stream": {"choices": _STREAMS},
     "--tables": {"help": "folder with the stored orders; needed by unmatched-lines"},
     "--output": {"help": "publish the whole result here instead of showing its first rows"},
-    "--format": {"choices": ("csv", "parquet"), "default": "csv", "help": "default: %(default)s"},
+    "--format": {"choices": FEED_FORMATS, "default": "csv", "help": "default: %(default)s"},
     "--strict": {"action": "store_true", "help": "change nothing if any row breaks a rule"},
     "--ref-width": {"type": int, "default": REF_WIDTH, "help": "length of an order reference; default: %(default)s"},
     "--load-time": {"type": datetime.fromisoformat, "help": "ISO time, UTC unless it says otherwise; default: now"},
@@ -73,6 +73,7 @@ def _parser() -> argparse.ArgumentParser:
         for argument in (*arguments, "--conf"):
             subparser.add_argument(argument, **_ARGUMENTS[argument])
 
+    command("stage", _stage, "feed", "output", "--format")
     command("migrate", _migrate, "feed", "tables", "--format", "--strict", *_LOADING)
     command("merge", _merge, "updates", "tables", *_LOADING)
     command("adopt", _adopt, "data_dir", "tables")
@@ -88,16 +89,24 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _stage(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Parse raw feed files into a staging table, setting malformed lines aside."""
+    extract = stage_extract(read_extract(spark, args.feed, args.format), args.output)
+    print(f"{extract.records.count()} records, {extract.malformed.count()} malformed lines")
+    print(Store(spark, args.output).path("staged_feed"))
+
+
 def _migrate(spark: SparkSession, args: argparse.Namespace) -> None:
     """Replace the four tables with the contents of a full feed."""
     if args.format == "parquet":
         feed = read_feed(spark, args.feed)
     else:
-        extract = stage_extract(read_extract(spark, args.feed), args.tables)
+        extract = stage_extract(read_extract(spark, args.feed, args.format), args.tables)
         if args.strict:
             migration.refuse_if_malformed(extract)
         feed = extract.records
-    integrity.table_totals(migration.migrate(feed, args.tables, _stamp(spark, args), args.ref_width, args.strict)).show()
+    tables = migration.migrate(feed, args.tables, _stamp(spark, args), args.ref_width, args.strict)
+    integrity.table_totals(tables).show()
 
 
 def _merge(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -119,9 +128,9 @@ def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _check(spark: SparkSession, args: argparse.Namespace) -> int:
     """Count the violations of each constraint in the four tables."""
-    violations = count_violations(Store(spark, args.tables).tables(), args.ref_width).collect()
-    for table, rule, count in sorted(violations):
-        print(f"{table} {rule}: {count}")
+    violations = count_violations(Store(spark, args.tables).tables(), args.ref_width)
+    for rule, count in violations.items():
+        print(rule, count)
     return 1 if violations else 0
 
 

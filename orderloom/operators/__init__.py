@@ -1,11 +1,13 @@
 """General DataFrame operators that stay balanced when one key holds a large share of the rows."""
 
 from orderloom.operators.components import connected_components
-from orderloom.operators.latest import latest_per_key
 from orderloom.operators.lookup import lookup
 from orderloom.operators.ordered import following, in_order, previous, row_number, running_sum
+from orderloom.operators.rows import compacted, latest_per_key, union_of
+from orderloom.operators.sizes import spread_if_small
 
 __all__ = [
+    "compacted",
     "connected_components",
     "following",
     "in_order",
@@ -14,4 +16,6 @@ __all__ = [
     "previous",
     "row_number",
     "running_sum",
+    "spread_if_small",
+    "union_of",
 ]

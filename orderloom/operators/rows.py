@@ -1,11 +1,22 @@
-"""The newest version of each key."""
+"""Small helpers for combining and reducing rows."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+def union_of(parts: Iterable[DataFrame]) -> DataFrame:
+    """All rows of all ``parts``, matched by column name."""
+    return reduce(DataFrame.unionByName, parts)
+
+
+def compacted(rows: DataFrame) -> DataFrame:
+    """Regroup the few rows that a filter leaves of a huge scan, so that writing them gives few files."""
+    return rows.hint("rebalance")
+
+
 def latest_per_key(rows: DataFrame, key: Sequence[str], version: Sequence[str]) -> DataFrame:
     """Keep the row with the highest ``version`` columns for each ``key``.
 

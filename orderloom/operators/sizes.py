@@ -7,3 +7,8 @@ def is_small(rows: DataFrame) -> bool:
     """Whether Spark estimates ``rows`` to be within ``spark.sql.autoBroadcastJoinThreshold``. Runs no job."""
     threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= threshold
+
+
+def spread_if_small(rows: DataFrame, *by: str) -> DataFrame:
+    """Deal small ``rows`` out to all cores ahead of costly per-row work; a small file is read by one task."""
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *by) if is_small(rows) else rows

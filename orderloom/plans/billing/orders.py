@@ -7,8 +7,9 @@ from orderloom.functions.amounts import or_zero, total, total_or_zero
 from orderloom.functions.references import full_invoice_reference, named_order
 from orderloom.functions.text import has_status
 from orderloom.model import INVOICES, REF_WIDTH, TOTAL, Tables
-from orderloom.operators import lookup
+from orderloom.operators import in_order, lookup, running_sum
 from orderloom.plans.billing.links import is_pending, with_invoice, with_named_order, with_order
+from orderloom.sources.scratch import stage
 
 TO_VERIFY, TO_FOLLOW_UP, OK = "To verify", "To follow up", "OK"
 
@@ -185,11 +186,6 @@ def open_commitments_daily(tables: Tables) -> DataFrame:
         .agg(*(F.sum(F.col("sign") * F.col(name)).alias(name) for name in figures))
     )
     calendar = tables.orders.agg(F.explode(F.sequence(F.min("order_date"), F.max("order_date"))).alias("as_of"))
-
-    # This window holds one row per calendar day, whatever the size of the tables.
-    to_date = Window.orderBy("as_of").rowsBetween(Window.unboundedPreceding, 0)
-    return (
-        calendar.join(changes, "as_of", "left")
-        .select("as_of", *(F.zeroifnull(F.sum(name).over(to_date)).alias(name) for name in figures))
-        .withColumn("open_amount", F.col("open_amount").cast(TOTAL))
-    )
+    days = stage(calendar.join(changes, "as_of", "left").select("as_of", F.struct(*figures).alias("change")))
+    sums = {name: running_sum(f"change.{name}") for name in figures}
+    return in_order(days, by=["as_of"], **sums).withColumn("open_amount", or_zero("open_amount")).drop("change")

@@ -2,7 +2,8 @@ WITH calendar AS (
     SELECT unnest(generate_series(min(order_date), max(order_date), INTERVAL 1 DAY))::DATE AS as_of FROM po_orders
 ),
 spans AS (
-    SELECT order_ref, line_amount, order_date, CASE WHEN i.inv_seq IS NULL THEN DATE 'infinity' ELSE inv_date END AS until
+    SELECT
+        order_ref, line_amount, order_date, CASE WHEN i.inv_seq IS NULL THEN DATE 'infinity' ELSE inv_date END AS until
     FROM po_lines l
     JOIN po_orders USING (order_ref)
     LEFT JOIN po_invoices i ON i.inv_seq = l.inv_seq AND i.inv_reference = l.inv_reference

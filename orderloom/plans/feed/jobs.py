@@ -2,14 +2,16 @@
 
 from pyspark.sql import DataFrame
 
+from orderloom.operators import compacted
 from orderloom.plans.feed.cleansing import dedupe_feed
+from orderloom.plans.feed.repair import Repair, repair_feed
 from orderloom.sources.feed import Extract
 from orderloom.sources.store import Store
 
 
 def stage_extract(extract: Extract, output: str) -> Extract:
     """Publish an extract's records as ``staged_feed`` and the rest as ``malformed_lines``."""
-    datasets = {"staged_feed": extract.records, "malformed_lines": extract.malformed}
+    datasets = {"staged_feed": extract.records, "malformed_lines": compacted(extract.malformed)}
     release = Store(extract.records.sparkSession, output).publish(datasets)
     return Extract(*map(release.read, datasets))
 
@@ -18,3 +20,11 @@ def write_deduplicated_feed(feed: DataFrame, output: str) -> DataFrame:
     """Publish the first row of each set of copies as ``deduplicated_feed``, ready to be migrated."""
     release = Store(feed.sparkSession, output).publish({"deduplicated_feed": dedupe_feed(feed)})
     return release.read("deduplicated_feed")
+
+
+def write_repaired_feed(feed: DataFrame, output: str) -> Repair:
+    """Publish ``repaired_feed``, ready to be migrated, and ``feed_corrections``, the trail of what changed."""
+    repair = repair_feed(feed)
+    datasets = {"repaired_feed": repair.feed, "feed_corrections": compacted(repair.corrections)}
+    release = Store(feed.sparkSession, output).publish(datasets)
+    return Repair(*map(release.read, datasets))

@@ -10,6 +10,7 @@ from orderloom.functions.dates import parse_date
 from orderloom.functions.display import month_label, periods_of, year_label
 from orderloom.functions.references import parent_ref
 from orderloom.functions.text import empty_as_null, folded, has_lookalike
+from orderloom.functions.votes import most_frequent
 from orderloom.model import FEED_AMOUNTS, FEED_COLUMNS, REF_WIDTH
 from orderloom.plans.feed.cleansing import any_invalid_amount, any_unreadable_date, clean_amounts, is_line
 
@@ -17,11 +18,6 @@ from orderloom.plans.feed.cleansing import any_invalid_amount, any_unreadable_da
 _SKETCH_LOG_SIZE = 14
 
 
-def most_frequent(value: Column | str, n_rows: str, among: Column) -> Column:
-    """Aggregate over counted values: the one on the most rows, ties going to the first by code point."""
-    return F.min_by(value, F.when(among, F.struct(F.negate(n_rows), value)))
-
-
 def profile_feed(feed: DataFrame) -> DataFrame:
     """Missing, distinct, longest and most frequent values of each column, for headers and lines apart.
 

@@ -65,6 +65,11 @@ def dedupe_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return written.select("src_row", "last_src_row", empty_as_null("order_ref").alias("order_ref"), "n_copies")
 
 
+def repair_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the feed with supplier details and order references corrected, and list each correction."""
+    return jobs.write_repaired_feed(order_feed(spark, data_dir), scratch_folder(spark, "feed")).corrections
+
+
 def profile_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """A profile of every feed column, for headers and lines apart."""
     return profiling.profile_feed(order_feed(spark, data_dir))

@@ -46,8 +46,8 @@ SELECT
     CASE
         WHEN supplier_name IS NULL OR supp_contact_name IS NULL OR supp_address IS NULL OR contact_number IS NULL
             THEN 'missing_value'
-        WHEN length(supp_address) > 200
-            OR greatest(length(supplier_name), length(supp_contact_name), length(contact_number), length(supp_email)) > 50
+        WHEN length(supp_address) > 200 OR length(supp_email) > 50
+            OR greatest(length(supplier_name), length(supp_contact_name), length(contact_number)) > 50
             THEN 'too_long'
     END AS supplier_reason
 FROM nulled f

@@ -9,32 +9,41 @@ from pyspark.sql import functions as F
 from orderloom.functions.amounts import or_zero, parse_amount
 from orderloom.functions.phones import repair_phones
 from orderloom.functions.text import empty_as_null
+from orderloom.functions.votes import most_frequent
 from orderloom.model import SUPPLIERS, column_widths
 from orderloom.plans.feed.cleansing import is_line
-from orderloom.plans.feed.profiling import most_frequent
 
+# Where the feed has each stored supplier column.
+FEED_COLUMN_OF = {
+    "supplier_name": "supplier_name",
+    "contact_name": "supp_contact_name",
+    "address": "supp_address",
+    "contact_number": "supp_contact_number",
+    "email": "supp_email",
+}
 CONTACT_FIELDS = ("contact_name", "address", "contact_number", "email")
 
 
 def supplier_fields() -> dict[str, Column]:
     """A feed row's supplier under the stored column names: phones repaired, empty as null."""
-    return {
-        "supplier_name": empty_as_null("supplier_name"),
-        "contact_name": empty_as_null("supp_contact_name"),
-        "address": empty_as_null("supp_address"),
-        "contact_number": repair_phones("supp_contact_number"),
-        "email": empty_as_null("supp_email"),
-    }
+    fields = {name: empty_as_null(column) for name, column in FEED_COLUMN_OF.items()}
+    return fields | {"contact_number": repair_phones("supp_contact_number")}
 
 
 def supplier_fault() -> Column:
     """Why a feed row's supplier cannot be stored: ``missing_value``, ``too_long`` or null."""
-    fields, widths = supplier_fields(), column_widths()
-    missing = reduce(or_, (value.isNull() for name, value in fields.items() if name in SUPPLIERS.required))
-    too_long = reduce(or_, (F.length(value) > widths[name] for name, value in fields.items()))
+    texts = FEED_COLUMN_OF | {"contact_number": repair_phones("supp_contact_number")}
+    required = (F.octet_length(text) for name, text in texts.items() if name in SUPPLIERS.required)
+    missing = reduce(or_, (F.zeroifnull(size) == 0 for size in required))
+    too_long = reduce(or_, (F.length(text) > column_widths()[name] for name, text in texts.items()))
     return F.when(missing, "missing_value").when(too_long, "too_long")
 
 
+def name_key() -> Column:
+    """``supplier_name`` in upper case, without outer spaces and with single inner ones."""
+    return F.regexp_replace(F.upper(F.trim("supplier_name")), " +", " ")
+
+
 def acceptable_suppliers(feed: DataFrame, *keep: str) -> DataFrame:
     """The supplier of every feed row that has a storable one, after the feed columns ``keep``."""
     fields = (value.alias(name) for name, value in supplier_fields().items())
@@ -74,7 +83,7 @@ def supplier_golden_records(feed: DataFrame) -> DataFrame:
         feed.where(F.trim("supplier_name") != "")
         .groupBy(*(value.alias(name) for name, value in fields.items()))
         .count()
-        .withColumn("name_key", F.regexp_replace(F.upper(F.trim("supplier_name")), " +", " "))
+        .withColumn("name_key", name_key())
     )
     votes = (
         variants.unpivot(["name_key", "count"], list(fields), "field", "value")

@@ -1,14 +1,15 @@
 """Constraint checks. Each returns one row per violation, so valid tables give no rows."""
 
-from collections.abc import Iterable, Sequence
-from functools import reduce
+from collections.abc import Callable, Sequence
+from functools import partial, reduce
 from operator import and_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from orderloom.model import REF_WIDTH, Tables, TableSpec, column_widths
-from orderloom.operators import lookup
+from orderloom.operators import lookup, union_of
+from orderloom.session import concurrently
 
 
 def is_missing(spec: TableSpec, name: str) -> Column:
@@ -35,17 +36,6 @@ def key_text(names: Sequence[str]) -> Column:
     return F.concat_ws("|", *(F.coalesce(F.col(name).cast("string"), F.lit("")) for name in names))
 
 
-def union_of(parts: Iterable[DataFrame]) -> DataFrame:
-    """All rows of all ``parts``."""
-    return reduce(DataFrame.unionByName, parts)
-
-
-def repeated_keys(rows: DataFrame, spec: TableSpec) -> DataFrame:
-    """The complete primary keys that several rows hold, with ``n_rows``."""
-    counted = rows.where(is_complete(spec, spec.key)).groupBy(*spec.key).agg(F.count("*").alias("n_rows"))
-    return counted.where(F.col("n_rows") > 1)
-
-
 def check_not_null(tables: Tables) -> DataFrame:
     """One row per table row and required column that is null or empty. Reads each table once."""
 
@@ -77,10 +67,12 @@ def check_widths(tables: Tables, ref_width: int = REF_WIDTH) -> DataFrame:
 
 def check_primary_keys(tables: Tables) -> DataFrame:
     """One row per primary key that occurs more than once, with ``n_rows``."""
-    return union_of(
-        repeated_keys(rows, spec).select(*_violation(spec, F.lit("primary_key")), "n_rows")
-        for spec, rows in tables.with_specs()
-    )
+
+    def check(spec: TableSpec, rows: DataFrame) -> DataFrame:
+        keys = rows.where(is_complete(spec, spec.key)).groupBy(*spec.key).agg(F.count("*").alias("n_rows"))
+        return keys.where(F.col("n_rows") > 1).select(*_violation(spec, F.lit("primary_key")), "n_rows")
+
+    return union_of(check(spec, rows) for spec, rows in tables.with_specs())
 
 
 def check_foreign_keys(tables: Tables) -> DataFrame:
@@ -96,11 +88,15 @@ def check_foreign_keys(tables: Tables) -> DataFrame:
     return union_of(check(spec, rows, parent) for spec, rows in tables.with_specs() for parent in spec.parents)
 
 
-def count_violations(tables: Tables, ref_width: int = REF_WIDTH) -> DataFrame:
-    """All four checks as ``(table_name, rule, n_violations)``: at most one row per declared rule."""
-    checks = check_not_null(tables), check_widths(tables, ref_width), check_primary_keys(tables)
-    violations = union_of(check.select("table_name", "rule") for check in (*checks, check_foreign_keys(tables)))
-    return violations.groupBy("table_name", "rule").agg(F.count("*").alias("n_violations"))
+def count_violations(tables: Tables, ref_width: int = REF_WIDTH) -> dict[str, int]:
+    """Run all four checks, and count the violations of each broken ``table:rule``."""
+
+    def count(check: Callable[[Tables], DataFrame]) -> list[Row]:
+        return check(tables).groupBy(F.concat_ws(":", "table_name", "rule")).count().collect()
+
+    checks = (check_not_null, partial(check_widths, ref_width=ref_width), check_primary_keys, check_foreign_keys)
+    counted = concurrently(tables.orders.sparkSession, [partial(count, check) for check in checks])
+    return dict(sorted(row for rows in counted for row in rows))
 
 
 def _violation(spec: TableSpec, rule: Column) -> tuple[Column, Column, Column]:

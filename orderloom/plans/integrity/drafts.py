@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.model import REF_WIDTH, TABLE_SPECS, Tables, TableSpec
-from orderloom.operators import lookup
-from orderloom.plans.integrity.checks import is_complete, key_text, repeated_keys, union_of, widths_and_limits
+from orderloom.operators import compacted, lookup, union_of
+from orderloom.plans.integrity.checks import is_complete, key_text, widths_and_limits
 from orderloom.session import concurrently
 from orderloom.sources.scratch import stage
 
@@ -18,8 +18,8 @@ PUBLISHED = "published"
 def judge_draft(draft: Tables, ref_width: int = REF_WIDTH) -> Tables:
     """Add ``outcome`` to every row: ``invalid``, ``duplicate``, ``orphan`` or ``published``.
 
-    Parents are judged and staged before their children, so a rejection cascades from a supplier to
-    its orders and on to their lines.
+    Parents are judged before their children, so a rejection cascades from a supplier to its
+    orders and on to their lines.
     """
     judged: dict[str, DataFrame] = {}
     while waiting := [spec for spec in TABLE_SPECS if spec.name not in judged]:
@@ -39,16 +39,23 @@ def diff_loads(stored: Tables, draft: Tables) -> DataFrame:
 
 
 def _judge(rows: DataFrame, spec: TableSpec, judged: dict[str, DataFrame], ref_width: int) -> DataFrame:
+    """Keys are judged on their own; only the verdicts on those that fail are joined back to the rows."""
     too_wide = reduce(or_, (width > limit for width, limit in widths_and_limits(spec, ref_width).values()))
     invalid = ~is_complete(spec, spec.required) | too_wide.eqNullSafe(True)
-    marked = lookup(rows, repeated_keys(rows.where(~invalid), spec), spec.key)
-    outcome = F.when(invalid, "invalid").when(F.isnotnull("n_rows"), "duplicate")
+
+    # Foreign keys matter only for a key held by a single row, whose values are then the minima.
+    links = [F.min(name).alias(name) for parent in spec.parents for name in parent.key if name not in spec.key]
+    keys = rows.where(~invalid).groupBy(*spec.key).agg(F.count("*").alias("n_rows"), *links)
+    fault = F.when(F.col("n_rows") > 1, "duplicate")
     for parent in spec.parents:
         found = f"in_{parent.name}"
         published = judged[parent.name].where(F.col("outcome") == PUBLISHED)
-        marked = lookup(marked, published.select(*parent.key, F.lit(True).alias(found)), parent.key)
-        outcome = outcome.when(is_complete(spec, parent.key) & F.isnull(found), "orphan")
-    return stage(marked.select(*rows.columns, outcome.otherwise(PUBLISHED).alias("outcome")))
+        keys = lookup(keys, published.select(*parent.key, F.lit(True).alias(found)), parent.key)
+        fault = fault.when(is_complete(spec, parent.key) & F.isnull(found), "orphan")
+    failed = stage(compacted(keys.select(*spec.key, fault.alias("outcome")).where(F.isnotnull("outcome"))))
+
+    outcome = F.when(invalid, "invalid").otherwise(F.coalesce("outcome", F.lit(PUBLISHED)))
+    return lookup(rows, failed, spec.key).select(*rows.columns, outcome.alias("outcome"))
 
 
 def _diff(spec: TableSpec, stored: DataFrame, draft: DataFrame) -> DataFrame:

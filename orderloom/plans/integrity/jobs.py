@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.model import REF_WIDTH, LoadStamp, Tables, TableSpec
-from orderloom.plans.integrity.checks import union_of
+from orderloom.operators import compacted, union_of
 from orderloom.plans.integrity.drafts import PUBLISHED, judge_draft
 from orderloom.sources.store import Release, Store
 
@@ -25,7 +25,7 @@ def refresh_tables(draft: Tables, target: str, stamp: LoadStamp, ref_width: int
     for spec, rows in judge_draft(draft, ref_width).with_specs():
         typed = rows.where(passed).select(*(F.col(name).cast(kind) for name, kind in spec.types.items()))
         datasets[spec.name] = stamp.apply(typed, spec)
-        datasets[f"{spec.name}_quarantine"] = rows.where(~passed)
+        datasets[f"{spec.name}_quarantine"] = compacted(rows.where(~passed))
     return Store(draft.orders.sparkSession, target).publish(datasets)
 
 

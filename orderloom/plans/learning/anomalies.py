@@ -22,13 +22,13 @@ def score_invoice_anomalies(tables: Tables, ref_width: int = REF_WIDTH) -> DataF
     An invoice falls into one band for each of four aspects: its ``amount``, its ``price`` against
     the line, its ``timing`` after the order and the form of its ``reference``. An aspect scores 0 in
     the supplier's most usual band and 1 more for each halving of the band's frequency.
-    ``anomaly_score`` adds the four up, and ``main_signal`` names the band that contributes most.
+    ``anomaly_score`` adds the four up, and ``main_signal`` names the band that adds most, if any.
     """
     bands = _bands(ref_width)
     facts = ("inv_reference", "inv_seq", "supplier_id", "order_ref", "inv_date", "inv_amount")
     invoices = stage(invoices_in_context(tables).select(*facts, *(band.alias(name) for name, band in bands.items())))
 
-    scores = {f"{aspect}_score": F.col("scores")[F.col(aspect)] for aspect in bands}
+    scores = {f"{aspect}_score": F.zeroifnull(F.col("scores")[F.col(aspect)]) for aspect in bands}
     signals = (F.struct(F.col(f"{aspect}_score").alias("score"), F.col(aspect).alias("band")) for aspect in bands)
     # As a struct, the key also matches invoices without a supplier, which form a group of their own.
     invoices = invoices.withColumn("supplier", F.struct("supplier_id"))
@@ -39,14 +39,17 @@ def score_invoice_anomalies(tables: Tables, ref_width: int = REF_WIDTH) -> DataF
             *facts,
             *scores,
             F.round(sum(map(F.col, scores)), 3).alias("anomaly_score"),
-            F.greatest(*signals)["band"].alias("main_signal"),
+            F.when(F.greatest(*scores) > 0, F.greatest(*signals)["band"]).alias("main_signal"),
         )
     )
     return in_order(scored, by=[F.negate("anomaly_score"), "inv_reference", "inv_seq"], position=row_number())
 
 
 def _bands(ref_width: int) -> dict[str, Column]:
-    """Each aspect's band as readable text. There are a few dozen bands in all, none shared by two aspects."""
+    """Each aspect's band as readable text; null where there is nothing to compare with.
+
+    There are a few dozen bands in all, none shared by two aspects.
+    """
     amount, ordered, lag = F.col("inv_amount"), F.col("line_amount"), F.datediff("inv_date", "order_date")
 
     def rounded_down(value: Column, base: int) -> Column:
@@ -60,15 +63,13 @@ def _bands(ref_width: int) -> dict[str, Column]:
         "price": F.when(amount == ordered, "billed as ordered")
         .when(F.abs(amount) >= F.abs(ordered) * 1.5, "billed at least 50% over the line")
         .when(amount > ordered, "billed over the line")
-        .when(amount < ordered, "billed under the line")
-        .otherwise("no line amount to compare"),
+        .when(amount < ordered, "billed under the line"),
         "timing": F.when(lag >= 1, F.concat(F.lit("days after the order from "), rounded_down(lag, 2)))
         .when(lag == 0, "dated on the day of the order")
-        .when(lag < 0, "dated before the order")
-        .otherwise("no dates to compare"),
+        .when(lag < 0, "dated before the order"),
         "reference": F.when(F.isnull("order_ref"), "on no line")
         .when(named_order("inv_reference", ref_width) != F.col("order_ref"), "names another order")
-        .when(~F.col("inv_reference").startswith("INV_"), "unusual prefix")
+        .when(~F.col("inv_reference").startswith(F.when(amount < 0, "CRN_").otherwise("INV_")), "unfitting prefix")
         .when(F.isnull("inv_ref_pay"), "no payment number")
         .otherwise("regular reference"),
     }
@@ -76,7 +77,8 @@ def _bands(ref_width: int) -> dict[str, Column]:
 
 def _band_scores(invoices: DataFrame, aspects: list[str]) -> DataFrame:
     """Per ``supplier``, a map from each band it has used to that band's score."""
-    counts = stage(invoices.unpivot("supplier", aspects, "aspect", "band").groupBy("supplier", "aspect", "band").count())
+    used = invoices.unpivot("supplier", aspects, "aspect", "band")
+    counts = stage(used.where(F.isnotnull("band")).groupBy("supplier", "aspect", "band").count())
     share = F.col("n") / F.sum("n").over(Window.partitionBy("aspect"))
     everyone = counts.groupBy("aspect", "band").agg(F.sum("count").alias("n")).select("band", share.alias("share"))
 

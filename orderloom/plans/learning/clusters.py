@@ -3,13 +3,13 @@
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import HashingTF, Normalizer
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.functions.amounts import total_or_zero
+from orderloom.functions.votes import most_frequent
 from orderloom.operators import lookup
 from orderloom.plans.billing.links import with_order
-from orderloom.plans.feed.profiling import most_frequent
 from orderloom.plans.learning.features import item
 from orderloom.sources.scratch import stage
 
@@ -108,13 +108,10 @@ def _supplier_vocabularies(purchases: DataFrame) -> DataFrame:
     n_suppliers = used.agg(F.count_distinct("supplier_id")).scalar()
     common = used.groupBy("slot").count().where(F.col("count") > F.greatest(n_suppliers / 4, F.lit(1)))
     # There is at most one common word per slot.
-    slots = used.join(F.broadcast(common), "slot", "left_anti").groupBy("supplier_id").agg(_sorted_list("slot"))
-    counts = HashingTF(inputCol="slot", outputCol="counts", numFeatures=4 * _WORD_SLOTS, binary=True).transform(slots)
-    return stage(Normalizer(inputCol="counts", outputCol="features").transform(counts).select("supplier_id", "features"))
-
-
-def _sorted_list(name: str) -> Column:
-    return F.sort_array(F.collect_list(name)).alias(name)
+    telling = used.join(F.broadcast(common), "slot", "left_anti")
+    slots = telling.groupBy("supplier_id").agg(F.collect_list("slot").alias("slots"))
+    flags = HashingTF(inputCol="slots", outputCol="flags", numFeatures=4 * _WORD_SLOTS, binary=True).transform(slots)
+    return stage(Normalizer(inputCol="flags", outputCol="features").transform(flags).select("supplier_id", "features"))
 
 
 def _cluster(points: DataFrame, k: int, name: str) -> DataFrame:

@@ -132,7 +132,8 @@ def _fit_log_odds(rows: DataFrame, features: list[str], label: str) -> Column:
     n_true, n_rows = counts.agg(F.sum(F.when(F.col(label), F.col("count"))), F.sum("count")).fillna(0).first()
     if n_true in (0, n_rows):
         return F.lit(math.log((n_true + 1) / (n_rows - n_true + 1)))
-    examples = counts.select(array_to_vector(F.array(*features)).alias("features"), F.col(label).cast("double"), "count")
+    vector = array_to_vector(F.array(*features))
+    examples = counts.select(vector.alias("features"), F.col(label).cast("double"), "count")
     model = LogisticRegression(labelCol=label, weightCol="count", regParam=1 / n_rows, tol=1e-8).fit(examples)
     weighted = (F.col(name) * float(weight) for name, weight in zip(features, model.coefficients, strict=True))
     return sum(weighted, F.lit(model.intercept))

@@ -2,8 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderloom.plans.matching import groups, names
+from orderloom.model import ORDERS, SUPPLIERS
+from orderloom.plans.matching import groups, jobs, names
 from orderloom.sources.data_folder import stored_tables
+from orderloom.sources.scratch import scratch_folder
 
 
 def supplier_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -11,6 +13,17 @@ def supplier_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.supplier_identity_groups(stored_tables(spark, data_dir))
 
 
+def consolidate_suppliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge each firm's supplier records into its first, and give the remaining suppliers with their orders."""
+    tables = stored_tables(spark, data_dir)
+    firms = groups.supplier_identity_groups(tables)
+    release = jobs.consolidate_suppliers(tables, firms, scratch_folder(spark, "tables"))
+    merged = release.read(jobs.MERGED_SUPPLIERS).groupBy("merged_into").count().toDF("supplier_id", "n_merged")
+    orders = release.table(ORDERS).groupBy("supplier_id").count().toDF("supplier_id", "n_orders")
+    suppliers = release.table(SUPPLIERS).select("supplier_id", "supplier_name")
+    return suppliers.join(merged, "supplier_id", "left").join(orders, "supplier_id", "left").fillna(0)
+
+
 def cross_billed_order_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sets of orders that invoices tie together and that must be reconciled as one."""
     return groups.cross_billed_order_groups(stored_tables(spark, data_dir))

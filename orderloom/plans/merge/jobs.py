@@ -1,30 +1,29 @@
 """Jobs that apply a batch of updates.
 
-A job publishes the table it merges together with the tables that this one refers to, so foreign
-keys hold in every release, and returns it with the column ``change``. Updates that cannot be applied
-go to ``update_rejects`` with their reasons. Any job can be repeated, also after a stop.
+An ``upsert_`` job publishes the table it merges together with the tables that this one refers to, so
+foreign keys hold in every release, and returns it with the column ``change``. Updates that cannot be
+applied go to ``update_rejects`` with their reasons. Any job can be repeated, also after a stop.
 """
 
 from pyspark.sql import DataFrame
 
 from orderloom.model import REF_WIDTH, LoadStamp, Tables
-from orderloom.plans.integrity.checks import union_of
 from orderloom.plans.merge.history import supplier_history
 from orderloom.plans.merge.updates import UpdateMerge
-from orderloom.sources.store import Release, Store
+from orderloom.sources.store import Store
 
 REJECTS = "update_rejects"
 
 
 def upsert_suppliers(merge: UpdateMerge, target: str) -> DataFrame:
     """Publish the merged suppliers in ``target``."""
-    _publish(target, [merge.rejected_suppliers()], suppliers=merge.suppliers)
+    _publish(target, merge.rejected_suppliers(), suppliers=merge.suppliers)
     return merge.suppliers
 
 
 def upsert_orders(merge: UpdateMerge, target: str) -> DataFrame:
     """Publish the merged orders in ``target``."""
-    rejects = [merge.rejected_suppliers(), merge.rejected_headers()]
+    rejects = merge.rejected_suppliers().union(merge.rejected_headers())
     _publish(target, rejects, suppliers=merge.suppliers, orders=merge.orders)
     return merge.orders
 
@@ -32,13 +31,13 @@ def upsert_orders(merge: UpdateMerge, target: str) -> DataFrame:
 def upsert_order_lines(merge: UpdateMerge, target: str) -> DataFrame:
     """Publish the merged lines in ``target``, leaving the invoices and the links to them alone."""
     lines = merge.order_lines_with_stored_links
-    _publish(target, _all_rejects(merge), suppliers=merge.suppliers, orders=merge.orders, order_lines=lines)
+    _publish(target, merge.rejects(), suppliers=merge.suppliers, orders=merge.orders, order_lines=lines)
     return lines
 
 
 def upsert_invoices(merge: UpdateMerge, target: str) -> DataFrame:
     """Publish the merged invoices in ``target``, with the merged lines pointing to them."""
-    _publish(target, _all_rejects(merge), **_all_tables(merge))
+    _publish(target, merge.rejects(), **merge.tables()._asdict())
     return merge.invoices
 
 
@@ -47,7 +46,7 @@ def migrate_incrementally(updates: DataFrame, target: str, stamp: LoadStamp, ref
     store = Store(updates.sparkSession, target)
     with store.publishing() as release:
         merge = UpdateMerge(updates, store.tables(), stamp, ref_width)
-        release.write(_datasets(_all_rejects(merge), _all_tables(merge)))
+        release.write(_datasets(merge.rejects(), merge.tables()._asdict()))
     return release.tables()
 
 
@@ -57,17 +56,9 @@ def write_supplier_history(updates: DataFrame, output: str) -> DataFrame:
     return release.read("supplier_history")
 
 
-def _all_tables(merge: UpdateMerge) -> dict[str, DataFrame]:
-    return {name: getattr(merge, name) for name in Tables._fields}
+def _datasets(rejects: DataFrame, tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    return {name: rows.drop("change") for name, rows in tables.items()} | {REJECTS: rejects}
 
 
-def _all_rejects(merge: UpdateMerge) -> list[DataFrame]:
-    return [merge.rejected_suppliers(), merge.rejected_headers(), merge.rejected_lines()]
-
-
-def _datasets(rejects: list[DataFrame], tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    return {name: rows.drop("change") for name, rows in tables.items()} | {REJECTS: union_of(rejects)}
-
-
-def _publish(target: str, rejects: list[DataFrame], **tables: DataFrame) -> Release:
-    return Store(rejects[0].sparkSession, target).publish(_datasets(rejects, tables))
+def _publish(target: str, rejects: DataFrame, **tables: DataFrame) -> None:
+    Store(rejects.sparkSession, target).publish(_datasets(rejects, tables))

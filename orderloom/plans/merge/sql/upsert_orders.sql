@@ -12,7 +12,8 @@ SELECT
     CASE
         WHEN s.order_ref IS NULL THEN 'inserted'
         WHEN (u.supplier_id, u.order_date, u.total_amount, u.ord_description, u.ord_status)
-            IS DISTINCT FROM (s.supplier_id, s.order_date, s.total_amount, s.ord_description, s.ord_status) THEN 'updated'
+            IS DISTINCT FROM (s.supplier_id, s.order_date, s.total_amount, s.ord_description, s.ord_status)
+            THEN 'updated'
         ELSE 'unchanged'
     END AS change
 FROM latest u LEFT JOIN po_orders s ON s.order_ref = u.order_ref

@@ -9,15 +9,12 @@ from operator import or_
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.model import INVOICES, ORDER_LINES, ORDERS, REF_WIDTH, SUPPLIERS, LoadStamp, Tables, TableSpec
-from orderloom.operators import in_order, latest_per_key, lookup, row_number
+from orderloom.model import INVOICES, ORDER_LINES, ORDERS, REF_WIDTH, SUPPLIERS, VERSION, LoadStamp, Tables, TableSpec
+from orderloom.operators import compacted, in_order, latest_per_key, lookup, row_number, union_of
 from orderloom.plans.feed.suppliers import acceptable_suppliers, supplier_fault
 from orderloom.plans.migration import rules
 from orderloom.sources.scratch import stage
 
-# Of two versions of a row, the one keyed later wins, whichever arrived first.
-VERSION = ("changed_at", "update_id")
-
 _LINE_IDENTITY = ["order_ref", "order_ref_line_id"]
 
 
@@ -75,6 +72,14 @@ class UpdateMerge:
         restated = latest_per_key(changes.where(~F.col("inserted")), INVOICES.key, VERSION)
         return self._combine(INVOICES, restated, changes.where("inserted"))
 
+    def tables(self) -> Tables:
+        """All four merged tables."""
+        return Tables(self.suppliers, self.orders, self.order_lines, self.invoices)
+
+    def rejects(self) -> DataFrame:
+        """One quarantine record per update and table that it fails to reach."""
+        return union_of([self.rejected_suppliers(), self.rejected_headers(), self.rejected_lines()])
+
     def rejected_suppliers(self) -> DataFrame:
         """The updates whose supplier details cannot be stored, or whose name several suppliers bear."""
         shared = rules.supplier_directory(self._stored.suppliers).where(F.col("n_namesakes") > 1)
@@ -131,7 +136,8 @@ class UpdateMerge:
             .withColumn("linked_seq", F.when(same_base, F.col("link.inv_seq")))
         )
         bases = rules.accepted(self._lines).select("inv_reference").distinct()
-        siblings = stage(lookup(self._stored.invoices.select(*INVOICES.key), bases, "inv_reference", "left_semi"))
+        stored = self._stored.invoices.select(*INVOICES.key)
+        siblings = stage(compacted(lookup(stored, bases, "inv_reference", "left_semi")))
         highest = siblings.groupBy("inv_reference").agg(F.max("inv_seq").alias("highest"))
         linked = siblings.withColumn("linked_seq", F.col("inv_seq"))
         resolved = stage(lookup(lookup(billed, highest, "inv_reference"), linked, ["inv_reference", "linked_seq"]))

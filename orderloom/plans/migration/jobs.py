@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.model import INVOICES, ORDER_LINES, ORDERS, REF_WIDTH, SUPPLIERS, LoadStamp, Tables, TableSpec
+from orderloom.operators import compacted
 from orderloom.plans.feed.jobs import stage_extract
 from orderloom.plans.integrity.checks import count_violations
 from orderloom.plans.migration.load import FeedLoad
@@ -49,14 +50,16 @@ def migrate(feed: DataFrame, target: str, stamp: LoadStamp, ref_width: int = REF
     written tables are checked against all constraints before they are published.
     """
     load = FeedLoad(feed, ref_width)
+    rejects = load.rejects()
     if strict:
-        _refuse_if_any_rule_is_broken(load)
+        rejects = stage(rejects)
+        _refuse_if_any(rejects.where("fatal"))
     with Store(feed.sparkSession, target).publishing() as release:
         stamped = {spec.name: stamp.apply(rows, spec) for spec, rows in load.tables().with_specs()}
-        release.write(stamped | {REJECTS: load.rejects()})
+        release.write(stamped | {REJECTS: rejects})
         tables = release.tables()
-        if violations := count_violations(tables, ref_width).collect():
-            raise InvalidTables(_listed({f"{table}:{rule}": count for table, rule, count in violations}))
+        if violations := count_violations(tables, ref_width):
+            raise InvalidTables(_listed(violations))
     return tables
 
 
@@ -71,7 +74,7 @@ def load_table(
         ORDER_LINES: load.rejected_lines,
         INVOICES: lambda: load.rejected_lines().where(F.col("invoice_reference") != ""),
     }[spec]
-    datasets = {spec.name: stamp.apply(getattr(load, spec.name), spec), f"{spec.name}_rejects": rejects()}
+    datasets = {spec.name: stamp.apply(getattr(load, spec.name), spec), f"{spec.name}_rejects": compacted(rejects())}
     return Store(feed.sparkSession, target).publish(datasets).table(spec)
 
 
@@ -82,7 +85,7 @@ def quarantine_rejects(feed: DataFrame, output: str, ref_width: int = REF_WIDTH)
 
 def without_fatal_rows(feed: DataFrame, rejects: DataFrame) -> DataFrame:
     """The part of a refused feed that can be submitted again as it is."""
-    return feed.join(rejects.where("fatal").select("src_row"), "src_row", "left_anti")
+    return stage(feed.join(rejects.where("fatal").select("src_row"), "src_row", "left_anti"))
 
 
 def refuse_if_malformed(extract: Extract) -> None:
@@ -109,8 +112,7 @@ def migrate_and_report(
     return export_all_reports(tables, output, n=n, date_from=date_from, date_to=date_to, ref_width=ref_width)
 
 
-def _refuse_if_any_rule_is_broken(load: FeedLoad) -> None:
-    fatal = stage(load.rejects().where("fatal"))
+def _refuse_if_any(fatal: DataFrame) -> None:
     # One count per rule, and under the null rule the count over all rules.
     counts = dict(fatal.rollup(F.concat_ws(":", "target", "reason")).agg(F.count_distinct("src_row")).collect())
     if n_fatal := counts.pop(None, 0):

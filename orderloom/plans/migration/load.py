@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from orderloom.functions.amounts import total
 from orderloom.model import INVOICES, ORDER_LINES, ORDERS, REF_WIDTH, SUPPLIERS, Tables
-from orderloom.operators import in_order, lookup, row_number
+from orderloom.operators import compacted, in_order, lookup, row_number, union_of
 from orderloom.plans.feed.suppliers import acceptable_suppliers, supplier_fault
 from orderloom.plans.migration import rules
 from orderloom.sources.scratch import stage
@@ -73,7 +73,7 @@ class FeedLoad:
 
     def rejects(self) -> DataFrame:
         """One quarantine record per feed row and table that it fails to reach."""
-        return self.rejected_suppliers().union(self.rejected_headers()).union(self.rejected_lines())
+        return compacted(union_of([self.rejected_suppliers(), self.rejected_headers(), self.rejected_lines()]))
 
     def control_totals(self) -> DataFrame:
         """Rows and amounts per kind of row that were ``loaded``, ``rejected`` or an ``orphan``."""

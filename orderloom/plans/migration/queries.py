@@ -5,9 +5,8 @@ from pyspark.sql import functions as F
 
 from orderloom.functions.text import empty_as_null
 from orderloom.model import INVOICES, ORDER_LINES, ORDERS, SUPPLIERS, TableSpec
-from orderloom.operators import lookup
+from orderloom.operators import lookup, union_of
 from orderloom.plans.billing.orders import with_line_totals
-from orderloom.plans.integrity.checks import union_of
 from orderloom.plans.integrity.jobs import adopt_tables, table_totals
 from orderloom.plans.migration import jobs
 from orderloom.plans.migration.load import FeedLoad

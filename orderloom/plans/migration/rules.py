@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from orderloom.functions.references import parent_ref
 from orderloom.model import FEED_COLUMNS, INVOICES, ORDERS, REF_WIDTH, column_widths
-from orderloom.operators import lookup
+from orderloom.operators import lookup, spread_if_small
 from orderloom.plans.feed import cleansing
 from orderloom.sources.scratch import stage
 
@@ -34,9 +34,10 @@ def supplier_directory(suppliers: DataFrame) -> DataFrame:
 
 def judge_headers(feed: DataFrame, suppliers: DataFrame, ref_width: int = REF_WIDTH) -> DataFrame:
     """Judge the feed's headers as orders. Repeated order references are left to the caller."""
-    headers = lookup(feed.where(~cleansing.is_line()), supplier_directory(suppliers), "supplier_name")
+    headers = spread_if_small(feed.where(~cleansing.is_line()), "order_ref")
     typed = (
-        headers.transform(_with_raw_text)
+        lookup(headers, supplier_directory(suppliers), "supplier_name")
+        .transform(_with_raw_text)
         .transform(cleansing.clean_amounts, ["order_total_amount"])
         .transform(cleansing.clean_dates, ["order_date"])
         .withColumnsRenamed(
@@ -66,7 +67,7 @@ def judge_lines(feed: DataFrame, orders: DataFrame, ref_width: int = REF_WIDTH)
     known = orders.select(F.col("order_ref").alias("parent_ref"))
     missing = stage(lines.select("parent_ref").distinct().join(known, "parent_ref", "left_anti"))
     typed = (
-        lookup(lines, missing.withColumn("parent_missing", F.lit(True)), "parent_ref")
+        lookup(spread_if_small(lines, "order_ref"), missing.withColumn("parent_missing", F.lit(True)), "parent_ref")
         .transform(_with_raw_text)
         .transform(cleansing.split_order_refs, ref_width)
         .transform(cleansing.split_invoice_refs, ref_width)

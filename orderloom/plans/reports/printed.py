@@ -47,7 +47,8 @@ def nth_highest_order(tables: Tables, n: int) -> DataFrame:
 
     Tied orders take separate positions. There is no row if there is no such position.
     """
-    orders = lookup(tables.orders.select(*_ORDER_FACTS), tables.suppliers.select("supplier_id"), "supplier_id", "left_semi")
+    supplier_ids = tables.suppliers.select("supplier_id")
+    orders = lookup(tables.orders.select(*_ORDER_FACTS), supplier_ids, "supplier_id", "left_semi")
     return (
         with_invoice_list(order_at_position(orders, n), tables)
         .join(tables.suppliers, "supplier_id")

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderloom.model import INVOICES, Tables
-from orderloom.operators import in_order, lookup, row_number
+from orderloom.operators import compacted, in_order, lookup, row_number, running_sum
 from orderloom.plans.billing.orders import invoice_lists
 from orderloom.sources.scratch import stage
 
@@ -15,11 +15,13 @@ _TOP_K_LIMIT = 100
 def rank_orders(orders: DataFrame) -> DataFrame:
     """Every order's own ``position``, and the ``amount_rank`` that orders of equal total share."""
     totals = orders.select("order_ref", "total_amount")
-    amounts = stage(totals.select("total_amount").where(F.isnotnull("total_amount")).distinct())
-    amount_ranks = in_order(amounts, by=[F.negate("total_amount")], amount_rank=row_number())
-    ranked = stage(lookup(totals, amount_ranks, "total_amount"))
-    return in_order(ranked, by=_highest_first(), position=row_number()).select(
-        "order_ref", "total_amount", "position", "amount_rank"
+    leaders = totals.groupBy("total_amount").agg(F.min("order_ref").alias("leader"))
+    # The shared rank goes up by one at the first order of each total.
+    steps = lookup(totals, leaders, "total_amount").select(
+        *totals.columns, (F.col("order_ref") == F.col("leader")).cast("int").alias("step")
+    )
+    return in_order(stage(steps), by=_highest_first(), position=row_number(), n_steps=running_sum("step")).select(
+        *totals.columns, "position", F.when(F.isnotnull("total_amount"), F.col("n_steps")).alias("amount_rank")
     )
 
 
@@ -55,7 +57,7 @@ def with_invoice_list(chosen_orders: DataFrame, tables: Tables) -> DataFrame:
     """
     orders = stage(chosen_orders)
     pointers = tables.order_lines.select("order_ref", *INVOICES.key).dropna()
-    lines = stage(lookup(pointers, orders.select("order_ref"), "order_ref", "left_semi"))
+    lines = stage(compacted(lookup(pointers, orders.select("order_ref"), "order_ref", "left_semi")))
     return orders.join(invoice_lists(lines, tables.invoices), "order_ref", "left")
 
 

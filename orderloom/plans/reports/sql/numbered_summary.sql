@@ -2,7 +2,8 @@
 -- uses: invoice_totals, order_actions, format_orders
 SELECT
     row_number() OVER (ORDER BY order_date DESC NULLS FIRST, order_ref, inv_reference) AS line_no,
-    CASE WHEN regexp_full_match(right(order_ref, 10), '\d{10}') THEN right(order_ref, 10)::BIGINT END AS order_reference,
+    CASE WHEN regexp_full_match(right(order_ref, 10), '\d{10}')
+        THEN right(order_ref, 10)::BIGINT END AS order_reference,
     order_period,
     supplier_title AS supplier_name,
     order_total_amount,

@@ -5,6 +5,7 @@ SELECT
     CASE length(a) WHEN 8 THEN a[:4] || '-' || a[4:] ELSE contact_no_1 END AS legacy_no_1,
     CASE length(b) WHEN 8 THEN b[:4] || '-' || b[4:] ELSE contact_no_2 END AS legacy_no_2
 FROM (
-    SELECT supplier_id, string_split(contact_number, ',') AS pieces, pieces[1] AS a, array_to_string(pieces[2:], '') AS b
+    SELECT
+        supplier_id, string_split(contact_number, ',') AS pieces, pieces[1] AS a, array_to_string(pieces[2:], '') AS b
     FROM po_suppliers
 )

@@ -31,6 +31,11 @@ def supplier_spend_concentration(spark: SparkSession, data_dir: str) -> DataFram
     return suppliers.supplier_spend_concentration(stored_tables(spark, data_dir).orders)
 
 
+def approval_limit_splits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders to one supplier within three days that each stay under 10,000 but together reach it."""
+    return suppliers.approval_limit_splits(stored_tables(spark, data_dir).orders, limit=10_000)
+
+
 def supplier_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every supplier's volume, orders needing action, holds and time to invoice."""
     return suppliers.supplier_scorecard(stored_tables(spark, data_dir))

@@ -1,10 +1,11 @@
-"""Suppliers compared with one another."""
+"""Suppliers compared with one another, and patterns in how they are ordered from."""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderloom.functions.amounts import or_zero, total
-from orderloom.model import REF_WIDTH, Tables
+from orderloom.functions.text import has_status
+from orderloom.model import REF_WIDTH, TOTAL, Tables
 from orderloom.operators import in_order, row_number, running_sum
 from orderloom.plans.billing.links import with_named_order, with_order
 from orderloom.plans.billing.orders import TO_FOLLOW_UP, TO_VERIFY, with_action
@@ -26,6 +27,30 @@ def supplier_spend_concentration(orders: DataFrame) -> DataFrame:
     )
 
 
+def approval_limit_splits(orders: DataFrame, limit: int, within_days: int = 3) -> DataFrame:
+    """Runs of orders to one supplier that each stay under an approval ``limit`` but together reach it.
+
+    One row per supplier and order day on which the live orders of the last ``within_days`` days do
+    so. Orders are summed per day before the window, which thus holds at most one row per calendar day.
+    """
+    amount = F.col("total_amount")
+    days = (
+        orders.where(F.isnotnull("order_date") & (amount > 0) & (amount < limit))
+        .where(~has_status("ord_status", "CANCELLED"))
+        .groupBy("supplier_id", "order_date")
+        .agg(F.count("*").alias("n_orders"), F.sum(amount).alias("amount"), F.max(amount).alias("largest"))
+    )
+    run = Window.partitionBy("supplier_id").orderBy(F.unix_date("order_date")).rangeBetween(1 - within_days, 0)
+    return days.select(
+        "supplier_id",
+        F.min("order_date").over(run).alias("first_date"),
+        F.col("order_date").alias("last_date"),
+        F.sum("n_orders").over(run).alias("n_orders"),
+        F.sum("amount").over(run).cast(TOTAL).alias("combined_total"),
+        F.max("largest").over(run).alias("largest_order"),
+    ).where(F.col("combined_total") >= limit)
+
+
 def supplier_scorecard(tables: Tables, ref_width: int = REF_WIDTH) -> DataFrame:
     """Every supplier's volume, orders needing action, share of invoices held and days to invoice."""
     order_figures = (

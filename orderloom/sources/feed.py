@@ -11,6 +11,7 @@ from orderloom.functions.text import empty_as_null
 from orderloom.model import FEED_COLUMNS, FEED_SCHEMA, FEED_TEXT_SCHEMA, UPDATE_SCHEMA
 from orderloom.sources.text_files import number_in_file_order, read_lines
 
+FEED_FORMATS = ("csv", "multiline-csv", "parquet")
 HEADING_START = "ORDER_REF,"
 
 # A field is wrapped in quotes, with inner quotes doubled, or is free of quotes and commas.
@@ -53,11 +54,17 @@ def parse_extract(lines: DataFrame) -> Extract:
 
 
 def read_extract(spark: SparkSession, path: str, file_format: str = "csv") -> Extract:
-    """Read a folder of ``csv`` or ``parquet`` feed files. Parquet has no malformed lines."""
+    """Read a file or folder of feed files in one of the ``FEED_FORMATS``.
+
+    In ``csv`` every record fills one line. In ``multiline-csv`` quoted values may hold line breaks;
+    such files cannot be split between tasks and need sound quoting. Parquet has no malformed lines.
+    """
+    if file_format not in FEED_FORMATS:
+        raise ValueError(f"the format must be one of {FEED_FORMATS}, not {file_format!r}")
     if file_format == "csv":
         return parse_extract(read_lines(spark, path))
-    if file_format != "parquet":
-        raise ValueError(f"a feed is csv or parquet, not {file_format!r}")
+    if file_format == "multiline-csv":
+        return _multiline_extract(spark, path)
     records = _parquet_records(spark, path)
     nothing = records.limit(0).select(F.col("src_row").alias("line_no"), "file_name", F.lit("").alias("line_text"))
     return Extract(records, nothing)
@@ -74,12 +81,26 @@ def read_updates(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_feed_csv(feed: DataFrame, path: str) -> None:
-    """Write the 17 text columns into a new folder of CSV files, each with a heading line."""
+    """Write the 17 text columns into a new folder of CSV files, each with a heading line.
+
+    Line breaks in values are kept, in quotes; the format ``multiline-csv`` reads them back.
+    """
     feed.select(*(F.col(name).alias(name.upper()) for name in FEED_COLUMNS)).write.csv(
         path, header=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
     )
 
 
+def _multiline_extract(spark: SparkSession, path: str) -> Extract:
+    scan = spark.read.schema(f"{FEED_TEXT_SCHEMA}, line_text string").csv(
+        path, header=True, multiLine=True, escape='"', columnNameOfCorruptRecord="line_text"
+    )
+    rows = number_in_file_order(scan.select("*", "_metadata.file_name", "_metadata"), "line_no")
+    return Extract(
+        rows.where(F.isnull("line_text")).select(F.col("line_no").alias("src_row"), "file_name", *FEED_COLUMNS),
+        rows.where(F.isnotnull("line_text")).select("line_no", "file_name", "line_text"),
+    )
+
+
 def _parquet_records(spark: SparkSession, path: str) -> DataFrame:
     """Files without a ``src_row`` column get one from the position of their rows."""
     present = {name.lower() for name in spark.read.parquet(path).columns}

@@ -13,6 +13,7 @@ A folder has one writer at a time.
 
 from __future__ import annotations
 
+from abc import ABC, abstractmethod
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -27,13 +28,13 @@ from orderloom.sources import files
 
 
 @dataclass(frozen=True)
-class _Datasets:
+class _Datasets(ABC):
     spark: SparkSession
     folder: str
 
+    @abstractmethod
     def path(self, name: str) -> str:
         """The folder that holds the files of a dataset."""
-        raise NotImplementedError
 
     def read(self, name: str) -> DataFrame:
         """A Parquet dataset, such as a quarantine."""

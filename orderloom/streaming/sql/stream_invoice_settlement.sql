@@ -15,5 +15,6 @@ settled AS (
 SELECT
     *,
     (epoch_us(paid_at) - epoch_us(pending_at)) // 1000000 AS seconds_to_pay,
-    epoch_us(coalesce(paid_at, (SELECT max(changed_at) FROM feed_updates))) - epoch_us(pending_at) > 336 * 3600e6 AS overdue
+    epoch_us(coalesce(paid_at, (SELECT max(changed_at) FROM feed_updates))) - epoch_us(pending_at)
+        > 336 * 3600e6 AS overdue
 FROM settled

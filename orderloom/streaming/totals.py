@@ -7,7 +7,7 @@ Nothing is recomputed, however large a group is.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -15,11 +15,10 @@ from orderloom.functions.amounts import parse_amount, total_or_zero
 from orderloom.functions.dates import parse_date
 from orderloom.functions.references import named_order, parent_ref
 from orderloom.functions.text import empty_as_null
-from orderloom.model import AMOUNT, REF_WIDTH, TOTAL
+from orderloom.model import AMOUNT, REF_WIDTH, TOTAL, VERSION
 from orderloom.plans.billing.links import is_pending
 from orderloom.plans.billing.orders import action
 from orderloom.plans.feed.cleansing import is_line
-from orderloom.plans.merge.updates import VERSION
 from orderloom.sources.store import Store
 from orderloom.streaming.upserts import Batch, KeyedTable, start_upserts
 
@@ -124,7 +123,7 @@ def _replace_versions(batch: Batch, table: KeyedTable, rows: DataFrame) -> DataF
     return signed.where(F.isnotnull("version")).select(*table.key, "version.*", "sign")
 
 
-def _with_earlier(batch: Batch, table: KeyedTable, differences: DataFrame):
+def _with_earlier(batch: Batch, table: KeyedTable, differences: DataFrame) -> GroupedData:
     """The differences and the stored rows that they touch, grouped by the table's key."""
     stored = batch.before(table, matching=differences.select(*table.key))
     return differences.unionByName(stored, allowMissingColumns=True).groupBy(*table.key)

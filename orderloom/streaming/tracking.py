@@ -41,31 +41,34 @@ def start_unmatched_lines(
     Times are those at which updates were keyed, so a header that is delivered days late still takes
     its lines off the table.
     """
-    line = is_line()
+    parent = F.when(is_line(), parent_ref("order_ref", ref_width)).otherwise(F.col("order_ref"))
     events = updates.select(
-        "update_id",
-        empty_as_null(F.when(line, parent_ref("order_ref", ref_width)).otherwise(F.col("order_ref"))).alias("parent_ref"),
-        "changed_at",
-        line.alias("is_line"),
+        "update_id", empty_as_null(parent).alias("parent_ref"), "changed_at", is_line().alias("is_line")
     )
     stored_orders = orders.select(F.col("order_ref").alias("parent_ref"))
 
     def step(rows: DataFrame, batch: Batch) -> None:
         rows = batch.reuse(rows)
-        headers = rows.where(~F.col("is_line")).select("parent_ref", F.col("changed_at").alias("first_header_at")).dropna()
+        headers = rows.where(~F.col("is_line") & F.isnotnull("parent_ref")).select("parent_ref", "changed_at")
         first_headers = batch.reuse(
-            headers.union(batch.before(_FIRST_HEADERS, matching=rows.select("parent_ref")))
+            batch.before(_FIRST_HEADERS, matching=rows.select("parent_ref"))
+            .union(headers)
             .groupBy("parent_ref")
             .agg(F.min("first_header_at").alias("first_header_at"))
         )
         batch.upsert(_FIRST_HEADERS, first_headers)
 
         known = stored_orders.join(rows.select("parent_ref").distinct(), "parent_ref", "left_semi")
-        arrived = lookup(rows.where("is_line").drop("is_line"), known, "parent_ref", "left_anti")
-        waiting = batch.before(_UNMATCHED, matching=headers.select("parent_ref")).drop("first_header_at")
-        lines = lookup(arrived.unionByName(waiting).distinct(), first_headers, "parent_ref")
+        arrived = lookup(rows.where("is_line"), known, "parent_ref", "left_anti")
+        listed = batch.before(_UNMATCHED, matching=headers.select("parent_ref")).withColumn("listed", F.lit(True))
+        lines = (
+            arrived.unionByName(listed, allowMissingColumns=True)
+            .groupBy("update_id", "parent_ref", "changed_at")
+            .agg(F.bool_or("listed").alias("listed"))
+        )
         matched = F.isnotnull("first_header_at") & ~_longer_than(HEADER_GRACE, "changed_at", "first_header_at")
-        batch.upsert(_UNMATCHED, lines, delete_if=matched)
+        changes = lookup(batch.reuse(lines), first_headers, "parent_ref").where(F.col("listed") | ~matched)
+        batch.upsert(_UNMATCHED, changes, delete_if=matched)
 
     return start_upserts(events, step, folder, interval)
 

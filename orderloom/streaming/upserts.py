@@ -35,7 +35,8 @@ class KeyedTable:
         The columns of ``matching`` must be ones that never change for a key.
         """
         if not releases:
-            return spark.range(1).select(F.lit(None).cast(f"struct<{self.schema}>").alias("row")).select("row.*").limit(0)
+            no_row = F.lit(None).cast(f"struct<{self.schema}>")
+            return spark.range(1).select(no_row.alias("row")).select("row.*").limit(0)
         needed = releases[-1 - releases[-1].number % SNAPSHOT_EVERY :]
         reader = spark.read.schema(f"{self.schema}, batch_id bigint, deleted boolean")
         versions = reader.parquet(*(release.path(self.name) for release in needed))

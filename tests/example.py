@@ -27,7 +27,8 @@ def _header(supplier: tuple, *values: str | None) -> dict:
 
 
 def _line(supplier: tuple, *values: str | None) -> dict:
-    columns = ("order_ref", "order_line_amount", "invoice_reference", "invoice_date", "invoice_status", "invoice_amount")
+    invoice = ("invoice_reference", "invoice_date", "invoice_status", "invoice_amount")
+    columns = ("order_ref", "order_line_amount", *invoice)
     return dict(zip(_SUPPLIER_COLUMNS + columns, supplier + values, strict=False))
 
 

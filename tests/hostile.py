@@ -27,8 +27,8 @@ SCHEMAS = {
 
 ORDER_REFS = [f"PO{number:010d}" for number in range(1, 61)]
 ODD_ORDER_REFS = ["PO7", "po0000000002", "PO00000000📦1", "PO00000000ｚ1", " PO000000003", "PO0000000001X"]
-NAMES = ["O'NEIL-TECH co.ltd 24X7", "Émile & Fils", "émile  & fils ", "(Zeta)\nWorks", "📦 Box", "ｚ Wide", 'A, "B"', "--"]
-NAMES += [f"Firm {letter}" for letter in "ABCDEFGH"]
+NAMES = ["O'NEIL-TECH co.ltd 24X7", "Émile & Fils", "émile  & fils ", "(Zeta)\nWorks", "📦 Box", "ｚ Wide"]
+NAMES += ['A, "B"', "--", *(f"Firm {letter}" for letter in "ABCDEFGH")]
 PHONES = ["s78.4 i266, 2o2 6OOO", "57841266,2026000", "4123350", ",2026000", "2026000,202,6001", "12345", "+230-555"]
 AMOUNT_TEXTS = ["1,2SO", "s,i00", "-12.5", "9,999.50", ".5", "5.", " 7 ", "25e-1", "1E3", ",", "0", "9999999999.4"]
 BAD_AMOUNT_TEXTS = ["12x", "1 2", " ", "9999999999.5", "１２", "NaN", "5\n", "1E11"]
@@ -174,6 +174,7 @@ class _Draw(Random):
                 }
             )
             shared = {name: invoices[self.randrange(min(number, 3))][name] for name in link}
+            odd_links = (dict.fromkeys(link), link | {"inv_seq": None}, link | {"inv_seq": 1}, shared)
             lines.append(
                 {
                     "ord_line_seq": number,
@@ -183,7 +184,7 @@ class _Draw(Random):
                     "line_status": self.choice(["Open", "Closed", "cancelled", "Cancelled ", None]),
                     "line_amount": self.choice(AMOUNTS),
                 }
-                | self.mostly(link, dict.fromkeys(link), link | {"inv_seq": None}, link | {"inv_seq": 1}, shared, chance=0.3)
+                | self.mostly(link, *odd_links, chance=0.3)
             )
         return {"suppliers": suppliers, "orders": orders, "lines": lines, "invoices": invoices}
 
@@ -196,5 +197,7 @@ class _Draw(Random):
             return self.choice([None, value + 1]) if isinstance(value, int) else None
 
         rows = [row for row in stored for _ in range(self.mostly(1, 0, 2, 3, chance=0.15))]
-        rows = [{name: self.mostly(value, edited(name, value), chance=0.04) for name, value in row.items()} for row in rows]
+        rows = [
+            {name: self.mostly(value, edited(name, value), chance=0.04) for name, value in row.items()} for row in rows
+        ]
         return rows + rows[-1:] * (len(rows) // 2)

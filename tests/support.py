@@ -65,7 +65,7 @@ def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
     """Same columns, types and rows, in any order and up to floating-point noise."""
 
     def columns(table: pa.Table) -> list[tuple]:
-        return [(field.name, "timestamp" if pa.types.is_timestamp(field.type) else field.type) for field in table.schema]
+        return [(f.name, "timestamp" if pa.types.is_timestamp(f.type) else f.type) for f in table.schema]
 
     def same(left: object, right: object) -> bool:
         if isinstance(left, float) and isinstance(right, float):

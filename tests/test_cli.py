@@ -35,7 +35,7 @@ def test_whole_run_gives_the_same_text_as_the_single_reports(spark, extract, tmp
         assert main([*command, out, out]) == 0
     assert [sorted(text_lines(folder)) for folder in capsys.readouterr().out.split()] == reports
     assert main(["check", out, "--ref-width", "4"]) == 1
-    assert "orders width:order_ref: 5" in capsys.readouterr().out
+    assert "orders:width:order_ref 5" in capsys.readouterr().out
 
 
 def test_strict_migration_refuses_an_extract_with_a_malformed_line(spark, extract, tmp_path, capsys):

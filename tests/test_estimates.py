@@ -85,10 +85,11 @@ def test_distinct_counts_are_within_five_percent(spark):
         for number in range(20_000)
     ]
     periods["1-1-1999"] = ["1999-01", "1999"]
-    rows.append(dict.fromkeys(rows[0]) | {"order_line_amount": ",", "invoice_reference": " ", "invoice_date": "1-1-1999"})
+    nameless = {"order_line_amount": ",", "invoice_reference": " ", "invoice_date": "1-1-1999"}
+    rows.append(dict.fromkeys(rows[0]) | nameless)
     billed = defaultdict(list)
-    for row in rows:
-        for period in ["all", *periods[row["invoice_date"]]] if row["order_line_amount"] and row["invoice_reference"] else []:
+    for row in (row for row in rows if row["order_line_amount"] and row["invoice_reference"]):
+        for period in ["all", *periods[row["invoice_date"]]]:
             billed[period].append((row["invoice_reference"], (row["order_ref"] or "")[:12], row["supplier_name"]))
 
     result = sorted_tuples(approx_distinct_invoices(frame(spark, FEED_SCHEMA, rows)))

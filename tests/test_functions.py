@@ -31,7 +31,8 @@ def cleaned(spark, texts):
 
 def test_amounts_are_repaired_and_rounded_half_away_from_zero(spark):
     cases = {"S,I00": 5100, "1o,OOO": 10000, "12.50": 13, "-12.5": -13, "12.4999": 12, " +7 ": 7, "5.": 5, ".5": 1}
-    cases |= {"1E3": 1000, "25e-1": 3, "9999999999.4": 9_999_999_999, "0" * 50 + "1": 1, ",": None, "": None, None: None}
+    cases |= {"1E3": 1000, "25e-1": 3, "9999999999.4": 9_999_999_999, "0" * 50 + "1": 1}
+    cases |= dict.fromkeys([",", "", None])
     assert cleaned(spark, cases) == {text: (amount, False) for text, amount in cases.items()}
 
 
@@ -83,7 +84,8 @@ def test_seconds_are_rounded_down_also_when_negative(check):
 
 
 def test_phones_are_repaired_once_and_for_all(check):
-    cases = {"s78.4 i266, 2o2 6OOO": "57841266,2026000", "+230-555": "+230-555", "x1\t2": "X1\t2", ". ": None, None: None}
+    cases = {"s78.4 i266, 2o2 6OOO": "57841266,2026000", "+230-555": "+230-555", "x1\t2": "X1\t2"}
+    cases |= dict.fromkeys([". ", None])
     check(phones.repair_phones("x"), cases)
     check(phones.repair_phones(phones.repair_phones("x")), cases)
 
@@ -123,8 +125,8 @@ def test_dates_print_in_english(check):
 
 
 def test_title_case_starts_a_word_after_any_separator(check):
-    cases = {"O'NEIL-TECH co.ltd 24X7": "O'Neil-Tech Co.Ltd 24x7", " (éMILE)  ü\n": " (Émile)  Ü\n", "--": "--", None: None}
-    check(display.title_case("x"), cases)
+    cases = {"O'NEIL-TECH co.ltd 24X7": "O'Neil-Tech Co.Ltd 24x7", " (éMILE)  ü\n": " (Émile)  Ü\n"}
+    check(display.title_case("x"), cases | {"--": "--", None: None})
 
 
 def test_fixed_width_fields_stay_aligned(check):

@@ -48,7 +48,8 @@ def test_lags_beat_the_median_and_ignore_later_invoices(tables, medium_dir):
     assert (known.lag_days - known.predicted_days).abs().mean() < 0.75 * (known.lag_days - median).abs().mean()
 
     blind = tables._replace(invoices=tables.invoices.where(F.col("inv_date") < CUTOFF))
-    assert_same_table(predictions.predict_invoice_lag(blind, CUTOFF).drop("lag_days").toArrow(), result.drop("lag_days"))
+    predicted = predictions.predict_invoice_lag(blind, CUTOFF).drop("lag_days")
+    assert_same_table(predicted.toArrow(), result.drop("lag_days"))
 
 
 def test_expected_amounts_beat_the_median_and_ignore_the_keyed_amount(tables, medium_dir):
@@ -111,14 +112,16 @@ def test_segments_are_compact_and_each_supplier_is_in_the_nearest(tables, medium
 
 
 def test_suppliers_that_are_all_alike_share_one_segment(spark):
-    orders = [(f"PO{number}", number, date(2017, 1, 1), 70) for number in range(7)] + [("X", 9, None, 70), ("Y", 9, CUTOFF, 0)]
+    orders = [(f"PO{number}", number, date(2017, 1, 1), 70) for number in range(7)]
+    orders += [("X", 9, None, 70), ("Y", 9, CUTOFF, 0)]
     result = clusters.segment_suppliers(tables_of(spark, orders=orders).orders)
     assert sorted_tuples(result) == [(number, 1, 70.0, 0, 0) for number in range(7)]
 
 
 def test_items_sold_by_the_same_firms_form_a_category(spark):
-    trades = [["laptop", "monitor", "network switch"], ["tyre", "brake kit", "windscreen"], ["lunch tray", "tea", "fruit"]]
-    trades += [["cement", "paint tub", "roof sheet"], ["sofa", "task chair", "desk"], ["banner", "brochure", "badge"]]
+    trades = [["laptop", "monitor", "network switch"], ["tyre", "brake kit", "windscreen"]]
+    trades += [["lunch tray", "tea", "fruit"], ["cement", "paint tub", "roof sheet"]]
+    trades += [["sofa", "task chair", "desk"], ["banner", "brochure", "badge"]]
     random = Random(5)
     orders, lines = [], [{"order_ref": "missing", "line_description": None, "line_amount": 7}]
     for supplier in range(120):

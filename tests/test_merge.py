@@ -68,4 +68,4 @@ def test_constraints_hold_after_merging_only_some_tables(spark, small_dir, tmp_p
     upsert(UpdateMerge(feed_updates(spark, small_dir), stored, STAMP), str(tmp_path))
     after = Store(spark, str(tmp_path)).tables()
     assert after.orders.count() > stored.orders.count()
-    assert sorted_tuples(count_violations(after)) == sorted_tuples(count_violations(stored))
+    assert count_violations(after) == count_violations(stored)

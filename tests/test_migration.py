@@ -6,9 +6,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from orderloom.model import INVOICES, ORDERS, SUPPLIERS, TABLE_SPECS
+from orderloom.plans.feed.jobs import write_repaired_feed
 from orderloom.plans.integrity import checks
 from orderloom.plans.integrity.drafts import diff_loads
 from orderloom.plans.integrity.jobs import adopt_tables, refresh_tables
+from orderloom.plans.matching.jobs import MERGED_SUPPLIERS, consolidate_suppliers
 from orderloom.plans.migration import jobs
 from orderloom.plans.migration.load import FeedLoad
 from orderloom.plans.reports import jobs as exports
@@ -16,7 +18,7 @@ from orderloom.plans.reports import printed
 from orderloom.sources.feed import read_extract
 from orderloom.sources.store import Release, Store
 from tests.example import STAMP, WIDTH, feed
-from tests.support import contents, sorted_tuples, text_lines, tuples
+from tests.support import contents, frame, sorted_tuples, text_lines, tuples
 
 PERIOD = date(2017, 1, 1), date(2017, 8, 31)
 
@@ -144,7 +146,8 @@ def test_strict_load_names_the_broken_rules_and_leaves_the_tables_alone(spark, t
     broken = feed(spark, {2: {"order_line_amount": "12x"}, 11: {"supp_contact_name": ""}})
     with pytest.raises(jobs.LoadRefused, match="2 feed rows.*order_lines:bad_amount x 1") as refusal:
         jobs.migrate(broken, store.folder, STAMP, WIDTH, strict=True)
-    assert set(refusal.value.broken_rules) == {"order_lines:bad_amount", "orders:unknown_supplier", "suppliers:missing_value"}
+    rules = ("order_lines:bad_amount", "orders:unknown_supplier", "suppliers:missing_value")
+    assert refusal.value.broken_rules == dict.fromkeys(rules, 1)
     assert sorted_tuples(refusal.value.rejects, "src_row") == [(2,), (11,), (11,)]
     assert len(store.releases()) == 1 and contents(store.tables()) == contents(tables)
 
@@ -169,12 +172,38 @@ def test_a_load_stopped_between_two_tables_changes_nothing_and_can_be_rerun(spar
 
 
 def test_written_tables_that_break_a_constraint_are_not_published(spark, tables, store, monkeypatch):
-    monkeypatch.setattr(FeedLoad, "tables", lambda _: tables._replace(suppliers=tables.suppliers.where("supplier_id < 4")))
+    faulty = tables._replace(suppliers=tables.suppliers.where("supplier_id < 4"))
+    monkeypatch.setattr(FeedLoad, "tables", lambda _: faulty)
     with pytest.raises(jobs.InvalidTables, match="orders:foreign_key:suppliers x 1"):
         jobs.migrate(feed(spark), store.folder, STAMP, WIDTH)
     assert len(store.releases()) == 1
 
 
+def test_a_repaired_feed_loads_as_if_it_had_been_keyed_right(spark, tables, tmp_path):
+    slips = {3: {"supp_address": "9 Other Rd"}, 4: {"supplier_name": "Alpha-Tech  Co.Ltd "}}
+    slips |= {7: {"supp_contact_name": ""}, 8: {"order_ref": " po003"}}
+    repair = write_repaired_feed(feed(spark, slips), str(tmp_path))
+    assert sorted_tuples(repair.corrections) == [
+        (3, "supp_address", "9 Other Rd", "1 Port Rd"),
+        (4, "supplier_name", "Alpha-Tech  Co.Ltd ", "ALPHA-TECH co.ltd"),
+        (7, "supp_contact_name", "", "Bo Ray"),
+        (8, "order_ref", " po003", "PO003"),
+    ]
+    assert contents(jobs.migrate(repair.feed, str(tmp_path), STAMP, WIDTH, strict=True)) == contents(tables)
+
+
+def test_consolidated_suppliers_hand_their_orders_to_the_record_that_stays(spark, tables, store):
+    def groups(*rows):
+        return frame(spark, "supplier_id bigint, group_id bigint", rows)
+
+    with pytest.raises(ValueError, match="cannot merge into supplier 2"):
+        consolidate_suppliers(tables, groups((3, 2), (2, 1)), store.folder)
+    consolidate_suppliers(tables, groups((2, 2), (3, 2), (4, 2)), store.folder)
+    assert sorted_tuples(store.table(ORDERS), "supplier_id") == [(1,), (1,), (2,), (2,), (2,)]
+    assert sorted_tuples(store.read(MERGED_SUPPLIERS), "supplier_id", "merged_into") == [(3, 2), (4, 2)]
+    assert checks.count_violations(store.tables(), WIDTH) == {}
+
+
 def test_one_table_can_be_reloaded_on_its_own(spark, tables, store):
     jobs.load_table(SUPPLIERS, feed(spark, {11: {"supp_address": ""}}), store.folder, STAMP, WIDTH)
     assert store.table(SUPPLIERS).count() == 3
@@ -190,7 +219,7 @@ def test_tables_survive_a_round_trip_through_csv(spark, tables, store):
 
 
 def test_valid_tables_pass_every_check_and_do_not_differ_from_themselves(tables):
-    assert checks.count_violations(tables, WIDTH).isEmpty()
+    assert checks.count_violations(tables, WIDTH) == {}
     assert diff_loads(tables, tables).isEmpty()
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from orderloom.model import FEED_COLUMNS, FEED_SCHEMA, FEED_TEXT_SCHEMA
 from orderloom.plans.feed.jobs import stage_extract, write_deduplicated_feed
 from orderloom.plans.reports.jobs import export_fixed_width
-from orderloom.sources.feed import read_extract, read_feed
+from orderloom.sources.feed import read_extract, read_feed, write_feed_csv
 from orderloom.sources.scratch import scratch_folder, stage
 from orderloom.sources.store import Store
 from orderloom.sources.text_files import read_lines
@@ -26,8 +26,10 @@ def record(*fields):
 def test_a_bad_csv_line_is_set_aside_and_spares_its_neighbours(spark, tmp_path):
     bad = [record("B", '"unclosed'), record("C") + ",", "D,cut off", record("E", 'st"ray'), record("F", '"x" ')]
     (tmp_path / "in").mkdir()
-    (tmp_path / "in/1.csv").write_bytes("\r\n".join(["﻿" + HEADING, record("A", '"1, ""2"" \\"', '""'), *bad]).encode())
-    (tmp_path / "in/2.csv.gz").write_bytes(gzip.compress("\n".join([HEADING, "", record("#G", " é ", "x" * 10**5)]).encode()))
+    first = ["\ufeff" + HEADING, record("A", '"1, ""2"" \\"', '""'), *bad]
+    second = [HEADING, "", record("#G", " é ", "x" * 10**5)]
+    (tmp_path / "in/1.csv").write_bytes("\r\n".join(first).encode())
+    (tmp_path / "in/2.csv.gz").write_bytes(gzip.compress("\n".join(second).encode()))
 
     staged = stage_extract(read_extract(spark, str(tmp_path / "in")), str(tmp_path / "out"))
     assert sorted_tuples(staged.records, "src_row", "file_name", *FEED_COLUMNS[:3]) == [
@@ -37,6 +39,15 @@ def test_a_bad_csv_line_is_set_aside_and_spares_its_neighbours(spark, tmp_path):
     assert sorted_tuples(staged.malformed) == [(number, "1.csv", line) for number, line in enumerate(bad, start=3)]
 
 
+def test_exported_values_with_line_breaks_and_quotes_are_read_back_whole(spark, tmp_path):
+    rows = [("A", "two\nlines", ' "b", c\\'), ("#B", "three\r\nmore\rlines", None), ("ORDER_REF,", "\t📦 ", '\\"')]
+    write_feed_csv(frame(spark, FEED_TEXT_SCHEMA, rows).coalesce(1), str(tmp_path / "feed"))
+    (tmp_path / "feed/z.csv").write_text(f"{HEADING}\nD,cut off\n")
+    extract = read_extract(spark, str(tmp_path / "feed"), "multiline-csv")
+    assert sorted_tuples(extract.records, "src_row", *FEED_COLUMNS[:3]) == [(n, *row) for n, row in enumerate(rows, 1)]
+    assert tuples(extract.malformed) == [(4, "z.csv", "D,cut off")]
+
+
 def test_a_field_of_many_quotes_does_not_overflow_the_stack(spark, tmp_path):
     (tmp_path / "1.csv").write_text(record('"' + 'a""' * 50_000 + '"'))
     assert tuples(read_extract(spark, str(tmp_path)).records, "order_ref") == [('a"' * 50_000,)]

@@ -58,7 +58,8 @@ def test_invalid_amounts_are_quarantined_with_their_raw_text(spark, hostile_dir,
 
 
 def test_a_job_with_an_interval_keeps_running(spark, hostile_dir, tmp_path):
-    query = totals.start_supplier_totals(read_update_stream(spark, updates_path(hostile_dir)), str(tmp_path), "1 second")
+    updates = read_update_stream(spark, updates_path(hostile_dir))
+    query = totals.start_supplier_totals(updates, str(tmp_path), interval="1 second")
     try:
         query.processAllAvailable()
         assert query.isActive
