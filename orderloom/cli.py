@@ -6,12 +6,11 @@ import argparse
 import sys
 from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime
-from functools import partial
 
 from pyspark.sql import SparkSession
 
 from orderloom.catalog import QUERIES
-from orderloom.model import REF_WIDTH, LoadStamp
+from orderloom.model import ORDERS, REF_WIDTH, LoadStamp
 from orderloom.plans.feed.jobs import stage_extract
 from orderloom.plans.integrity import jobs as integrity
 from orderloom.plans.integrity.checks import count_violations
@@ -19,13 +18,23 @@ from orderloom.plans.merge.jobs import migrate_incrementally
 from orderloom.plans.migration import jobs as migration
 from orderloom.plans.reports import jobs as reports
 from orderloom.session import get_session
+from orderloom.sources import files
 from orderloom.sources.data_folder import draft_tables, stored_tables
 from orderloom.sources.feed import FEED_FORMATS, read_extract, read_feed, read_updates
 from orderloom.sources.store import Store
 from orderloom.streaming import intake, totals, tracking
-from orderloom.streaming.source import read_update_stream
-
-_STREAMS = ("ingest", "health", "order-actions", "supplier-totals", "unmatched-lines", "settlement")
+from orderloom.streaming.source import checkpoint_of, read_update_stream
+from orderloom.streaming.upserts import SNAPSHOT_EVERY
+
+# How to start each streaming job, how to read its table, and what else it takes.
+_STREAMS = {
+    "ingest": (intake.start_feed_ingest, intake.read_cleaned_updates, ()),
+    "health": (intake.start_feed_health, intake.read_feed_health, ()),
+    "order-actions": (totals.start_order_actions, totals.read_order_actions, ("ref_width",)),
+    "supplier-totals": (totals.start_supplier_totals, totals.read_supplier_totals, ("ref_width",)),
+    "unmatched-lines": (tracking.start_unmatched_lines, tracking.read_unmatched_lines, ("ref_width", "orders")),
+    "settlement": (tracking.start_invoice_settlement, tracking.read_invoice_settlement, ()),
+}
 
 _ARGUMENTS = {
     "feed": {"help": "file or folder with the feed"},
@@ -34,7 +43,7 @@ _ARGUMENTS = {
     "output": {"help": "folder in which the result is published"},
     "data_dir": {"help": "data folder, laid out as the README describes"},
     "query": {"choices": sorted(QUERIES), "metavar": "query", "help": "one of: %(choices)s"},
-    "stream": {"choices": _STREAMS},
+    "stream": {"choices": list(_STREAMS)},
     "--tables": {"help": "folder with the stored orders; needed by unmatched-lines"},
     "--output": {"help": "publish the whole result here instead of showing its first rows"},
     "--format": {"choices": FEED_FORMATS, "default": "csv", "help": "default: %(default)s"},
@@ -47,6 +56,7 @@ _ARGUMENTS = {
     "--to": {"type": date.fromisoformat, "required": True, "dest": "date_to", "help": "last day, as YYYY-MM-DD"},
     "--legacy-phones": {"action": "store_true", "help": "spell 8-digit numbers as older reports did"},
     "--every": {"help": "keep running with a batch every interval, like '5 minutes'; default: catch up and stop"},
+    "--keep": {"type": int, "default": 2, "help": "versions of each dataset to keep; default: %(default)s"},
     "--conf": {"action": "append", "default": [], "metavar": "NAME=VALUE", "help": "a Spark setting"},
 }
 _LOADING = ("--ref-width", "--load-time", "--user")
@@ -86,6 +96,7 @@ def _parser() -> argparse.ArgumentParser:
     command("run", _run, "feed", "output", "--format", "-n", "--from", "--to", *_LOADING)
     command("stream", _stream, "stream", "updates", "output", "--tables", "--every", "--ref-width")
     command("query", _query, "query", "data_dir", "--output")
+    command("superseded", _superseded, "output", "--keep")
     return parser
 
 
@@ -175,19 +186,23 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     """Keep a table up to date from arriving updates."""
-    start = {
-        "ingest": intake.start_feed_ingest,
-        "health": intake.start_feed_health,
-        "order-actions": partial(totals.start_order_actions, ref_width=args.ref_width),
-        "supplier-totals": partial(totals.start_supplier_totals, ref_width=args.ref_width),
-        "unmatched-lines": partial(tracking.start_unmatched_lines, ref_width=args.ref_width),
-        "settlement": tracking.start_invoice_settlement,
-    }[args.stream]
-    if args.stream == "unmatched-lines":
+    start, read, takes = _STREAMS[args.stream]
+    options = {"ref_width": args.ref_width} if "ref_width" in takes else {}
+    if "orders" in takes:
         if not args.tables:
-            raise SystemExit("unmatched-lines needs --tables")
-        start = partial(start, orders=Store(spark, args.tables).tables().orders)
-    start(read_update_stream(spark, args.updates), folder=args.output, interval=args.every).awaitTermination()
+            raise SystemExit(f"{args.stream} needs --tables")
+        options["orders"] = Store(spark, args.tables).table(ORDERS)
+    updates = read_update_stream(spark, args.updates)
+    start(updates, folder=args.output, interval=args.every, **options).awaitTermination()
+    read(spark, args.output).show(truncate=60)
+
+
+def _superseded(spark: SparkSession, args: argparse.Namespace) -> None:
+    """List what no reader of an output folder needs any more. Removes nothing."""
+    # A stream's table is spread over the releases since its last snapshot.
+    is_stream = files.exists(spark, checkpoint_of(args.output))
+    for path in Store(spark, args.output).superseded(args.keep + (SNAPSHOT_EVERY if is_stream else 0)):
+        print(path)
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:

@@ -6,6 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from orderloom.functions.dates import MONTH_NAMES
+from orderloom.functions.text import unicode_lower, unicode_upper
 
 MONEY_WIDTH = 14
 
@@ -57,11 +58,11 @@ def title_case(name: Column | str) -> Column:
 
     Spark's ``initcap`` starts a word only after a space, which would give ``O'neil-tech``.
     """
-    lowered = F.lower(name)
+    lowered = unicode_lower(name)
     lead = F.regexp_extract(lowered, r"^[^\p{L}\p{N}]*", 0)
     words = F.regexp_extract_all(lowered, F.lit(r"[\p{L}\p{N}]+[^\p{L}\p{N}]*"), 0)
     capitalized = F.transform(
-        words, lambda word: F.concat(F.upper(F.substring(word, 1, 1)), F.substr(word, F.lit(2)))
+        words, lambda word: F.concat(unicode_upper(F.substring(word, 1, 1)), F.substr(word, F.lit(2)))
     )
     return F.concat(lead, F.array_join(capitalized, ""))
 

@@ -33,14 +33,24 @@ def has_lookalike(text: Column | str) -> Column:
     return F.coalesce(F.rlike(text, F.lit(f"[{letters}{letters.lower()}]")), F.lit(False))
 
 
+def unicode_upper(text: Column | str) -> Column:
+    """Upper case by Unicode's own rules. Spark's ``upper`` follows the JVM's locale for non-ASCII text."""
+    return F.collate(F.upper(F.collate(text, "UNICODE")), "UTF8_BINARY")
+
+
+def unicode_lower(text: Column | str) -> Column:
+    """Lower case by Unicode's own rules, whatever the JVM's locale."""
+    return F.collate(F.lower(F.collate(text, "UNICODE")), "UTF8_BINARY")
+
+
 def folded(text: Column | str) -> Column:
     """Lower case without outer spaces; null if nothing is left."""
-    return empty_as_null(F.lower(F.trim(text)))
+    return empty_as_null(unicode_lower(F.trim(text)))
 
 
 def letters_and_digits(text: Column | str) -> Column:
     """Upper case with nothing but Unicode letters and digits; null if nothing is left."""
-    return empty_as_null(F.regexp_replace(F.upper(text), r"[^\p{L}\p{N}]+", ""))
+    return empty_as_null(F.regexp_replace(unicode_upper(text), r"[^\p{L}\p{N}]+", ""))
 
 
 def has_status(status: Column | str, expected: str) -> Column:

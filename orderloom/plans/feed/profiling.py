@@ -17,6 +17,9 @@ from orderloom.plans.feed.cleansing import any_invalid_amount, any_unreadable_da
 # 2^14 registers give a standard error of 0.8%.
 _SKETCH_LOG_SIZE = 14
 
+# A month's sketches are first merged in this many groups, so that no task merges them all.
+_SKETCH_GROUPS = 128
+
 
 def profile_feed(feed: DataFrame) -> DataFrame:
     """Missing, distinct, longest and most frequent values of each column, for headers and lines apart.
@@ -78,7 +81,8 @@ def approx_distinct_invoices(feed: DataFrame, ref_width: int = REF_WIDTH) -> Dat
     }
     months = (
         feed.where(is_line() & (F.col("invoice_reference") != ""))
-        .groupBy(F.trunc(parse_date("invoice_date"), "month").alias("month"))
+        .withColumn("group", F.spark_partition_id() % _SKETCH_GROUPS)
+        .groupBy(F.trunc(parse_date("invoice_date"), "month").alias("month"), "group")
         .agg(
             F.count("*").alias("n_rows"),
             *(F.hll_sketch_agg(subject, _SKETCH_LOG_SIZE).alias(name) for name, subject in subjects.items()),

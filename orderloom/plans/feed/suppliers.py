@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from orderloom.functions.amounts import or_zero, parse_amount
 from orderloom.functions.phones import repair_phones
-from orderloom.functions.text import empty_as_null
+from orderloom.functions.text import empty_as_null, unicode_upper
 from orderloom.functions.votes import most_frequent
 from orderloom.model import SUPPLIERS, column_widths
 from orderloom.plans.feed.cleansing import is_line
@@ -41,7 +41,7 @@ def supplier_fault() -> Column:
 
 def name_key() -> Column:
     """``supplier_name`` in upper case, without outer spaces and with single inner ones."""
-    return F.regexp_replace(F.upper(F.trim("supplier_name")), " +", " ")
+    return F.regexp_replace(unicode_upper(F.trim("supplier_name")), " +", " ")
 
 
 def acceptable_suppliers(feed: DataFrame, *keep: str) -> DataFrame:

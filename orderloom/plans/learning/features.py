@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from orderloom.functions.text import empty_as_null, unicode_lower
 from orderloom.model import INVOICES, Tables
 from orderloom.plans.billing.links import with_order
 
@@ -14,12 +15,12 @@ _QUANTITY = r"^ *([1-9][0-9]{0,8}) *[xX×] +"
 
 def quantity(description: str) -> Column:
     """How many units a line description asks for; 1 if it does not say."""
-    return F.coalesce(F.nullif(F.regexp_extract(description, _QUANTITY, 1), F.lit("")).cast("int"), F.lit(1))
+    return F.coalesce(empty_as_null(F.regexp_extract(description, _QUANTITY, 1)).cast("int"), F.lit(1))
 
 
 def item(description: str) -> Column:
     """A line description without its quantity, in lower case and evenly spaced; empty if there is none."""
-    words = F.regexp_replace(F.lower(F.regexp_replace(description, _QUANTITY, "")), r"\s+", " ")
+    words = F.regexp_replace(unicode_lower(F.regexp_replace(description, _QUANTITY, "")), r"\s+", " ")
     return F.coalesce(F.trim(words), F.lit(""))
 
 

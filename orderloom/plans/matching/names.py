@@ -44,7 +44,11 @@ def similar_supplier_names(suppliers: DataFrame) -> DataFrame:
 
 
 def _candidates(names: DataFrame) -> DataFrame:
-    """The pairs of distinct names that share a signature. Such names are near copies of each other."""
+    """The pairs of distinct names that share a signature.
+
+    A signature covers nearly the whole name, so common words such as "Limited" bring no names
+    together: those that share one are near copies, and their number does not grow with the table.
+    """
     names = names.repartition(shuffle_partitions(names.sparkSession), "name_id")
     length = F.length("name")
     signatures = _deletion_signatures(names.where(length <= _LONG_NAME)).union(

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from orderloom.functions.display import long_date, money, period_label, title_case
 from orderloom.functions.phones import contact_numbers
 from orderloom.functions.references import order_number
+from orderloom.functions.text import unicode_upper
 from orderloom.model import REF_WIDTH, Tables
 from orderloom.operators import lookup
 from orderloom.plans.billing.invoices import invoice_totals
@@ -55,7 +56,7 @@ def nth_highest_order(tables: Tables, n: int) -> DataFrame:
         .select(
             F.col("order_ref").alias("order_reference"),
             long_date("order_date").alias("order_date"),
-            F.upper("supplier_name").alias("supplier_name"),
+            unicode_upper("supplier_name").alias("supplier_name"),
             money("total_amount").alias("order_total_amount"),
             F.col("ord_status").alias("order_status"),
             "invoice_references",
@@ -93,7 +94,7 @@ def format_orders(tables: Tables) -> DataFrame:
     """The order register in the reports' formats. Names are formatted once per supplier, not per order."""
     names = tables.suppliers.select(
         "supplier_id",
-        F.upper("supplier_name").alias("supplier_upper"),
+        unicode_upper("supplier_name").alias("supplier_upper"),
         title_case("supplier_name").alias("supplier_title"),
     )
     return lookup(tables.orders.select(*_ORDER_FACTS), names, "supplier_id").select(

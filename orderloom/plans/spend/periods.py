@@ -94,7 +94,7 @@ def forecast_supplier_spend(orders: DataFrame, n_months: int = 3) -> DataFrame:
 
 
 def approx_order_total_quantiles(
-    orders: DataFrame, percents: Sequence[int] = (25, 50, 75, 90, 99), accuracy: int = 5_000
+    orders: DataFrame, percents: Sequence[int] = (25, 50, 75, 90, 99), accuracy: int = 2_500
 ) -> DataFrame:
     """Percentiles of the order totals per year and in all, off by at most ``1 / accuracy`` in rank."""
     quantiles = F.percentile_approx("total_amount", [percent / 100 for percent in percents], accuracy)

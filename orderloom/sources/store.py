@@ -7,13 +7,15 @@ A job writes its datasets into a new *release* folder and then creates one marke
     target/_published/release-00000002-5f1c9a7e
 
 Readers see only releases with a marker, so a job that stops or is refused half-way changes nothing
-for them, and a job can read the tables it is about to replace. Nothing is overwritten or removed.
-A folder has one writer at a time.
+for them, and a job can read the tables it is about to replace. Nothing is overwritten or removed;
+:meth:`Store.superseded` tells a clean-up what may go. A folder has one writer at a time.
 """
 
 from __future__ import annotations
 
+import re
 from abc import ABC, abstractmethod
+from collections import Counter
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -26,6 +28,8 @@ from orderloom.model import TABLE_SPECS, Tables, TableSpec
 from orderloom.session import concurrently
 from orderloom.sources import files
 
+_RELEASE_NAME = re.compile(r"release-\d{8}-[0-9a-f]{8}")
+
 
 @dataclass(frozen=True)
 class _Datasets(ABC):
@@ -71,7 +75,7 @@ class Store(_Datasets):
     def releases(self) -> list[Release]:
         """The published releases, oldest first."""
         names = files.names_in(self.spark, f"{self.folder}/_published")
-        return [Release(self.spark, f"{self.folder}/{name}") for name in names]
+        return [self._release(name) for name in names if _RELEASE_NAME.fullmatch(name)]
 
     def path(self, name: str) -> str:
         return self._newest_with(name, self.releases()).path(name)
@@ -86,7 +90,7 @@ class Store(_Datasets):
         """Open a new release, and publish it if the block ends without an error."""
         number = self._next_number()
         name = f"release-{number:08d}-{uuid4().hex[:8]}"
-        yield Release(self.spark, f"{self.folder}/{name}")
+        yield self._release(name)
         if self._next_number() != number:
             raise RuntimeError(f"another job published to {self.folder} in the meantime; run this one again")
         files.touch(self.spark, f"{self.folder}/_published/{name}")
@@ -97,6 +101,31 @@ class Store(_Datasets):
             release.write(datasets)
         return release
 
+    def superseded(self, keep: int = 1) -> list[str]:
+        """The folders and markers that a clean-up may remove, keeping ``keep`` versions of each dataset.
+
+        Releases that were abandoned half-way are included; one that is still being written is not.
+        """
+        if keep < 1:
+            raise ValueError("the current version of a dataset must be kept")
+        releases = self.releases()
+        versions, needed = Counter(), set()
+        for release in reversed(releases):
+            datasets = files.names_in(self.spark, release.folder)
+            versions.update(datasets)
+            if release is releases[-1] or any(versions[name] <= keep for name in datasets):
+                needed.add(release)
+        return [
+            f"{parent}/{name}"
+            for parent in (f"{self.folder}/_published", self.folder)
+            for name in files.names_in(self.spark, parent)
+            if releases and _RELEASE_NAME.fullmatch(name)
+            if self._release(name) not in needed and self._release(name).number <= releases[-1].number
+        ]
+
+    def _release(self, name: str) -> Release:
+        return Release(self.spark, f"{self.folder}/{name}")
+
     def _next_number(self) -> int:
         releases = self.releases()
         return releases[-1].number + 1 if releases else 0

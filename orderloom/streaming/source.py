@@ -22,6 +22,11 @@ def read_update_stream(spark: SparkSession, path: str, max_files_per_batch: int
     return reader.parquet(path)
 
 
+def checkpoint_of(folder: str) -> str:
+    """Where the job that writes to ``folder`` keeps its progress and state."""
+    return f"{folder}/checkpoint"
+
+
 def checkpointed(rows: DataFrame, folder: str, interval: str | None) -> DataStreamWriter:
     """A writer that resumes from ``folder``.
 
@@ -29,4 +34,4 @@ def checkpointed(rows: DataFrame, folder: str, interval: str | None) -> DataStre
     arrived and stops.
     """
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    return rows.writeStream.option("checkpointLocation", f"{folder}/checkpoint").trigger(**trigger)
+    return rows.writeStream.option("checkpointLocation", checkpoint_of(folder)).trigger(**trigger)

@@ -121,6 +121,21 @@ def test_the_slower_of_two_writers_is_refused(spark, tmp_path):
     assert store.read("a").count() == 1
 
 
+def test_only_replaced_and_abandoned_releases_are_superseded(spark, tmp_path):
+    store, rows = Store(spark, str(tmp_path)), spark.range(1)
+    store.publish({"a": rows, "b": rows})
+    replaced = store.publish({"a": rows})
+    with pytest.raises(OSError), store.publishing() as abandoned:
+        abandoned.write({"a": rows})
+        raise OSError
+    store.publish({"a": rows})
+    with store.publishing() as in_progress:
+        in_progress.write({"a": rows})
+        marker = replaced.folder.replace("/release-", "/_published/release-")
+        assert store.superseded() == [marker, replaced.folder, abandoned.folder]
+        assert store.superseded(keep=2) == [abandoned.folder]
+
+
 def test_staged_tables_lie_in_the_checkpoint_folder(spark):
     files = stage(spark.range(3)).inputFiles()
     assert all(spark.sparkContext.getCheckpointDir().removeprefix("file:") in path for path in files)
