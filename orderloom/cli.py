@@ -7,7 +7,7 @@ import sys
 from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from orderloom.catalog import QUERIES
 from orderloom.model import ORDERS, REF_WIDTH, LoadStamp
@@ -84,6 +84,7 @@ def _parser() -> argparse.ArgumentParser:
             subparser.add_argument(argument, **_ARGUMENTS[argument])
 
     command("stage", _stage, "feed", "output", "--format")
+    command("dry-run", _dry_run, "feed", "output", "--format", "--ref-width")
     command("migrate", _migrate, "feed", "tables", "--format", "--strict", *_LOADING)
     command("merge", _merge, "updates", "tables", *_LOADING)
     command("adopt", _adopt, "data_dir", "tables")
@@ -109,17 +110,18 @@ def _stage(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _migrate(spark: SparkSession, args: argparse.Namespace) -> None:
     """Replace the four tables with the contents of a full feed."""
-    if args.format == "parquet":
-        feed = read_feed(spark, args.feed)
-    else:
-        extract = stage_extract(read_extract(spark, args.feed, args.format), args.tables)
-        if args.strict:
-            migration.refuse_if_malformed(extract)
-        feed = extract.records
+    feed = _feed(spark, args, args.tables, args.strict)
     tables = migration.migrate(feed, args.tables, _stamp(spark, args), args.ref_width, args.strict)
     integrity.table_totals(tables).show()
 
 
+def _dry_run(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Quarantine the rows that a migration would not load, and load nothing."""
+    rejects = migration.quarantine_rejects(_feed(spark, args, args.output), args.output, args.ref_width)
+    rejects.groupBy("target", "reason", "fatal").count().show()
+    print(Store(spark, args.output).path(migration.REJECTS))
+
+
 def _merge(spark: SparkSession, args: argparse.Namespace) -> None:
     """Apply a batch of updates to the four tables."""
     tables = migrate_incrementally(read_updates(spark, args.updates), args.tables, _stamp(spark, args), args.ref_width)
@@ -214,6 +216,16 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> None:
         result.show(truncate=60)
 
 
+def _feed(spark: SparkSession, args: argparse.Namespace, output: str, strict: bool = False) -> DataFrame:
+    """The feed to load. CSV is first staged in ``output``, so that it is parsed only once."""
+    if args.format == "parquet":
+        return read_feed(spark, args.feed)
+    extract = stage_extract(read_extract(spark, args.feed, args.format), output)
+    if strict:
+        migration.refuse_if_malformed(extract)
+    return extract.records
+
+
 def _stamp(spark: SparkSession, args: argparse.Namespace) -> LoadStamp:
     now = LoadStamp.now(spark)
     at = args.load_time or now.at

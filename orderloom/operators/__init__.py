@@ -1,7 +1,7 @@
 """General DataFrame operators that stay balanced when one key holds a large share of the rows."""
 
 from orderloom.operators.components import connected_components
-from orderloom.operators.lookup import lookup
+from orderloom.operators.lookup import lookup, missing_keys
 from orderloom.operators.ordered import following, in_order, previous, row_number, running_sum
 from orderloom.operators.rows import compacted, latest_per_key, union_of
 from orderloom.operators.sizes import spread_if_small
@@ -13,6 +13,7 @@ __all__ = [
     "in_order",
     "latest_per_key",
     "lookup",
+    "missing_keys",
     "previous",
     "row_number",
     "running_sum",

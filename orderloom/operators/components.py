@@ -1,7 +1,5 @@
 """Connected components by repeated contraction."""
 
-from itertools import count
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,10 +19,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     edges = stage(_simplified(edges))
     merges = []
-    for seed in count():
-        if merges and edges.isEmpty():
-            break
-        merges.append(stage(_lowest_neighbour(edges, seed)))
+    while not merges or not edges.isEmpty():
+        merges.append(stage(_lowest_neighbour(edges, seed=len(merges))))
         edges = stage(_simplified(_relabel(_relabel(edges, "a", merges[-1]), "b", merges[-1])))
 
     labels = merges.pop()

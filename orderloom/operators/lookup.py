@@ -1,4 +1,4 @@
-"""A many-to-one join in which no key, however frequent, overloads a task."""
+"""Many-to-one joins in which no key, however frequent, overloads a task."""
 
 from __future__ import annotations
 
@@ -10,14 +10,15 @@ from pyspark.sql import functions as F
 
 from orderloom.operators.sizes import is_small
 from orderloom.session import shuffle_partitions
+from orderloom.sources.scratch import stage
 
-# A key is hot from this many rows on. The session setting overrides the default.
+# A key is hot if it has more than this many rows and more than a quarter of a shuffle partition.
 HOT_KEY_ROWS_SETTING = "orderloom.hotKeyRows"
-DEFAULT_HOT_KEY_ROWS = 100_000
+DEFAULT_HOT_KEY_ROWS = 10_000
 
 # A key outside the most frequent 4,096 holds under 0.025% of the rows and is joined unsalted.
 _MOST_FREQUENT = 4096
-_SAMPLES_PER_HOT_KEY = 50
+_SAMPLES_PER_HOT_KEY = 20
 _JOIN_TYPES = ("inner", "left", "left_semi", "left_anti")
 
 
@@ -43,6 +44,15 @@ def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str
     return salted.join(copies, [*key, "_salt"], how).drop("_salt")
 
 
+def missing_keys(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
+    """The distinct values of ``key`` that ``rows`` has and ``table`` lacks, staged.
+
+    Where nearly all rows have a match, these are few. Joining to them instead of to ``table`` then
+    takes a broadcast where the direct join would shuffle all of ``rows``.
+    """
+    return stage(rows.select(key).distinct().join(table, key, "left_anti"))
+
+
 def _fingerprint(key: Sequence[str]) -> Column:
     """Hashed as text, so that an int key and a bigint key that are equal also hash alike."""
     return F.xxhash64(*(F.col(name).cast("string") for name in key))
@@ -52,18 +62,13 @@ def _salts_per_hot_key(rows: DataFrame, key: Sequence[str]) -> dict[int, int]:
     spark = rows.sparkSession
     hot_rows = int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
     fraction = min(1.0, _SAMPLES_PER_HOT_KEY / hot_rows)
-    per_task = hot_rows * fraction
-    frequent = (
-        rows.select(*key)
-        .sample(fraction, seed=0)
-        .groupBy(_fingerprint(key))
-        .count()
-        .where(F.col("count") > per_task)
-        .orderBy(F.desc("count"))
-        .take(_MOST_FREQUENT)
-    )
-    most_salts = 4 * shuffle_partitions(spark)
-    return {fingerprint: min(math.ceil(count / per_task), most_salts) for fingerprint, count in frequent}
+    sample = rows.select(*key).sample(fraction, seed=0)
+
+    # The roll-up adds the size of the whole sample under a null fingerprint.
+    counted = sample.rollup(_fingerprint(key)).count().where(F.col("count") > hot_rows * fraction)
+    counts = dict(counted.orderBy(F.desc("count")).take(1 + _MOST_FREQUENT))
+    per_salt = max(hot_rows * fraction, counts.pop(None, 0) / (4 * shuffle_partitions(spark)))
+    return {fingerprint: math.ceil(count / per_salt) for fingerprint, count in counts.items() if count > per_salt}
 
 
 def _salt_count(key: Sequence[str], hot: dict[int, int]) -> Column:

@@ -24,9 +24,21 @@ MAX_SLICES = 16_384
 _ROWS_PER_SLICE = 1_000_000
 _SAMPLES_PER_SLICE = 12
 
+# Cut points enter the plan as JSON, which by default would lose the microseconds of timestamps.
+_EXACT_JSON = {
+    "timeZone": "UTC",
+    "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
+    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
+}
+
 
 class OrderedFunction(NamedTuple):
-    """A window function in a form that can be computed slice by slice."""
+    """A window function in a form that can be computed slice by slice.
+
+    ``within_slice`` is the function over one slice. ``summary`` aggregates a slice, given its sort
+    key. ``from_other_slices`` is a window over those summaries that tells a slice what it cannot
+    see, and ``combine`` corrects the first result by that.
+    """
 
     within_slice: Callable[[WindowSpec], Column]
     summary: Callable[[Column], Column]
@@ -119,7 +131,7 @@ def _cut_points(keys: DataFrame) -> list[Row]:
     )
     points = (
         sample.where(F.col("rank") % F.col("step") == 0)
-        .select(F.xxhash64("key.group").alias("group_hash"), F.to_json("key").alias("key"))
+        .select(F.xxhash64("key.group").alias("group_hash"), F.to_json("key", _EXACT_JSON).alias("key"))
         .collect()
     )
     return [point for earlier, point in pairwise(points) if point.group_hash == earlier.group_hash]
@@ -135,7 +147,7 @@ def _with_slice_number(keyed: DataFrame, cuts: Sequence[str]) -> DataFrame:
     sliced = keyed.withColumn("_slice", F.lit(0))
     for level in reversed(range(len(cuts).bit_length())):
         stride = 1 << level
-        pivots = F.from_json(F.lit(f"[{','.join(cuts[stride - 1 :: 2 * stride])}]"), keys_type)
+        pivots = F.from_json(F.lit(f"[{','.join(cuts[stride - 1 :: 2 * stride])}]"), keys_type, _EXACT_JSON)
         sliced = sliced.withColumn("_slice", node * 2 + F.when(F.col("_key") >= F.get(pivots, node), 1).otherwise(0))
     return sliced
 

@@ -1,6 +1,6 @@
 """Constraint checks. Each returns one row per violation, so valid tables give no rows."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import partial, reduce
 from operator import and_
 
@@ -22,12 +22,12 @@ def is_complete(spec: TableSpec, names: Sequence[str]) -> Column:
     return reduce(and_, (~is_missing(spec, name) for name in names))
 
 
-def widths_and_limits(spec: TableSpec, ref_width: int) -> dict[str, tuple[Column, int]]:
-    """Each limited column's width, in characters or unsigned digits, and its limit."""
+def widths_and_limits(spec: TableSpec, limits: Mapping[str, int]) -> dict[str, tuple[Column, int]]:
+    """For each of the table's columns in ``limits``: its width in characters or unsigned digits, and its limit."""
     return {
-        name: (F.length(F.abs(name).cast("string") if name == spec.amount else name), limit)
-        for name, limit in column_widths(ref_width).items()
-        if name in spec.types
+        name: (F.length(name if spec.types.get(name, "string") == "string" else F.abs(name).cast("string")), limit)
+        for name, limit in limits.items()
+        if name in spec.columns + spec.audit_columns
     }
 
 
@@ -47,12 +47,16 @@ def check_not_null(tables: Tables) -> DataFrame:
     return union_of(check(spec, rows) for spec, rows in tables.with_specs())
 
 
-def check_widths(tables: Tables, ref_width: int = REF_WIDTH) -> DataFrame:
-    """One row per table row and text or amount over its limit, with its ``width``. Reads each table once."""
+def check_widths(tables: Tables, ref_width: int = REF_WIDTH, limits: Mapping[str, int] | None = None) -> DataFrame:
+    """One row per table row and text or amount over its limit, with its ``width``. Reads each table once.
+
+    ``limits`` changes declared widths by column name, or adds some, such as for ids or the loading user.
+    """
+    limits = column_widths(ref_width) | dict(limits or {})
 
     def check(spec: TableSpec, rows: DataFrame) -> DataFrame:
         excess = {
-            name: F.when(width > limit, width) for name, (width, limit) in widths_and_limits(spec, ref_width).items()
+            name: F.when(width > limit, width) for name, (width, limit) in widths_and_limits(spec, limits).items()
         }
         found = (F.struct(F.lit(f"width:{name}").alias("rule"), width.alias("width")) for name, width in excess.items())
         return (

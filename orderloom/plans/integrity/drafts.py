@@ -6,7 +6,7 @@ from operator import or_
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.model import REF_WIDTH, TABLE_SPECS, Tables, TableSpec
+from orderloom.model import REF_WIDTH, TABLE_SPECS, Tables, TableSpec, column_widths
 from orderloom.operators import compacted, lookup, union_of
 from orderloom.plans.integrity.checks import is_complete, key_text, widths_and_limits
 from orderloom.session import concurrently
@@ -40,7 +40,8 @@ def diff_loads(stored: Tables, draft: Tables) -> DataFrame:
 
 def _judge(rows: DataFrame, spec: TableSpec, judged: dict[str, DataFrame], ref_width: int) -> DataFrame:
     """Keys are judged on their own; only the verdicts on those that fail are joined back to the rows."""
-    too_wide = reduce(or_, (width > limit for width, limit in widths_and_limits(spec, ref_width).values()))
+    widths = widths_and_limits(spec, column_widths(ref_width))
+    too_wide = reduce(or_, (width > limit for width, limit in widths.values()))
     invalid = ~is_complete(spec, spec.required) | too_wide.eqNullSafe(True)
 
     # Foreign keys matter only for a key held by a single row, whose values are then the minima.

@@ -16,7 +16,7 @@ def supplier_history(updates: DataFrame) -> DataFrame:
     """
     sightings = acceptable_suppliers(updates, "changed_at", "update_id")
     moments = stage(latest_per_key(sightings, ["supplier_name", "changed_at"], ["update_id"]))
-    timeline = {"per": ["supplier_name"], "by": [F.unix_micros("changed_at")]}
+    timeline = {"per": ["supplier_name"], "by": ["changed_at"]}
 
     compared = in_order(moments, **timeline, before=previous(*CONTACT_FIELDS))
     starts = stage(compared.where(~F.col("before").eqNullSafe(F.struct(*CONTACT_FIELDS))).drop("before"))

@@ -25,8 +25,8 @@ class UpdateMerge:
     Nothing is deleted or renumbered, only inserted rows take the load stamp, and merging the same
     batch into the result changes nothing.
 
-    Each step first resolves the batch into staged *changes*, one per row that it restates or adds.
-    While those are small, the stored table streams past them and is not shuffled.
+    Each step first resolves the batch against the stored keys into *changes*, one per row that it
+    restates or adds. While those are small, the stored rows stream past them without a shuffle.
     """
 
     def __init__(self, updates: DataFrame, stored: Tables, stamp: LoadStamp, ref_width: int = REF_WIDTH):

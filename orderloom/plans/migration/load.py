@@ -20,9 +20,9 @@ _LOAD_ORDER = ("line_ref", "src_row")
 class FeedLoad:
     """The tables that a feed loads into, without audit columns, and the rows that it cannot load.
 
-    Each step runs when something first needs it and is staged, so every feed row is parsed once
-    however many results are taken. All numbering follows ``src_row`` and the values themselves,
-    never the physical order of the feed.
+    Each step runs when something first needs it and is staged, so headers and lines are parsed
+    once for all tables. Numbering follows ``src_row``, which must be unique, and the values
+    themselves, never the physical order of the feed.
     """
 
     def __init__(self, feed: DataFrame, ref_width: int = REF_WIDTH):
@@ -45,8 +45,7 @@ class FeedLoad:
     @cached_property
     def order_lines(self) -> DataFrame:
         """The acceptable lines, numbered within their order, each pointing to its invoice row."""
-        lines = self._billed_lines.select(*_LOAD_ORDER, *ORDER_LINES.columns[1:])
-        numbered = in_order(lines, per=["order_ref"], by=_LOAD_ORDER, ord_line_seq=row_number())
+        numbered = in_order(self._billed_lines, per=["order_ref"], by=_LOAD_ORDER, ord_line_seq=row_number())
         return numbered.select(*ORDER_LINES.columns)
 
     @cached_property

@@ -13,9 +13,8 @@ from pyspark.sql import functions as F
 
 from orderloom.functions.references import parent_ref
 from orderloom.model import FEED_COLUMNS, INVOICES, ORDERS, REF_WIDTH, column_widths
-from orderloom.operators import lookup, spread_if_small
+from orderloom.operators import lookup, missing_keys, spread_if_small
 from orderloom.plans.feed import cleansing
-from orderloom.sources.scratch import stage
 
 LINE_FIELDS = ("line_description", "line_status", "line_amount")
 
@@ -59,13 +58,9 @@ def judge_lines(feed: DataFrame, orders: DataFrame, ref_width: int = REF_WIDTH)
 
     In the result, ``order_ref`` is the line's order and ``line_ref`` its reference as keyed. Invoice
     fields count only if there is an ``inv_reference``.
-
-    The lines are joined not to ``orders`` but to the references that are missing from it. Those are
-    far fewer, so the wide feed rows need no shuffle until the feed is very much larger.
     """
     lines = feed.where(cleansing.is_line()).withColumn("parent_ref", parent_ref("order_ref", ref_width))
-    known = orders.select(F.col("order_ref").alias("parent_ref"))
-    missing = stage(lines.select("parent_ref").distinct().join(known, "parent_ref", "left_anti"))
+    missing = missing_keys(lines, orders.select(F.col("order_ref").alias("parent_ref")), "parent_ref")
     typed = (
         lookup(spread_if_small(lines, "order_ref"), missing.withColumn("parent_missing", F.lit(True)), "parent_ref")
         .transform(_with_raw_text)

@@ -28,6 +28,7 @@ from orderloom.model import TABLE_SPECS, Tables, TableSpec
 from orderloom.session import concurrently
 from orderloom.sources import files
 
+_MARKERS = "_published"
 _RELEASE_NAME = re.compile(r"release-\d{8}-[0-9a-f]{8}")
 
 
@@ -74,8 +75,7 @@ class Store(_Datasets):
 
     def releases(self) -> list[Release]:
         """The published releases, oldest first."""
-        names = files.names_in(self.spark, f"{self.folder}/_published")
-        return [self._release(name) for name in names if _RELEASE_NAME.fullmatch(name)]
+        return self._releases_named_in(f"{self.folder}/{_MARKERS}")
 
     def path(self, name: str) -> str:
         return self._newest_with(name, self.releases()).path(name)
@@ -88,12 +88,12 @@ class Store(_Datasets):
     @contextmanager
     def publishing(self) -> Iterator[Release]:
         """Open a new release, and publish it if the block ends without an error."""
-        number = self._next_number()
-        name = f"release-{number:08d}-{uuid4().hex[:8]}"
-        yield self._release(name)
-        if self._next_number() != number:
+        number = _next_number(self.releases())
+        release = self._release(f"release-{number:08d}-{uuid4().hex[:8]}")
+        yield release
+        if _next_number(self.releases()) != number:
             raise RuntimeError(f"another job published to {self.folder} in the meantime; run this one again")
-        files.touch(self.spark, f"{self.folder}/_published/{name}")
+        files.touch(self.spark, self._marker(release))
 
     def publish(self, datasets: Mapping[str, DataFrame]) -> Release:
         """Replace the contents of all ``datasets`` together."""
@@ -109,29 +109,32 @@ class Store(_Datasets):
         if keep < 1:
             raise ValueError("the current version of a dataset must be kept")
         releases = self.releases()
-        versions, needed = Counter(), set()
+        versions, paths = Counter(), []
         for release in reversed(releases):
             datasets = files.names_in(self.spark, release.folder)
             versions.update(datasets)
-            if release is releases[-1] or any(versions[name] <= keep for name in datasets):
-                needed.add(release)
-        return [
-            f"{parent}/{name}"
-            for parent in (f"{self.folder}/_published", self.folder)
-            for name in files.names_in(self.spark, parent)
-            if releases and _RELEASE_NAME.fullmatch(name)
-            if self._release(name) not in needed and self._release(name).number <= releases[-1].number
-        ]
+            replaced = [release.path(name) for name in datasets if versions[name] > keep]
+            paths += [self._marker(release), release.folder] if len(replaced) == len(datasets) > 0 else replaced
+        published, n_published = set(releases), _next_number(releases)
+        unpublished = (release for release in self._releases_named_in(self.folder) if release not in published)
+        return paths + [release.folder for release in unpublished if release.number < n_published]
 
     def _release(self, name: str) -> Release:
-        return Release(self.spark, f"{self.folder}/{name}")
+        return Release(self.spark, f"{self.folder.rstrip('/')}/{name}")
 
-    def _next_number(self) -> int:
-        releases = self.releases()
-        return releases[-1].number + 1 if releases else 0
+    def _releases_named_in(self, folder: str) -> list[Release]:
+        return [self._release(name) for name in files.names_in(self.spark, folder) if _RELEASE_NAME.fullmatch(name)]
+
+    def _marker(self, release: Release) -> str:
+        parent, _, name = release.folder.rpartition("/")
+        return f"{parent}/{_MARKERS}/{name}"
 
     def _newest_with(self, name: str, releases: list[Release]) -> Release:
         for release in reversed(releases):
             if files.exists(self.spark, release.path(name)):
                 return release
-        raise FileNotFoundError(f"no {name} has been published in {self.folder}")
+        raise FileNotFoundError(f"nothing named {name} has been published in {self.folder}")
+
+
+def _next_number(releases: list[Release]) -> int:
+    return releases[-1].number + 1 if releases else 0

@@ -36,7 +36,7 @@ DATE_TEXTS = ["03-JAN-2017", "3 january 2017", " 31.8.2017 ", "01/09/2017", "29-
 BAD_DATE_TEXTS = ["29-02-2017", "2017-01-03", "03-JAN-17", "03012017", " ", "01-01-0000", "3-Sept-2017"]
 INVOICE_STATUSES = ["Paid", "PAID", "Pending", "pending", "Pending ", "Disputed", "", None]
 DESCRIPTIONS = ["2 x copy paper", "2 X COPY PAPER ", "Laptop", 'a "b", c\\d', "two\r\nlines", " ", "", None, "📦" * 200]
-AMOUNTS = [100, 100, 100, 250, 0, -40, 125_000, 600_000, 9_999_999_999, None]
+AMOUNTS = [100, 100, 100, 250, 5_000, 5_000, 10_000, 0, -40, 125_000, 600_000, 9_999_999_999, None]
 DAYS = [date(2016, 12, 31) + timedelta(days) for days in (0, 1, 8, 16, 170, 182, 243, 244, 274, 275, 305, 335, 380)]
 
 

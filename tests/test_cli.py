@@ -43,7 +43,15 @@ def test_strict_migration_refuses_an_extract_with_a_malformed_line(spark, extrac
     assert main(["migrate", str(extract), str(tmp_path / "out"), "--ref-width", "5", "--strict"]) == 1
     assert main(["check", str(tmp_path / "out")]) == 1
     errors = capsys.readouterr().err
-    assert "extract:malformed_line x 1" in errors and "no suppliers has been published" in errors
+    assert "extract:malformed_line x 1" in errors and "nothing named suppliers" in errors
+
+
+def test_dry_run_lists_the_rejects_and_loads_nothing(spark, extract, tmp_path):
+    store = Store(spark, str(tmp_path / "out"))
+    assert main(["dry-run", str(extract), store.folder, "--ref-width", "5"]) == 0
+    assert tuples(store.read("feed_rejects"), "src_row", "file_name", "reason") == [(15, "extract.csv", "orphan")]
+    with pytest.raises(FileNotFoundError):
+        store.tables()
 
 
 def test_stream_and_query_commands_publish_their_results(spark, small_dir, tmp_path):

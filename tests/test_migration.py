@@ -223,6 +223,11 @@ def test_valid_tables_pass_every_check_and_do_not_differ_from_themselves(tables)
     assert diff_loads(tables, tables).isEmpty()
 
 
+def test_ids_and_user_names_are_checked_for_width_on_request(tables):
+    violations = checks.check_widths(tables, WIDTH, {"order_ref_line_id": 1, "inv_created_by": 4})
+    assert set(tuples(violations, "rule", "width")) == {("width:order_ref_line_id", 2), ("width:inv_created_by", 5)}
+
+
 def test_refresh_cascades_a_rejection_from_a_supplier_to_its_lines(tables, store):
     draft = tables._replace(suppliers=tables.suppliers.union(tables.suppliers.where("supplier_id = 2")))
     published = contents(refresh_tables(draft, store.folder, STAMP, WIDTH).tables())

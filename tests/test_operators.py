@@ -72,6 +72,12 @@ def test_ordered_functions_agree_with_sorting_by_hand(request, session, per, n_r
     assert sorted_tuples(flat) == sorted(expected)
 
 
+def test_groups_a_microsecond_apart_are_numbered_apart(crowded):
+    rows = crowded.range(600).withColumn("at", F.timestamp_micros((F.col("id") >= 10).cast("bigint")))
+    numbered = in_order(rows, per=["at"], by=[F.col("id") % 10, "id"], position=row_number())
+    assert sorted_tuples(numbered.groupBy("at").agg(F.count_distinct("position").alias("n")), "n") == [(10,), (590,)]
+
+
 @pytest.mark.parametrize("per", [[], ["key"]])
 def test_ordering_spreads_a_hot_group_over_tasks(rigid, per):
     assert largest_task_share(in_order(lopsided(rigid), per=per, by=["id"], value=running_sum("id"))) < 0.12

@@ -123,7 +123,7 @@ def test_the_slower_of_two_writers_is_refused(spark, tmp_path):
 
 def test_only_replaced_and_abandoned_releases_are_superseded(spark, tmp_path):
     store, rows = Store(spark, str(tmp_path)), spark.range(1)
-    store.publish({"a": rows, "b": rows})
+    oldest = store.publish({"a": rows, "b": rows})
     replaced = store.publish({"a": rows})
     with pytest.raises(OSError), store.publishing() as abandoned:
         abandoned.write({"a": rows})
@@ -132,8 +132,8 @@ def test_only_replaced_and_abandoned_releases_are_superseded(spark, tmp_path):
     with store.publishing() as in_progress:
         in_progress.write({"a": rows})
         marker = replaced.folder.replace("/release-", "/_published/release-")
-        assert store.superseded() == [marker, replaced.folder, abandoned.folder]
-        assert store.superseded(keep=2) == [abandoned.folder]
+        assert store.superseded() == [marker, replaced.folder, oldest.path("a"), abandoned.folder]
+        assert store.superseded(keep=2) == [oldest.path("a"), abandoned.folder]
 
 
 def test_staged_tables_lie_in_the_checkpoint_folder(spark):
