@@ -11,12 +11,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from orderloom.catalog import QUERIES
 from orderloom.model import ORDERS, REF_WIDTH, LoadStamp
+from orderloom.plans.billing.orders import with_action
 from orderloom.plans.feed.jobs import stage_extract
 from orderloom.plans.integrity import jobs as integrity
 from orderloom.plans.integrity.checks import count_violations
 from orderloom.plans.merge.jobs import migrate_incrementally
 from orderloom.plans.migration import jobs as migration
 from orderloom.plans.reports import jobs as reports
+from orderloom.plans.reports.ranking import with_invoice_list
 from orderloom.session import get_session
 from orderloom.sources import files
 from orderloom.sources.data_folder import draft_tables, stored_tables
@@ -42,6 +44,7 @@ _ARGUMENTS = {
     "tables": {"help": "folder in which the four tables are published"},
     "output": {"help": "folder in which the result is published"},
     "data_dir": {"help": "data folder, laid out as the README describes"},
+    "order_ref": {"help": "the order's reference"},
     "query": {"choices": sorted(QUERIES), "metavar": "query", "help": "one of: %(choices)s"},
     "stream": {"choices": list(_STREAMS)},
     "--tables": {"help": "folder with the stored orders; needed by unmatched-lines"},
@@ -89,6 +92,8 @@ def _parser() -> argparse.ArgumentParser:
     command("merge", _merge, "updates", "tables", *_LOADING)
     command("adopt", _adopt, "data_dir", "tables")
     command("refresh", _refresh, "data_dir", "tables", *_LOADING)
+    command("clear", _clear, "tables")
+    command("order", _order, "tables", "order_ref", "--ref-width")
     command("check", _check, "tables", "--ref-width")
     command("summary", _summary, "tables", "output", "--ref-width")
     command("nth-order", _nth_order, "tables", "output", "-n")
@@ -139,6 +144,18 @@ def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
     integrity.refresh_outcomes(integrity.refresh_tables(draft, args.tables, _stamp(spark, args), args.ref_width)).show()
 
 
+def _clear(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Replace the four tables with empty ones."""
+    integrity.clear_tables(spark, args.tables)
+
+
+def _order(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Show one order with its invoices and the action to take."""
+    tables = Store(spark, args.tables).tables()
+    order = tables.orders.where(tables.orders["order_ref"] == args.order_ref)
+    with_invoice_list(with_action(order, tables, args.ref_width), tables).show(truncate=False, vertical=True)
+
+
 def _check(spark: SparkSession, args: argparse.Namespace) -> int:
     """Count the violations of each constraint in the four tables."""
     violations = count_violations(Store(spark, args.tables).tables(), args.ref_width)

@@ -3,7 +3,7 @@
 from orderloom.operators.components import connected_components
 from orderloom.operators.lookup import lookup, missing_keys
 from orderloom.operators.ordered import following, in_order, previous, row_number, running_sum
-from orderloom.operators.rows import compacted, latest_per_key, union_of
+from orderloom.operators.rows import compacted, latest_per_key, no_rows, union_of
 from orderloom.operators.sizes import spread_if_small
 
 __all__ = [
@@ -14,6 +14,7 @@ __all__ = [
     "latest_per_key",
     "lookup",
     "missing_keys",
+    "no_rows",
     "previous",
     "row_number",
     "running_sum",

@@ -3,10 +3,15 @@
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+def no_rows(spark: SparkSession, schema: str) -> DataFrame:
+    """An empty table that the optimizer knows to be empty, so joins and unions with it cost nothing."""
+    return spark.range(1).select(F.lit(None).cast(f"struct<{schema}>").alias("row")).select("row.*").limit(0)
+
+
 def union_of(parts: Iterable[DataFrame]) -> DataFrame:
     """All rows of all ``parts``, matched by column name."""
     return reduce(DataFrame.unionByName, parts)

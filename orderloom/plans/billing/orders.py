@@ -20,7 +20,7 @@ def action(has_uninvoiced_line: Column, has_pending_invoice: Column) -> Column:
 
 
 def with_action(orders: DataFrame, tables: Tables, ref_width: int = REF_WIDTH) -> DataFrame:
-    """Add ``action``, judged by an order's own lines and by the invoices that name it.
+    """Add ``action``, assessed by an order's own lines and by the invoices that name it.
 
     Only uninvoiced lines and pending invoices are shuffled, reduced to one row per order and task.
     """

@@ -15,19 +15,19 @@ from orderloom.sources.scratch import stage
 PUBLISHED = "published"
 
 
-def judge_draft(draft: Tables, ref_width: int = REF_WIDTH) -> Tables:
+def assess_draft(draft: Tables, ref_width: int = REF_WIDTH) -> Tables:
     """Add ``outcome`` to every row: ``invalid``, ``duplicate``, ``orphan`` or ``published``.
 
-    Parents are judged before their children, so a rejection cascades from a supplier to its
+    Parents are assessed before their children, so a rejection cascades from a supplier to its
     orders and on to their lines.
     """
-    judged: dict[str, DataFrame] = {}
-    while waiting := [spec for spec in TABLE_SPECS if spec.name not in judged]:
-        ready = [spec for spec in waiting if all(parent.name in judged for parent in spec.parents)]
-        steps = [partial(_judge, getattr(draft, spec.name), spec, judged, ref_width) for spec in ready]
+    assessed: dict[str, DataFrame] = {}
+    while waiting := [spec for spec in TABLE_SPECS if spec.name not in assessed]:
+        ready = [spec for spec in waiting if all(parent.name in assessed for parent in spec.parents)]
+        steps = [partial(_assess, getattr(draft, spec.name), spec, assessed, ref_width) for spec in ready]
         staged = concurrently(draft.orders.sparkSession, steps)
-        judged |= {spec.name: rows for spec, rows in zip(ready, staged, strict=True)}
-    return Tables(**judged)
+        assessed |= {spec.name: rows for spec, rows in zip(ready, staged, strict=True)}
+    return Tables(**assessed)
 
 
 def diff_loads(stored: Tables, draft: Tables) -> DataFrame:
@@ -38,8 +38,8 @@ def diff_loads(stored: Tables, draft: Tables) -> DataFrame:
     return union_of(_diff(spec, rows, getattr(draft, spec.name)) for spec, rows in stored.with_specs())
 
 
-def _judge(rows: DataFrame, spec: TableSpec, judged: dict[str, DataFrame], ref_width: int) -> DataFrame:
-    """Keys are judged on their own; only the verdicts on those that fail are joined back to the rows."""
+def _assess(rows: DataFrame, spec: TableSpec, assessed: dict[str, DataFrame], ref_width: int) -> DataFrame:
+    """Keys are assessed on their own; only the verdicts on those that fail are joined back to the rows."""
     widths = widths_and_limits(spec, column_widths(ref_width))
     too_wide = reduce(or_, (width > limit for width, limit in widths.values()))
     invalid = ~is_complete(spec, spec.required) | too_wide.eqNullSafe(True)
@@ -50,7 +50,7 @@ def _judge(rows: DataFrame, spec: TableSpec, judged: dict[str, DataFrame], ref_w
     fault = F.when(F.col("n_rows") > 1, "duplicate")
     for parent in spec.parents:
         found = f"in_{parent.name}"
-        published = judged[parent.name].where(F.col("outcome") == PUBLISHED)
+        published = assessed[parent.name].where(F.col("outcome") == PUBLISHED)
         keys = lookup(keys, published.select(*parent.key, F.lit(True).alias(found)), parent.key)
         fault = fault.when(is_complete(spec, parent.key) & F.isnull(found), "orphan")
     failed = stage(compacted(keys.select(*spec.key, fault.alias("outcome")).where(F.isnotnull("outcome"))))

@@ -1,11 +1,11 @@
 """Jobs that replace the four stored tables with a ready-made set."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderloom.model import REF_WIDTH, LoadStamp, Tables, TableSpec
-from orderloom.operators import compacted, union_of
-from orderloom.plans.integrity.drafts import PUBLISHED, judge_draft
+from orderloom.model import REF_WIDTH, TABLE_SPECS, LoadStamp, Tables, TableSpec
+from orderloom.operators import compacted, no_rows, union_of
+from orderloom.plans.integrity.drafts import PUBLISHED, assess_draft
 from orderloom.sources.store import Release, Store
 
 
@@ -14,15 +14,20 @@ def adopt_tables(tables: Tables, target: str) -> Release:
     return Store(tables.orders.sparkSession, target).publish(tables._asdict())
 
 
+def clear_tables(spark: SparkSession, target: str) -> Release:
+    """Replace the four tables in ``target`` with empty ones, for instance to build them from updates alone."""
+    return Store(spark, target).publish({spec.name: no_rows(spark, spec.schema()) for spec in TABLE_SPECS})
+
+
 def refresh_tables(draft: Tables, target: str, stamp: LoadStamp, ref_width: int = REF_WIDTH) -> Release:
     """Replace the tables in ``target`` with the rows of ``draft`` that pass every constraint.
 
-    The other rows go to ``<table>_quarantine`` with their ``outcome``. All four tables are judged
+    The other rows go to ``<table>_quarantine`` with their ``outcome``. All four tables are assessed
     before any is written, and all are published together.
     """
     passed = F.col("outcome") == PUBLISHED
     datasets = {}
-    for spec, rows in judge_draft(draft, ref_width).with_specs():
+    for spec, rows in assess_draft(draft, ref_width).with_specs():
         typed = rows.where(passed).select(*(F.col(name).cast(kind) for name, kind in spec.types.items()))
         datasets[spec.name] = stamp.apply(typed, spec)
         datasets[f"{spec.name}_quarantine"] = compacted(rows.where(~passed))

@@ -23,7 +23,7 @@ _PRIOR_PRICES = {"noun": 0.3, "item": 0.3, "supplier_id": 2.0}
 def predict_invoice_holds(tables: Tables, cutoff: date) -> DataFrame:
     """The probability that each invoice dated from ``cutoff`` on is put on hold, next to whether it was.
 
-    A logistic regression judges the invoice's size and how it compares with its line. Its odds are
+    A logistic regression assesses the invoice's size and how it compares with its line. Its odds are
     then scaled by how much more often than so predicted the supplier's earlier invoices were held.
     """
     billed, ordered = F.abs("inv_amount"), F.abs("line_amount")

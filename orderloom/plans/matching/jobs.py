@@ -15,7 +15,7 @@ def consolidate_suppliers(tables: Tables, groups: DataFrame, target: str) -> Rel
     """Publish the suppliers with one record per firm, and the orders moved to that record.
 
     ``groups`` gives suppliers, each at most once, the ``group_id`` of the record that stays; it is
-    typically the reviewed result of ``supplier_identity_groups``. The records that go are kept in
+    typically the approved part of ``supplier_identity_groups``. The records that go are kept in
     ``merged_suppliers``, with ``merged_into``.
     """
     survivor = F.col("group_id").alias("merged_into")

@@ -1,9 +1,9 @@
--- uses: known_suppliers = upsert_suppliers, judged_headers
+-- uses: known_suppliers = upsert_suppliers, assessed_headers
 WITH latest AS (
     SELECT
         order_ref, supplier_id, order_day AS order_date, total_amount, order_description AS ord_description,
         order_status AS ord_status
-    FROM judged_headers
+    FROM assessed_headers
     WHERE reason IS NULL
     QUALIFY row_number() OVER (PARTITION BY order_ref ORDER BY changed_at DESC, src_row DESC) = 1
 )

@@ -1,7 +1,7 @@
 -- The latest acceptable update of each line, with its place in the order and the stored row it restates.
--- uses: known_orders = upsert_orders, judged_lines
+-- uses: known_orders = upsert_orders, assessed_lines
 WITH latest AS (
-    SELECT * FROM judged_lines
+    SELECT * FROM assessed_lines
     WHERE reason IS NULL
     QUALIFY row_number() OVER (PARTITION BY parent_ref, line_id ORDER BY changed_at DESC, src_row DESC) = 1
 ),

@@ -84,8 +84,8 @@ class UpdateMerge:
         """The updates whose supplier details cannot be stored, or whose name several suppliers bear."""
         shared = rules.supplier_directory(self._stored.suppliers).where(F.col("n_namesakes") > 1)
         reason = F.coalesce(supplier_fault(), F.when(F.isnotnull("n_namesakes"), "ambiguous_supplier"))
-        judged = lookup(self._updates, shared, "supplier_name").withColumns({"reason": reason, "raw": rules.raw_text()})
-        return rules.rejected(judged, SUPPLIERS.name).distinct()
+        assessed = lookup(self._updates, shared, "supplier_name").withColumn("reason", reason)
+        return rules.rejected(assessed.withColumn("raw", rules.raw_text()), SUPPLIERS.name).distinct()
 
     def rejected_headers(self) -> DataFrame:
         """The headers that are not acceptable. A redelivered update is listed once."""
@@ -97,13 +97,13 @@ class UpdateMerge:
 
     @cached_property
     def _headers(self) -> DataFrame:
-        return stage(rules.judge_headers(self._updates, self.suppliers, self._ref_width))
+        return stage(rules.assess_headers(self._updates, self.suppliers, self._ref_width))
 
     @cached_property
     def _lines(self) -> DataFrame:
         amended = rules.accepted(self._headers).select("order_ref").distinct()
         order_refs = self._stored.orders.select("order_ref").union(amended)
-        return stage(rules.judge_lines(self._updates, order_refs, self._ref_width))
+        return stage(rules.assess_lines(self._updates, order_refs, self._ref_width))
 
     @cached_property
     def _line_changes(self) -> DataFrame:

@@ -59,8 +59,8 @@ class FeedLoad:
 
     def rejected_suppliers(self) -> DataFrame:
         """The feed rows whose supplier details cannot be stored."""
-        judged = self._feed.withColumns({"reason": supplier_fault(), "raw": rules.raw_text()})
-        return rules.rejected(judged, SUPPLIERS.name)
+        assessed = self._feed.withColumns({"reason": supplier_fault(), "raw": rules.raw_text()})
+        return rules.rejected(assessed, SUPPLIERS.name)
 
     def rejected_headers(self) -> DataFrame:
         """The headers that give no order."""
@@ -77,7 +77,7 @@ class FeedLoad:
     def control_totals(self) -> DataFrame:
         """Rows and amounts per kind of row that were ``loaded``, ``rejected`` or an ``orphan``."""
         reason, invoiced = F.col("reason"), F.isnotnull("inv_reference")
-        lines = self._judged_lines.select(
+        lines = self._assessed_lines.select(
             F.when(invoiced, "invoiced_line").otherwise("line").alias("row_kind"),
             reason,
             F.col("line_amount").alias("amount"),
@@ -97,11 +97,11 @@ class FeedLoad:
 
     @cached_property
     def _headers(self) -> DataFrame:
-        return stage(rules.judge_headers(self._feed, self.suppliers, self.ref_width))
+        return stage(rules.assess_headers(self._feed, self.suppliers, self.ref_width))
 
     @cached_property
     def _settled_headers(self) -> DataFrame:
-        """The judged headers, with all but the first acceptable one of an order rejected."""
+        """The assessed headers, with all but the first acceptable one of an order rejected."""
         repeated = (
             rules.accepted(self._headers)
             .groupBy("order_ref")
@@ -112,13 +112,13 @@ class FeedLoad:
         return lookup(self._headers, stage(repeated), "order_ref").withColumn("reason", F.coalesce("reason", duplicate))
 
     @cached_property
-    def _judged_lines(self) -> DataFrame:
+    def _assessed_lines(self) -> DataFrame:
         order_refs = rules.accepted(self._headers).select("order_ref").distinct()
-        return rules.judge_lines(self._feed, order_refs, self.ref_width)
+        return rules.assess_lines(self._feed, order_refs, self.ref_width)
 
     @cached_property
     def _lines(self) -> DataFrame:
-        return stage(self._judged_lines)
+        return stage(self._assessed_lines)
 
     @cached_property
     def _billed_lines(self) -> DataFrame:

@@ -1,6 +1,6 @@
 """Which feed rows may be stored, and as what. Full reloads and incremental merges share these rules.
 
-A *judged* row has the typed values it would be stored with and a ``reason`` that is null if it is
+An *assessed* row has the typed values it would be stored with and a ``reason`` that is null if it is
 acceptable. A row that may end up in a quarantine also has its untouched text in the array ``raw``.
 Columns that the feed has besides its 17 text columns, such as ``src_row``, pass through.
 """
@@ -31,8 +31,8 @@ def supplier_directory(suppliers: DataFrame) -> DataFrame:
     )
 
 
-def judge_headers(feed: DataFrame, suppliers: DataFrame, ref_width: int = REF_WIDTH) -> DataFrame:
-    """Judge the feed's headers as orders. Repeated order references are left to the caller."""
+def assess_headers(feed: DataFrame, suppliers: DataFrame, ref_width: int = REF_WIDTH) -> DataFrame:
+    """Assess the feed's headers as orders. Repeated order references are left to the caller."""
     headers = spread_if_small(feed.where(~cleansing.is_line()), "order_ref")
     typed = (
         lookup(headers, supplier_directory(suppliers), "supplier_name")
@@ -53,8 +53,8 @@ def judge_headers(feed: DataFrame, suppliers: DataFrame, ref_width: int = REF_WI
     return typed.select(*_other_columns(feed), *ORDERS.columns, reason.alias("reason"), "raw")
 
 
-def judge_lines(feed: DataFrame, orders: DataFrame, ref_width: int = REF_WIDTH) -> DataFrame:
-    """Judge the feed's lines as order lines, each with the fields of its invoice.
+def assess_lines(feed: DataFrame, orders: DataFrame, ref_width: int = REF_WIDTH) -> DataFrame:
+    """Assess the feed's lines as order lines, each with the fields of its invoice.
 
     In the result, ``order_ref`` is the line's order and ``line_ref`` its reference as keyed. Invoice
     fields count only if there is an ``inv_reference``.
@@ -97,15 +97,15 @@ def judge_lines(feed: DataFrame, orders: DataFrame, ref_width: int = REF_WIDTH)
     return typed.withColumn("reason", reason).select(*_other_columns(feed), *columns, "reason", raw_if_rejected)
 
 
-def accepted(judged: DataFrame) -> DataFrame:
-    """The judged rows that nothing speaks against."""
-    return judged.where(F.isnull("reason")).drop("reason", "raw")
+def accepted(assessed: DataFrame) -> DataFrame:
+    """The assessed rows that nothing speaks against."""
+    return assessed.where(F.isnull("reason")).drop("reason", "raw")
 
 
-def rejected(judged: DataFrame, target: str) -> DataFrame:
+def rejected(assessed: DataFrame, target: str) -> DataFrame:
     """Quarantine records: the raw rows that fail to reach the table ``target``, and why."""
-    return judged.where(F.isnotnull("reason")).select(
-        *(name for name in _ROW_IDENTIFIERS if name in judged.columns),
+    return assessed.where(F.isnotnull("reason")).select(
+        *(name for name in _ROW_IDENTIFIERS if name in assessed.columns),
         F.lit(target).alias("target"),
         "reason",
         (F.col("reason") != ORPHAN).alias("fatal"),

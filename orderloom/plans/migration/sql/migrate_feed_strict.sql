@@ -1,7 +1,7 @@
 -- Leaving out the fatal rows creates no new ones; it only orphans the lines of the headers left out.
--- uses: judged_feed
+-- uses: assessed_feed
 WITH kept AS (
-    SELECT * FROM judged_feed WHERE supplier_reason IS NULL AND coalesce(reason, 'orphan') = 'orphan'
+    SELECT * FROM assessed_feed WHERE supplier_reason IS NULL AND coalesce(reason, 'orphan') = 'orphan'
 ),
 lines AS (
     SELECT * FROM kept
@@ -20,7 +20,7 @@ totals (outcome, table_name, n_rows, amount) AS (
     UNION ALL SELECT 'published', 'invoices', count(*), sum(inv_amount) FROM lines WHERE row_kind = 'invoiced_line'
 ),
 attempts (attempt, n_fatal) AS (
-    SELECT 1, (SELECT count(*) FROM judged_feed) - (SELECT count(*) FROM kept) UNION ALL SELECT 2, 0
+    SELECT 1, (SELECT count(*) FROM assessed_feed) - (SELECT count(*) FROM kept) UNION ALL SELECT 2, 0
 )
 SELECT attempt, table_name, outcome, n_fatal, n_rows, amount::DECIMAL(20, 0) AS amount_total
 FROM attempts

@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.functions.text import empty_as_null
-from orderloom.model import FEED_COLUMNS, FEED_SCHEMA, FEED_TEXT_SCHEMA, UPDATE_SCHEMA
+from orderloom.model import EXTRACT_SCHEMA, FEED_COLUMNS, FEED_SCHEMA, FEED_TEXT_SCHEMA, UPDATE_SCHEMA
+from orderloom.operators import no_rows
 from orderloom.sources.text_files import number_in_file_order, read_lines
 
 FEED_FORMATS = ("csv", "multiline-csv", "parquet")
@@ -65,9 +66,7 @@ def read_extract(spark: SparkSession, path: str, file_format: str = "csv") -> Ex
         return parse_extract(read_lines(spark, path))
     if file_format == "multiline-csv":
         return _multiline_extract(spark, path)
-    records = _parquet_records(spark, path)
-    nothing = records.limit(0).select(F.col("src_row").alias("line_no"), "file_name", F.lit("").alias("line_text"))
-    return Extract(records, nothing)
+    return Extract(_parquet_records(spark, path), no_rows(spark, EXTRACT_SCHEMA))
 
 
 def read_feed(spark: SparkSession, path: str) -> DataFrame:

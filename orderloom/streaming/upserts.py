@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from orderloom.operators import latest_per_key, lookup
+from orderloom.operators import latest_per_key, lookup, no_rows
 from orderloom.sources.store import Release, Store
 from orderloom.streaming.source import checkpointed
 
@@ -35,8 +35,7 @@ class KeyedTable:
         The columns of ``matching`` must be ones that never change for a key.
         """
         if not releases:
-            no_row = F.lit(None).cast(f"struct<{self.schema}>")
-            return spark.range(1).select(no_row.alias("row")).select("row.*").limit(0)
+            return no_rows(spark, self.schema)
         needed = releases[-1 - releases[-1].number % SNAPSHOT_EVERY :]
         reader = spark.read.schema(f"{self.schema}, batch_id bigint, deleted boolean")
         versions = reader.parquet(*(release.path(self.name) for release in needed))

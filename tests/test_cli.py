@@ -10,7 +10,7 @@ from orderloom.sources.data_folder import updates_path
 from orderloom.sources.store import Store
 from orderloom.streaming.tracking import read_unmatched_lines
 from tests.example import ROWS, STAMP
-from tests.support import assert_matches_sql, text_lines, tuples
+from tests.support import assert_matches_sql, contents, text_lines, tuples
 
 PERIOD = ["--from", "2017-01-01", "--to", "2017-08-31"]
 
@@ -37,6 +37,12 @@ def test_whole_run_gives_the_same_text_as_the_single_reports(spark, extract, tmp
     assert main(["check", out, "--ref-width", "4"]) == 1
     assert "orders:width:order_ref 5" in capsys.readouterr().out
 
+    assert main(["order", out, "PO002", "--ref-width", "5"]) == 0
+    shown = capsys.readouterr().out
+    assert "To follow up" in shown and "INV_PO002,INV_PO002.1" in shown
+    assert main(["clear", out]) == 0
+    assert contents(Store(spark, out).tables()) == [[], [], [], []]
+
 
 def test_strict_migration_refuses_an_extract_with_a_malformed_line(spark, extract, tmp_path, capsys):
     extract.write_text(extract.read_text() + "PO009,cut off\n")

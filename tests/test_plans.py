@@ -77,6 +77,6 @@ def test_low_ranks_are_found_without_sorting_the_table(spark, small_dir, monkeyp
 
 def test_generated_code_for_feed_rows_is_small_enough_to_be_compiled(unbroadcast, small_dir):
     feed, tables = order_feed(unbroadcast, small_dir), stored_tables(unbroadcast, small_dir)
-    headers, lines = rules.judge_headers(feed, tables.suppliers), rules.judge_lines(feed, tables.orders)
+    headers, lines = rules.assess_headers(feed, tables.suppliers), rules.assess_lines(feed, tables.orders)
     for rows in (headers, lines, FeedLoad(feed).rejected_suppliers()):
         assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", plan_of(rows, "codegen")))) < JIT_LIMIT
