@@ -52,11 +52,12 @@ def _bands(ref_width: int) -> dict[str, Column]:
     """
     amount, ordered, lag = F.col("inv_amount"), F.col("line_amount"), F.datediff("inv_date", "order_date")
 
-    def rounded_down(value: Column, base: int) -> Column:
-        return F.pow(F.lit(base), F.floor(F.log(float(base), value + 0.5))).cast("bigint")
+    def between_powers(template: str, value: Column, base: int) -> Column:
+        low = F.pow(F.lit(base), F.floor(F.log(float(base), value + 0.5))).cast("bigint")
+        return F.replace(F.lit(template), F.lit("{}"), F.concat_ws(" to ", low, low * base - 1))
 
     return {
-        "amount": F.when(amount >= 1, F.concat(F.lit("amount from "), rounded_down(amount, 4)))
+        "amount": F.when(amount >= 1, between_powers("amount of {}", amount, 4))
         .when(amount == 0, "amount of zero")
         .when(amount < 0, "negative amount")
         .otherwise("no amount"),
@@ -64,7 +65,7 @@ def _bands(ref_width: int) -> dict[str, Column]:
         .when(F.abs(amount) >= F.abs(ordered) * 1.5, "billed at least 50% over the line")
         .when(amount > ordered, "billed over the line")
         .when(amount < ordered, "billed under the line"),
-        "timing": F.when(lag >= 1, F.concat(F.lit("days after the order from "), rounded_down(lag, 2)))
+        "timing": F.when(lag >= 1, between_powers("{} days after the order", lag, 2))
         .when(lag == 0, "dated on the day of the order")
         .when(lag < 0, "dated before the order"),
         "reference": F.when(F.isnull("order_ref"), "on no line")

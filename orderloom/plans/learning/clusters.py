@@ -1,7 +1,11 @@
 """Suppliers and goods grouped by k-means."""
 
+from itertools import combinations
+
+import numpy as np
+from pyspark.ml import Pipeline
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import HashingTF, Normalizer
+from pyspark.ml.feature import IDF, HashingTF, Normalizer
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,6 +21,7 @@ GENERAL, UNDESCRIBED = "(general)", "(undescribed)"
 
 # Words are hashed into this many slots, which bounds a supplier's vector however much it sells.
 _WORD_SLOTS = 4096
+_SAME_TRADE_COSINE = 0.4
 
 
 def segment_suppliers(orders: DataFrame, n_segments: int = 5) -> DataFrame:
@@ -36,13 +41,16 @@ def segment_suppliers(orders: DataFrame, n_segments: int = 5) -> DataFrame:
         .withColumn("idle_days", F.datediff(valued.agg(F.max("order_date")).scalar(), "last_order"))
         .drop("last_order")
     )
+    if suppliers.isEmpty():
+        return suppliers.withColumn("segment", F.lit(0))
     measures = [F.log("n_orders"), F.log("mean_total"), F.log1p("idle_days")]
     scales = suppliers.agg(*(F.struct(F.avg(m), F.stddev_pop(m), F.min(m) < F.max(m)) for m in measures)).first()
     point = (
         (measure - mean) / deviation if varies else F.lit(0.0)
         for measure, (mean, deviation, varies) in zip(measures, scales, strict=True)
     )
-    return _cluster(suppliers.withColumn("features", array_to_vector(F.array(*point))), n_segments, "segment")
+    points = suppliers.withColumn("features", array_to_vector(F.array(*point)))
+    return _k_means(n_segments, "segment").fit(points).transform(points).drop("features")
 
 
 def item_purchases(order_lines: DataFrame, orders: DataFrame) -> DataFrame:
@@ -55,20 +63,20 @@ def item_purchases(order_lines: DataFrame, orders: DataFrame) -> DataFrame:
     )
 
 
-def categorize_items(purchases: DataFrame, n_trades: int = 16) -> DataFrame:
+def categorize_items(purchases: DataFrame, max_trades: int = 32) -> DataFrame:
     """Give each ``item`` of :func:`item_purchases` a ``category``, named after its most ordered item.
 
     "Laptop" and "monitor" share no word, but the same firms sell them. So suppliers are clustered
     into trades by the words of what they sell, and an item goes to the trade that most of its
-    suppliers are in. An item that no trade dominates, like a delivery charge, is ``(general)``.
+    suppliers are in. An item without such a majority, like a delivery charge, is ``(general)``.
     """
-    trades = stage(_cluster(_supplier_vocabularies(purchases), n_trades, "trade"))
+    trades = stage(_supplier_trades(purchases, max_trades))
     sellers = (
         lookup(purchases, trades, "supplier_id")
         .groupBy("item", "trade")
         .agg(F.count("*").alias("n_sellers"), F.sum("n_lines").alias("n_lines"))
     )
-    dominant = F.max("n_sellers") * 3 > F.sum("n_sellers")
+    dominant = F.max("n_sellers") * 2 > F.sum("n_sellers")
     items = stage(
         sellers.groupBy("item").agg(
             F.when(dominant, most_frequent("trade", "n_sellers", among=F.col("item") != "")).alias("trade"),
@@ -81,11 +89,11 @@ def categorize_items(purchases: DataFrame, n_trades: int = 16) -> DataFrame:
     return items.join(F.broadcast(names), "trade", "left").select("item", category.alias("category"))
 
 
-def discover_spend_categories(order_lines: DataFrame, orders: DataFrame, n_trades: int = 16) -> DataFrame:
+def discover_spend_categories(order_lines: DataFrame, orders: DataFrame, max_trades: int = 32) -> DataFrame:
     """Items, lines and spend per discovered category and supplier. Every line counts exactly once."""
     purchases = stage(item_purchases(order_lines, orders))
     return (
-        lookup(purchases, stage(categorize_items(purchases, n_trades)), "item")
+        lookup(purchases, stage(categorize_items(purchases, max_trades)), "item")
         .groupBy("category", "supplier_id")
         .agg(
             F.count("*").alias("n_items"),
@@ -96,28 +104,40 @@ def discover_spend_categories(order_lines: DataFrame, orders: DataFrame, n_trade
     )
 
 
-def _supplier_vocabularies(purchases: DataFrame) -> DataFrame:
-    """A unit vector per supplier of the words in its items, less those that most firms use."""
+def _supplier_trades(purchases: DataFrame, max_trades: int) -> DataFrame:
+    """Each supplier's ``trade``, by k-means on the words of its items, weighted by their rarity.
+
+    With more clusters than there are trades, k-means splits large trades; those parts are joined again.
+    """
     word = F.explode(F.regexp_extract_all("item", F.lit(r"\p{L}[\p{L}\p{N}]*"), 0))
-    used = stage(
+    vocabularies = stage(
         purchases.where(F.isnotnull("supplier_id"))
         .select("supplier_id", word.alias("word"))
-        .select("supplier_id", F.pmod(F.xxhash64("word"), F.lit(_WORD_SLOTS)).alias("slot"))
-        .distinct()
+        .groupBy("supplier_id")
+        .agg(F.collect_set(F.pmod(F.xxhash64("word"), F.lit(_WORD_SLOTS))).alias("slots"))
     )
-    n_suppliers = used.agg(F.count_distinct("supplier_id")).scalar()
-    common = used.groupBy("slot").count().where(F.col("count") > F.greatest(n_suppliers / 4, F.lit(1)))
-    # There is at most one common word per slot.
-    telling = used.join(F.broadcast(common), "slot", "left_anti")
-    slots = telling.groupBy("supplier_id").agg(F.collect_list("slot").alias("slots"))
-    flags = HashingTF(inputCol="slots", outputCol="flags", numFeatures=4 * _WORD_SLOTS, binary=True).transform(slots)
-    return stage(Normalizer(inputCol="flags", outputCol="features").transform(flags).select("supplier_id", "features"))
-
-
-def _cluster(points: DataFrame, k: int, name: str) -> DataFrame:
-    """Replace the column ``features`` by the number of the nearest of ``k`` centres."""
-    if points.isEmpty():
-        return points.drop("features").withColumn(name, F.lit(0))
+    if vocabularies.isEmpty():
+        return vocabularies.select("supplier_id", F.lit(0).alias("trade"))
+    steps = [
+        HashingTF(inputCol="slots", outputCol="flags", numFeatures=2 * _WORD_SLOTS, binary=True),
+        IDF(inputCol="flags", outputCol="weights"),
+        Normalizer(inputCol="weights", outputCol="features"),
+        _k_means(max_trades, "cluster"),
+    ]
+    model = Pipeline(stages=steps).fit(vocabularies)
+    trade = F.get(F.lit(_joined_clusters(model.stages[-1].clusterCenters())), F.col("cluster"))
+    return model.transform(vocabularies).select("supplier_id", trade.alias("trade"))
+
+
+def _joined_clusters(centres: list[np.ndarray]) -> list[int]:
+    """A label per cluster, shared by those whose centres point nearly the same way."""
+    labels = np.arange(len(centres))
+    for (i, a), (j, b) in combinations(enumerate(centres), 2):
+        if a @ b > _SAME_TRADE_COSINE * np.linalg.norm(a) * np.linalg.norm(b):
+            labels[labels == labels[j]] = labels[i]
+    return labels.tolist()
+
+
+def _k_means(k: int, prediction: str) -> KMeans:
     # The block solver fails when there are fewer distinct points than centres.
-    model = KMeans(k=k, seed=1, maxIter=50, tol=0.01, solver="row", predictionCol=name).fit(points)
-    return model.transform(points).drop("features")
+    return KMeans(k=k, seed=1, maxIter=50, tol=0.01, solver="row", predictionCol=prediction)

@@ -124,9 +124,10 @@ def test_items_sold_by_the_same_firms_form_a_category(spark):
     trades += [["sofa", "task chair", "desk"], ["banner", "brochure", "badge"]]
     random = Random(5)
     orders, lines = [], [{"order_ref": "missing", "line_description": None, "line_amount": 7}]
-    for supplier in range(120):
+    # Four in ten suppliers are in the first trade.
+    for supplier in range(170):
         orders.append((f"PO{supplier}", supplier))
-        goods = random.choices(trades[supplier % 6], [3, 1, 1], k=6)
+        goods = random.choices(trades[supplier % 6 if supplier < 120 else 0], [3, 1, 1], k=6)
         for description in ["Delivery charge", *(f"{random.randint(1, 9)} x {name.upper()} " for name in goods)]:
             lines.append({"order_ref": f"PO{supplier}", "line_description": description, "line_amount": 10})
     tables = tables_of(spark, orders=orders, order_lines=lines)

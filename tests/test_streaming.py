@@ -1,5 +1,6 @@
-"""Streaming results do not depend on arrival order, batch boundaries, restarts or replays."""
+"""Streaming results do not depend on arrival order, batch boundaries, restarts, replays or clean-ups."""
 
+import shutil
 from functools import partial
 from pathlib import Path
 
@@ -42,6 +43,8 @@ def test_table_is_right_after_every_delivery(spark, hostile_dir, tmp_path, monke
         for number in delivery:
             pq.write_table(updates.slice(number * size, size), inbox / f"{number}.parquet")
         start(read_update_stream(spark, str(inbox), max_files_per_batch=1), folder=str(folder)).awaitTermination()
+        for path in map(Path, Store(spark, str(folder)).superseded(keep=upserts.SNAPSHOT_EVERY)):
+            (shutil.rmtree if path.is_dir() else Path.unlink)(path)
         assert_matches_sql(read(spark, str(folder)), name, str(tmp_path))
 
         # As if the job had died just before Spark noted the last batch as done, which it then replays.
