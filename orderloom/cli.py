@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import argparse
+import logging
 import sys
 from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime
@@ -68,6 +69,8 @@ _LOADING = ("--ref-width", "--load-time", "--user")
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command and return its exit status."""
     args = _parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("orderloom").setLevel(logging.INFO)
     spark = get_session(f"orderloom {args.command}", dict(setting.split("=", 1) for setting in args.conf))
     try:
         return args.run(spark, args) or 0

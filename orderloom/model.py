@@ -2,10 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import UTC, datetime
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -183,17 +182,54 @@ ORDER_LINES = TableSpec(
 TABLE_SPECS = (SUPPLIERS, ORDERS, ORDER_LINES, INVOICES)
 
 
-class Tables(NamedTuple):
-    """The four normalized tables. ``invoices`` has one row per invoiced line."""
+TableSource = DataFrame | Callable[[], DataFrame]
 
-    suppliers: DataFrame
-    orders: DataFrame
-    order_lines: DataFrame
-    invoices: DataFrame
 
-    def with_specs(self) -> Iterator[tuple[TableSpec, DataFrame]]:
+class Tables:
+    """The four normalized tables.
+
+    A table may be given as a function, which is called when a job first uses that table.
+    """
+
+    def __init__(self, suppliers: TableSource, orders: TableSource, order_lines: TableSource, invoices: TableSource):
+        self._sources = {"suppliers": suppliers, "orders": orders, "order_lines": order_lines, "invoices": invoices}
+
+    def __getitem__(self, spec: TableSpec) -> DataFrame:
+        if callable(source := self._sources[spec.name]):
+            self._sources[spec.name] = source()
+        return self._sources[spec.name]
+
+    @property
+    def suppliers(self) -> DataFrame:
+        """One row per distinct set of supplier details."""
+        return self[SUPPLIERS]
+
+    @property
+    def orders(self) -> DataFrame:
+        """One row per order header."""
+        return self[ORDERS]
+
+    @property
+    def order_lines(self) -> DataFrame:
+        """One row per line of an order."""
+        return self[ORDER_LINES]
+
+    @property
+    def invoices(self) -> DataFrame:
+        """One row per invoiced line."""
+        return self[INVOICES]
+
+    def with_specs(self) -> list[tuple[TableSpec, DataFrame]]:
         """Each table next to its specification."""
-        return zip(TABLE_SPECS, self, strict=True)
+        return [(spec, self[spec]) for spec in TABLE_SPECS]
+
+    def by_name(self) -> dict[str, DataFrame]:
+        """Each table under its name."""
+        return {spec.name: self[spec] for spec in TABLE_SPECS}
+
+    def replace(self, **tables: TableSource) -> Tables:
+        """A copy with some tables exchanged."""
+        return Tables(**self._sources | tables)
 
 
 @dataclass(frozen=True)

@@ -84,7 +84,7 @@ def check_foreign_keys(tables: Tables) -> DataFrame:
 
     def check(spec: TableSpec, rows: DataFrame, parent: TableSpec) -> DataFrame:
         children = rows.where(is_complete(spec, parent.key)).select(*dict.fromkeys(spec.key + parent.key))
-        parent_keys = getattr(tables, parent.name).select(*parent.key).distinct()
+        parent_keys = tables[parent].select(*parent.key).distinct()
         return lookup(children, parent_keys, parent.key, "left_anti").select(
             *_violation(spec, F.lit(f"foreign_key:{parent.name}")), key_text(parent.key).alias("missing_key")
         )

@@ -24,7 +24,7 @@ def assess_draft(draft: Tables, ref_width: int = REF_WIDTH) -> Tables:
     assessed: dict[str, DataFrame] = {}
     while waiting := [spec for spec in TABLE_SPECS if spec.name not in assessed]:
         ready = [spec for spec in waiting if all(parent.name in assessed for parent in spec.parents)]
-        steps = [partial(_assess, getattr(draft, spec.name), spec, assessed, ref_width) for spec in ready]
+        steps = [partial(_assess, draft[spec], spec, assessed, ref_width) for spec in ready]
         staged = concurrently(draft.orders.sparkSession, steps)
         assessed |= {spec.name: rows for spec, rows in zip(ready, staged, strict=True)}
     return Tables(**assessed)
@@ -35,7 +35,7 @@ def diff_loads(stored: Tables, draft: Tables) -> DataFrame:
 
     Audit columns and rows with an incomplete key are ignored.
     """
-    return union_of(_diff(spec, rows, getattr(draft, spec.name)) for spec, rows in stored.with_specs())
+    return union_of(_diff(spec, rows, draft[spec]) for spec, rows in stored.with_specs())
 
 
 def _assess(rows: DataFrame, spec: TableSpec, assessed: dict[str, DataFrame], ref_width: int) -> DataFrame:

@@ -11,7 +11,7 @@ from orderloom.sources.store import Release, Store
 
 def adopt_tables(tables: Tables, target: str) -> Release:
     """Copy tables that were loaded elsewhere into ``target`` as they are, audit columns included."""
-    return Store(tables.orders.sparkSession, target).publish(tables._asdict())
+    return Store(tables.orders.sparkSession, target).publish(tables.by_name())
 
 
 def clear_tables(spark: SparkSession, target: str) -> Release:

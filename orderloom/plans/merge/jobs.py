@@ -37,7 +37,7 @@ def upsert_order_lines(merge: UpdateMerge, target: str) -> DataFrame:
 
 def upsert_invoices(merge: UpdateMerge, target: str) -> DataFrame:
     """Publish the merged invoices in ``target``, with the merged lines pointing to them."""
-    _publish(target, merge.rejects(), **merge.tables()._asdict())
+    _publish(target, merge.rejects(), **merge.tables().by_name())
     return merge.invoices
 
 
@@ -46,7 +46,7 @@ def migrate_incrementally(updates: DataFrame, target: str, stamp: LoadStamp, ref
     store = Store(updates.sparkSession, target)
     with store.publishing() as release:
         merge = UpdateMerge(updates, store.tables(), stamp, ref_width)
-        release.write(_datasets(merge.rejects(), merge.tables()._asdict()))
+        release.write(_datasets(merge.rejects(), merge.tables().by_name()))
     return release.tables()
 
 

@@ -152,7 +152,7 @@ class UpdateMerge:
         differs = new.isNotNull() & reduce(or_, (~new[name].eqNullSafe(F.col(name)) for name in spec.values))
         values = {name: F.when(new.isNotNull(), new[name]).otherwise(F.col(name)) for name in spec.values}
         kept = (
-            getattr(self._stored, spec.name)
+            self._stored[spec]
             .join(restated.select(*spec.key, F.struct(*spec.values).alias("new")), list(spec.key), "left")
             .withColumns(values | {"change": F.when(differs, "updated").otherwise("unchanged")})
         )

@@ -6,6 +6,7 @@ stopped or refused leaves the earlier tables in place, and can simply be run aga
 
 from __future__ import annotations
 
+import logging
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -21,6 +22,8 @@ from orderloom.sources.feed import Extract
 from orderloom.sources.scratch import stage
 from orderloom.sources.store import Release, Store
 
+_log = logging.getLogger(__name__)
+
 REJECTS = "feed_rejects"
 
 
@@ -49,14 +52,17 @@ def migrate(feed: DataFrame, target: str, stamp: LoadStamp, ref_width: int = REF
     they raise :class:`LoadRefused` before anything is written, unless they are mere orphans. The
     written tables are checked against all constraints before they are published.
     """
+    _log.info("assessing the feed")
     load = FeedLoad(feed, ref_width)
     rejects = load.rejects()
     if strict:
         rejects = stage(rejects)
         _refuse_if_any(rejects.where("fatal"))
     with Store(feed.sparkSession, target).publishing() as release:
+        _log.info("numbering lines and invoices, and writing to %s", release.folder)
         stamped = {spec.name: stamp.apply(rows, spec) for spec, rows in load.tables().with_specs()}
         release.write(stamped | {REJECTS: rejects})
+        _log.info("checking the written tables")
         tables = release.tables()
         if violations := count_violations(tables, ref_width):
             raise InvalidTables(_listed(violations))

@@ -1,16 +1,17 @@
 """The layout that the ready-made queries read: one Parquet file or folder per input."""
 
 from datetime import UTC, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderloom.model import AMOUNT, EXTRACT_SCHEMA, FEED_SCHEMA, TABLE_SPECS, LoadStamp, Tables
+from orderloom.model import AMOUNT, EXTRACT_SCHEMA, FEED_SCHEMA, TABLE_SPECS, LoadStamp, Tables, TableSpec
 from orderloom.sources.feed import read_updates
 
 # The ready-made queries load at a fixed time, so that their results can be repeated.
 QUERY_STAMP = LoadStamp(datetime(2018, 4, 1, tzinfo=UTC), "MIGRATOR")
 
-_TABLE_FILES = ("suppliers", "orders", "lines", "invoices")
+TABLE_FILES = {"suppliers": "suppliers", "orders": "orders", "order_lines": "lines", "invoices": "invoices"}
 
 
 def order_feed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,9 +45,7 @@ def draft_tables(spark: SparkSession, data_dir: str) -> Tables:
 
 
 def _tables(spark: SparkSession, prefix: str, amount_type: str) -> Tables:
-    return Tables(
-        *(
-            spark.read.schema(spec.schema(amount_type)).parquet(f"{prefix}{name}.parquet")
-            for spec, name in zip(TABLE_SPECS, _TABLE_FILES, strict=True)
-        )
-    )
+    def read(spec: TableSpec) -> DataFrame:
+        return spark.read.schema(spec.schema(amount_type)).parquet(f"{prefix}{TABLE_FILES[spec.name]}.parquet")
+
+    return Tables(*(partial(read, spec) for spec in TABLE_SPECS))

@@ -13,6 +13,7 @@ for them, and a job can read the tables it is about to replace. Nothing is overw
 
 from __future__ import annotations
 
+import logging
 import re
 from abc import ABC, abstractmethod
 from collections import Counter
@@ -28,6 +29,8 @@ from orderloom.model import TABLE_SPECS, Tables, TableSpec
 from orderloom.session import concurrently
 from orderloom.sources import files
 
+_log = logging.getLogger(__name__)
+
 _MARKERS = "_published"
 _RELEASE_NAME = re.compile(r"release-\d{8}-[0-9a-f]{8}")
 
@@ -94,6 +97,7 @@ class Store(_Datasets):
         if _next_number(self.releases()) != number:
             raise RuntimeError(f"another job published to {self.folder} in the meantime; run this one again")
         files.touch(self.spark, self._marker(release))
+        _log.info("published %s in %s", ", ".join(files.names_in(self.spark, release.folder)), release.folder)
 
     def publish(self, datasets: Mapping[str, DataFrame]) -> Release:
         """Replace the contents of all ``datasets`` together."""

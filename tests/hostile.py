@@ -14,15 +14,15 @@ from random import Random
 import pyarrow.parquet as pq
 
 from orderloom.model import EXTRACT_SCHEMA, FEED_COLUMNS, FEED_SCHEMA, TABLE_SPECS, UPDATE_SCHEMA
+from orderloom.sources.data_folder import TABLE_FILES
 from tests.support import arrow_table
 
-TABLE_FILES = dict(zip(("suppliers", "orders", "lines", "invoices"), TABLE_SPECS, strict=True))
 SCHEMAS = {
     "order_feed": FEED_SCHEMA,
     "feed_csv": EXTRACT_SCHEMA,
     "feed_updates": UPDATE_SCHEMA,
-    **{f"po_{name}": spec.schema() for name, spec in TABLE_FILES.items()},
-    **{f"draft_{name}": spec.schema("decimal(18,0)") for name, spec in TABLE_FILES.items()},
+    **{f"po_{TABLE_FILES[spec.name]}": spec.schema() for spec in TABLE_SPECS},
+    **{f"draft_{TABLE_FILES[spec.name]}": spec.schema("decimal(18,0)") for spec in TABLE_SPECS},
 }
 
 ORDER_REFS = [f"PO{number:010d}" for number in range(1, 61)]

@@ -85,7 +85,7 @@ def tables_of(spark: SparkSession, **rows: Iterable[Mapping | tuple]) -> Tables:
 
 def contents(tables: Tables) -> list[list[tuple]]:
     """All rows of all four tables."""
-    return [sorted_tuples(table) for table in tables]
+    return [sorted_tuples(table) for table in tables.by_name().values()]
 
 
 def text_lines(folder: str) -> list[str]:

@@ -118,7 +118,7 @@ def test_high_ranks_agree_with_low_ones_across_the_change_of_method(spark):
     for n in (100, 101, 300):
         assert tuples(order_at_position(orders, n), "order_ref") == [(f"PO{n - 1:03d}",)]
     for n in (100, 101):
-        top = top_orders_per_supplier(tables_of(spark)._replace(orders=orders), n)
+        top = top_orders_per_supplier(tables_of(spark).replace(orders=orders), n)
         assert sorted_tuples(top, "order_ref", "position") == [(f"PO{i:03d}", i // 2 + 1) for i in range(2 * n)]
 
 

@@ -36,7 +36,7 @@ def test_hold_probabilities_rank_well_are_calibrated_and_ignore_the_outcome(tabl
     assert abs(probability.mean() - held.mean()) < 0.04
 
     invoices = changed_from_cutoff(tables.invoices, "inv_date", inv_hold_reason="Price", inv_status="Pending")
-    blind = predictions.predict_invoice_holds(tables._replace(invoices=invoices), CUTOFF).toArrow()
+    blind = predictions.predict_invoice_holds(tables.replace(invoices=invoices), CUTOFF).toArrow()
     assert_same_table(blind.drop("held"), result.drop("held"))
 
 
@@ -47,7 +47,7 @@ def test_lags_beat_the_median_and_ignore_later_invoices(tables, medium_dir):
     known = result.drop_null().to_pandas()
     assert (known.lag_days - known.predicted_days).abs().mean() < 0.75 * (known.lag_days - median).abs().mean()
 
-    blind = tables._replace(invoices=tables.invoices.where(F.col("inv_date") < CUTOFF))
+    blind = tables.replace(invoices=tables.invoices.where(F.col("inv_date") < CUTOFF))
     predicted = predictions.predict_invoice_lag(blind, CUTOFF).drop("lag_days")
     assert_same_table(predicted.toArrow(), result.drop("lag_days"))
 
@@ -60,7 +60,7 @@ def test_expected_amounts_beat_the_median_and_ignore_the_keyed_amount(tables, me
     assert np.abs(np.log(expected / actual)).mean() < 0.2 * np.abs(np.log(median / actual)).mean()
 
     lines = tables.order_lines.join(tables.orders.select("order_ref", "order_date"), "order_ref")
-    blind = tables._replace(order_lines=changed_from_cutoff(lines, "order_date", line_amount=F.sign("line_amount")))
+    blind = tables.replace(order_lines=changed_from_cutoff(lines, "order_date", line_amount=F.sign("line_amount")))
     estimates = predictions.estimate_line_amounts(blind, CUTOFF).drop("line_amount")
     assert_same_table(estimates.toArrow(), result.drop("line_amount"))
 

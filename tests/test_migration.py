@@ -172,7 +172,7 @@ def test_a_load_stopped_between_two_tables_changes_nothing_and_can_be_rerun(spar
 
 
 def test_written_tables_that_break_a_constraint_are_not_published(spark, tables, store, monkeypatch):
-    faulty = tables._replace(suppliers=tables.suppliers.where("supplier_id < 4"))
+    faulty = tables.replace(suppliers=tables.suppliers.where("supplier_id < 4"))
     monkeypatch.setattr(FeedLoad, "tables", lambda _: faulty)
     with pytest.raises(jobs.InvalidTables, match="orders:foreign_key:suppliers x 1"):
         jobs.migrate(feed(spark), store.folder, STAMP, WIDTH)
@@ -229,7 +229,7 @@ def test_ids_and_user_names_are_checked_for_width_on_request(tables):
 
 
 def test_refresh_cascades_a_rejection_from_a_supplier_to_its_lines(tables, store):
-    draft = tables._replace(suppliers=tables.suppliers.union(tables.suppliers.where("supplier_id = 2")))
+    draft = tables.replace(suppliers=tables.suppliers.union(tables.suppliers.where("supplier_id = 2")))
     published = contents(refresh_tables(draft, store.folder, STAMP, WIDTH).tables())
     assert [len(rows) for rows in published] == [3, 4, 6, 7]
     assert [tuples(store.read(f"{spec.name}_quarantine"), "outcome") for spec in TABLE_SPECS] == [

@@ -29,12 +29,12 @@ JOBS = {
 @pytest.mark.parametrize("name", JOBS)
 def test_table_is_right_after_every_delivery(spark, hostile_dir, tmp_path, monkeypatch, name):
     monkeypatch.setattr(upserts, "SNAPSHOT_EVERY", 3)
+    shutil.copy(f"{hostile_dir}/po_orders.parquet", tmp_path)
     start, read = JOBS[name]
     if name == "stream_unmatched_lines":
-        start = partial(start, orders=stored_tables(spark, hostile_dir).orders)
+        start = partial(start, orders=stored_tables(spark, str(tmp_path)).orders)
     folder, inbox = tmp_path / "job", Path(updates_path(str(tmp_path)))
     inbox.mkdir()
-    pq.write_table(pq.read_table(f"{hostile_dir}/po_orders.parquet"), tmp_path / "po_orders.parquet")
 
     # The updates are in shuffled order, so every file has late and redelivered ones.
     updates = pq.read_table(updates_path(hostile_dir))
