@@ -40,7 +40,9 @@ class FeedLoad:
     def orders(self) -> DataFrame:
         """The first acceptable header of each order. Its total is as stated, not a sum of lines."""
         first = F.min_by(F.struct(*ORDERS.values), "src_row").alias("first")
-        return rules.accepted(self._headers).groupBy("order_ref").agg(first).select("order_ref", "first.*")
+        orders = rules.accepted(self._headers).groupBy("order_ref").agg(first).select("order_ref", "first.*")
+        # In files sorted by date, a report on a period can skip most Parquet pages.
+        return orders.sortWithinPartitions("order_date")
 
     @cached_property
     def order_lines(self) -> DataFrame:

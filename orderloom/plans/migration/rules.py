@@ -2,7 +2,7 @@
 
 An *assessed* row has the typed values it would be stored with and a ``reason`` that is null if it is
 acceptable. A row that may end up in a quarantine also has its untouched text in the array ``raw``.
-Columns that the feed has besides its 17 text columns, such as ``src_row``, pass through.
+The columns that identify a row, such as ``src_row`` or ``update_id``, pass through.
 """
 
 from functools import reduce
@@ -50,7 +50,7 @@ def assess_headers(feed: DataFrame, suppliers: DataFrame, ref_width: int = REF_W
         .when(F.isnull("n_namesakes") | F.isnull("supplier_name"), "unknown_supplier")
         .when(F.col("n_namesakes") > 1, "ambiguous_supplier")
     )
-    return typed.select(*_other_columns(feed), *ORDERS.columns, reason.alias("reason"), "raw")
+    return typed.select(*_identifiers(feed), *ORDERS.columns, reason.alias("reason"), "raw")
 
 
 def assess_lines(feed: DataFrame, orders: DataFrame, ref_width: int = REF_WIDTH) -> DataFrame:
@@ -94,7 +94,7 @@ def assess_lines(feed: DataFrame, orders: DataFrame, ref_width: int = REF_WIDTH)
     )
     columns = ("line_ref", "order_ref", "order_ref_line_id", *LINE_FIELDS, "inv_reference", *INVOICES.values)
     raw_if_rejected = F.when(F.isnotnull("reason"), F.col("raw")).alias("raw")
-    return typed.withColumn("reason", reason).select(*_other_columns(feed), *columns, "reason", raw_if_rejected)
+    return typed.withColumn("reason", reason).select(*_identifiers(feed), *columns, "reason", raw_if_rejected)
 
 
 def accepted(assessed: DataFrame) -> DataFrame:
@@ -105,7 +105,7 @@ def accepted(assessed: DataFrame) -> DataFrame:
 def rejected(assessed: DataFrame, target: str) -> DataFrame:
     """Quarantine records: the raw rows that fail to reach the table ``target``, and why."""
     return assessed.where(F.isnotnull("reason")).select(
-        *(name for name in _ROW_IDENTIFIERS if name in assessed.columns),
+        *_identifiers(assessed),
         F.lit(target).alias("target"),
         "reason",
         (F.col("reason") != ORPHAN).alias("fatal"),
@@ -125,8 +125,8 @@ def _with_raw_text(feed: DataFrame) -> DataFrame:
     return cleansing.empties_as_nulls(feed.withColumn("raw", raw_text()))
 
 
-def _other_columns(feed: DataFrame) -> list[str]:
-    return [name for name in feed.columns if name not in FEED_COLUMNS]
+def _identifiers(rows: DataFrame) -> list[str]:
+    return [name for name in _ROW_IDENTIFIERS if name in rows.columns]
 
 
 def _too_long(ref_width: int, *names: str) -> Column:
