@@ -36,6 +36,13 @@ def key_text(names: Sequence[str]) -> Column:
     return F.concat_ws("|", *(F.coalesce(F.col(name).cast("string"), F.lit("")) for name in names))
 
 
+def orphans(rows: DataFrame, spec: TableSpec, parent_keys: DataFrame) -> DataFrame:
+    """The primary and foreign key of each row whose complete foreign key is not among the distinct ``parent_keys``."""
+    foreign_key = parent_keys.columns
+    children = rows.where(is_complete(spec, foreign_key)).select(*dict.fromkeys([*spec.key, *foreign_key]))
+    return lookup(children, parent_keys, foreign_key, "left_anti")
+
+
 def check_not_null(tables: Tables) -> DataFrame:
     """One row per table row and required column that is null or empty. Reads each table once."""
 
@@ -83,9 +90,7 @@ def check_foreign_keys(tables: Tables) -> DataFrame:
     """One row per child row and ``missing_key``. A foreign key with a missing part is exempt."""
 
     def check(spec: TableSpec, rows: DataFrame, parent: TableSpec) -> DataFrame:
-        children = rows.where(is_complete(spec, parent.key)).select(*dict.fromkeys(spec.key + parent.key))
-        parent_keys = tables[parent].select(*parent.key).distinct()
-        return lookup(children, parent_keys, parent.key, "left_anti").select(
+        return orphans(rows, spec, tables[parent].select(*parent.key).distinct()).select(
             *_violation(spec, F.lit(f"foreign_key:{parent.name}")), key_text(parent.key).alias("missing_key")
         )
 

@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.model import REF_WIDTH, TABLE_SPECS, Tables, TableSpec, column_widths
-from orderloom.operators import compacted, lookup, union_of
-from orderloom.plans.integrity.checks import is_complete, key_text, widths_and_limits
+from orderloom.operators import lookup, union_of
+from orderloom.plans.integrity.checks import is_complete, key_text, orphans, widths_and_limits
 from orderloom.session import concurrently
 from orderloom.sources.scratch import stage
 
@@ -25,8 +25,8 @@ def assess_draft(draft: Tables, ref_width: int = REF_WIDTH) -> Tables:
     while waiting := [spec for spec in TABLE_SPECS if spec.name not in assessed]:
         ready = [spec for spec in waiting if all(parent.name in assessed for parent in spec.parents)]
         steps = [partial(_assess, draft[spec], spec, assessed, ref_width) for spec in ready]
-        staged = concurrently(draft.orders.sparkSession, steps)
-        assessed |= {spec.name: rows for spec, rows in zip(ready, staged, strict=True)}
+        results = concurrently(draft.orders.sparkSession, steps)
+        assessed |= {spec.name: rows for spec, rows in zip(ready, results, strict=True)}
     return Tables(**assessed)
 
 
@@ -44,19 +44,16 @@ def _assess(rows: DataFrame, spec: TableSpec, assessed: dict[str, DataFrame], re
     too_wide = reduce(or_, (width > limit for width, limit in widths.values()))
     invalid = ~is_complete(spec, spec.required) | too_wide.eqNullSafe(True)
 
-    # Foreign keys matter only for a key held by a single row, whose values are then the minima.
-    links = [F.min(name).alias(name) for parent in spec.parents for name in parent.key if name not in spec.key]
-    keys = rows.where(~invalid).groupBy(*spec.key).agg(F.count("*").alias("n_rows"), *links)
-    fault = F.when(F.col("n_rows") > 1, "duplicate")
+    valid = rows.where(~invalid)
+    repeated = valid.groupBy(*spec.key).agg((F.count("*") > 1).alias("repeated")).where("repeated")
+    faults = [repeated]
     for parent in spec.parents:
-        found = f"in_{parent.name}"
-        published = assessed[parent.name].where(F.col("outcome") == PUBLISHED)
-        keys = lookup(keys, published.select(*parent.key, F.lit(True).alias(found)), parent.key)
-        fault = fault.when(is_complete(spec, parent.key) & F.isnull(found), "orphan")
-    failed = stage(compacted(keys.select(*spec.key, fault.alias("outcome")).where(F.isnotnull("outcome"))))
-
-    outcome = F.when(invalid, "invalid").otherwise(F.coalesce("outcome", F.lit(PUBLISHED)))
-    return lookup(rows, failed, spec.key).select(*rows.columns, outcome.alias("outcome"))
+        published = assessed[parent.name].where(F.col("outcome") == PUBLISHED).select(*parent.key)
+        faults.append(orphans(valid, spec, published).select(*spec.key, F.lit(False).alias("repeated")))
+    failed = stage(union_of(faults).groupBy(*spec.key).agg(F.bool_or("repeated").alias("repeated")))
+
+    outcome = F.when(invalid, "invalid").when(F.col("repeated"), "duplicate").when(~F.col("repeated"), "orphan")
+    return lookup(rows, failed, spec.key).select(*rows.columns, outcome.otherwise(PUBLISHED).alias("outcome"))
 
 
 def _diff(spec: TableSpec, stored: DataFrame, draft: DataFrame) -> DataFrame:

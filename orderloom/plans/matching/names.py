@@ -6,7 +6,7 @@ that share a signature are compared, so the result is exact.
 
 from itertools import combinations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderloom.functions.text import letters_and_digits
@@ -54,10 +54,14 @@ def _candidates(names: DataFrame) -> DataFrame:
     signatures = _deletion_signatures(names.where(length <= _LONG_NAME)).union(
         _letter_class_signatures(names.where(length > _LONG_NAME - MAX_DISTANCE))
     )
+    # Nearly all signatures belong to a single name, and are dropped right after their one shuffle.
+    alike = Window.partitionBy("signature")
+    shared = F.min("name_id").over(alike) < F.max("name_id").over(alike)
+    signatures = stage(signatures.withColumn("shared", shared).where("shared").drop("shared").distinct())
+
     first, second = (signatures.withColumnRenamed("name_id", f"name_id_{side}") for side in "ab")
-    # Spark's size estimate ignores the explosion into signatures, so broadcasting must be ruled out.
     return (
-        first.join(second.hint("merge"), "signature")
+        first.join(second, "signature")
         .where(F.col("name_id_a") < F.col("name_id_b"))
         .select("name_id_a", "name_id_b")
         .distinct()
@@ -76,7 +80,6 @@ def _deletion_signatures(names: DataFrame) -> DataFrame:
         .withColumn("shorter", deleting("name", "first"))
         .withColumn("second", F.explode(F.sequence("first", F.length("shorter") + 1)))
         .select("name_id", F.xxhash64(deleting("shorter", "second")).alias("signature"))
-        .distinct()
     )
 
 

@@ -118,7 +118,8 @@ class Store(_Datasets):
             datasets = files.names_in(self.spark, release.folder)
             versions.update(datasets)
             replaced = [release.path(name) for name in datasets if versions[name] > keep]
-            paths += [self._marker(release), release.folder] if len(replaced) == len(datasets) > 0 else replaced
+            wholly = replaced and len(replaced) == len(datasets)
+            paths += [self._marker(release), release.folder] if wholly else replaced
         published, n_published = set(releases), _next_number(releases)
         unpublished = (release for release in self._releases_named_in(self.folder) if release not in published)
         return paths + [release.folder for release in unpublished if release.number < n_published]
