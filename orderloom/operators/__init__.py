@@ -2,12 +2,13 @@
 
 from orderloom.operators.components import connected_components
 from orderloom.operators.lookup import lookup, missing_keys
-from orderloom.operators.ordered import following, in_order, previous, row_number, running_sum
+from orderloom.operators.ordered import concatenate_sorted, following, in_order, previous, row_number, running_sum
 from orderloom.operators.rows import compacted, latest_per_key, no_rows, union_of
 from orderloom.operators.sizes import spread_if_small
 
 __all__ = [
     "compacted",
+    "concatenate_sorted",
     "connected_components",
     "following",
     "in_order",

@@ -1,4 +1,4 @@
-"""Row numbers, running sums and neighbours over groups of any size.
+"""Row numbers, running sums, neighbours and sorted lists over groups of any size.
 
 A Spark window sends a whole group to one task. That fails for a table-wide order, and for an order
 or invoice that holds a third of all lines. :func:`in_order` cuts such groups into slices at sampled
@@ -81,21 +81,17 @@ def in_order(
     descending. Without ``per`` the table is one group. ``rows`` is counted and sampled at once and
     read again for the result, so it should be a stored or staged table.
     """
-    group = _struct(per or [F.lit(0)])
-    keyed = rows.withColumn("_key", F.struct(group.alias("group"), _struct(by).alias("place")))
-    cuts = [] if per and is_small(rows) else _cut_points(keyed.select("_key"))
+    sliced, cuts = _sliced(rows, per, by)
     if not cuts:
         window = Window.partitionBy(*per).orderBy(*by)
         return rows.withColumns(
             {name: f.combine(f.within_slice(window), F.lit(None)) for name, f in functions.items()}
         )
 
-    sliced = _with_slice_number(keyed, [cut.key for cut in cuts]).withColumn("_group", F.col("_key.group"))
-
     # Only groups that were cut are summarized, which gives at most two rows per cut point.
     summaries = (
-        sliced.where(F.xxhash64("_group").isin(*{cut.group_hash for cut in cuts}))
-        .groupBy("_group", "_slice")
+        sliced.where(F.xxhash64("_key.group").isin(*{cut.group_hash for cut in cuts}))
+        .groupBy(F.col("_key.group").alias("_group"), "_slice")
         .agg(*(f.summary(F.col("_key")).alias(name) for name, f in functions.items()))
     )
     across = Window.partitionBy("_group").orderBy("_slice")
@@ -107,9 +103,9 @@ def in_order(
 
     within = Window.partitionBy(*per, "_slice").orderBy(*by)
     return (
-        sliced.drop("_key", "_group")
+        sliced.drop("_key")
         .withColumns({name: f.within_slice(within) for name, f in functions.items()})
-        .withColumn("_group", group)
+        .withColumn("_group", _group(per))
         .join(F.broadcast(corrections), ["_group", "_slice"], "left")
         .select(
             *rows.columns,
@@ -118,6 +114,28 @@ def in_order(
     )
 
 
+def concatenate_sorted(rows: DataFrame, text: str, *, per: Sequence[str], separator: str) -> DataFrame:
+    """One row ``per`` group, whose column ``text`` is the group's non-null texts, sorted and joined.
+
+    An oversized group is sorted and joined slice by slice, so the task that builds its value only
+    receives the finished pieces. As for :func:`in_order`, ``rows`` should be stored or staged.
+    """
+    sliced, cuts = _sliced(rows.where(F.isnotnull(text)), per, [text])
+    in_text_order = F.sort_array(F.collect_list(text))
+    pieces = sliced.groupBy(*per, "_slice").agg(F.array_join(in_text_order, separator).alias(text))
+    if not cuts:
+        return pieces.drop("_slice")
+    in_slice_order = F.sort_array(F.collect_list(F.struct("_slice", text)))[text]
+    return pieces.groupBy(*per).agg(F.array_join(in_slice_order, separator).alias(text))
+
+
+def _sliced(rows: DataFrame, per: Sequence[str], by: Sequence[Column | str]) -> tuple[DataFrame, list[Row]]:
+    """The rows with their sort ``_key`` and ``_slice``, and the cut points."""
+    keyed = rows.withColumn("_key", F.struct(_group(per).alias("group"), _struct(by).alias("place")))
+    cuts = [] if per and is_small(rows) else _cut_points(keyed.select("_key"))
+    return _with_slice_number(keyed, [cut.key for cut in cuts]), cuts
+
+
 def _cut_points(keys: DataFrame) -> list[Row]:
     """Evenly spaced sort keys as JSON, in order, within the groups that outgrow a slice."""
     n_rows = keys.count()
@@ -152,6 +170,10 @@ def _with_slice_number(keyed: DataFrame, cuts: Sequence[str]) -> DataFrame:
     return sliced
 
 
+def _group(per: Sequence[str]) -> Column:
+    return _struct(per or [F.lit(0)])
+
+
 def _struct(columns: Sequence[Column | str]) -> Column:
     fields = (F.col(column) if isinstance(column, str) else column for column in columns)
     return F.struct(*(field.alias(f"f{index}") for index, field in enumerate(fields)))

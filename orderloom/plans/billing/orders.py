@@ -7,7 +7,7 @@ from orderloom.functions.amounts import or_zero, total, total_or_zero
 from orderloom.functions.references import full_invoice_reference, named_order
 from orderloom.functions.text import has_status
 from orderloom.model import INVOICES, REF_WIDTH, TOTAL, Tables
-from orderloom.operators import in_order, lookup, running_sum
+from orderloom.operators import concatenate_sorted, in_order, lookup, running_sum
 from orderloom.plans.billing.links import is_pending, with_invoice, with_named_order, with_order
 from orderloom.sources.scratch import stage
 
@@ -87,13 +87,9 @@ def distinct_invoices(order_lines: DataFrame, invoices: DataFrame) -> DataFrame:
 
 
 def invoice_lists(order_lines: DataFrame, invoices: DataFrame) -> DataFrame:
-    """Each order's :func:`distinct_invoices` as one sorted, comma-separated text that is never cut.
-
-    Repeats are removed under the finer key first, so the task that builds a list receives only what
-    the list itself holds, however many lines the order has.
-    """
-    in_text_order = F.expr("listagg(invoice_reference, ',') WITHIN GROUP (ORDER BY invoice_reference)")
-    return distinct_invoices(order_lines, invoices).groupBy("order_ref").agg(in_text_order.alias("invoice_references"))
+    """Each order's :func:`distinct_invoices` as one sorted, comma-separated text that is never cut."""
+    references = stage(distinct_invoices(order_lines, invoices)).toDF("order_ref", "invoice_references")
+    return concatenate_sorted(references, "invoice_references", per=["order_ref"], separator=",")
 
 
 def match_order_amounts(tables: Tables) -> DataFrame:

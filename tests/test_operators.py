@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from orderloom.operators import (
+    concatenate_sorted,
     connected_components,
     following,
     in_order,
@@ -72,6 +73,15 @@ def test_ordered_functions_agree_with_sorting_by_hand(request, session, per, n_r
     assert sorted_tuples(flat) == sorted(expected)
 
 
+@pytest.mark.parametrize("session", ["spark", "crowded"])
+def test_lists_are_whole_and_sorted_however_they_are_sliced(request, session):
+    hot = [f"{letter}.{number}" for letter in ("a", "B", "ｚ", "📦") for number in range(500)] + [""]
+    rows = [("hot", text) for text in hot] + [("cold", "b"), ("cold", None), ("cold", "a"), (None, "c")]
+    texts = frame(request.getfixturevalue(session), "key string, text string", rows)
+    lists = concatenate_sorted(texts, "text", per=["key"], separator=",")
+    assert sorted_tuples(lists) == [(None, "c"), ("cold", "a,b"), ("hot", ",".join(sorted(hot)))]
+
+
 def test_groups_a_microsecond_apart_are_numbered_apart(crowded):
     rows = crowded.range(600).withColumn("at", F.timestamp_micros((F.col("id") >= 10).cast("bigint")))
     numbered = in_order(rows, per=["at"], by=[F.col("id") % 10, "id"], position=row_number())
