@@ -1,49 +1,95 @@
 """Intermediate results, kept in the shared folder that ``spark.checkpoint.dir`` names.
 
-What is written there outlives any executor, so a job never recomputes past a staged table.
+What is written there outlives any executor, so a job never recomputes past a staged table. Where
+that setting is missing, a folder in the SQL warehouse is used, which executors share as well.
 """
 
-import tempfile
+from __future__ import annotations
+
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
 from orderloom.sources import files
 
+_open_scope: ContextVar[Scope | None] = ContextVar("scratch_scope", default=None)
+
+
+class Scope:
+    """The scratch folders made within one ``with intermediates()`` block."""
+
+    def __init__(self, outer: Scope | None) -> None:
+        self.outer = outer
+        self.folders: list[tuple[SparkSession, str]] = []
+
+    def result(self, rows: DataFrame) -> DataFrame:
+        """Stage ``rows`` so that they outlive the block; they belong to the block around it, if any."""
+        return _write(rows, _new_folder(rows.sparkSession, "stage", self.outer))
+
+
+@contextmanager
+def intermediates() -> Iterator[Scope]:
+    """Remove the tables staged within the block when it ends, whether or not it succeeds."""
+    scope = Scope(_open_scope.get())
+    token = _open_scope.set(scope)
+    try:
+        yield scope
+    finally:
+        _open_scope.reset(token)
+        for spark, folder in scope.folders:
+            system, location = files.resolve(spark, folder)
+            system.delete(location, True)
+            system.cancelDeleteOnExit(location)
+
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """Make a new, uniquely named folder that every executor can reach.
 
     That folder, and nothing around it, is removed when the application exits.
     """
-    folder = f"{_shared_root(spark)}/{purpose}-{uuid4().hex}"
-    system, location = files.resolve(spark, folder)
-    system.mkdirs(location)
-    system.deleteOnExit(location)
-    return folder
+    return _new_folder(spark, purpose, None)
 
 
-def stage(rows: DataFrame) -> DataFrame:
+def stage(rows: DataFrame, *partition_by: str) -> DataFrame:
     """Compute ``rows`` once into Parquet and return a scan of it.
 
-    Later steps read only the columns they need, and Spark picks joins by the true size.
+    Later steps read only the columns, and the values of ``partition_by``, that they need, and Spark
+    picks joins by the true size. The files last until the enclosing :func:`intermediates` block
+    ends, or else until the application exits.
     """
-    path = f"{scratch_folder(rows.sparkSession, 'stage')}/rows"
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return _write(rows, _new_folder(rows.sparkSession, "stage", _open_scope.get()), *partition_by)
 
 
 def stage_in_order(rows: DataFrame) -> DataFrame:
     """Compute sorted ``rows`` once into a reliable checkpoint, which keeps their order."""
-    _shared_root(rows.sparkSession)
+    context = rows.sparkSession.sparkContext
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(_shared_root(rows.sparkSession))
     return rows.checkpoint()
 
 
+def _write(rows: DataFrame, folder: str, *partition_by: str) -> DataFrame:
+    path = f"{folder}/rows"
+    rows.write.partitionBy(*partition_by).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def _new_folder(spark: SparkSession, purpose: str, owner: Scope | None) -> str:
+    folder = f"{_shared_root(spark)}/{purpose}-{uuid4().hex}"
+    system, location = files.resolve(spark, folder)
+    system.mkdirs(location)
+    system.deleteOnExit(location)
+    if owner:
+        owner.folders.append((spark, folder))
+    return folder
+
+
 def _shared_root(spark: SparkSession) -> str:
-    context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        folder = spark.conf.get("spark.checkpoint.dir", None)
-        if not folder and context.master.partition("[")[0] != "local":
-            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="orderloom-"))
-    return context.getCheckpointDir()
+    return (
+        spark.conf.get("spark.checkpoint.dir", None)
+        or spark.sparkContext.getCheckpointDir()
+        or f"{spark.conf.get('spark.sql.warehouse.dir')}/orderloom-scratch"
+    )
