@@ -3,17 +3,18 @@
 from __future__ import annotations
 
 import base64
-from collections.abc import Iterator
+import hashlib
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass, field
 from functools import lru_cache
 from itertools import pairwise
 from pathlib import Path
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import regex
 import tiktoken
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.llm.runtime import per_text, prepare_workers, valid_text_of
@@ -28,17 +29,20 @@ _SAFE_CUT = regex.compile(r"(?<=\S)[ \t\r\n]|(?<=[\p{L}\p{N}])[!-/:-@、。，]"
 _LONG_BLANK = regex.compile(r"(?<!\s)\s{1000,}(?!\S)")
 
 
-class Vocabulary(NamedTuple):
-    """The contents of a rank file: one base64 token and its rank per line."""
+@dataclass(frozen=True)
+class Vocabulary:
+    """The contents of a rank file, one base64 token and its rank per line, identified by their digest."""
 
-    rank_lines: bytes
+    digest: str
+    rank_lines: bytes = field(compare=False, repr=False)
 
     @classmethod
     def read(cls, path: str | Path) -> Vocabulary:
         """Read the file where the application starts; executors receive it by broadcast."""
         if Path(path).stat().st_size > MAX_RANK_FILE_BYTES:
             raise ValueError(f"{path} is larger than a rank file may be ({MAX_RANK_FILE_BYTES} bytes)")
-        return cls(Path(path).read_bytes())
+        rank_lines = Path(path).read_bytes()
+        return cls(hashlib.sha256(rank_lines).hexdigest(), rank_lines)
 
 
 def encode(docs: DataFrame, vocabulary: Vocabulary, piece_chars: int = 16_384) -> DataFrame:
@@ -63,24 +67,19 @@ def decode(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     They are bytes because a slice of ids may end inside a character. A null list gives no bytes, and
     an id outside the vocabulary is an error.
     """
-    prepare_workers(rows.sparkSession)
-    shared = rows.sparkSession.sparkContext.broadcast(vocabulary)
-
-    def to_bytes(id_lists: pa.Array) -> pa.Array:
-        codec = _codec(shared.value)
-        return pa.array([codec.decode(ids) for ids in _each_list(id_lists)], pa.binary())
-
-    return rows.withColumn("decoded", F.arrow_udf(to_bytes, "binary")("token_ids"))
+    return rows.withColumn("decoded", _decoder(rows.sparkSession, vocabulary)("token_ids"))
 
 
 def pack(rows: DataFrame) -> DataFrame:
     """Add ``packed_ids``: ``token_ids`` as little-endian unsigned 32-bit integers, as data loaders map them."""
-    prepare_workers(rows.sparkSession)
+    return rows.withColumn("packed_ids", _packer(rows.sparkSession)("token_ids"))
 
-    def to_packed(id_lists: pa.Array) -> pa.Array:
-        return pa.array([ids.astype("<u4").tobytes() for ids in _each_list(id_lists)], pa.binary())
 
-    return rows.withColumn("packed_ids", F.arrow_udf(to_packed, "binary")("token_ids"))
+def with_digests(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """Add the SHA-256 of the packed ids and of the decoded bytes, by which a copy or a round trip can be checked."""
+    spark = rows.sparkSession
+    packed, decoded = _packer(spark)("token_ids"), _decoder(spark, vocabulary)("token_ids")
+    return rows.withColumns({"ids_sha256": F.sha2(packed, 256), "decoded_sha256": F.sha2(decoded, 256)})
 
 
 def safe_pieces(text: str, piece_chars: int) -> Iterator[str]:
@@ -92,6 +91,26 @@ def safe_pieces(text: str, piece_chars: int) -> Iterator[str]:
     yield text[start:]
 
 
+def _decoder(spark: SparkSession, vocabulary: Vocabulary) -> Callable[[str], Column]:
+    shared = spark.sparkContext.broadcast(vocabulary)
+    return _per_id_list(spark, lambda ids: _codec(shared.value).decode(ids))
+
+
+def _packer(spark: SparkSession) -> Callable[[str], Column]:
+    return _per_id_list(spark, lambda ids: ids.astype("<u4").tobytes())
+
+
+def _per_id_list(spark: SparkSession, to_bytes: Callable[[np.ndarray], bytes]) -> Callable[[str], Column]:
+    prepare_workers(spark)
+
+    def over_lists(id_lists: pa.Array) -> pa.Array:
+        ids = id_lists.flatten().to_numpy()
+        ends = np.cumsum(id_lists.value_lengths().fill_null(0).to_numpy())
+        return pa.array([to_bytes(ids[start:end]) for start, end in pairwise([0, *ends.tolist()])], pa.binary())
+
+    return F.arrow_udf(over_lists, "binary")
+
+
 class _Codec:
     def __init__(self, vocabulary: Vocabulary) -> None:
         lines = (line.split() for line in vocabulary.rank_lines.splitlines() if line.strip())
@@ -120,9 +139,3 @@ class _Codec:
 @lru_cache(maxsize=2)
 def _codec(vocabulary: Vocabulary) -> _Codec:
     return _Codec(vocabulary)
-
-
-def _each_list(id_lists: pa.Array) -> Iterator[np.ndarray]:
-    ids = id_lists.flatten().to_numpy()
-    ends = np.cumsum(id_lists.value_lengths().fill_null(0).to_numpy())
-    return (ids[start:end] for start, end in pairwise([0, *ends.tolist()]))

@@ -1,16 +1,33 @@
 """The corpus operators applied to a data folder with ``documents``, ``labels``, ``benchmark`` and ``pages``."""
 
+import logging
 import os
 from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderloom.llm import byte_bpe, language_id, rule_ledger, toxicity
+from orderloom.llm import (
+    byte_bpe,
+    decontamination,
+    language_id,
+    main_text,
+    perplexity,
+    pseudonyms,
+    repeated_spans,
+    rule_ledger,
+    simhash,
+    toxicity,
+)
+from orderloom.llm.runtime import bytes_of, join_by_size
 from orderloom.sources.scratch import stage
 
 RANK_FILE = "byte_bpe_50k.tiktoken"
 
+# The setting that holds the secret of the pseudonyms. Without it, they are made with a public one and hide nothing.
+SECRET_SETTING = "spark.orderloom.pseudonym.secret"
+DEMONSTRATION_SECRET = "for demonstration only"
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One input of the data folder."""
@@ -27,11 +44,25 @@ def read_vocabulary(tokenizer_dir: str | None = None) -> byte_bpe.Vocabulary:
     return byte_bpe.Vocabulary.read(Path(tokenizer_dir or os.environ["TOKENIZER_DIR"], RANK_FILE))
 
 
+def pseudonym_secret(spark: SparkSession) -> str:
+    """The secret that the session names, or else the public one, with a warning."""
+    secret = spark.conf.get(SECRET_SETTING, None)
+    if not secret:
+        logging.getLogger(__name__).warning("%s is not set, so anyone can undo these pseudonyms", SECRET_SETTING)
+    return secret or DEMONSTRATION_SECRET
+
+
 def train_toxicity(docs: DataFrame, data_dir: str) -> toxicity.ToxicityModel:
     """A toxicity model from those of ``docs`` that are labelled and not held out."""
     return toxicity.train(docs, read_table(docs.sparkSession, data_dir, "labels").where(~held_out()))
 
 
+def extract_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of every page, without what surrounds it."""
+    pages = read_table(spark, data_dir, "pages")
+    return main_text.extract(pages, main_text.train(pages)).select("page_id", "url", "text", "n_chars")
+
+
 def identify_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The language of every document, learned from the documents that are not held out."""
     docs = read_table(spark, data_dir, "documents")
@@ -50,12 +81,7 @@ def round_trip_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's number of tokens, with digests of its ids and of the bytes they decode to."""
     vocabulary = read_vocabulary()
     encoded = byte_bpe.encode(read_table(spark, data_dir, "documents"), vocabulary)
-    return byte_bpe.pack(byte_bpe.decode(encoded, vocabulary)).select(
-        "doc_id",
-        "n_tokens",
-        F.sha2("packed_ids", 256).alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"),
-    )
+    return byte_bpe.with_digests(encoded, vocabulary).select("doc_id", "n_tokens", "ids_sha256", "decoded_sha256")
 
 
 def judge_by_rules(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,3 +100,42 @@ def judge_by_rules(spark: SparkSession, data_dir: str) -> DataFrame:
         "policy_version",
         F.array_join("reasons", ",").alias("reasons"),
     )
+
+
+def cut_repeated_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of every document lies in 400-byte strings that occur again, and a digest of the rest."""
+    cut = repeated_spans.remove_repeated_spans(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    n_bytes = F.length(bytes_of()).cast("bigint")
+    return cut.select(
+        "doc_id",
+        n_bytes.alias("n_bytes"),
+        (n_bytes - F.length("kept_bytes")).alias("n_removed"),
+        F.size("removed_spans").cast("bigint").alias("n_spans"),
+        F.sha2("kept_bytes", 256).alias("kept_sha256"),
+    )
+
+
+def find_benchmark_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every pair of a document and a benchmark item of which it holds 80% of the five-word shingles."""
+    docs, benchmark = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    return decontamination.find_contained_items(docs, benchmark)
+
+
+def judge_by_perplexity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's perplexity under a model of the good documents that are not held out, and whether it is kept."""
+    docs = read_table(spark, data_dir, "documents")
+    good = read_table(spark, data_dir, "labels").where((F.col("quality") == 1) & ~held_out()).select("doc_id")
+    model = perplexity.train(join_by_size(docs, good, "doc_id", good.count(), "left_semi"))
+    return perplexity.keep_likeliest(perplexity.score(docs, model))
+
+
+def pseudonymize_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's text with pseudonyms for its personal data, and how many values were replaced."""
+    changed = pseudonyms.pseudonymize(read_table(spark, data_dir, "documents"), pseudonym_secret(spark))
+    return changed.select("doc_id", "text", F.size("pii_kinds").cast("bigint").alias("n_replaced"), "pii_kinds")
+
+
+def group_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's SimHash and the lowest id that links of up to three bits reach from it."""
+    groups = simhash.near_duplicate_groups(read_table(spark, data_dir, "documents"))
+    return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))

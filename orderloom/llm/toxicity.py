@@ -28,14 +28,19 @@ from orderloom.sources.scratch import intermediates, stage
 THRESHOLD = 0.7
 
 # A word is represented by itself and its beginnings, so inflections share what is learned.
-_STEMS = (None, 4, 5, 6)
+_STEM_LENGTHS = range(3, 9)
 _GROUP_CHARS = 1 << 19
 _LINE_ENDS = [ord(mark) for mark in "\n\r。！？"]
 _STOPS = [ord(mark) for mark in ".!?…"]
 _RESULT = "score double, toxic_sentences array<struct<start: int, end: int, score: double>>"
+_BAG = "array<struct<features: array<int>, n: int>>"
+
+# The log-odds from which a sentence's features raise it. A sentence with none scores 0, so length alone convicts nobody.
+_BIAS = -12.0
 
-# A sentence without known features is toxic once in a million at most, so length alone convicts nobody.
-_BIAS = -14.0
+# In training, a toxic sentence causes its document's label with this probability only. Each one of a
+# document's insults then adds to the likelihood, where otherwise the first would explain the rest away.
+_NOTICED = 0.5
 
 
 class ToxicityModel(NamedTuple):
@@ -49,9 +54,9 @@ def train(
     docs: DataFrame,
     labels: DataFrame,
     max_per_class: int = 8_000,
-    max_features: int = 1_000,
+    max_features: int = 5_000,
     max_entries: int = 4_000_000,
-    sparsity: float = 0.05,
+    sparsity: float = 1.0,
 ) -> ToxicityModel:
     """Fit the sentence model to the ``docs`` that have a ``toxic`` of 0 or 1 in ``labels``.
 
@@ -61,17 +66,17 @@ def train(
     penalty of ``sparsity``.
 
     Null ids and labels are ignored, a text labelled both ways is toxic, and copies of a text count
-    once. Unless both classes occur, the model has no features and scores everything near 0.
+    once. Unless both classes occur, the model has no features and scores everything 0.
     """
     prepare_workers(docs.sparkSession)
     with intermediates():
         sample = stage(_labelled_sample(docs, labels, max_per_class))
-        features = _telling_features(sample, max_features)
+        features, evidence = _telling_features(sample, max_features)
         if not len(features):
             return ToxicityModel(features, np.zeros(0))
         to_bag = per_text(docs.sparkSession, lambda texts: _bags(texts, features), _BAG, _GROUP_CHARS)
         bags = stage(sample.select(F.xxhash64("text").alias("digest"), "toxic", to_bag("text").alias("bag")))
-        weights = _fit(_within_bound(bags, max_entries).toArrow().sort_by("digest"), len(features), sparsity)
+        weights = _fit(_within_bound(bags, max_entries).toArrow().sort_by("digest"), evidence, sparsity)
     return ToxicityModel(features[weights > 0], weights[weights > 0])
 
 
@@ -92,6 +97,12 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHO
     return docs.where(predict(valid_text_of())["score"] < threshold)
 
 
+def _features_of(words: Words) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each kind of feature, the words that have one and its hash."""
+    yield np.arange(len(words.starts)), words.hashes()
+    yield from map(words.stems, _STEM_LENGTHS)
+
+
 class _Sentences:
     """The sentences of many texts. One ends at a line break, or at a stop that no word follows directly."""
 
@@ -112,15 +123,16 @@ class _Sentences:
     def having(self, features: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The distinct pairs of a sentence and the position in ``features`` of one it has, by sentence."""
         index = pd.Index(features)
-        found = (index.get_indexer(self.words.hashes(stem)) for stem in _STEMS)
-        pairs = np.concatenate([self.of_word[at >= 0] * len(features) + at[at >= 0] for at in found])
+        found = ((word, index.get_indexer(hashes)) for word, hashes in _features_of(self.words))
+        pairs = np.concatenate([self.of_word[word[at >= 0]] * len(features) + at[at >= 0] for word, at in found])
         return np.divmod(np.unique(pairs), max(len(features), 1))
 
 
 def _verdicts(texts: list[str], model: ToxicityModel, threshold: float) -> Iterator[tuple]:
     sentences = _Sentences(texts)
     sentence, feature = sentences.having(model.features)
-    hazards = np.logaddexp(0, _BIAS + np.bincount(sentence, model.weights[feature], len(sentences.starts)))
+    raised = np.bincount(sentence, model.weights[feature], len(sentences.starts))
+    hazards = np.logaddexp(0, _BIAS + raised) * (raised > 0)
     own_scores = -np.expm1(-hazards)
     offsets = sentences.text_offsets
     for text, text_score in enumerate(np.abs(np.expm1(-segment_sums(hazards, offsets))).tolist()):
@@ -144,8 +156,8 @@ def _labelled_sample(docs: DataFrame, labels: DataFrame, max_per_class: int) ->
     return labelled.groupBy(valid_text_of().alias("text")).agg(F.max("toxic").alias("toxic"))
 
 
-def _telling_features(sample: DataFrame, max_features: int) -> np.ndarray:
-    """The features that occur mostly in toxic documents, and in most of them beyond chance (a G-test)."""
+def _telling_features(sample: DataFrame, max_features: int) -> tuple[np.ndarray, np.ndarray]:
+    """The features that occur mostly in toxic documents, and the log-likelihood ratio of that against chance."""
 
     def count_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -153,9 +165,9 @@ def _telling_features(sample: DataFrame, max_features: int) -> np.ndarray:
                 for texts in bounded_groups(batch["text"].filter(batch["toxic"].to_numpy() == label).to_pylist(), 1 << 21):
                     words = Words(texts)
                     text_index = words.text_index()
-                    for stem in _STEMS:
-                        codes, features = pd.factorize(words.hashes(stem).view(np.int64))
-                        n_docs = np.bincount(pd.unique(codes * len(texts) + text_index) // len(texts))
+                    for word, hashes in _features_of(words):
+                        codes, features = pd.factorize(hashes.view(np.int64))
+                        n_docs = np.bincount(pd.unique(codes * len(texts) + text_index[word]) // len(texts))
                         yield pa.record_batch({"feature": features, "n": n_docs, "n_toxic": n_docs * label})
 
     def surprise(observed: Column, expected: Column) -> Column:
@@ -163,7 +175,7 @@ def _telling_features(sample: DataFrame, max_features: int) -> np.ndarray:
 
     base_rate = sample.agg(F.avg("toxic")).first()[0]
     if base_rate in (None, 0, 1):
-        return np.zeros(0, np.uint64)
+        return np.zeros(0, np.uint64), np.zeros(0)
     n, n_toxic = F.col("n"), F.col("n_toxic")
     evidence = surprise(n_toxic, n * base_rate) + surprise(n - n_toxic, n * (1 - base_rate))
     best = (
@@ -171,13 +183,12 @@ def _telling_features(sample: DataFrame, max_features: int) -> np.ndarray:
         .groupBy("feature")
         .agg(F.sum("n").alias("n"), F.sum("n_toxic").alias("n_toxic"))
         .where((n_toxic >= 2) & (n_toxic > n * (1 + base_rate) / 2))
-        .orderBy(evidence.desc(), "feature")
+        .select("feature", evidence.alias("evidence"))
+        .orderBy(F.desc("evidence"), "feature")
         .limit(max_features)
+        .toArrow()
     )
-    return np.array([row.feature for row in best.collect()], np.int64).view(np.uint64)
-
-
-_BAG = "array<struct<features: array<int>, n: int>>"
+    return best["feature"].to_numpy().view(np.uint64), best["evidence"].to_numpy()
 
 
 def _bags(texts: list[str], features: np.ndarray) -> list[list[tuple]]:
@@ -201,24 +212,29 @@ def _within_bound(bags: DataFrame, max_entries: int) -> DataFrame:
     return bags.where(band <= int(fitting.max(initial=-1)))
 
 
-def _fit(bags: pa.Table, n_features: int, sparsity: float, steps: int = 600) -> np.ndarray:
-    """Minimize the documents' log loss under noisy-or, by projected gradient steps of adaptive size."""
+def _fit(bags: pa.Table, evidence: np.ndarray, sparsity: float, steps: int = 300) -> np.ndarray:
+    """Minimize the documents' log loss under noisy-or, by projected RMSProp steps.
+
+    The loss has many local minima, so a feature starts from the ``evidence`` for it alone. The more of
+    that there is, the less its weight is penalized (an adaptive lasso).
+    """
     toxic = bags["toxic"].to_numpy() == 1
     per_document = bags["bag"].combine_chunks()
     kinds = per_document.flatten()
     document, repeats = per_document.value_parent_indices().to_numpy(), kinds.field("n").to_numpy()
-    kind, feature = kinds.field("features").value_parent_indices().to_numpy(), kinds.field("features").flatten().to_numpy()
-
-    weights = np.zeros(n_features)
-    for step in range(steps):
-        logits = _BIAS + np.bincount(kind, weights[feature], len(kinds))
-        hazards = np.logaddexp(0, logits)
-        document_hazards = np.clip(np.bincount(document, repeats * hazards, len(toxic)), 1e-12, 50)
-        # The loss is the hazard for a clean document, and -log(1 - exp(-hazard)) for a toxic one.
-        slopes = np.where(toxic, -1 / np.expm1(document_hazards), 1)
-        per_kind = slopes[document] * repeats * np.exp(logits - hazards)
-        gradient = np.bincount(feature, per_kind[kind], n_features) + sparsity
-        gradient[(weights == 0) & (gradient > 0)] = 0
-        # One step size for all lets the features that explain many documents outrun those that explain a few.
-        weights = np.maximum(weights - (1 - step / steps) * gradient / max(np.abs(gradient).max(), 1e-9), 0)
+    members = kinds.field("features")
+    kind, feature = members.value_parent_indices().to_numpy(), members.flatten().to_numpy()
+
+    weights, mean_square = np.minimum(0.3 * evidence, 8), np.zeros(len(evidence))
+    for step in range(1, steps + 1):
+        scores = 1 / (1 + np.exp(-_BIAS - np.bincount(kind, weights[feature], len(kinds))))
+        noticed = _NOTICED * scores
+        hazards = np.clip(np.bincount(document, -repeats * np.log1p(-noticed), len(toxic)), 1e-12, 50)
+        # By the log-odds of a sentence, the slope of -log(1 - exp(-hazard)), or of -log(1 - score) in a clean document.
+        if_toxic = -noticed * (1 - scores) / (1 - noticed) / np.expm1(hazards)[document]
+        slopes = repeats * np.where(toxic[document], if_toxic, scores)
+        gradient = np.bincount(feature, slopes[kind], len(weights)) + sparsity / evidence
+        mean_square += 0.1 * (gradient**2 - mean_square)
+        change = 0.5 * (1 - step / steps) * gradient / np.sqrt(mean_square / (1 - 0.9**step) + 1e-12)
+        weights = np.maximum(weights - change, 0)
     return weights

@@ -40,10 +40,15 @@ class Words:
         """The text that each word is in."""
         return np.repeat(np.arange(len(self.word_offsets) - 1), np.diff(self.word_offsets))
 
-    def hashes(self, stem: int | None = None) -> np.ndarray:
-        """A 64-bit hash of each word, or of its first ``stem`` characters. Each ``stem`` hashes differently."""
-        ends = self.ends if stem is None else np.minimum(self.ends, self.starts + stem)
-        return scrambled((self._sums[ends] - self._sums[self.starts]) * self._to_origin + np.uint64((stem or 0) << 56))
+    def hashes(self) -> np.ndarray:
+        """A 64-bit hash of each word."""
+        return scrambled((self._sums[self.ends] - self._sums[self.starts]) * self._to_origin)
+
+    def stems(self, length: int) -> tuple[np.ndarray, np.ndarray]:
+        """The words that go on after ``length`` characters, and a hash of those characters unlike any word's."""
+        longer = np.flatnonzero(self.ends - self.starts > length)
+        starts = self.starts[longer]
+        return longer, scrambled(~((self._sums[starts + length] - self._sums[starts]) * self._to_origin[longer]))
 
 
 def _powers(base: int, count: int) -> np.ndarray:
