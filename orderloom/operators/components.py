@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.operators.lookup import lookup
-from orderloom.sources.scratch import stage
+from orderloom.operators.lookup import HotKeys, hot_keys, lookup
+from orderloom.sources.scratch import intermediates, stage
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """Label the nodes of undirected ``edges`` (columns ``a`` and ``b``) as ``(node, component)``.
+    """Label the nodes of undirected ``edges`` (columns ``a`` and ``b``) as ``(node, component)``, staged.
 
     ``component`` is one of the component's nodes. Nodes linked only to themselves are absent.
 
@@ -17,16 +17,19 @@ def connected_components(edges: DataFrame) -> DataFrame:
     shrinks by a constant factor whatever its shape, so a chain of any length takes a logarithmic
     number of ever cheaper passes, and no node's neighbours are ever gathered in one place.
     """
-    edges = stage(_simplified(edges))
-    merges = []
-    while not merges or not edges.isEmpty():
-        merges.append(stage(_lowest_neighbour(edges, seed=len(merges))))
-        edges = stage(_simplified(_relabel(_relabel(edges, "a", merges[-1]), "b", merges[-1])))
+    with intermediates() as scope:
+        edges = stage(_simplified(edges))
+        passes = []
+        while not passes or not edges.isEmpty():
+            merges = stage(_lowest_neighbour(edges, seed=len(passes)))
+            hot_nodes, hot_components = hot_keys(merges, "node", "component", weight="degree")
+            edges = stage(_simplified(_relabel(_relabel(edges, "a", merges, hot_nodes), "b", merges, hot_nodes)))
+            passes.append((merges, hot_components))
 
-    labels = merges.pop()
-    for earlier in reversed(merges):
-        labels = _relabel(earlier, "component", labels)
-    return labels.select("node", "component")
+        labels, _ = passes.pop()
+        for earlier, hot in reversed(passes):
+            labels = _relabel(earlier, "component", labels, hot)
+        return scope.result(labels.select("node", "component"))
 
 
 def _simplified(edges: DataFrame) -> DataFrame:
@@ -37,9 +40,9 @@ def _simplified(edges: DataFrame) -> DataFrame:
 def _lowest_neighbour(edges: DataFrame, seed: int) -> DataFrame:
     ends = [F.struct(F.xxhash64(F.lit(seed), end).alias("hash"), F.col(end).alias("node")) for end in "ab"]
     offers = edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(*ends).alias("offer"))
-    return offers.groupBy("node").agg(F.min("offer")["node"].alias("component"))
+    return offers.groupBy("node").agg(F.min("offer")["node"].alias("component"), F.count("*").alias("degree"))
 
 
-def _relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
+def _relabel(rows: DataFrame, column: str, labels: DataFrame, hot: HotKeys) -> DataFrame:
     renamed = labels.select(F.col("node").alias(column), F.col("component").alias("_label"))
-    return lookup(rows, renamed, column).withColumn(column, F.coalesce("_label", column)).drop("_label")
+    return lookup(rows, renamed, column, hot=hot).withColumn(column, F.coalesce("_label", column)).drop("_label")

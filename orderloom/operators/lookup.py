@@ -4,14 +4,16 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.operators.sizes import is_small
 from orderloom.session import shuffle_partitions
 from orderloom.sources.scratch import stage
 
+Key = str | Sequence[str]
+
 # A key is hot if it has more than this many rows and more than a quarter of a shuffle partition.
 HOT_KEY_ROWS_SETTING = "orderloom.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 10_000
@@ -22,26 +24,68 @@ _SAMPLES_PER_HOT_KEY = 20
 _JOIN_TYPES = ("inner", "left", "left_semi", "left_anti")
 
 
-def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "left") -> DataFrame:
-    """``rows.join(table, on, how)`` for a ``table`` that has few rows per key.
+class HotKeys(NamedTuple):
+    """By the hash of each hot value of a key, the number of tasks to spread it over.
+
+    ``n_rows`` estimates the size of the table, and is 0 if that is too small to have a hot key.
+    """
+
+    salts: dict[int, int]
+    n_rows: int
+
+
+# For a key that cannot be hot, such as a table's own.
+NO_HOT_KEYS = HotKeys({}, 0)
+
+
+def hot_keys(stored: DataFrame, *keys: Key, weight: str | None = None) -> list[HotKeys]:
+    """The hot values of each of ``keys``, from one sample of the key columns of a stored or staged table.
 
-    If Spark's size estimate of either side is within its broadcast threshold, this is the plain
-    join. Otherwise a sample of ``rows`` is taken at once to find the hot keys. Their rows are
-    salted over several tasks, and only their ``table`` rows are copied to each. The sample decides
+    A table that is already counted names its ``weight`` column and is read whole. The result decides
     how work is spread, never what is returned.
     """
+    spark = stored.sparkSession
+    hot_rows = int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
+    fraction = 1.0 if weight else min(1.0, _SAMPLES_PER_HOT_KEY / hot_rows)
+    columns = dict.fromkeys(name for key in keys for name in _names(key))
+    sample = stored.select(*columns, (F.col(weight) if weight else F.lit(1)).alias("_weight")).sample(fraction, seed=0)
+
+    # The constant after the last key counts the whole sample.
+    fingerprints = F.posexplode(F.array(*(_fingerprint(_names(key)) for key in keys), F.lit(0)))
+    counted = sample.select(fingerprints, "_weight").groupBy("pos", "col").agg((F.sum("_weight") / fraction).alias("n"))
+    # The sample needs as few tasks as it is small.
+    counted = counted.coalesce(math.ceil(shuffle_partitions(spark) * min(1.0, 8 * fraction)))
+    counts = counted.where(F.col("n") > hot_rows).orderBy(F.desc("n")).take(1 + len(keys) * _MOST_FREQUENT)
+    n_rows = counts[0].n if counts else 0
+    per_salt = max(hot_rows, n_rows / (4 * shuffle_partitions(spark)))
+    return [
+        HotKeys(
+            {value: math.ceil(n / per_salt) for own, value, n in counts if own == key and n > per_salt}, int(n_rows)
+        )
+        for key in range(len(keys))
+    ]
+
+
+def lookup(rows: DataFrame, table: DataFrame, on: Key, how: str = "left", hot: HotKeys | None = None) -> DataFrame:
+    """``rows.join(table, on, how)`` for a ``table`` that has few rows per key.
+
+    The rows of ``hot`` keys are salted over several tasks, and only their ``table`` rows are copied to
+    each; whether to broadcast is left to Spark. By default ``rows`` is sampled at once to find them.
+    If it is itself a join, pass the :func:`hot_keys` of the table that its key comes from.
+    """
     if how not in _JOIN_TYPES:
         raise ValueError(f"join type must be one of {_JOIN_TYPES}, not {how!r}")
-    key = [on] if isinstance(on, str) else list(on)
-    hot = {} if is_small(table) or is_small(rows) else _salts_per_hot_key(rows, key)
-    if not hot:
+    key = _names(on)
+    salts = (hot or hot_keys(rows, key)[0]).salts
+    if not salts:
         return rows.join(table, key, how)
 
-    n_salts = _salt_count(key, hot)
+    n_salts = _salt_count(key, salts)
+    salt = "_salt" + "_" * max(len(name) for name in rows.columns + table.columns)
     # Unlike a random number, the partition id is the same when a lost task is run again.
-    salted = rows.withColumn("_salt", F.spark_partition_id() % n_salts)
-    copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
-    return salted.join(copies, [*key, "_salt"], how).drop("_salt")
+    salted = rows.withColumn(salt, F.spark_partition_id() % n_salts)
+    copies = table.withColumn(salt, F.explode(F.sequence(F.lit(0), n_salts - 1)))
+    return salted.join(copies, [*key, salt], how).drop(salt)
 
 
 def missing_keys(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
@@ -53,24 +97,15 @@ def missing_keys(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
     return stage(rows.select(key).distinct().join(table, key, "left_anti"))
 
 
+def _names(key: Key) -> list[str]:
+    return [key] if isinstance(key, str) else list(key)
+
+
 def _fingerprint(key: Sequence[str]) -> Column:
     """Hashed as text, so that an int key and a bigint key that are equal also hash alike."""
     return F.xxhash64(*(F.col(name).cast("string") for name in key))
 
 
-def _salts_per_hot_key(rows: DataFrame, key: Sequence[str]) -> dict[int, int]:
-    spark = rows.sparkSession
-    hot_rows = int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
-    fraction = min(1.0, _SAMPLES_PER_HOT_KEY / hot_rows)
-    sample = rows.select(*key).sample(fraction, seed=0)
-
-    # The roll-up adds the size of the whole sample under a null fingerprint.
-    counted = sample.rollup(_fingerprint(key)).count().where(F.col("count") > hot_rows * fraction)
-    counts = dict(counted.orderBy(F.desc("count")).take(1 + _MOST_FREQUENT))
-    per_salt = max(hot_rows * fraction, counts.pop(None, 0) / (4 * shuffle_partitions(spark)))
-    return {fingerprint: math.ceil(count / per_salt) for fingerprint, count in counts.items() if count > per_salt}
-
-
 def _salt_count(key: Sequence[str], hot: dict[int, int]) -> Column:
     fingerprint = _fingerprint(key)
     salts = F.map_from_arrays(

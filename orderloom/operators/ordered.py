@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from orderloom.operators.sizes import is_small
+from orderloom.operators.lookup import HotKeys, hot_keys
 from orderloom.session import shuffle_partitions
 
 # Bounds the sample, the cut points and the broadcast summaries, whatever the size of the data.
@@ -73,15 +73,25 @@ def following(*columns: str) -> OrderedFunction:
 
 
 def in_order(
-    rows: DataFrame, *, by: Sequence[Column | str], per: Sequence[str] = (), **functions: OrderedFunction
+    rows: DataFrame,
+    *,
+    by: Sequence[Column | str],
+    per: Sequence[str] = (),
+    hot: HotKeys | None = None,
+    stored: DataFrame | None = None,
+    **functions: OrderedFunction,
 ) -> DataFrame:
     """Add a column for each of ``functions``, computed ``per`` group in the order ``by``.
 
     ``by`` sorts ascending with nulls first and must not leave ties; negate a number to sort it
-    descending. Without ``per`` the table is one group. ``rows`` is counted and sampled at once and
-    read again for the result, so it should be a stored or staged table.
+    descending. Without ``per`` the table is one group.
+
+    If no group is ``hot``, which by default a sample of ``per`` decides, this is a plain window.
+    Otherwise the sort keys are read twice more, for the cut points and for the summaries. They come
+    from ``rows``, or from a ``stored`` table of the same rows if ``rows`` is costly to compute.
     """
-    sliced, cuts = _sliced(rows, per, by)
+    stored = rows if stored is None else stored
+    cuts = _cut_points(stored, per, by, hot)
     if not cuts:
         window = Window.partitionBy(*per).orderBy(*by)
         return rows.withColumns(
@@ -90,7 +100,8 @@ def in_order(
 
     # Only groups that were cut are summarized, which gives at most two rows per cut point.
     summaries = (
-        sliced.where(F.xxhash64("_key.group").isin(*{cut.group_hash for cut in cuts}))
+        _sliced(stored, per, by, cuts)
+        .where(F.xxhash64("_key.group").isin(*{cut.group_hash for cut in cuts}))
         .groupBy(F.col("_key.group").alias("_group"), "_slice")
         .agg(*(f.summary(F.col("_key")).alias(name) for name, f in functions.items()))
     )
@@ -103,7 +114,8 @@ def in_order(
 
     within = Window.partitionBy(*per, "_slice").orderBy(*by)
     return (
-        sliced.drop("_key")
+        _sliced(rows, per, by, cuts)
+        .drop("_key")
         .withColumns({name: f.within_slice(within) for name, f in functions.items()})
         .withColumn("_group", _group(per))
         .join(F.broadcast(corrections), ["_group", "_slice"], "left")
@@ -114,33 +126,50 @@ def in_order(
     )
 
 
-def concatenate_sorted(rows: DataFrame, text: str, *, per: Sequence[str], separator: str) -> DataFrame:
+def concatenate_sorted(
+    rows: DataFrame,
+    text: str,
+    *,
+    per: Sequence[str],
+    separator: str,
+    by: Sequence[str] = (),
+    hot: HotKeys | None = None,
+) -> DataFrame:
     """One row ``per`` group, whose column ``text`` is the group's non-null texts, sorted and joined.
 
-    An oversized group is sorted and joined slice by slice, so the task that builds its value only
-    receives the finished pieces. As for :func:`in_order`, ``rows`` should be stored or staged.
+    They are sorted ``by`` some columns, and then by themselves. An oversized group is sorted and joined
+    slice by slice, so the task that builds its value only receives the finished pieces. As for
+    :func:`in_order`, ``rows`` should be stored or staged unless no group is ``hot``.
     """
-    sliced, cuts = _sliced(rows.where(F.isnotnull(text)), per, [text])
-    in_text_order = F.sort_array(F.collect_list(text))
-    pieces = sliced.groupBy(*per, "_slice").agg(F.array_join(in_text_order, separator).alias(text))
+    rows, by = rows.where(F.isnotnull(text)), [*by, text]
+    cuts = _cut_points(rows, per, by, hot)
+    piece = F.array_join(F.sort_array(F.collect_list(F.struct(*by)))[text], separator)
+    pieces = _sliced(rows, per, by, cuts).groupBy(*per, "_slice").agg(piece.alias(text))
     if not cuts:
         return pieces.drop("_slice")
     in_slice_order = F.sort_array(F.collect_list(F.struct("_slice", text)))[text]
     return pieces.groupBy(*per).agg(F.array_join(in_slice_order, separator).alias(text))
 
 
-def _sliced(rows: DataFrame, per: Sequence[str], by: Sequence[Column | str]) -> tuple[DataFrame, list[Row]]:
-    """The rows with their sort ``_key`` and ``_slice``, and the cut points."""
-    keyed = rows.withColumn("_key", F.struct(_group(per).alias("group"), _struct(by).alias("place")))
-    cuts = [] if per and is_small(rows) else _cut_points(keyed.select("_key"))
-    return _with_slice_number(keyed, [cut.key for cut in cuts]), cuts
+def _keyed(rows: DataFrame, per: Sequence[str], by: Sequence[Column | str]) -> DataFrame:
+    return rows.withColumn("_key", F.struct(_group(per).alias("group"), _struct(by).alias("place")))
+
+
+def _sliced(rows: DataFrame, per: Sequence[str], by: Sequence[Column | str], cuts: list[Row]) -> DataFrame:
+    """The rows with their sort ``_key`` and ``_slice``."""
+    return _with_slice_number(_keyed(rows, per, by), [cut.key for cut in cuts])
 
 
-def _cut_points(keys: DataFrame) -> list[Row]:
+def _cut_points(rows: DataFrame, per: Sequence[str], by: Sequence[Column | str], hot: HotKeys | None) -> list[Row]:
     """Evenly spaced sort keys as JSON, in order, within the groups that outgrow a slice."""
-    n_rows = keys.count()
+    if per:
+        hot = hot or hot_keys(rows, per)[0]
+        n_rows = hot.n_rows if hot.salts else 0
+    else:
+        n_rows = rows.count()
     if n_rows == 0:
         return []
+    keys = _keyed(rows, per, by).select("_key")
     n_slices = min(MAX_SLICES, max(4 * shuffle_partitions(keys.sparkSession), n_rows // _ROWS_PER_SLICE))
     sample = (
         keys.sample(min(1.0, n_slices * _SAMPLES_PER_SLICE / n_rows), seed=0)

@@ -1,14 +1,13 @@
-"""The size check that lets small inputs skip the precautions against hot keys."""
+"""Using all cores on an input that is a single small file."""
 
 from pyspark.sql import DataFrame
 
 
-def is_small(rows: DataFrame) -> bool:
-    """Whether Spark estimates ``rows`` to be within ``spark.sql.autoBroadcastJoinThreshold``. Runs no job."""
-    threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= threshold
-
-
 def spread_if_small(rows: DataFrame, *by: str) -> DataFrame:
-    """Deal small ``rows`` out to all cores ahead of costly per-row work; a small file is read by one task."""
-    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *by) if is_small(rows) else rows
+    """Deal ``rows`` out to all cores ahead of costly per-row work, if they are small enough to broadcast.
+
+    One task would read them otherwise. A larger input has splits of its own and is left as it is.
+    """
+    threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    size = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *by) if size <= threshold else rows

@@ -46,8 +46,8 @@ def duplicate_invoices(tables: Tables, within_days: int = 7, ref_width: int = RE
 
 def payment_number_gaps(invoices: DataFrame) -> DataFrame:
     """The runs of payment numbers missing between 1 and the highest used under each invoice base."""
-    payments = invoices.where(F.col("inv_ref_pay") >= 1).select("inv_reference", "inv_ref_pay", "inv_seq")
-    series = in_order(payments, per=["inv_reference"], by=["inv_ref_pay", "inv_seq"], prior=previous("inv_ref_pay"))
+    payments = stage(invoices.where(F.col("inv_ref_pay") >= 1).select("inv_reference", "inv_ref_pay").distinct())
+    series = in_order(payments, per=["inv_reference"], by=["inv_ref_pay"], prior=previous("inv_ref_pay"))
     before, after = F.zeroifnull("prior.inv_ref_pay"), F.col("inv_ref_pay")
     return series.where(after - before > 1).select(
         "inv_reference",

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from orderloom.functions.references import named_order
 from orderloom.functions.text import has_status
 from orderloom.model import INVOICES, REF_WIDTH
-from orderloom.operators import lookup
+from orderloom.operators import HotKeys, hot_keys, lookup
 
 
 def is_pending(status: str = "inv_status") -> Column:
@@ -19,11 +19,21 @@ def with_named_order(invoices: DataFrame, ref_width: int = REF_WIDTH) -> DataFra
     return invoices.withColumn("order_ref", named_order("inv_reference", ref_width))
 
 
-def with_order(rows: DataFrame, orders: DataFrame, *columns: str, how: str = "inner") -> DataFrame:
+def hot_links(lines: DataFrame) -> list[HotKeys]:
+    """The hot orders and the hot invoice rows of stored lines, for a job that joins them to both."""
+    return hot_keys(lines, "order_ref", INVOICES.key)
+
+
+def with_order(
+    rows: DataFrame, orders: DataFrame, *columns: str, how: str = "inner", hot: HotKeys | None = None
+) -> DataFrame:
     """Add ``columns`` of the order in ``order_ref``."""
-    return lookup(rows, orders.select("order_ref", *columns), "order_ref", how)
+    return lookup(rows, orders.select("order_ref", *columns), "order_ref", how, hot)
 
 
-def with_invoice(lines: DataFrame, invoices: DataFrame, *columns: str, how: str = "left") -> DataFrame:
+def with_invoice(
+    lines: DataFrame, invoices: DataFrame, *columns: str, how: str = "left", hot: HotKeys | None = None
+) -> DataFrame:
     """Add ``columns`` of the invoice row that each line points to, and ``has_invoice``: true or null."""
-    return lookup(lines, invoices.select(*INVOICES.key, *columns, F.lit(True).alias("has_invoice")), INVOICES.key, how)
+    wanted = invoices.select(*INVOICES.key, *columns, F.lit(True).alias("has_invoice"))
+    return lookup(lines, wanted, INVOICES.key, how, hot)

@@ -7,8 +7,8 @@ from orderloom.functions.amounts import or_zero, total, total_or_zero
 from orderloom.functions.references import full_invoice_reference, named_order
 from orderloom.functions.text import has_status
 from orderloom.model import INVOICES, REF_WIDTH, TOTAL, Tables
-from orderloom.operators import concatenate_sorted, in_order, lookup, running_sum
-from orderloom.plans.billing.links import is_pending, with_invoice, with_named_order, with_order
+from orderloom.operators import HotKeys, concatenate_sorted, hot_keys, in_order, lookup, running_sum
+from orderloom.plans.billing.links import hot_links, is_pending, with_invoice, with_named_order, with_order
 from orderloom.sources.scratch import stage
 
 TO_VERIFY, TO_FOLLOW_UP, OK = "To verify", "To follow up", "OK"
@@ -79,17 +79,21 @@ def invoice_status_counts(invoices: DataFrame, ref_width: int = REF_WIDTH) -> Da
     )
 
 
-def distinct_invoices(order_lines: DataFrame, invoices: DataFrame) -> DataFrame:
+def distinct_invoices(order_lines: DataFrame, invoices: DataFrame, hot_invoices: HotKeys | None = None) -> DataFrame:
     """One row per order and full ``invoice_reference`` that its lines point to."""
-    pointing = with_invoice(order_lines.select("order_ref", *INVOICES.key), invoices, "inv_ref_pay", how="inner")
+    pointers = order_lines.select("order_ref", *INVOICES.key)
+    pointing = with_invoice(pointers, invoices, "inv_ref_pay", how="inner", hot=hot_invoices)
     reference = full_invoice_reference("inv_reference", "inv_ref_pay")
     return pointing.select("order_ref", reference.alias("invoice_reference")).distinct()
 
 
 def invoice_lists(order_lines: DataFrame, invoices: DataFrame) -> DataFrame:
     """Each order's :func:`distinct_invoices` as one sorted, comma-separated text that is never cut."""
-    references = stage(distinct_invoices(order_lines, invoices)).toDF("order_ref", "invoice_references")
-    return concatenate_sorted(references, "invoice_references", per=["order_ref"], separator=",")
+    hot_orders, hot_invoices = hot_links(order_lines.dropna(subset=INVOICES.key))
+    references = distinct_invoices(order_lines, invoices, hot_invoices).toDF("order_ref", "invoice_references")
+    # Slicing a hot order's list reads the references three times.
+    references = stage(references) if hot_orders.salts else references
+    return concatenate_sorted(references, "invoice_references", per=["order_ref"], separator=",", hot=hot_orders)
 
 
 def match_order_amounts(tables: Tables) -> DataFrame:
@@ -130,7 +134,9 @@ def invoice_link_mismatches(tables: Tables, ref_width: int = REF_WIDTH) -> DataF
     )
     same = F.col("supplier_id") == F.col("named_supplier_id")
     kind = F.when(same, "same_supplier").when(~same, "other_supplier").otherwise("unknown_order")
-    return lookup(with_order(lines, tables.orders, "supplier_id", how="left"), named, "named_order_ref").select(
+    hot_own, hot_named = hot_keys(lines, "order_ref", "named_order_ref")
+    owned = with_order(lines, tables.orders, "supplier_id", how="left", hot=hot_own)
+    return lookup(owned, named, "named_order_ref", hot=hot_named).select(
         *columns, "supplier_id", "named_supplier_id", kind.alias("kind")
     )
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from orderloom.functions.text import empty_as_null, unicode_lower
 from orderloom.model import INVOICES, Tables
+from orderloom.operators import hot_keys
 from orderloom.plans.billing.links import with_order
 
 # The "25 x " that starts a description such as "25 x basic copy paper".
@@ -33,5 +34,6 @@ def invoices_in_context(tables: Tables) -> DataFrame:
     """Every invoice row once, with the first line that points to it and that line's order, if any."""
     first = F.min_by(F.struct("order_ref", "line_amount"), F.struct("order_ref", "ord_line_seq"))
     lines = tables.order_lines.groupBy(*INVOICES.key).agg(first.alias("line")).select(*INVOICES.key, "line.*")
-    billed = tables.invoices.join(lines, list(INVOICES.key), "left")
-    return with_order(billed, tables.orders, "supplier_id", "order_date", how="left")
+    (hot_orders,) = hot_keys(tables.order_lines, "order_ref")
+    ordered = with_order(lines, tables.orders, "supplier_id", "order_date", how="left", hot=hot_orders)
+    return tables.invoices.join(ordered, list(INVOICES.key), "left")

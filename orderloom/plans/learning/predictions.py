@@ -9,8 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.model import INVOICES, Tables
-from orderloom.operators import lookup
-from orderloom.plans.billing.links import with_invoice, with_order
+from orderloom.operators import hot_keys, lookup
+from orderloom.plans.billing.links import hot_links, with_invoice, with_order
 from orderloom.plans.learning.features import invoices_in_context, is_before, item, quantity
 from orderloom.sources.scratch import stage
 
@@ -61,9 +61,11 @@ def predict_invoice_lag(tables: Tables, cutoff: date) -> DataFrame:
     has few invoices. A line that is already overdue at the cutoff gets half that lag again.
     """
     lines = tables.order_lines.select("order_ref", "ord_line_seq", *INVOICES.key)
-    lines = with_order(lines, tables.orders.where(F.isnotnull("order_date")), "supplier_id", "order_date")
+    hot_orders, hot_invoices = hot_links(lines)
+    dated = tables.orders.where(F.isnotnull("order_date"))
+    lines = with_order(lines, dated, "supplier_id", "order_date", hot=hot_orders)
     lines = stage(
-        with_invoice(lines, tables.invoices, "inv_date").select(
+        with_invoice(lines, tables.invoices, "inv_date", hot=hot_invoices).select(
             "order_ref",
             "ord_line_seq",
             "supplier_id",
@@ -112,10 +114,10 @@ def estimate_line_amounts(tables: Tables, cutoff: date) -> DataFrame:
     )
     level = cells.agg(F.zeroifnull(F.sum("unexplained") / F.sum("n"))).first()[0]
     log_price, scored = F.lit(level), lines.where(~past)
-    for key, prior in _PRIOR_PRICES.items():
+    for (key, prior), hot in zip(_PRIOR_PRICES.items(), hot_keys(lines, *_PRIOR_PRICES), strict=True):
         effect = F.sum(F.col("unexplained") - F.col("n") * log_price) / (F.sum("n") + prior)
         effects = stage(cells.groupBy(key).agg(effect.alias(f"{key}_effect")))
-        cells, scored = lookup(cells, effects, key), lookup(scored, effects, key)
+        cells, scored = lookup(cells, effects, key, hot=hot), lookup(scored, effects, key, hot=hot)
         log_price = log_price + F.zeroifnull(f"{key}_effect")
 
     expected = F.greatest(F.round(F.exp(log_price) * F.col("quantity"), 2), F.lit(0.01))

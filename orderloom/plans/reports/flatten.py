@@ -7,7 +7,8 @@ from orderloom.functions.display import feed_date
 from orderloom.functions.references import full_invoice_reference
 from orderloom.model import FEED_COLUMNS, INVOICES, Tables
 from orderloom.operators import lookup
-from orderloom.plans.billing.links import with_invoice, with_order
+from orderloom.plans.billing.links import hot_links, with_invoice, with_order
+from orderloom.plans.feed.suppliers import FEED_COLUMN_OF
 
 # Reads as a valid null amount, and yet keeps the row from being taken for a header.
 _NO_LINE_AMOUNT = ","
@@ -16,19 +17,22 @@ _NO_LINE_AMOUNT = ","
 def flatten_to_feed(tables: Tables) -> DataFrame:
     """A header for every order that has a supplier and a row for each of its lines, in 17 text columns.
 
-    The wide supplier columns are joined last, so they are never shuffled once per line.
+    The wide supplier columns join the orders, not the lines, so they are never shuffled once per line.
     """
-    headers = tables.orders.select(
-        "supplier_id",
+    suppliers = tables.suppliers.withColumnsRenamed(FEED_COLUMN_OF).select("supplier_id", *FEED_COLUMN_OF.values())
+    orders = lookup(tables.orders, suppliers, "supplier_id", "inner")
+    headers = orders.select(
+        *FEED_COLUMN_OF.values(),
         "order_ref",
         feed_date("order_date").alias("order_date"),
         F.format_number("total_amount", 0).alias("order_total_amount"),
         F.col("ord_description").alias("order_description"),
         F.col("ord_status").alias("order_status"),
     )
-    ordered_lines = with_order(tables.order_lines, tables.orders, "supplier_id")
-    lines = with_invoice(ordered_lines, tables.invoices, *INVOICES.values).select(
-        "supplier_id",
+    hot_orders, hot_invoices = hot_links(tables.order_lines)
+    billed = with_invoice(tables.order_lines, tables.invoices, *INVOICES.values, hot=hot_invoices)
+    lines = with_order(billed, orders, *FEED_COLUMN_OF.values(), hot=hot_orders).select(
+        *FEED_COLUMN_OF.values(),
         F.concat_ws("-", "order_ref", "order_ref_line_id").alias("order_ref"),
         F.col("line_description").alias("order_description"),
         F.col("line_status").alias("order_status"),
@@ -40,13 +44,4 @@ def flatten_to_feed(tables: Tables) -> DataFrame:
         F.format_number("inv_amount", 0).alias("invoice_amount"),
         F.col("inv_description").alias("invoice_description"),
     )
-    suppliers = tables.suppliers.select(
-        "supplier_id",
-        "supplier_name",
-        F.col("contact_name").alias("supp_contact_name"),
-        F.col("address").alias("supp_address"),
-        F.col("contact_number").alias("supp_contact_number"),
-        F.col("email").alias("supp_email"),
-    )
-    rows = headers.unionByName(lines, allowMissingColumns=True)
-    return lookup(rows, suppliers, "supplier_id", "inner").select(*FEED_COLUMNS)
+    return headers.unionByName(lines, allowMissingColumns=True).select(*FEED_COLUMNS)

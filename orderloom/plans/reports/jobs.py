@@ -11,7 +11,7 @@ from orderloom.plans.reports import printed
 from orderloom.plans.reports.flatten import flatten_to_feed
 from orderloom.session import concurrently
 from orderloom.sources.feed import write_feed_csv
-from orderloom.sources.scratch import stage_in_order
+from orderloom.sources.scratch import stage, stage_in_order
 from orderloom.sources.store import Release, Store
 from orderloom.sources.text_files import write_fixed_width
 
@@ -69,7 +69,7 @@ def export_all_reports(
 
 def export_feed(tables: Tables, output: str) -> DataFrame:
     """Publish the tables as the CSV files ``feed``, in the flat layout, and return the rows."""
-    feed = flatten_to_feed(tables)
+    feed = stage(flatten_to_feed(tables))
     with Store(feed.sparkSession, output).publishing() as release:
         write_feed_csv(feed, release.path("feed"))
     return feed

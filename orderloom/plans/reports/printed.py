@@ -10,7 +10,7 @@ from orderloom.functions.phones import contact_numbers
 from orderloom.functions.references import order_number
 from orderloom.functions.text import unicode_upper
 from orderloom.model import REF_WIDTH, Tables
-from orderloom.operators import lookup, missing_keys
+from orderloom.operators import lookup
 from orderloom.plans.billing.invoices import invoice_totals
 from orderloom.plans.billing.links import with_named_order
 from orderloom.plans.billing.orders import with_action
@@ -48,8 +48,8 @@ def nth_highest_order(tables: Tables, n: int) -> DataFrame:
 
     Tied orders take separate positions. There is no row if there is no such position.
     """
-    unknown = missing_keys(tables.orders, tables.suppliers, "supplier_id")
-    orders = lookup(tables.orders.select(*_ORDER_FACTS), unknown, "supplier_id", "left_anti")
+    known = tables.suppliers.select("supplier_id")
+    orders = lookup(tables.orders.select(*_ORDER_FACTS), known, "supplier_id", "left_semi")
     return (
         with_invoice_list(order_at_position(orders, n), tables)
         .join(tables.suppliers, "supplier_id")

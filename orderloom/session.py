@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -43,4 +44,4 @@ def concurrently(spark: SparkSession, actions: Iterable[Callable[[], object]]) -
     """Run independent Spark actions side by side, so that one's last tasks do not idle the cluster."""
     actions = [inheritable_thread_target(spark)(action) for action in actions]
     with ThreadPoolExecutor(max(len(actions), 1)) as pool:
-        return [future.result() for future in [pool.submit(action) for action in actions]]
+        return [future.result() for future in [pool.submit(copy_context().run, action) for action in actions]]

@@ -64,11 +64,13 @@ def stage(rows: DataFrame, *partition_by: str) -> DataFrame:
 
 
 def stage_in_order(rows: DataFrame) -> DataFrame:
-    """Compute sorted ``rows`` once into a reliable checkpoint, which keeps their order."""
-    context = rows.sparkSession.sparkContext
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(_shared_root(rows.sparkSession))
-    return rows.checkpoint()
+    """Compute sorted ``rows`` once into a reliable checkpoint, which keeps their order and lasts as a staged table."""
+    spark = rows.sparkSession
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(scratch_folder(spark, "checkpoints"))
+    checkpointed = rows.checkpoint()
+    _adopt(spark, checkpointed._jdf.queryExecution().analyzed().rdd().getCheckpointFile().get(), _open_scope.get())
+    return checkpointed
 
 
 def _write(rows: DataFrame, folder: str, *partition_by: str) -> DataFrame:
@@ -81,10 +83,16 @@ def _new_folder(spark: SparkSession, purpose: str, owner: Scope | None) -> str:
     folder = f"{_shared_root(spark)}/{purpose}-{uuid4().hex}"
     system, location = files.resolve(spark, folder)
     system.mkdirs(location)
+    _adopt(spark, folder, owner)
+    return folder
+
+
+def _adopt(spark: SparkSession, folder: str, owner: Scope | None) -> None:
+    """Have a folder that was made just now removed with its ``owner``, or else on exit."""
+    system, location = files.resolve(spark, folder)
     system.deleteOnExit(location)
     if owner:
         owner.folders.append((spark, folder))
-    return folder
 
 
 def _shared_root(spark: SparkSession) -> str:

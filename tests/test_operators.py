@@ -19,6 +19,7 @@ from orderloom.operators import (
     running_sum,
 )
 from orderloom.operators.lookup import HOT_KEY_ROWS_SETTING
+from orderloom.sources.scratch import stage
 from tests.support import frame, plan_of, sorted_tuples, tuples
 
 
@@ -117,8 +118,15 @@ def test_lookup_spreads_a_hot_key_over_tasks(rigid):
     assert largest_task_share(lookup(lopsided(rigid), table, "key")) < 0.12
 
 
+def test_a_hot_key_is_spread_however_well_it_compresses(rigid):
+    rigid.conf.set("spark.sql.autoBroadcastJoinThreshold", "1g")
+    rows = stage(lopsided(rigid))
+    assert largest_task_share(in_order(rows, per=["key"], by=["id"], value=running_sum("id"))) < 0.12
+    assert "_salt" in plan_of(lookup(rows, rigid.range(10).toDF("key"), "key"))
+
+
 def test_lookup_in_a_small_table_is_a_broadcast(spark):
-    plan = plan_of(lookup(spark.range(10**12), spark.range(10), "id", "left_semi"))
+    plan = plan_of(lookup(spark.range(10**7), spark.range(10), "id", "left_semi"))
     assert "BroadcastHashJoin" in plan and "_salt" not in plan
 
 
