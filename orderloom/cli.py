@@ -21,13 +21,11 @@ from orderloom.plans.migration import jobs as migration
 from orderloom.plans.reports import jobs as reports
 from orderloom.plans.reports.ranking import with_invoice_list
 from orderloom.session import get_session
-from orderloom.sources import files
 from orderloom.sources.data_folder import draft_tables, stored_tables
 from orderloom.sources.feed import FEED_FORMATS, read_extract, read_feed, read_updates
 from orderloom.sources.store import Store
 from orderloom.streaming import intake, totals, tracking
-from orderloom.streaming.source import checkpoint_of, read_update_stream
-from orderloom.streaming.upserts import SNAPSHOT_EVERY
+from orderloom.streaming.source import read_update_stream
 
 # How to start each streaming job, how to read its table, and what else it takes.
 _STREAMS = {
@@ -221,9 +219,7 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _superseded(spark: SparkSession, args: argparse.Namespace) -> None:
     """List what no reader of an output folder needs any more. Removes nothing."""
-    # A stream's table is spread over the releases since its last snapshot.
-    is_stream = files.exists(spark, checkpoint_of(args.output))
-    for path in Store(spark, args.output).superseded(args.keep + (SNAPSHOT_EVERY if is_stream else 0)):
+    for path in Store(spark, args.output).superseded(args.keep):
         print(path)
 
 

@@ -34,3 +34,10 @@ def touch(spark: SparkSession, path: str) -> None:
     """Create an empty file, and fail if there is one already."""
     system, location = resolve(spark, path)
     system.create(location, False).close()
+
+
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a file another name on the same file system."""
+    system, location = resolve(spark, path)
+    if not system.rename(location, resolve(spark, new_path)[1]):
+        raise OSError(f"could not rename {path} to {new_path}")

@@ -9,6 +9,8 @@ A job writes its datasets into a new *release* folder and then creates one marke
 Readers see only releases with a marker, so a job that stops or is refused half-way changes nothing
 for them, and a job can read the tables it is about to replace. Nothing is overwritten or removed;
 :meth:`Store.superseded` tells a clean-up what may go. A folder has one writer at a time.
+
+A stream's release holds only changes, so its tables are spread over the :func:`releases_in_force`.
 """
 
 from __future__ import annotations
@@ -31,6 +33,10 @@ from orderloom.sources import files
 
 _log = logging.getLogger(__name__)
 
+# A stream keeps its progress here, and merges the changes of so many releases into one at a time.
+CHECKPOINT = "checkpoint"
+MERGE_EVERY = 16
+
 _MARKERS = "_published"
 _RELEASE_NAME = re.compile(r"release-\d{8}-[0-9a-f]{8}")
 
@@ -64,6 +70,10 @@ class Release(_Datasets):
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}"
 
+    def has(self, name: str) -> bool:
+        """Whether the release holds a dataset."""
+        return files.exists(self.spark, self.path(name))
+
     def tables(self) -> Tables:
         """The four tables of this release."""
         return Tables(*map(self.table, TABLE_SPECS))
@@ -83,6 +93,10 @@ class Store(_Datasets):
     def path(self, name: str) -> str:
         return self._newest_with(name, self.releases()).path(name)
 
+    def has(self, name: str) -> bool:
+        """Whether a dataset has been published."""
+        return any(release.has(name) for release in reversed(self.releases()))
+
     def tables(self) -> Tables:
         """The four tables as of one moment, even while a load is being published."""
         releases = self.releases()
@@ -108,15 +122,20 @@ class Store(_Datasets):
     def superseded(self, keep: int = 1) -> list[str]:
         """The folders and markers that a clean-up may remove, keeping ``keep`` versions of each dataset.
 
-        Releases that were abandoned half-way are included; one that is still being written is not.
+        Releases that were abandoned half-way are included; one that is still being written is not. Of
+        a stream, all that its tables consisted of after each of the last ``keep`` batches stays.
         """
         if keep < 1:
             raise ValueError("the current version of a dataset must be kept")
         releases = self.releases()
+        is_stream = files.exists(self.spark, f"{self.folder}/{CHECKPOINT}")
+        in_force = {number for last in releases[-keep:] for number in releases_in_force(last.number) if is_stream}
         versions, paths = Counter(), []
         for release in reversed(releases):
             datasets = files.names_in(self.spark, release.folder)
             versions.update(datasets)
+            if release.number in in_force:
+                continue
             replaced = [release.path(name) for name in datasets if versions[name] > keep]
             wholly = replaced and len(replaced) == len(datasets)
             paths += [self._marker(release), release.folder] if wholly else replaced
@@ -136,10 +155,26 @@ class Store(_Datasets):
 
     def _newest_with(self, name: str, releases: list[Release]) -> Release:
         for release in reversed(releases):
-            if files.exists(self.spark, release.path(name)):
+            if release.has(name):
                 return release
         raise FileNotFoundError(f"nothing named {name} has been published in {self.folder}")
 
 
+def releases_in_force(last: int) -> list[int]:
+    """The numbers of the releases that make up a stream's tables after release ``last``, oldest first.
+
+    Every 16th release takes in the changes of the 15 before it, every 256th those of 255, and so on.
+    A row is thus rewritten once per power of 16, and a reader opens at most 15 releases per power.
+    """
+    numbers = []
+    while last >= 0:
+        numbers.insert(0, last)
+        span = 1
+        while (last + 1) % (span * MERGE_EVERY) == 0:
+            span *= MERGE_EVERY
+        last -= span
+    return numbers
+
+
 def _next_number(releases: list[Release]) -> int:
     return releases[-1].number + 1 if releases else 0

@@ -1,5 +1,6 @@
 """Text files in which the order of lines matters: fixed-width exports and raw extracts."""
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,8 +8,11 @@ from pyspark.sql import functions as F
 
 from orderloom.functions.display import fixed_width_line
 from orderloom.operators import in_order, running_sum
+from orderloom.sources import files
 from orderloom.sources.scratch import stage
 
+_PART_NUMBER = re.compile(r"(?<=^part-)\d+|(?<=-c)\d+(?=\.)")
+
 
 def write_fixed_width(report: DataFrame, widths: Sequence[int], path: str) -> None:
     """Write one UTF-8 line per row into a new folder, without headings.
@@ -17,6 +21,14 @@ def write_fixed_width(report: DataFrame, widths: Sequence[int], path: str) -> No
     ``report``.
     """
     report.select(fixed_width_line(report.columns, widths)).write.text(path)
+    for name in files.names_in(report.sparkSession, path):
+        if name.startswith("part-"):
+            files.rename(report.sparkSession, f"{path}/{name}", f"{path}/{sortable_part_name(name)}")
+
+
+def sortable_part_name(name: str) -> str:
+    """Widen the task and file numbers in a name. Spark pads too little: ``part-100000`` sorts before ``part-99999``."""
+    return _PART_NUMBER.sub(lambda number: number[0].zfill(10), name)
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from orderloom.model import UPDATE_SCHEMA
 from orderloom.sources import files
+from orderloom.sources.store import CHECKPOINT
 
 
 def read_update_stream(spark: SparkSession, path: str, max_files_per_batch: int = 1_000) -> DataFrame:
@@ -24,7 +25,7 @@ def read_update_stream(spark: SparkSession, path: str, max_files_per_batch: int
 
 def checkpoint_of(folder: str) -> str:
     """Where the job that writes to ``folder`` keeps its progress and state."""
-    return f"{folder}/checkpoint"
+    return f"{folder}/{CHECKPOINT}"
 
 
 def checkpointed(rows: DataFrame, folder: str, interval: str | None) -> DataStreamWriter:

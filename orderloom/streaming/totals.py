@@ -23,19 +23,26 @@ from orderloom.sources.store import Store
 from orderloom.streaming.upserts import Batch, KeyedTable, start_upserts
 
 _VERSIONED = "order_ref string, changed_at timestamp, update_id bigint"
-_LINES = KeyedTable("current_lines", ("order_ref",), f"{_VERSIONED}, uninvoiced boolean, pending_for string")
+_LINES = KeyedTable(
+    "current_lines", ("order_ref",), f"{_VERSIONED}, uninvoiced boolean, pending_for string", sorted_by="order_ref"
+)
 _HEADERS = KeyedTable(
-    "current_headers", ("order_ref",), f"{_VERSIONED}, supplier_name string, month_start date, amount {AMOUNT}"
+    "current_headers",
+    ("order_ref",),
+    f"{_VERSIONED}, supplier_name string, month_start date, amount {AMOUNT}",
+    sorted_by="order_ref",
 )
 _ACTIONS = KeyedTable(
     "order_actions",
     ("order_ref",),
     "order_ref string, n_lines bigint, n_uninvoiced bigint, n_pending bigint, action string",
+    sorted_by="order_ref",
 )
 _TOTALS = KeyedTable(
     "supplier_totals",
     ("supplier_name", "month_start"),
     f"supplier_name string, month_start date, n_orders bigint, order_total {TOTAL}",
+    sorted_by="supplier_name",
 )
 
 

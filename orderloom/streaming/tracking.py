@@ -15,20 +15,31 @@ from orderloom.model import REF_WIDTH
 from orderloom.operators import lookup
 from orderloom.plans.feed.cleansing import is_line
 from orderloom.sources.store import Store
-from orderloom.streaming.upserts import Batch, KeyedTable, start_upserts
+from orderloom.streaming.upserts import Batch, KeyedTable, near_keys_of, start_upserts
 
 HEADER_GRACE = timedelta(hours=1)
 PAYMENT_TERM = timedelta(weeks=2)
 
-_FIRST_HEADERS = KeyedTable("first_headers", ("parent_ref",), "parent_ref string, first_header_at timestamp")
+_FIRST_HEADERS = KeyedTable(
+    "first_headers", ("parent_ref",), "parent_ref string, first_header_at timestamp", sorted_by="parent_ref"
+)
 _UNMATCHED = KeyedTable(
     "unmatched_lines",
     ("update_id",),
     "update_id bigint, parent_ref string, changed_at timestamp, first_header_at timestamp",
+    sorted_by="parent_ref",
+)
+_PAYMENTS = KeyedTable(
+    "payments",
+    ("invoice_reference", "paid_at"),
+    "invoice_reference string, paid_at timestamp",
+    sorted_by="invoice_reference",
 )
-_PAYMENTS = KeyedTable("payments", ("invoice_reference", "paid_at"), "invoice_reference string, paid_at timestamp")
 _INVOICES = KeyedTable(
-    "invoice_states", ("invoice_reference",), "invoice_reference string, pending_at timestamp, paid_at timestamp"
+    "invoice_states",
+    ("invoice_reference",),
+    "invoice_reference string, pending_at timestamp, paid_at timestamp",
+    sorted_by="invoice_reference",
 )
 _CLOCK = KeyedTable("clock", (), "latest_change timestamp")
 
@@ -58,7 +69,8 @@ def start_unmatched_lines(
         )
         batch.upsert(_FIRST_HEADERS, first_headers)
 
-        known = stored_orders.join(rows.select("parent_ref").distinct(), "parent_ref", "left_semi")
+        nearby = stored_orders.where(near_keys_of(rows, "parent_ref"))
+        known = nearby.join(rows.select("parent_ref").distinct(), "parent_ref", "left_semi")
         arrived = lookup(rows.where("is_line"), known, "parent_ref", "left_anti")
         listed = batch.before(_UNMATCHED, matching=headers.select("parent_ref")).withColumn("listed", F.lit(True))
         lines = (

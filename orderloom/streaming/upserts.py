@@ -1,53 +1,83 @@
 """Exactly-once upserts from a stream into Parquet.
 
 Each micro-batch publishes one release with only the rows that it changed, and a reader takes the
-newest version of every key. Every so many batches a table is written whole, which bounds the number
-of releases that a reader has to open.
+newest version of every key. Now and then a batch merges the releases before it, which bounds the number
+that a reader has to open. Files are sorted by the column that batches look rows up by, so a batch
+reads only the pages in the ranges of its own keys.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from orderloom.operators import latest_per_key, lookup, no_rows
-from orderloom.sources.store import Release, Store
+from orderloom.sources.store import Release, Store, releases_in_force
 from orderloom.streaming.source import checkpointed
 
-SNAPSHOT_EVERY = 16
+_KEY_RANGES = 32
+
+
+def near_keys_of(batch: DataFrame, column: str) -> Column:
+    """A filter that Parquet can skip pages by, and that passes at least every value of ``column`` in ``batch``.
+
+    The values are cut into a bounded number of ranges that hold equally many.
+    """
+    value = F.col(column)
+    in_ranges = batch.select(column).distinct().repartitionByRange(_KEY_RANGES, column)
+    ranges = in_ranges.groupBy(F.spark_partition_id(), value.isNull()).agg(F.min(column), F.max(column)).collect()
+    return reduce(
+        or_, (value.isNull() if null else value.between(low, high) for _, null, low, high in ranges), F.lit(False)
+    )
 
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """A table that a stream keeps up to date. Key columns may be null."""
+    """A table that a stream keeps up to date. Key columns may be null.
+
+    Batches look rows up by the text column ``sorted_by``, if at all.
+    """
 
     name: str
     key: tuple[str, ...]
     schema: str
+    sorted_by: str | None = None
 
     def read(self, spark: SparkSession, releases: Sequence[Release], matching: DataFrame | None = None) -> DataFrame:
         """The table after ``releases``; only the rows that join ``matching``, if that is given.
 
-        The columns of ``matching`` must be ones that never change for a key.
+        The columns of ``matching`` must include ``sorted_by`` and be ones that never change for a key.
         """
         if not releases:
             return no_rows(spark, self.schema)
-        needed = releases[-1 - releases[-1].number % SNAPSHOT_EVERY :]
-        reader = spark.read.schema(f"{self.schema}, batch_id bigint, deleted boolean")
-        versions = reader.parquet(*(release.path(self.name) for release in needed))
+        numbers = set(releases_in_force(releases[-1].number))
+        versions = self.versions([release for release in releases if release.number in numbers])
         if matching is not None:
+            versions = versions.where(near_keys_of(matching, self.sorted_by))
             # Packed into a struct, null parts of a key match each other.
             packed = F.struct(*matching.columns).alias("packed")
             wanted = matching.distinct().select(packed)
             versions = lookup(versions.select("*", packed), wanted, "packed", "left_semi").drop("packed")
-        if len(needed) > 1:
-            versions = latest_per_key(versions, self.key, ["batch_id"]).select(*versions.columns)
+        if len(numbers) > 1:
+            versions = self.newest(versions)
         return versions.where(~F.col("deleted")).drop("batch_id", "deleted")
 
+    def versions(self, releases: Sequence[Release]) -> DataFrame:
+        """All that ``releases`` hold, with the ``batch_id`` that made each version and whether it is ``deleted``."""
+        reader = releases[0].spark.read.schema(f"{self.schema}, batch_id bigint, deleted boolean")
+        return reader.parquet(*(release.path(self.name) for release in releases))
+
+    def newest(self, versions: DataFrame) -> DataFrame:
+        """The last version of each key."""
+        return latest_per_key(versions, self.key, ["batch_id"]).select(*versions.columns)
+
 
 class Batch:
     """One micro-batch's view of the tables: as they were before it, and what it changes in them."""
@@ -70,13 +100,21 @@ class Batch:
 
     def upsert(self, table: KeyedTable, rows: DataFrame, delete_if: Column | None = None) -> None:
         """Replace or insert ``rows`` by key, or delete those that meet ``delete_if``. Once per table and batch."""
-        unchanged = self.before(table)
+        number = self._release.number
         deleted = F.lit(False) if delete_if is None else delete_if
-        changes = rows.select(*unchanged.columns, deleted.alias("deleted"))
-        if self._earlier and self._release.number % SNAPSHOT_EVERY == 0:
-            versions = changes.withColumn("new", F.lit(True)).union(unchanged.select("*", F.lit(False), F.lit(False)))
-            changes = latest_per_key(versions, table.key, ["new"]).where(~F.col("deleted")).drop("new")
-        self._changes[table.name] = changes.withColumn("batch_id", F.lit(self._release.number).cast("bigint"))
+        marks = F.lit(number).cast("bigint").alias("batch_id"), deleted.alias("deleted")
+        changes = rows.select(*StructType.fromDDL(table.schema).names, *marks)
+
+        staying = releases_in_force(number)
+        if merged := set(releases_in_force(number - 1)).difference(staying):
+            changes = table.newest(
+                changes.union(table.versions([own for own in self._earlier if own.number in merged]))
+            )
+            changes = changes.repartitionByRange(table.sorted_by, *table.key) if table.sorted_by else changes
+        if staying == [number]:
+            # No older version is left for a deletion to hide.
+            changes = changes.where(~F.col("deleted"))
+        self._changes[table.name] = changes.sortWithinPartitions(table.sorted_by) if table.sorted_by else changes
 
     def run(self, step: Callable[[DataFrame, Batch], None], rows: DataFrame) -> None:
         """Let ``step`` work out the changes that ``rows`` cause, and write them."""

@@ -9,9 +9,10 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from orderloom.model import FEED_AMOUNTS
+from orderloom.sources import store
 from orderloom.sources.data_folder import stored_tables, updates_path
 from orderloom.sources.store import Store
-from orderloom.streaming import intake, totals, tracking, upserts
+from orderloom.streaming import intake, totals, tracking
 from orderloom.streaming.source import read_update_stream
 from tests import hostile
 from tests.support import assert_matches_sql, sorted_tuples, tuples
@@ -28,7 +29,7 @@ JOBS = {
 
 @pytest.mark.parametrize("name", JOBS)
 def test_table_is_right_after_every_delivery(spark, hostile_dir, tmp_path, monkeypatch, name):
-    monkeypatch.setattr(upserts, "SNAPSHOT_EVERY", 3)
+    monkeypatch.setattr(store, "MERGE_EVERY", 2)
     shutil.copy(f"{hostile_dir}/po_orders.parquet", tmp_path)
     start, read = JOBS[name]
     if name == "stream_unmatched_lines":
@@ -43,7 +44,7 @@ def test_table_is_right_after_every_delivery(spark, hostile_dir, tmp_path, monke
         for number in delivery:
             pq.write_table(updates.slice(number * size, size), inbox / f"{number}.parquet")
         start(read_update_stream(spark, str(inbox), max_files_per_batch=1), folder=str(folder)).awaitTermination()
-        for path in map(Path, Store(spark, str(folder)).superseded(keep=upserts.SNAPSHOT_EVERY)):
+        for path in map(Path, Store(spark, str(folder)).superseded()):
             (shutil.rmtree if path.is_dir() else Path.unlink)(path)
         assert_matches_sql(read(spark, str(folder)), name, str(tmp_path))
 
@@ -77,3 +78,15 @@ def test_tables_without_their_checkpoint_are_not_continued(spark, hostile_dir, t
     query = totals.start_supplier_totals(read_update_stream(spark, updates_path(hostile_dir)), str(tmp_path))
     with pytest.raises(StreamingQueryException, match="is at batch 0"):
         query.awaitTermination()
+
+
+def test_releases_are_merged_in_powers_of_sixteen():
+    assert [store.releases_in_force(last) for last in (0, 2, 15, 17, 32, 255, 272)] == [
+        [0],
+        [0, 1, 2],
+        [15],
+        [15, 16, 17],
+        [15, 31, 32],
+        [255],
+        [255, 271, 272],
+    ]
