@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from orderloom.model import REF_WIDTH, Tables, TableSpec, column_widths
-from orderloom.operators import lookup, union_of
+from orderloom.operators import HotKeys, hot_keys, lookup, union_of
 from orderloom.session import concurrently
 
 
@@ -36,11 +36,11 @@ def key_text(names: Sequence[str]) -> Column:
     return F.concat_ws("|", *(F.coalesce(F.col(name).cast("string"), F.lit("")) for name in names))
 
 
-def orphans(rows: DataFrame, spec: TableSpec, parent_keys: DataFrame) -> DataFrame:
+def orphans(rows: DataFrame, spec: TableSpec, parent_keys: DataFrame, hot: HotKeys) -> DataFrame:
     """The primary and foreign key of each row whose complete foreign key is not among the distinct ``parent_keys``."""
     foreign_key = parent_keys.columns
     children = rows.where(is_complete(spec, foreign_key)).select(*dict.fromkeys([*spec.key, *foreign_key]))
-    return lookup(children, parent_keys, foreign_key, "left_anti")
+    return lookup(children, parent_keys, foreign_key, "left_anti", hot)
 
 
 def check_not_null(tables: Tables) -> DataFrame:
@@ -89,12 +89,17 @@ def check_primary_keys(tables: Tables) -> DataFrame:
 def check_foreign_keys(tables: Tables) -> DataFrame:
     """One row per child row and ``missing_key``. A foreign key with a missing part is exempt."""
 
-    def check(spec: TableSpec, rows: DataFrame, parent: TableSpec) -> DataFrame:
-        return orphans(rows, spec, tables[parent].select(*parent.key).distinct()).select(
+    def check(spec: TableSpec, rows: DataFrame, parent: TableSpec, hot: HotKeys) -> DataFrame:
+        return orphans(rows, spec, tables[parent].select(*parent.key).distinct(), hot).select(
             *_violation(spec, F.lit(f"foreign_key:{parent.name}")), key_text(parent.key).alias("missing_key")
         )
 
-    return union_of(check(spec, rows, parent) for spec, rows in tables.with_specs() for parent in spec.parents)
+    def checks_of(spec: TableSpec, rows: DataFrame) -> DataFrame:
+        hot = hot_keys(rows, *(parent.key for parent in spec.parents))
+        return union_of(map(partial(check, spec, rows), spec.parents, hot))
+
+    children = [partial(checks_of, spec, rows) for spec, rows in tables.with_specs() if spec.parents]
+    return union_of(concurrently(tables.orders.sparkSession, children))
 
 
 def count_violations(tables: Tables, ref_width: int = REF_WIDTH) -> dict[str, int]:

@@ -2,32 +2,38 @@
 
 from functools import partial, reduce
 from operator import or_
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.model import REF_WIDTH, TABLE_SPECS, Tables, TableSpec, column_widths
-from orderloom.operators import lookup, union_of
-from orderloom.plans.integrity.checks import is_complete, key_text, orphans, widths_and_limits
+from orderloom.operators import compacted, hot_keys, lookup, union_of
+from orderloom.plans.integrity.checks import is_complete, key_text, widths_and_limits
 from orderloom.session import concurrently
 from orderloom.sources.scratch import stage
 
 PUBLISHED = "published"
 
 
+class _Assessment(NamedTuple):
+    rows: DataFrame
+    published_keys: DataFrame
+
+
 def assess_draft(draft: Tables, ref_width: int = REF_WIDTH) -> Tables:
     """Add ``outcome`` to every row: ``invalid``, ``duplicate``, ``orphan`` or ``published``.
 
     Parents are assessed before their children, so a rejection cascades from a supplier to its
     orders and on to their lines.
     """
-    assessed: dict[str, DataFrame] = {}
+    assessed: dict[str, _Assessment] = {}
     while waiting := [spec for spec in TABLE_SPECS if spec.name not in assessed]:
         ready = [spec for spec in waiting if all(parent.name in assessed for parent in spec.parents)]
         steps = [partial(_assess, draft[spec], spec, assessed, ref_width) for spec in ready]
         results = concurrently(draft.orders.sparkSession, steps)
-        assessed |= {spec.name: rows for spec, rows in zip(ready, results, strict=True)}
-    return Tables(**assessed)
+        assessed |= {spec.name: result for spec, result in zip(ready, results, strict=True)}
+    return Tables(**{name: result.rows for name, result in assessed.items()})
 
 
 def diff_loads(stored: Tables, draft: Tables) -> DataFrame:
@@ -38,22 +44,29 @@ def diff_loads(stored: Tables, draft: Tables) -> DataFrame:
     return union_of(_diff(spec, rows, draft[spec]) for spec, rows in stored.with_specs())
 
 
-def _assess(rows: DataFrame, spec: TableSpec, assessed: dict[str, DataFrame], ref_width: int) -> DataFrame:
+def _assess(rows: DataFrame, spec: TableSpec, assessed: dict[str, _Assessment], ref_width: int) -> _Assessment:
     """Keys are assessed on their own; only the verdicts on those that fail are joined back to the rows."""
     widths = widths_and_limits(spec, column_widths(ref_width))
     too_wide = reduce(or_, (width > limit for width, limit in widths.values()))
     invalid = ~is_complete(spec, spec.required) | too_wide.eqNullSafe(True)
-
-    valid = rows.where(~invalid)
-    repeated = valid.groupBy(*spec.key).agg((F.count("*") > 1).alias("repeated")).where("repeated")
-    faults = [repeated]
-    for parent in spec.parents:
-        published = assessed[parent.name].where(F.col("outcome") == PUBLISHED).select(*parent.key)
-        faults.append(orphans(valid, spec, published).select(*spec.key, F.lit(False).alias("repeated")))
-    failed = stage(union_of(faults).groupBy(*spec.key).agg(F.bool_or("repeated").alias("repeated")))
-
-    outcome = F.when(invalid, "invalid").when(F.col("repeated"), "duplicate").when(~F.col("repeated"), "orphan")
-    return lookup(rows, failed, spec.key).select(*rows.columns, outcome.otherwise(PUBLISHED).alias("outcome"))
+    hot_own, *hot_foreign = hot_keys(rows, spec.key, *(parent.key for parent in spec.parents))
+
+    # A repeated key fails whatever it refers to, so it does not matter whose references are taken.
+    references = (F.max(name).alias(name) for parent in spec.parents for name in parent.key if name not in spec.key)
+    repeated = F.when(F.count("*") > 1, "duplicate").alias("fault")
+    keys = rows.where(~invalid).groupBy(*spec.key).agg(repeated, *references)
+    for parent, hot in zip(spec.parents, hot_foreign, strict=True):
+        parents = assessed[parent.name].published_keys.withColumn("found", F.lit(True))
+        orphan = F.when(is_complete(spec, parent.key) & F.isnull("found"), "orphan")
+        keys = lookup(keys, parents, parent.key, hot=hot).withColumn("fault", F.coalesce("fault", orphan)).drop("found")
+    verdicts = stage(keys.select(*spec.key, "fault"))
+    failed = stage(compacted(verdicts.where(F.isnotnull("fault"))))
+
+    outcome = F.when(invalid, "invalid").otherwise(F.coalesce("fault", F.lit(PUBLISHED))).alias("outcome")
+    return _Assessment(
+        lookup(rows, failed, spec.key, hot=hot_own).select(*rows.columns, outcome),
+        verdicts.where(F.isnull("fault")).select(*spec.key),
+    )
 
 
 def _diff(spec: TableSpec, stored: DataFrame, draft: DataFrame) -> DataFrame:

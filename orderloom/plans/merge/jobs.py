@@ -1,64 +1,77 @@
 """Jobs that apply a batch of updates.
 
 An ``upsert_`` job publishes the table it merges together with the tables that this one refers to, so
-foreign keys hold in every release, and returns it with the column ``change``. Updates that cannot be
-applied go to ``update_rejects`` with their reasons. Any job can be repeated, also after a stop.
+foreign keys hold in every release. It returns that table with the column ``change``, which is written
+with it. Updates that cannot be applied go to ``update_rejects`` with their reasons, and the versions
+of those that were to ``applied_versions``. Any job can be repeated, also after a stop.
 """
 
 from pyspark.sql import DataFrame
 
-from orderloom.model import REF_WIDTH, LoadStamp, Tables
+from orderloom.model import INVOICES, ORDER_LINES, ORDERS, REF_WIDTH, SUPPLIERS, TABLE_SPECS, LoadStamp, Tables
 from orderloom.plans.merge.history import supplier_history
-from orderloom.plans.merge.updates import UpdateMerge
-from orderloom.sources.store import Store
+from orderloom.plans.merge.updates import APPLIED_SCHEMA, UpdateMerge
+from orderloom.sources.scratch import intermediates
+from orderloom.sources.store import Release, Store
 
 REJECTS = "update_rejects"
+APPLIED = "applied_versions"
+
+
+def merge_into(updates: DataFrame, target: str, stamp: LoadStamp, ref_width: int = REF_WIDTH) -> UpdateMerge:
+    """The merge of ``updates`` into the tables in ``target``, knowing what was merged there since the last reload."""
+    store = Store(updates.sparkSession, target)
+    applied = None
+    for release in reversed(store.releases()):
+        if release.has(APPLIED):
+            applied = store.spark.read.schema(APPLIED_SCHEMA).parquet(release.path(APPLIED))
+        if applied is not None or all(release.has(spec.name) for spec in TABLE_SPECS):
+            break
+    return UpdateMerge(updates, store.tables(), stamp, ref_width, applied)
 
 
 def upsert_suppliers(merge: UpdateMerge, target: str) -> DataFrame:
     """Publish the merged suppliers in ``target``."""
-    _publish(target, merge.rejected_suppliers(), suppliers=merge.suppliers)
-    return merge.suppliers
+    return _publish(merge, target, merge.rejected_suppliers(), suppliers=merge.suppliers).read(SUPPLIERS.name)
 
 
 def upsert_orders(merge: UpdateMerge, target: str) -> DataFrame:
     """Publish the merged orders in ``target``."""
     rejects = merge.rejected_suppliers().union(merge.rejected_headers())
-    _publish(target, rejects, suppliers=merge.suppliers, orders=merge.orders)
-    return merge.orders
+    return _publish(merge, target, rejects, suppliers=merge.suppliers, orders=merge.orders).read(ORDERS.name)
 
 
 def upsert_order_lines(merge: UpdateMerge, target: str) -> DataFrame:
     """Publish the merged lines in ``target``, leaving the invoices and the links to them alone."""
-    lines = merge.order_lines_with_stored_links
-    _publish(target, merge.rejects(), suppliers=merge.suppliers, orders=merge.orders, order_lines=lines)
-    return lines
+    tables = {"suppliers": merge.suppliers, "orders": merge.orders, "order_lines": merge.order_lines_with_stored_links}
+    return _publish(merge, target, merge.rejects(), **tables).read(ORDER_LINES.name)
 
 
 def upsert_invoices(merge: UpdateMerge, target: str) -> DataFrame:
     """Publish the merged invoices in ``target``, with the merged lines pointing to them."""
-    _publish(target, merge.rejects(), **merge.tables().by_name())
-    return merge.invoices
+    return _publish(merge, target, merge.rejects(), **merge.tables().by_name()).read(INVOICES.name)
 
 
 def migrate_incrementally(updates: DataFrame, target: str, stamp: LoadStamp, ref_width: int = REF_WIDTH) -> Tables:
     """Apply ``updates`` to the four tables in ``target`` in one step, and return the new tables."""
-    store = Store(updates.sparkSession, target)
-    with store.publishing() as release:
-        merge = UpdateMerge(updates, store.tables(), stamp, ref_width)
-        release.write(_datasets(merge.rejects(), merge.tables().by_name()))
+    with intermediates(), Store(updates.sparkSession, target).publishing() as release:
+        merge = merge_into(updates, target, stamp, ref_width)
+        tables = {name: rows.drop("change") for name, rows in merge.tables().by_name().items()}
+        release.write(_datasets(merge, merge.rejects(), tables))
     return release.tables()
 
 
 def write_supplier_history(updates: DataFrame, output: str) -> DataFrame:
     """Publish and return ``supplier_history``, the dated versions of each supplier's details."""
-    release = Store(updates.sparkSession, output).publish({"supplier_history": supplier_history(updates)})
+    with intermediates():
+        release = Store(updates.sparkSession, output).publish({"supplier_history": supplier_history(updates)})
     return release.read("supplier_history")
 
 
-def _datasets(rejects: DataFrame, tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    return {name: rows.drop("change") for name, rows in tables.items()} | {REJECTS: rejects}
+def _datasets(merge: UpdateMerge, rejects: DataFrame, tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    merged = (spec for spec in TABLE_SPECS if spec.name in tables)
+    return tables | {REJECTS: rejects, APPLIED: merge.applied_versions(*merged)}
 
 
-def _publish(target: str, rejects: DataFrame, **tables: DataFrame) -> None:
-    Store(rejects.sparkSession, target).publish(_datasets(rejects, tables))
+def _publish(merge: UpdateMerge, target: str, rejects: DataFrame, **tables: DataFrame) -> Release:
+    return Store(rejects.sparkSession, target).publish(_datasets(merge, rejects, tables))

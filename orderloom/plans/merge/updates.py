@@ -5,53 +5,78 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import cached_property, reduce
 from operator import or_
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from orderloom.functions.references import invoice_base, parent_ref
 from orderloom.model import INVOICES, ORDER_LINES, ORDERS, REF_WIDTH, SUPPLIERS, VERSION, LoadStamp, Tables, TableSpec
-from orderloom.operators import compacted, in_order, latest_per_key, lookup, row_number, union_of
+from orderloom.operators import (
+    HotKeys,
+    compacted,
+    hot_keys,
+    in_order,
+    latest_per_key,
+    lookup,
+    no_rows,
+    row_number,
+    union_of,
+)
 from orderloom.plans.feed.suppliers import acceptable_suppliers, supplier_fault
 from orderloom.plans.migration import rules
 from orderloom.sources.scratch import stage
 
 _LINE_IDENTITY = ["order_ref", "order_ref_line_id"]
 
+# Per table and identity of a row, the version of the last update that was applied to it.
+APPLIED_SCHEMA = "target string, identity string, changed_at timestamp, update_id bigint"
+
+
+class _Hot(NamedTuple):
+    """The keys that are hot in the batch."""
+
+    names: HotKeys
+    orders: HotKeys
+    bases: HotKeys
+
 
 class UpdateMerge:
     """The stored tables after a batch of updates, and the updates that could not be applied.
 
     Each merged table has an extra column ``change``: ``inserted``, ``updated`` or ``unchanged``.
     Nothing is deleted or renumbered, only inserted rows take the load stamp, and merging the same
-    batch into the result changes nothing.
+    batch into the result changes nothing. Given the :meth:`applied_versions` of the earlier merges, an
+    update that was keyed before the one already applied to its row is passed over.
 
     Each step first resolves the batch against the stored keys into *changes*, one per row that it
     restates or adds. While those are small, the stored rows stream past them without a shuffle.
     """
 
-    def __init__(self, updates: DataFrame, stored: Tables, stamp: LoadStamp, ref_width: int = REF_WIDTH):
+    def __init__(
+        self,
+        updates: DataFrame,
+        stored: Tables,
+        stamp: LoadStamp,
+        ref_width: int = REF_WIDTH,
+        applied: DataFrame | None = None,
+    ):
         self._updates = updates
         self._stored = stored
         self._stamp = stamp
         self._ref_width = ref_width
+        self._applied = no_rows(updates.sparkSession, APPLIED_SCHEMA) if applied is None else applied
 
     @cached_property
     def suppliers(self) -> DataFrame:
         """Known names take their latest details; new names get the next ids, in name order."""
-        stored = self._stored.suppliers
-        latest = latest_per_key(acceptable_suppliers(self._updates, *VERSION), ["supplier_name"], VERSION)
-        resolved = stage(
-            latest.join(rules.supplier_directory(stored), "supplier_name", "left")
-            .where(F.zeroifnull("n_namesakes") <= 1)
-            .withColumn("highest", stored.agg(F.max("supplier_id")).scalar())
-        )
-        return stage(self._apply(SUPPLIERS, _numbered_on(resolved, "supplier_id", by=["supplier_name"])))
+        return self._apply(SUPPLIERS, self._supplier_changes)
 
     @cached_property
     def orders(self) -> DataFrame:
         """The latest acceptable header of an order replaces the stored one, nulls included."""
-        latest = latest_per_key(rules.accepted(self._headers), ["order_ref"], VERSION)
-        return self._combine(ORDERS, latest, latest.join(self._stored.orders, "order_ref", "left_anti"))
+        changes = self._order_changes
+        return self._combine(ORDERS, changes, changes.join(self._unstored_orders, "order_ref", "left_semi"))
 
     @cached_property
     def order_lines(self) -> DataFrame:
@@ -76,15 +101,29 @@ class UpdateMerge:
         """All four merged tables."""
         return Tables(self.suppliers, self.orders, self.order_lines, self.invoices)
 
+    def applied_versions(self, *merged: TableSpec) -> DataFrame:
+        """What the next merge must be given once the ``merged`` tables are published. Invoices go by their lines."""
+        changes = {
+            SUPPLIERS: lambda: self._supplier_changes,
+            ORDERS: lambda: self._order_changes,
+            ORDER_LINES: lambda: self._line_changes,
+        }
+        newer = union_of(
+            changes[spec]().select(F.lit(spec.name).alias("target"), "identity", *VERSION)
+            for spec in merged
+            if spec in changes
+        )
+        return self._applied.join(newer, ["target", "identity"], "left_anti").unionByName(newer)
+
     def rejects(self) -> DataFrame:
         """One quarantine record per update and table that it fails to reach."""
         return union_of([self.rejected_suppliers(), self.rejected_headers(), self.rejected_lines()])
 
     def rejected_suppliers(self) -> DataFrame:
         """The updates whose supplier details cannot be stored, or whose name several suppliers bear."""
-        shared = rules.supplier_directory(self._stored.suppliers).where(F.col("n_namesakes") > 1)
+        shared = self._stored_directory.where(F.col("n_namesakes") > 1)
         reason = F.coalesce(supplier_fault(), F.when(F.isnotnull("n_namesakes"), "ambiguous_supplier"))
-        assessed = lookup(self._updates, shared, "supplier_name").withColumn("reason", reason)
+        assessed = lookup(self._updates, shared, "supplier_name", hot=self._hot.names).withColumn("reason", reason)
         return rules.rejected(assessed.withColumn("raw", rules.raw_text()), SUPPLIERS.name).distinct()
 
     def rejected_headers(self) -> DataFrame:
@@ -95,15 +134,57 @@ class UpdateMerge:
         """The lines that are not acceptable or have no order. A redelivered update is listed once."""
         return rules.rejected(self._lines, ORDER_LINES.name).distinct()
 
+    @cached_property
+    def _mentions(self) -> DataFrame:
+        """The batch's rows counted by their keys. Staged, so that Spark knows if it can broadcast them."""
+        order_ref, base = parent_ref("order_ref", self._ref_width), invoice_base("invoice_reference", self._ref_width)
+        return stage(
+            self._updates.groupBy("supplier_name", order_ref.alias("order_ref"), base.alias("inv_reference")).count()
+        )
+
+    @cached_property
+    def _hot(self) -> _Hot:
+        return _Hot(*hot_keys(self._mentions, "supplier_name", "order_ref", "inv_reference", weight="count"))
+
+    def _mentioned(self, key: str) -> DataFrame:
+        return self._mentions.select(key).distinct()
+
+    @cached_property
+    def _stored_directory(self) -> DataFrame:
+        named = lookup(self._stored.suppliers, self._mentioned("supplier_name"), "supplier_name", "left_semi")
+        return stage(rules.supplier_directory(named))
+
+    @cached_property
+    def _unstored_orders(self) -> DataFrame:
+        """The orders that the batch mentions and the stored table lacks."""
+        mentioned = self._mentioned("order_ref")
+        stored = self._stored.orders.join(mentioned, "order_ref", "left_semi")
+        return stage(mentioned.join(stored, "order_ref", "left_anti"))
+
+    @cached_property
+    def _supplier_changes(self) -> DataFrame:
+        latest = self._latest(SUPPLIERS, acceptable_suppliers(self._updates, *VERSION), ["supplier_name"])
+        resolved = stage(
+            latest.join(self._stored_directory, "supplier_name", "left")
+            .where(F.zeroifnull("n_namesakes") <= 1)
+            .withColumn("highest", self._stored.suppliers.agg(F.max("supplier_id")).scalar())
+        )
+        return stage(_numbered_on(resolved, "supplier_id", by=["supplier_name"]))
+
     @cached_property
     def _headers(self) -> DataFrame:
-        return stage(rules.assess_headers(self._updates, self.suppliers, self._ref_width))
+        added = self._supplier_changes.where("inserted").select("supplier_name", F.lit(1), "supplier_id")
+        directory = self._stored_directory.union(added)
+        return stage(rules.assess_headers(self._updates, directory, self._hot.names, self._ref_width))
+
+    @cached_property
+    def _order_changes(self) -> DataFrame:
+        return stage(self._latest(ORDERS, rules.accepted(self._headers), ["order_ref"]))
 
     @cached_property
     def _lines(self) -> DataFrame:
-        amended = rules.accepted(self._headers).select("order_ref").distinct()
-        order_refs = self._stored.orders.select("order_ref").union(amended)
-        return stage(rules.assess_lines(self._updates, order_refs, self._ref_width))
+        missing = self._unstored_orders.join(self._order_changes, "order_ref", "left_anti")
+        return stage(rules.assess_lines(self._updates, missing, self._hot.orders, self._ref_width))
 
     @cached_property
     def _line_changes(self) -> DataFrame:
@@ -114,7 +195,7 @@ class UpdateMerge:
         lines = rules.accepted(self._lines)
         stored = self._stored.order_lines.select(*ORDER_LINES.key, *INVOICES.key)
         siblings = stage(
-            lookup(stored, lines.select("order_ref").distinct(), "order_ref", "left_semi")
+            lookup(stored, self._mentioned("order_ref"), "order_ref", "left_semi")
             .groupBy(*_LINE_IDENTITY)
             .agg(
                 F.max("ord_line_seq").alias("ord_line_seq"),
@@ -122,9 +203,9 @@ class UpdateMerge:
             )
         )
         highest = siblings.groupBy("order_ref").agg(F.max("ord_line_seq").alias("highest"))
-        latest = latest_per_key(lookup(lines, highest, "order_ref"), _LINE_IDENTITY, VERSION)
+        latest = self._latest(ORDER_LINES, lookup(lines, highest, "order_ref", hot=self._hot.orders), _LINE_IDENTITY)
         resolved = stage(latest.join(siblings, _LINE_IDENTITY, "left"))
-        return _numbered_on(resolved, "ord_line_seq", per=["order_ref"], by=["order_ref_line_id"])
+        return _numbered_on(resolved, "ord_line_seq", per=["order_ref"], by=["order_ref_line_id"], hot=self._hot.orders)
 
     @cached_property
     def _billed_changes(self) -> DataFrame:
@@ -135,13 +216,27 @@ class UpdateMerge:
             .withColumnRenamed("inserted", "new_line")
             .withColumn("linked_seq", F.when(same_base, F.col("link.inv_seq")))
         )
-        bases = rules.accepted(self._lines).select("inv_reference").distinct()
         stored = self._stored.invoices.select(*INVOICES.key)
-        siblings = stage(compacted(lookup(stored, bases, "inv_reference", "left_semi")))
+        siblings = stage(compacted(lookup(stored, self._mentioned("inv_reference"), "inv_reference", "left_semi")))
         highest = siblings.groupBy("inv_reference").agg(F.max("inv_seq").alias("highest"))
         linked = siblings.withColumn("linked_seq", F.col("inv_seq"))
-        resolved = stage(lookup(lookup(billed, highest, "inv_reference"), linked, ["inv_reference", "linked_seq"]))
-        return _numbered_on(resolved, "inv_seq", per=["inv_reference"], by=["order_ref", "ord_line_seq"])
+        hot, link = self._hot.bases, ["inv_reference", "linked_seq"]
+        # Many lines can point to one invoice row only within a hot base.
+        billed = stage(billed) if hot.salts else billed
+        relinked = lookup(billed, linked, link, hot=None if hot.salts else hot)
+        resolved = stage(lookup(relinked, highest, "inv_reference", hot=hot))
+        return _numbered_on(resolved, "inv_seq", per=["inv_reference"], by=["order_ref", "ord_line_seq"], hot=hot)
+
+    def _latest(self, spec: TableSpec, updates: DataFrame, identity: Sequence[str]) -> DataFrame:
+        """The batch's latest update of each row, unless an earlier merge has applied a later one."""
+        latest = latest_per_key(updates, identity, VERSION).withColumn("identity", F.concat_ws("-", *identity))
+        applied = self._applied.where(F.col("target") == spec.name).select(
+            "identity", F.struct(*VERSION).alias("applied")
+        )
+        leading = F.col("identity") if spec is SUPPLIERS else parent_ref("identity", self._ref_width)
+        touched = applied.join(self._mentioned(identity[0]), leading == F.col(identity[0]), "left_semi")
+        superseded = (F.col("applied") > F.struct(*VERSION)).eqNullSafe(True)
+        return latest.join(touched, "identity", "left").where(~superseded).drop("applied")
 
     def _apply(self, spec: TableSpec, changes: DataFrame) -> DataFrame:
         return self._combine(spec, changes.where(~F.col("inserted")), changes.where("inserted"))
@@ -160,10 +255,12 @@ class UpdateMerge:
         return kept.select(*columns, "change").union(self._stamp.apply(added, spec).select(*columns, F.lit("inserted")))
 
 
-def _numbered_on(resolved: DataFrame, number: str, *, by: Sequence[str], per: Sequence[str] = ()) -> DataFrame:
+def _numbered_on(
+    resolved: DataFrame, number: str, *, by: Sequence[str], per: Sequence[str] = (), hot: HotKeys | None = None
+) -> DataFrame:
     """Flag rows without a ``number`` as ``inserted`` and count them on from their group's ``highest``."""
     known = resolved.where(F.isnotnull(number)).withColumn("inserted", F.lit(False))
-    new = in_order(resolved.where(F.isnull(number)).drop(number), per=per, by=by, **{number: row_number()})
+    new = in_order(resolved.where(F.isnull(number)).drop(number), per=per, by=by, hot=hot, **{number: row_number()})
     new = new.withColumns({number: F.col(number) + F.zeroifnull("highest"), "inserted": F.lit(True)})
     return known.unionByName(new).drop("highest")
 

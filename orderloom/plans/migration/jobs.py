@@ -12,14 +12,24 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.model import INVOICES, ORDER_LINES, ORDERS, REF_WIDTH, SUPPLIERS, LoadStamp, Tables, TableSpec
+from orderloom.model import (
+    INVOICES,
+    ORDER_LINES,
+    ORDERS,
+    REF_WIDTH,
+    SUPPLIERS,
+    TABLE_SPECS,
+    LoadStamp,
+    Tables,
+    TableSpec,
+)
 from orderloom.operators import compacted
 from orderloom.plans.feed.jobs import stage_extract
 from orderloom.plans.integrity.checks import count_violations
 from orderloom.plans.migration.load import FeedLoad
 from orderloom.plans.reports.jobs import export_all_reports
 from orderloom.sources.feed import Extract
-from orderloom.sources.scratch import stage
+from orderloom.sources.scratch import Scope, intermediates, stage
 from orderloom.sources.store import Release, Store
 
 _log = logging.getLogger(__name__)
@@ -45,6 +55,10 @@ class InvalidTables(Exception):
     """Freshly written tables break a constraint and were not published."""
 
 
+class TableInUse(Exception):
+    """A table was not reloaded on its own, because stored rows refer to its present ids."""
+
+
 def migrate(feed: DataFrame, target: str, stamp: LoadStamp, ref_width: int = REF_WIDTH, strict: bool = False) -> Tables:
     """Replace the four tables in ``target`` with the contents of ``feed``, and return them.
 
@@ -52,13 +66,12 @@ def migrate(feed: DataFrame, target: str, stamp: LoadStamp, ref_width: int = REF
     they raise :class:`LoadRefused` before anything is written, unless they are mere orphans. The
     written tables are checked against all constraints before they are published.
     """
-    _log.info("assessing the feed")
-    load = FeedLoad(feed, ref_width)
-    rejects = load.rejects()
-    if strict:
-        rejects = stage(rejects)
-        _refuse_if_any(rejects.where("fatal"))
-    with Store(feed.sparkSession, target).publishing() as release:
+    with intermediates() as scope, Store(feed.sparkSession, target).publishing() as release:
+        _log.info("assessing the feed")
+        load = FeedLoad(feed, ref_width)
+        rejects = load.rejects()
+        if strict:
+            _refuse_if_any(rejects.where("fatal"), scope)
         _log.info("numbering lines and invoices, and writing to %s", release.folder)
         stamped = {spec.name: stamp.apply(rows, spec) for spec, rows in load.tables().with_specs()}
         release.write(stamped | {REJECTS: rejects})
@@ -72,21 +85,35 @@ def migrate(feed: DataFrame, target: str, stamp: LoadStamp, ref_width: int = REF
 def load_table(
     spec: TableSpec, feed: DataFrame, target: str, stamp: LoadStamp, ref_width: int = REF_WIDTH
 ) -> DataFrame:
-    """Replace only one table in ``target`` and return it; what fails goes to ``<table>_rejects``."""
-    load = FeedLoad(feed, ref_width)
-    rejects = {
-        SUPPLIERS: load.rejected_suppliers,
-        ORDERS: load.rejected_headers,
-        ORDER_LINES: load.rejected_lines,
-        INVOICES: lambda: load.rejected_lines().where(F.col("invoice_reference") != ""),
-    }[spec]
-    datasets = {spec.name: stamp.apply(getattr(load, spec.name), spec), f"{spec.name}_rejects": compacted(rejects())}
-    return Store(feed.sparkSession, target).publish(datasets).table(spec)
+    """Replace one table in ``target`` and return it; what fails goes to ``<table>_rejects``.
+
+    A load hands out ids and numbers anew. So it raises :class:`TableInUse` if ``target`` has a table that
+    refers to this one, and it reloads those tables in ``target`` that this one refers to.
+    """
+    store = Store(feed.sparkSession, target)
+    present = {other for other in TABLE_SPECS if store.has(other.name)}
+    replaced = {spec} | (present & _ancestors(spec))
+    if dependent := sorted(other.name for other in present - replaced if replaced & set(other.parents)):
+        raise TableInUse(
+            f"{', '.join(dependent)} in {target} would refer to replaced rows; migrate the whole feed instead"
+        )
+
+    with intermediates():
+        load = FeedLoad(feed, ref_width)
+        rejects = {
+            SUPPLIERS: load.rejected_suppliers,
+            ORDERS: load.rejected_headers,
+            ORDER_LINES: load.rejected_lines,
+            INVOICES: lambda: load.rejected_lines().where(F.col("invoice_reference") != ""),
+        }[spec]
+        tables = {other.name: stamp.apply(getattr(load, other.name), other) for other in replaced}
+        return store.publish(tables | {f"{spec.name}_rejects": compacted(rejects())}).table(spec)
 
 
 def quarantine_rejects(feed: DataFrame, output: str, ref_width: int = REF_WIDTH) -> DataFrame:
     """A dry run: publish and return the rows that a migration would not load, and load nothing."""
-    return Store(feed.sparkSession, output).publish({REJECTS: FeedLoad(feed, ref_width).rejects()}).read(REJECTS)
+    with intermediates():
+        return Store(feed.sparkSession, output).publish({REJECTS: FeedLoad(feed, ref_width).rejects()}).read(REJECTS)
 
 
 def without_fatal_rows(feed: DataFrame, rejects: DataFrame) -> DataFrame:
@@ -118,11 +145,15 @@ def migrate_and_report(
     return export_all_reports(tables, output, n=n, date_from=date_from, date_to=date_to, ref_width=ref_width)
 
 
-def _refuse_if_any(fatal: DataFrame) -> None:
+def _ancestors(spec: TableSpec) -> set[TableSpec]:
+    return set(spec.parents).union(*map(_ancestors, spec.parents))
+
+
+def _refuse_if_any(fatal: DataFrame, scope: Scope) -> None:
     # One count per rule, and under the null rule the count over all rules.
     counts = dict(fatal.rollup(F.concat_ws(":", "target", "reason")).agg(F.count_distinct("src_row")).collect())
     if n_fatal := counts.pop(None, 0):
-        raise LoadRefused(counts, n_fatal, fatal)
+        raise LoadRefused(counts, n_fatal, scope.result(fatal))
 
 
 def _listed(counts: dict[str, int]) -> str:

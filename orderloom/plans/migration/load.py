@@ -6,9 +6,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.functions.amounts import total
+from orderloom.functions.references import parent_ref
 from orderloom.model import INVOICES, ORDER_LINES, ORDERS, REF_WIDTH, SUPPLIERS, Tables
-from orderloom.operators import compacted, in_order, lookup, row_number, union_of
-from orderloom.plans.feed.suppliers import acceptable_suppliers, supplier_fault
+from orderloom.operators import (
+    HotKeys,
+    compacted,
+    hot_keys,
+    in_order,
+    lookup,
+    missing_keys,
+    row_number,
+    spread_if_small,
+    union_of,
+)
+from orderloom.plans.feed.suppliers import supplier_fault, supplier_fields
 from orderloom.plans.migration import rules
 from orderloom.sources.scratch import stage
 
@@ -20,9 +31,9 @@ _LOAD_ORDER = ("line_ref", "src_row")
 class FeedLoad:
     """The tables that a feed loads into, without audit columns, and the rows that it cannot load.
 
-    Each step runs when something first needs it and is staged, so headers and lines are parsed
-    once for all tables. Numbering follows ``src_row``, which must be unique, and the values
-    themselves, never the physical order of the feed.
+    Each step runs when something first needs it and is staged. The feed is read three times in all:
+    for a census of its suppliers and orders, for its headers and for its lines. Numbering follows
+    ``src_row``, which must be unique, and the values themselves, never the physical order of the feed.
     """
 
     def __init__(self, feed: DataFrame, ref_width: int = REF_WIDTH):
@@ -32,7 +43,7 @@ class FeedLoad:
     @cached_property
     def suppliers(self) -> DataFrame:
         """Every distinct acceptable set of supplier details, numbered from 1 in name order."""
-        variants = stage(acceptable_suppliers(self._feed).distinct())
+        variants = self._census.where(F.isnotnull("supplier")).select("supplier.*")
         name_order = ["supplier_name", "contact_name", "address", "contact_number", F.isnull("email"), "email"]
         return stage(in_order(variants, by=name_order, supplier_id=row_number()).select(*SUPPLIERS.columns))
 
@@ -47,13 +58,15 @@ class FeedLoad:
     @cached_property
     def order_lines(self) -> DataFrame:
         """The acceptable lines, numbered within their order, each pointing to its invoice row."""
-        numbered = in_order(self._billed_lines, per=["order_ref"], by=_LOAD_ORDER, ord_line_seq=row_number())
+        lines, (hot, _) = rules.accepted(self._lines), self._hot_groups
+        billed = self._invoiced_lines.unionByName(lines.where(F.isnull("inv_reference")), allowMissingColumns=True)
+        numbered = in_order(billed, per=["order_ref"], by=_LOAD_ORDER, hot=hot, stored=lines, ord_line_seq=row_number())
         return numbered.select(*ORDER_LINES.columns)
 
     @cached_property
     def invoices(self) -> DataFrame:
         """One row per invoiced line; rows of one invoice base are numbered, never merged."""
-        return self._billed_lines.where(F.isnotnull("inv_reference")).select(*INVOICES.columns)
+        return self._invoiced_lines.select(*INVOICES.columns)
 
     def tables(self) -> Tables:
         """All four tables."""
@@ -61,8 +74,7 @@ class FeedLoad:
 
     def rejected_suppliers(self) -> DataFrame:
         """The feed rows whose supplier details cannot be stored."""
-        assessed = self._feed.withColumns({"reason": supplier_fault(), "raw": rules.raw_text()})
-        return rules.rejected(assessed, SUPPLIERS.name)
+        return rules.rejected(self._census.select("faulty.*"), SUPPLIERS.name)
 
     def rejected_headers(self) -> DataFrame:
         """The headers that give no order."""
@@ -97,9 +109,35 @@ class FeedLoad:
             )
         )
 
+    @cached_property
+    def _census(self) -> DataFrame:
+        """``n_rows`` per ``key``: an order that rows refer to, or a supplier's name with one set of details.
+
+        Details that can be stored are in ``supplier``. Otherwise each row stands alone, in ``faulty``.
+        """
+        reason = F.col("reason")
+        supplier = F.struct(*(value.alias(name) for name, value in supplier_fields().items()))
+        faulty = F.struct(*rules.identifiers(self._feed), reason, rules.raw_text().alias("raw"))
+        feed = spread_if_small(self._feed, "order_ref")
+        keys = feed.withColumn("reason", supplier_fault()).select(
+            parent_ref("order_ref", self.ref_width).alias("order_ref"),
+            "supplier_name",
+            F.when(reason.isNull(), supplier).alias("supplier"),
+            F.when(reason.isNotNull(), faulty).alias("faulty"),
+        )
+        groups = keys.groupingSets([keys.columns[:1], keys.columns[1:]], *keys.columns)
+        return stage(
+            groups.agg(F.count("*").alias("n_rows")).withColumn("key", F.coalesce("order_ref", "supplier_name"))
+        )
+
+    @cached_property
+    def _hot_names_and_orders(self) -> HotKeys:
+        return hot_keys(self._census, "key", weight="n_rows")[0]
+
     @cached_property
     def _headers(self) -> DataFrame:
-        return stage(rules.assess_headers(self._feed, self.suppliers, self.ref_width))
+        directory = rules.supplier_directory(self.suppliers)
+        return stage(rules.assess_headers(self._feed, directory, self._hot_names_and_orders, self.ref_width))
 
     @cached_property
     def _settled_headers(self) -> DataFrame:
@@ -115,17 +153,23 @@ class FeedLoad:
 
     @cached_property
     def _assessed_lines(self) -> DataFrame:
-        order_refs = rules.accepted(self._headers).select("order_ref").distinct()
-        return rules.assess_lines(self._feed, order_refs, self.ref_width)
+        missing = missing_keys(self._census, rules.accepted(self._headers).select("order_ref").distinct(), "order_ref")
+        return rules.assess_lines(self._feed, missing, self._hot_names_and_orders, self.ref_width)
 
     @cached_property
     def _lines(self) -> DataFrame:
         return stage(self._assessed_lines)
 
     @cached_property
-    def _billed_lines(self) -> DataFrame:
-        """The acceptable lines with ``inv_seq``, which counts per invoice base across orders."""
-        lines = rules.accepted(self._lines)
-        invoiced = lines.where(F.isnotnull("inv_reference"))
-        numbered = in_order(invoiced, per=["inv_reference"], by=_LOAD_ORDER, inv_seq=row_number())
-        return stage(numbered.unionByName(lines.where(F.isnull("inv_reference")), allowMissingColumns=True))
+    def _hot_groups(self) -> list[HotKeys]:
+        """The hot orders and invoice bases. Lines without an invoice are in no base, so each counts alone."""
+        lines = rules.accepted(self._lines).withColumn(
+            "base", F.coalesce("inv_reference", F.col("src_row").cast("string"))
+        )
+        return hot_keys(lines, "order_ref", "base")
+
+    @cached_property
+    def _invoiced_lines(self) -> DataFrame:
+        """The acceptable lines that have an invoice, with ``inv_seq``, which counts per base across orders."""
+        invoiced, (_, hot) = rules.accepted(self._lines).where(F.isnotnull("inv_reference")), self._hot_groups
+        return in_order(invoiced, per=["inv_reference"], by=_LOAD_ORDER, hot=hot, inv_seq=row_number())

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from orderloom.functions.references import parent_ref
 from orderloom.model import FEED_COLUMNS, INVOICES, ORDERS, REF_WIDTH, column_widths
-from orderloom.operators import lookup, missing_keys, spread_if_small
+from orderloom.operators import HotKeys, lookup, spread_if_small
 from orderloom.plans.feed import cleansing
 
 LINE_FIELDS = ("line_description", "line_status", "line_amount")
@@ -31,11 +31,14 @@ def supplier_directory(suppliers: DataFrame) -> DataFrame:
     )
 
 
-def assess_headers(feed: DataFrame, suppliers: DataFrame, ref_width: int = REF_WIDTH) -> DataFrame:
-    """Assess the feed's headers as orders. Repeated order references are left to the caller."""
+def assess_headers(feed: DataFrame, directory: DataFrame, hot_names: HotKeys, ref_width: int = REF_WIDTH) -> DataFrame:
+    """Assess the feed's headers as orders of the suppliers in a :func:`supplier_directory`.
+
+    Repeated order references are left to the caller.
+    """
     headers = spread_if_small(feed.where(~cleansing.is_line()), "order_ref")
     typed = (
-        lookup(headers, supplier_directory(suppliers), "supplier_name")
+        lookup(headers, directory, "supplier_name", hot=hot_names)
         .transform(_with_raw_text)
         .transform(cleansing.clean_amounts, ["order_total_amount"])
         .transform(cleansing.clean_dates, ["order_date"])
@@ -50,19 +53,20 @@ def assess_headers(feed: DataFrame, suppliers: DataFrame, ref_width: int = REF_W
         .when(F.isnull("n_namesakes") | F.isnull("supplier_name"), "unknown_supplier")
         .when(F.col("n_namesakes") > 1, "ambiguous_supplier")
     )
-    return typed.select(*_identifiers(feed), *ORDERS.columns, reason.alias("reason"), "raw")
+    return typed.select(*identifiers(feed), *ORDERS.columns, reason.alias("reason"), "raw")
 
 
-def assess_lines(feed: DataFrame, orders: DataFrame, ref_width: int = REF_WIDTH) -> DataFrame:
+def assess_lines(feed: DataFrame, missing: DataFrame, hot_orders: HotKeys, ref_width: int = REF_WIDTH) -> DataFrame:
     """Assess the feed's lines as order lines, each with the fields of its invoice.
 
-    In the result, ``order_ref`` is the line's order and ``line_ref`` its reference as keyed. Invoice
-    fields count only if there is an ``inv_reference``.
+    ``missing`` lists the orders that lines refer to and that do not exist. In the result, ``order_ref``
+    is the line's order and ``line_ref`` its reference as keyed. Invoice fields count only if there is
+    an ``inv_reference``.
     """
     lines = feed.where(cleansing.is_line()).withColumn("parent_ref", parent_ref("order_ref", ref_width))
-    missing = missing_keys(lines, orders.select(F.col("order_ref").alias("parent_ref")), "parent_ref")
+    missing = missing.select(F.col("order_ref").alias("parent_ref"), F.lit(True).alias("parent_missing"))
     typed = (
-        lookup(spread_if_small(lines, "order_ref"), missing.withColumn("parent_missing", F.lit(True)), "parent_ref")
+        lookup(spread_if_small(lines, "order_ref"), missing, "parent_ref", hot=hot_orders)
         .transform(_with_raw_text)
         .transform(cleansing.split_order_refs, ref_width)
         .transform(cleansing.split_invoice_refs, ref_width)
@@ -94,7 +98,7 @@ def assess_lines(feed: DataFrame, orders: DataFrame, ref_width: int = REF_WIDTH)
     )
     columns = ("line_ref", "order_ref", "order_ref_line_id", *LINE_FIELDS, "inv_reference", *INVOICES.values)
     raw_if_rejected = F.when(F.isnotnull("reason"), F.col("raw")).alias("raw")
-    return typed.withColumn("reason", reason).select(*_identifiers(feed), *columns, "reason", raw_if_rejected)
+    return typed.withColumn("reason", reason).select(*identifiers(feed), *columns, "reason", raw_if_rejected)
 
 
 def accepted(assessed: DataFrame) -> DataFrame:
@@ -105,7 +109,7 @@ def accepted(assessed: DataFrame) -> DataFrame:
 def rejected(assessed: DataFrame, target: str) -> DataFrame:
     """Quarantine records: the raw rows that fail to reach the table ``target``, and why."""
     return assessed.where(F.isnotnull("reason")).select(
-        *_identifiers(assessed),
+        *identifiers(assessed),
         F.lit(target).alias("target"),
         "reason",
         (F.col("reason") != ORPHAN).alias("fatal"),
@@ -113,6 +117,11 @@ def rejected(assessed: DataFrame, target: str) -> DataFrame:
     )
 
 
+def identifiers(rows: DataFrame) -> list[str]:
+    """The columns that tell which feed row or update a row is."""
+    return [name for name in _ROW_IDENTIFIERS if name in rows.columns]
+
+
 def raw_text() -> Column:
     """The 17 text columns of a feed row as an array.
 
@@ -125,10 +134,6 @@ def _with_raw_text(feed: DataFrame) -> DataFrame:
     return cleansing.empties_as_nulls(feed.withColumn("raw", raw_text()))
 
 
-def _identifiers(rows: DataFrame) -> list[str]:
-    return [name for name in _ROW_IDENTIFIERS if name in rows.columns]
-
-
 def _too_long(ref_width: int, *names: str) -> Column:
     widths = column_widths(ref_width)
     return reduce(or_, (F.length(name) > widths[name] for name in names))

@@ -1,16 +1,18 @@
 """Properties of incremental loading that no single query result shows."""
 
+from datetime import UTC, datetime
+
 import pytest
 
-from orderloom.model import INVOICES, TABLE_SPECS
+from orderloom.model import INVOICES, TABLE_SPECS, UPDATE_SCHEMA
 from orderloom.plans.integrity.checks import count_violations
-from orderloom.plans.integrity.jobs import adopt_tables
+from orderloom.plans.integrity.jobs import adopt_tables, clear_tables
 from orderloom.plans.merge import jobs
 from orderloom.plans.merge.updates import UpdateMerge
 from orderloom.sources.data_folder import QUERY_STAMP, feed_updates, stored_tables
 from orderloom.sources.store import Release, Store
 from tests.example import STAMP
-from tests.support import contents, sorted_tuples, tuples
+from tests.support import contents, frame, sorted_tuples, tuples
 
 
 @pytest.fixture(scope="module")
@@ -69,3 +71,21 @@ def test_constraints_hold_after_merging_only_some_tables(spark, small_dir, tmp_p
     after = Store(spark, str(tmp_path)).tables()
     assert after.orders.count() > stored.orders.count()
     assert count_violations(after) == count_violations(stored)
+
+
+def test_an_update_that_arrives_in_a_later_merge_does_not_undo_a_newer_one(spark, tmp_path):
+    def merge(keyed_on: int, value: int) -> list[int]:
+        row = {
+            "changed_at": datetime(2018, 1, keyed_on, tzinfo=UTC), "supplier_name": "Acme", "supp_address": str(value)
+        }
+        row |= {"supp_contact_name": "Al", "supp_contact_number": "1"}
+        header = row | {"update_id": value, "order_ref": "PO1", "order_total_amount": str(value)}
+        line = row | {"update_id": value + 1, "order_ref": "PO1-1", "order_line_amount": str(value)}
+        line |= {"invoice_reference": "INV_PO1", "invoice_amount": str(value)}
+        tables = jobs.migrate_incrementally(frame(spark, UPDATE_SCHEMA, [header, line]), str(tmp_path), STAMP, 3)
+        return [int(value) for spec, rows in tables.with_specs() for (value,) in tuples(rows, spec.amount or "address")]
+
+    clear_tables(spark, str(tmp_path))
+    assert merge(keyed_on=5, value=200) == [200] * 4
+    assert merge(keyed_on=1, value=100) == [200] * 4
+    assert merge(keyed_on=6, value=300) == [300] * 4

@@ -204,11 +204,20 @@ def test_consolidated_suppliers_hand_their_orders_to_the_record_that_stays(spark
     assert checks.count_violations(store.tables(), WIDTH) == {}
 
 
-def test_one_table_can_be_reloaded_on_its_own(spark, tables, store):
-    jobs.load_table(SUPPLIERS, feed(spark, {11: {"supp_address": ""}}), store.folder, STAMP, WIDTH)
-    assert store.table(SUPPLIERS).count() == 3
+def test_a_table_that_stored_rows_refer_to_is_not_reloaded_on_its_own(spark, tables, store):
+    for spec in (SUPPLIERS, ORDERS, INVOICES):
+        with pytest.raises(jobs.TableInUse):
+            jobs.load_table(spec, feed(spark, {11: {"supplier_name": "AAA"}}), store.folder, STAMP, WIDTH)
+    assert contents(store.tables()) == contents(tables)
+
+
+def test_tables_loaded_one_by_one_agree_on_their_ids(spark, tmp_path):
+    store = Store(spark, str(tmp_path))
+    assert jobs.load_table(SUPPLIERS, feed(spark, {11: {"supp_address": ""}}), store.folder, STAMP, WIDTH).count() == 3
     assert tuples(store.read("suppliers_rejects"), "src_row", "reason") == [(11, "missing_value")]
-    assert contents(store.tables())[1:] == contents(tables)[1:]
+    orders = jobs.load_table(ORDERS, feed(spark, {11: {"supplier_name": "AAA"}}), store.folder, STAMP, WIDTH)
+    names = dict(tuples(orders.join(store.table(SUPPLIERS), "supplier_id").select("order_ref", "supplier_name")))
+    assert (names["PO002"], names["PO004"]) == ("BETA STORES", "AAA")
 
 
 def test_tables_survive_a_round_trip_through_csv(spark, tables, store):

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from orderloom.catalog import QUERIES
+from orderloom.operators import NO_HOT_KEYS
 from orderloom.plans.migration import rules
 from orderloom.plans.migration.load import FeedLoad
 from orderloom.plans.reports import printed, ranking
@@ -77,6 +78,7 @@ def test_low_ranks_are_found_without_sorting_the_table(spark, small_dir, monkeyp
 
 def test_generated_code_for_feed_rows_is_small_enough_to_be_compiled(unbroadcast, small_dir):
     feed, tables = order_feed(unbroadcast, small_dir), stored_tables(unbroadcast, small_dir)
-    headers, lines = rules.assess_headers(feed, tables.suppliers), rules.assess_lines(feed, tables.orders)
+    headers = rules.assess_headers(feed, rules.supplier_directory(tables.suppliers), NO_HOT_KEYS)
+    lines = rules.assess_lines(feed, tables.orders, NO_HOT_KEYS)
     for rows in (headers, lines, FeedLoad(feed).rejected_suppliers()):
         assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", plan_of(rows, "codegen")))) < JIT_LIMIT
