@@ -1,28 +1,12 @@
-"""Suppliers and goods grouped by k-means."""
+"""Suppliers grouped by k-means."""
 
-from itertools import combinations
-
-import numpy as np
-from pyspark.ml import Pipeline
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import IDF, HashingTF, Normalizer
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.functions.amounts import total_or_zero
-from orderloom.functions.votes import most_frequent
-from orderloom.operators import lookup
-from orderloom.plans.billing.links import with_order
-from orderloom.plans.learning.features import item
 from orderloom.sources.scratch import stage
 
-GENERAL, UNDESCRIBED = "(general)", "(undescribed)"
-
-# Words are hashed into this many slots, which bounds a supplier's vector however much it sells.
-_WORD_SLOTS = 4096
-_SAME_TRADE_COSINE = 0.4
-
 
 def segment_suppliers(orders: DataFrame, n_segments: int = 5) -> DataFrame:
     """Cluster suppliers by how often, how much and how recently they are ordered from.
@@ -50,94 +34,6 @@ def segment_suppliers(orders: DataFrame, n_segments: int = 5) -> DataFrame:
         for measure, (mean, deviation, varies) in zip(measures, scales, strict=True)
     )
     points = suppliers.withColumn("features", array_to_vector(F.array(*point)))
-    return _k_means(n_segments, "segment").fit(points).transform(points).drop("features")
-
-
-def item_purchases(order_lines: DataFrame, orders: DataFrame) -> DataFrame:
-    """Lines and spend per ``item`` and ``supplier_id``; lines without an order have a null supplier."""
-    lines = order_lines.select("order_ref", "line_amount", item("line_description").alias("item"))
-    return (
-        with_order(lines, orders, "supplier_id", how="left")
-        .groupBy("item", "supplier_id")
-        .agg(F.count("*").alias("n_lines"), total_or_zero("line_amount").alias("spend"))
-    )
-
-
-def categorize_items(purchases: DataFrame, max_trades: int = 32) -> DataFrame:
-    """Give each ``item`` of :func:`item_purchases` a ``category``, named after its most ordered item.
-
-    "Laptop" and "monitor" share no word, but the same firms sell them. So suppliers are clustered
-    into trades by the words of what they sell, and an item goes to the trade that most of its
-    suppliers are in. An item without such a majority, like a delivery charge, is ``(general)``.
-    """
-    trades = stage(_supplier_trades(purchases, max_trades))
-    sellers = (
-        lookup(purchases, trades, "supplier_id")
-        .groupBy("item", "trade")
-        .agg(F.count("*").alias("n_sellers"), F.sum("n_lines").alias("n_lines"))
-    )
-    dominant = F.max("n_sellers") * 2 > F.sum("n_sellers")
-    items = stage(
-        sellers.groupBy("item").agg(
-            F.when(dominant, most_frequent("trade", "n_sellers", among=F.col("item") != "")).alias("trade"),
-            F.sum("n_lines").alias("n_lines"),
-        )
-    )
-    names = items.groupBy("trade").agg(most_frequent("item", "n_lines", among=F.isnotnull("trade")).alias("name"))
-    category = F.coalesce("name", F.when(F.col("item") == "", UNDESCRIBED).otherwise(GENERAL))
-    # There is one name per trade.
-    return items.join(F.broadcast(names), "trade", "left").select("item", category.alias("category"))
-
-
-def discover_spend_categories(order_lines: DataFrame, orders: DataFrame, max_trades: int = 32) -> DataFrame:
-    """Items, lines and spend per discovered category and supplier. Every line counts exactly once."""
-    purchases = stage(item_purchases(order_lines, orders))
-    return (
-        lookup(purchases, stage(categorize_items(purchases, max_trades)), "item")
-        .groupBy("category", "supplier_id")
-        .agg(
-            F.count("*").alias("n_items"),
-            F.sum("n_lines").alias("n_lines"),
-            total_or_zero("spend").alias("spend"),
-            most_frequent("item", "n_lines", among=F.col("item") != "").alias("top_item"),
-        )
-    )
-
-
-def _supplier_trades(purchases: DataFrame, max_trades: int) -> DataFrame:
-    """Each supplier's ``trade``, by k-means on the words of its items, weighted by their rarity.
-
-    With more clusters than there are trades, k-means splits large trades; those parts are joined again.
-    """
-    word = F.explode(F.regexp_extract_all("item", F.lit(r"\p{L}[\p{L}\p{N}]*"), 0))
-    vocabularies = stage(
-        purchases.where(F.isnotnull("supplier_id"))
-        .select("supplier_id", word.alias("word"))
-        .groupBy("supplier_id")
-        .agg(F.collect_set(F.pmod(F.xxhash64("word"), F.lit(_WORD_SLOTS))).alias("slots"))
-    )
-    if vocabularies.isEmpty():
-        return vocabularies.select("supplier_id", F.lit(0).alias("trade"))
-    steps = [
-        HashingTF(inputCol="slots", outputCol="flags", numFeatures=2 * _WORD_SLOTS, binary=True),
-        IDF(inputCol="flags", outputCol="weights"),
-        Normalizer(inputCol="weights", outputCol="features"),
-        _k_means(max_trades, "cluster"),
-    ]
-    model = Pipeline(stages=steps).fit(vocabularies)
-    trade = F.get(F.lit(_joined_clusters(model.stages[-1].clusterCenters())), F.col("cluster"))
-    return model.transform(vocabularies).select("supplier_id", trade.alias("trade"))
-
-
-def _joined_clusters(centres: list[np.ndarray]) -> list[int]:
-    """A label per cluster, shared by those whose centres point nearly the same way."""
-    labels = np.arange(len(centres))
-    for (i, a), (j, b) in combinations(enumerate(centres), 2):
-        if a @ b > _SAME_TRADE_COSINE * np.linalg.norm(a) * np.linalg.norm(b):
-            labels[labels == labels[j]] = labels[i]
-    return labels.tolist()
-
-
-def _k_means(k: int, prediction: str) -> KMeans:
     # The block solver fails when there are fewer distinct points than centres.
-    return KMeans(k=k, seed=1, maxIter=50, tol=0.01, solver="row", predictionCol=prediction)
+    k_means = KMeans(k=n_segments, seed=1, maxIter=50, tol=0.01, solver="row", predictionCol="segment")
+    return k_means.fit(points).transform(points).drop("features")

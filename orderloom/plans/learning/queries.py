@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderloom.plans.learning import anomalies, clusters, predictions
+from orderloom.plans.learning import anomalies, categories, clusters, predictions
 from orderloom.sources.data_folder import stored_tables
 
 CUTOFF = date(2017, 7, 1)
@@ -38,4 +38,4 @@ def score_invoice_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
 def discover_spend_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spend per supplier in categories that are discovered from the line descriptions."""
     tables = stored_tables(spark, data_dir)
-    return clusters.discover_spend_categories(tables.order_lines, tables.orders)
+    return categories.discover_spend_categories(tables.order_lines, tables.orders)

@@ -7,10 +7,10 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from orderloom.plans.learning import anomalies, clusters, predictions
+from orderloom.plans.learning import anomalies, categories, clusters, predictions
 from orderloom.plans.learning.queries import CUTOFF
 from orderloom.sources.data_folder import stored_tables
-from tests.support import assert_same_table, database, sorted_tuples, tables_of, tuples
+from tests.support import assert_same_table, database, frame, sorted_tuples, tables_of, tuples
 
 DATED_LINES = """
     FROM po_lines JOIN po_orders USING (order_ref) LEFT JOIN po_invoices USING (inv_seq, inv_reference)
@@ -132,13 +132,30 @@ def test_items_sold_by_the_same_firms_form_a_category(spark):
             lines.append({"order_ref": f"PO{supplier}", "line_description": description, "line_amount": 10})
     tables = tables_of(spark, orders=orders, order_lines=lines)
 
-    categories = clusters.categorize_items(clusters.item_purchases(tables.order_lines, tables.orders))
+    found = categories.categorize_items(categories.item_purchases(tables.order_lines, tables.orders))
     expected = {name: trade[0] for trade in trades for name in trade}
-    assert dict(tuples(categories)) == expected | {"delivery charge": clusters.GENERAL, "": clusters.UNDESCRIBED}
-    spend = clusters.discover_spend_categories(tables.order_lines, tables.orders)
+    assert dict(tuples(found)) == expected | {"delivery charge": categories.GENERAL, "": categories.UNDESCRIBED}
+    spend = categories.discover_spend_categories(tables.order_lines, tables.orders)
     assert tuples(spend.agg(F.sum("n_lines"), F.sum("spend"))) == [(len(lines), 10 * len(lines) - 3)]
 
 
+def test_sixty_trades_with_thousands_of_words_give_sixty_categories_and_a_note_none(spark):
+    random = Random(6)
+    purchases = [
+        (f"t{trade} w{trade}x{number}", 100 * trade + supplier, random.randint(1, 3))
+        for trade in range(60)
+        for supplier in range(12)
+        for number in random.sample(range(150), 60)
+    ]
+    purchases += [("please confirm before noon", 9_999, 500), ("call first", 9_999, 1)]
+    found = tuples(
+        categories.categorize_items(frame(spark, "item string, supplier_id bigint, n_lines bigint", purchases))
+    )
+    assert len({category for _, category in found} - {categories.GENERAL}) == 60
+    strays = {name: category for name, category in found if name.split()[0] != category.split()[0]}
+    assert strays == dict.fromkeys(["please confirm before noon", "call first"], categories.GENERAL)
+
+
 def test_invoices_out_of_character_for_their_supplier_rank_first(spark):
     usual = {1: (100, 10), 2: (50_000, 100)}
     planted = {
