@@ -1,5 +1,6 @@
 """Corrections that let more of a feed load, made only where the feed itself shows what was meant."""
 
+from string import ascii_lowercase, ascii_uppercase
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -21,12 +22,16 @@ def repair_feed(feed: DataFrame) -> Repair:
     """Give every row its supplier's golden record, and trim and upper-case its order reference.
 
     One stray address makes a supplier's name ambiguous and blocks all its orders with their lines,
-    so this recovers far more rows than it touches. Amounts and dates are never guessed.
+    so this recovers far more rows than it touches. Amounts and dates are never guessed, and nothing is
+    replaced by a value that would not fit its column.
     """
-    golden = supplier_golden_records(feed).select("name_key", F.struct(*FEED_COLUMN_OF).alias("golden"))
+    records = supplier_golden_records(feed, storable_only=True)
+    golden = records.select("name_key", F.struct(*FEED_COLUMN_OF).alias("golden"))
     rows = lookup(feed.withColumn("name_key", name_key()), stage(golden), "name_key")
 
-    compared = {"order_ref": (F.col("order_ref"), F.upper(F.trim("order_ref")))}
+    # Only A to Z: the upper case of another letter may be longer.
+    tidy_ref = F.translate(F.trim("order_ref"), ascii_lowercase, ascii_uppercase)
+    compared = {"order_ref": (F.col("order_ref"), tidy_ref)}
     compared |= {FEED_COLUMN_OF[name]: (own, F.col("golden")[name]) for name, own in supplier_fields().items()}
     new_values = {name: F.when(~better.eqNullSafe(own), better) for name, (own, better) in compared.items()}
 

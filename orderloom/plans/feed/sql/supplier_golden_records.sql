@@ -1,16 +1,4 @@
--- uses: typed_feed
-WITH named AS (
-    SELECT
-        regexp_replace(upper(trim(supplier_name, ' ')), ' +', ' ', 'g') AS name_key,
-        supplier_name, supp_contact_name AS contact_name, supp_address AS address, contact_number, supp_email AS email
-    FROM typed_feed
-    WHERE name_key <> ''
-),
-votes AS (
-    SELECT name_key, field, value, count(*) AS n
-    FROM named UNPIVOT (value FOR field IN (supplier_name, contact_name, address, contact_number, email))
-    GROUP BY ALL
-)
+-- uses: supplier_votes
 SELECT
     name_key,
     (sum(n) FILTER (field = 'supplier_name'))::BIGINT AS n_rows,
@@ -19,5 +7,5 @@ SELECT
     first(value ORDER BY n DESC, value) FILTER (field = 'address') AS address,
     first(value ORDER BY n DESC, value) FILTER (field = 'contact_number') AS contact_number,
     first(value ORDER BY n DESC, value) FILTER (field = 'email') AS email
-FROM votes
+FROM supplier_votes
 GROUP BY name_key

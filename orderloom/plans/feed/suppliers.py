@@ -76,8 +76,11 @@ def supplier_conflicts(feed: DataFrame) -> DataFrame:
     )
 
 
-def supplier_golden_records(feed: DataFrame) -> DataFrame:
-    """One record per name, case and spacing aside; each field takes the value on the most rows."""
+def supplier_golden_records(feed: DataFrame, storable_only: bool = False) -> DataFrame:
+    """One record per name, case and spacing aside; each field takes the value on the most rows.
+
+    With ``storable_only``, a value too long for its column gets no vote.
+    """
     fields = supplier_fields()
     variants = (
         feed.where(F.trim("supplier_name") != "")
@@ -92,7 +95,11 @@ def supplier_golden_records(feed: DataFrame) -> DataFrame:
         .agg(F.sum("count").alias("votes"))
     )
     field = F.col("field")
+
+    def eligible(name: str) -> Column:
+        return (field == name) & (F.length("value") <= column_widths()[name]) if storable_only else field == name
+
     return votes.groupBy("name_key").agg(
         F.sum(F.when(field == "supplier_name", F.col("votes"))).alias("n_rows"),
-        *(most_frequent("value", "votes", among=field == name).alias(name) for name in fields),
+        *(most_frequent("value", "votes", among=eligible(name)).alias(name) for name in fields),
     )

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from orderloom.functions.amounts import total_or_zero
 from orderloom.functions.text import folded, letters_and_digits
 from orderloom.model import REF_WIDTH, Tables
-from orderloom.operators import connected_components, lookup
+from orderloom.operators import connected_components, hot_keys, lookup
 from orderloom.plans.billing.orders import cross_billed_lines
 from orderloom.sources.scratch import stage
 
@@ -20,7 +20,9 @@ def supplier_identity_groups(tables: Tables) -> DataFrame:
     Each supplier is linked only to the first holder of each of its identifiers. That connects the
     same suppliers as linking all holders to one another would, with one link per supplier.
     """
-    identifiers = stage(tables.suppliers.select("supplier_id", F.explode(_identifiers()).alias("identifier")))
+    identifiers = stage(
+        tables.suppliers.select("supplier_id", F.explode(identifiers_of_supplier()).alias("identifier"))
+    )
     first_holders = (
         identifiers.groupBy("identifier")
         .agg(F.min("supplier_id").alias("b"), F.count("*").alias("n_holders"))
@@ -47,8 +49,8 @@ def cross_billed_order_groups(tables: Tables, ref_width: int = REF_WIDTH) -> Dat
     """Group the orders whose lines are billed on one another's invoices; unlinked orders are absent."""
     lines = cross_billed_lines(tables.order_lines, ref_width)
     links = lines.select(F.col("order_ref").alias("a"), F.col("named_order_ref").alias("b"))
-    for end in links.columns:
-        links = lookup(links, tables.orders.select(F.col("order_ref").alias(end)), end, "left_semi")
+    for end, hot in zip("ab", hot_keys(links, "a", "b"), strict=True):
+        links = lookup(links, tables.orders.select(F.col("order_ref").alias(end)), end, "left_semi", hot)
 
     components = connected_components(links).withColumnRenamed("node", "order_ref")
     members = stage(components.join(tables.orders.select("order_ref", "supplier_id", "total_amount"), "order_ref"))
@@ -61,7 +63,8 @@ def cross_billed_order_groups(tables: Tables, ref_width: int = REF_WIDTH) -> Dat
     return lookup(members.select("order_ref", "component"), groups, "component").drop("component")
 
 
-def _identifiers() -> Column:
+def identifiers_of_supplier() -> Column:
+    """The distinct ``name:``, ``email:`` and ``phone:`` values by which a supplier can be recognized."""
     phones = F.filter(F.split("contact_number", ","), lambda piece: F.length(piece) >= _MIN_PHONE_LENGTH)
     name = F.concat(F.lit("name:"), letters_and_digits("supplier_name"))
     email = F.concat(F.lit("email:"), folded("email"))

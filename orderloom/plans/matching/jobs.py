@@ -5,21 +5,30 @@ from pyspark.sql import functions as F
 
 from orderloom.model import ORDERS, SUPPLIERS, Tables
 from orderloom.operators import lookup
-from orderloom.sources.scratch import stage
+from orderloom.plans.matching.firms import find_firms
+from orderloom.sources.scratch import intermediates, stage
 from orderloom.sources.store import Release, Store
 
 MERGED_SUPPLIERS = "merged_suppliers"
+FOR_REVIEW = "suppliers_for_review"
 
 
-def consolidate_suppliers(tables: Tables, groups: DataFrame, target: str) -> Release:
+def consolidate_firms(tables: Tables, target: str) -> Release:
+    """Merge the records that :func:`find_firms` is sure of, and publish its doubts as ``suppliers_for_review``."""
+    with intermediates():
+        firms = find_firms(tables.suppliers)
+        return consolidate_suppliers(tables, firms.merges, target, firms.for_review)
+
+
+def consolidate_suppliers(
+    tables: Tables, groups: DataFrame, target: str, for_review: DataFrame | None = None
+) -> Release:
     """Publish the suppliers with one record per firm, and the orders moved to that record.
 
-    ``groups`` gives suppliers, each at most once, the ``group_id`` of the record that stays; it is
-    typically the approved part of ``supplier_identity_groups``. The records that go are kept in
-    ``merged_suppliers``, with ``merged_into``.
+    ``groups`` gives suppliers, each at most once, the ``group_id`` of the record that stays. The records
+    that go are kept in ``merged_suppliers``, with ``merged_into`` and any other columns of ``groups``.
     """
-    survivor = F.col("group_id").alias("merged_into")
-    merges = stage(groups.where(F.col("supplier_id") != F.col("group_id")).select("supplier_id", survivor))
+    merges = stage(groups.where(F.col("supplier_id") != F.col("group_id")).withColumnRenamed("group_id", "merged_into"))
     suppliers = tables.suppliers.join(merges, "supplier_id", "left_anti")
     survivors = merges.select(F.col("merged_into").alias("supplier_id")).distinct()
     if lost := survivors.join(suppliers, "supplier_id", "left_anti").first():
@@ -27,10 +36,11 @@ def consolidate_suppliers(tables: Tables, groups: DataFrame, target: str) -> Rel
 
     orders = lookup(tables.orders, merges, "supplier_id")
     orders = orders.withColumn("supplier_id", F.coalesce("merged_into", "supplier_id"))
+    datasets = {
+        SUPPLIERS.name: suppliers,
+        ORDERS.name: orders.select(*tables.orders.columns),
+        MERGED_SUPPLIERS: tables.suppliers.join(merges, "supplier_id"),
+    }
     return Store(groups.sparkSession, target).publish(
-        {
-            SUPPLIERS.name: suppliers,
-            ORDERS.name: orders.select(*tables.orders.columns),
-            MERGED_SUPPLIERS: tables.suppliers.join(merges, "supplier_id"),
-        }
+        datasets if for_review is None else datasets | {FOR_REVIEW: for_review}
     )

@@ -6,13 +6,13 @@ that share a signature are compared, so the result is exact.
 
 from itertools import combinations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.functions.text import letters_and_digits
-from orderloom.operators import lookup
+from orderloom.operators import hot_keys, lookup
 from orderloom.session import shuffle_partitions
-from orderloom.sources.scratch import stage
+from orderloom.sources.scratch import intermediates, stage
 
 MAX_DISTANCE = 2
 
@@ -20,51 +20,81 @@ MAX_DISTANCE = 2
 _LONG_NAME = 64
 _LETTER_CLASSES = 12
 
-# The suppliers of one name are paired in tiles of about this many, so no task pairs them all.
-_TILE_SIZE = 1_000
+# The names of one signature, and the suppliers of one name, are paired in tiles of about this many.
+_TILE_SIZE = 500
 
 
 def similar_supplier_names(suppliers: DataFrame) -> DataFrame:
     """Every pair of suppliers whose names, as letters and digits in any case, are within two edits."""
     named = suppliers.select("supplier_id", letters_and_digits("supplier_name").alias("name")).dropna()
-    names = stage(
-        named.groupBy("name").agg(
-            F.min("supplier_id").alias("name_id"), F.ceil(F.count("*") / _TILE_SIZE).alias("n_tiles")
-        )
+    names = stage(_distinct_names(named))
+    (hot,) = hot_keys(names, "name", weight="n_suppliers")
+    tile = F.pmod(F.xxhash64("supplier_id"), "n_tiles").alias("tile")
+    return _supplier_pairs(
+        _close_names(names), lookup(named, names, "name", hot=hot).select("name", "supplier_id", tile)
     )
+
+
+def close_names(named: DataFrame) -> DataFrame:
+    """Each pair ``name_a``, ``name_b`` of the suppliers' ``name`` within two edits, once, with its ``distance``.
+
+    Every name is also paired with itself.
+    """
+    return _close_names(stage(_distinct_names(named))).select("name_a", "name_b", "distance")
+
+
+def _distinct_names(named: DataFrame) -> DataFrame:
+    counted = named.groupBy("name").agg(F.min("supplier_id").alias("name_id"), F.count("*").alias("n_suppliers"))
+    return counted.withColumn("n_tiles", F.ceil(F.col("n_suppliers") / _TILE_SIZE))
+
+
+def _close_names(names: DataFrame) -> DataFrame:
+    pairs = candidates = stage(_candidates(_signature_tiles(names)).distinct())
+    for side, hot in zip("ab", hot_keys(candidates, *candidates.columns), strict=True):
+        pairs = lookup(pairs, _side(names, side), f"name_id_{side}", hot=hot)
     close = (
-        lookup(lookup(stage(_candidates(names)), _side(names, "a"), "name_id_a"), _side(names, "b"), "name_id_b")
-        .select("name_a", "name_b", "n_tiles_a", "n_tiles_b")
+        pairs.select("name_a", "name_b", "n_tiles_a", "n_tiles_b")
         .withColumn("distance", F.levenshtein("name_a", "name_b", MAX_DISTANCE))
         .where(F.col("distance") >= 0)
     )
-    same = names.select("name", "name", "n_tiles", "n_tiles", F.lit(0))
-    tile = F.pmod(F.xxhash64("supplier_id"), "n_tiles").alias("tile")
-    return _supplier_pairs(close.union(same), lookup(named, names, "name").select("name", "supplier_id", tile))
+    return close.union(names.select("name", "name", "n_tiles", "n_tiles", F.lit(0)))
 
 
-def _candidates(names: DataFrame) -> DataFrame:
-    """The pairs of distinct names that share a signature.
+def _signature_tiles(names: DataFrame) -> DataFrame:
+    """The ``ids`` of the names in each ``tile`` of every signature that several names have, staged.
 
     A signature covers nearly the whole name, so common words such as "Limited" bring no names
-    together: those that share one are near copies, and their number does not grow with the table.
+    together. But two deletions leave little of a very short name, and thousands may share that.
     """
     names = names.repartition(shuffle_partitions(names.sparkSession), "name_id")
     length = F.length("name")
-    signatures = _deletion_signatures(names.where(length <= _LONG_NAME)).union(
-        _letter_class_signatures(names.where(length > _LONG_NAME - MAX_DISTANCE))
-    )
-    # Nearly all signatures belong to a single name, and are dropped right after their one shuffle.
-    alike = Window.partitionBy("signature")
-    shared = F.min("name_id").over(alike) < F.max("name_id").over(alike)
-    signatures = stage(signatures.withColumn("shared", shared).where("shared").drop("shared").distinct())
-
-    first, second = (signatures.withColumnRenamed("name_id", f"name_id_{side}") for side in "ab")
+    deletions = _deletion_signatures(names.where(length <= _LONG_NAME)).distinct()
+    signatures = deletions.union(_letter_class_signatures(names.where(length > _LONG_NAME - MAX_DISTANCE)))
+    with intermediates() as scope:
+        shared = stage(signatures.groupBy("signature").count().where(F.col("count") > 1))
+        (hot,) = hot_keys(shared, "signature", weight="count")
+        members = lookup(signatures, shared, "signature", "inner", hot).withColumn(
+            "n_tiles", F.ceil(F.col("count") / _TILE_SIZE)
+        )
+        tile = F.pmod(F.xxhash64("name_id"), "n_tiles").alias("tile")
+        return scope.result(members.groupBy("signature", "n_tiles", tile).agg(F.collect_list("name_id").alias("ids")))
+
+
+def _candidates(tiles: DataFrame) -> DataFrame:
+    """The pairs of distinct names that share a signature. Each pair of tiles is a join key of its own."""
+    key = ["signature", "tile_a", "tile_b"]
+    tile, ids = F.col("tile"), F.col("ids")
+    later = F.explode(F.sequence(tile, F.col("n_tiles") - 1))
+    earlier = F.explode(F.sequence(F.lit(0), tile))
+    first = tiles.select("signature", tile.alias("tile_a"), later.alias("tile_b"), ids.alias("ids_a"))
+    second = tiles.select("signature", earlier.alias("tile_a"), tile.alias("tile_b"), ids.alias("ids_b"))
     return (
-        first.join(second, "signature")
-        .where(F.col("name_id_a") < F.col("name_id_b"))
-        .select("name_id_a", "name_id_b")
-        .distinct()
+        first.repartition(shuffle_partitions(tiles.sparkSession), *key)
+        .join(second, key)
+        .withColumn("a", F.explode("ids_a"))
+        .withColumn("b", F.explode("ids_b"))
+        .where((F.col("tile_a") < F.col("tile_b")) | (F.col("a") < F.col("b")))
+        .select(F.least("a", "b").alias("name_id_a"), F.greatest("a", "b").alias("name_id_b"))
     )
 
 
@@ -104,8 +134,9 @@ def _supplier_pairs(name_pairs: DataFrame, members: DataFrame) -> DataFrame:
         pairs = pairs.withColumn(f"tile_{side}", F.explode(F.sequence(F.lit(0), F.col(f"n_tiles_{side}") - 1)))
     tiles = stage(members.groupBy("name", "tile").agg(F.collect_list("supplier_id").alias("ids")))
     pairs = stage(pairs)
-    for side in "ab":
-        pairs = lookup(pairs, _side(tiles, side), [f"name_{side}", f"tile_{side}"], "inner")
+    keys = {side: [f"name_{side}", f"tile_{side}"] for side in "ab"}
+    for side, hot in zip(keys, hot_keys(pairs, *keys.values()), strict=True):
+        pairs = lookup(pairs, _side(tiles, side), keys[side], "inner", hot)
     return (
         pairs.repartition(shuffle_partitions(pairs.sparkSession), "name_a", "tile_a", "name_b", "tile_b")
         .select(F.explode("ids_a").alias("a"), "ids_b", "distance")

@@ -14,14 +14,15 @@ def supplier_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def consolidate_suppliers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge each firm's supplier records into its first, and give the remaining suppliers with their orders."""
-    tables = stored_tables(spark, data_dir)
-    firms = groups.supplier_identity_groups(tables)
-    release = jobs.consolidate_suppliers(tables, firms, scratch_folder(spark, "tables"))
-    merged = release.read(jobs.MERGED_SUPPLIERS).groupBy("merged_into").count().toDF("supplier_id", "n_merged")
+    """Merge the records of one firm into its first. Gives every record, where it went and why, and its orders now."""
+    release = jobs.consolidate_firms(stored_tables(spark, data_dir), scratch_folder(spark, "tables"))
+    evidence = ("merged_into", "matched_with", "name_distance", "shared")
+    merged = release.read(jobs.MERGED_SUPPLIERS).select("supplier_id", "supplier_name", *evidence)
+    records = merged.unionByName(
+        release.table(SUPPLIERS).select("supplier_id", "supplier_name"), allowMissingColumns=True
+    )
     orders = release.table(ORDERS).groupBy("supplier_id").count().toDF("supplier_id", "n_orders")
-    suppliers = release.table(SUPPLIERS).select("supplier_id", "supplier_name")
-    return suppliers.join(merged, "supplier_id", "left").join(orders, "supplier_id", "left").fillna(0)
+    return records.join(orders, "supplier_id", "left").fillna(0, "n_orders")
 
 
 def cross_billed_order_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,11 +6,14 @@ from pyspark.sql import functions as F
 from orderloom.functions.amounts import or_zero, total
 from orderloom.functions.text import has_status
 from orderloom.model import REF_WIDTH, TOTAL, Tables
-from orderloom.operators import in_order, row_number, running_sum
+from orderloom.operators import in_order, lookup, row_number, running_sum
 from orderloom.plans.billing.links import with_named_order, with_order
 from orderloom.plans.billing.orders import TO_FOLLOW_UP, TO_VERIFY, with_action
 from orderloom.sources.scratch import stage
 
+# A supplier's usual rate is taken over at least a year, so a burst of first orders is not its own norm.
+_MIN_DAYS_KNOWN = 365
+
 
 def supplier_spend_concentration(orders: DataFrame) -> DataFrame:
     """Suppliers ranked by spend: class A makes up the first 80% of it, B the next 15%, C the rest."""
@@ -28,27 +31,48 @@ def supplier_spend_concentration(orders: DataFrame) -> DataFrame:
 
 
 def approval_limit_splits(orders: DataFrame, limit: int, within_days: int = 3) -> DataFrame:
-    """Runs of orders to one supplier that each stay under an approval ``limit`` but together reach it.
+    """The orders to one supplier that each stay under an approval ``limit`` but reach it ``within_days`` days.
+
+    Overlapping stretches of days that do so form one *run*, known by its supplier and ``first_date``,
+    and each order is listed once, with its run. ``expected_orders`` is what the supplier usually gets in
+    so many days. ``surprise`` is the log-likelihood ratio of the run against that rate: near 0 for a
+    supplier who is ordered from every day, and above 5 for a burst that deserves a look.
 
-    One row per supplier and order day on which the live orders of the last ``within_days`` days do
-    so. Orders are summed per day before the window, which thus holds at most one row per calendar day.
+    Orders are summed per day before the windows, which thus hold at most one row per calendar day.
     """
-    amount = F.col("total_amount")
-    days = (
-        orders.where(F.isnotnull("order_date") & (amount > 0) & (amount < limit))
-        .where(~has_status("ord_status", "CANCELLED"))
-        .groupBy("supplier_id", "order_date")
-        .agg(F.count("*").alias("n_orders"), F.sum(amount).alias("amount"), F.max(amount).alias("largest"))
+    amount, day = F.col("total_amount"), F.col("order_date")
+    small = orders.where(day.isNotNull() & (amount > 0) & (amount < limit) & ~has_status("ord_status", "CANCELLED"))
+    days = small.groupBy("supplier_id", "order_date").agg(F.count("*").alias("n"), F.sum(amount).alias("amount"))
+
+    supplier = Window.partitionBy("supplier_id")
+    by_day = supplier.orderBy(F.unix_date(day))
+    stretch, run = by_day.rangeBetween(1 - within_days, 0), Window.partitionBy("supplier_id", "first_date")
+    days_known = F.greatest(
+        F.datediff(F.max(day).over(supplier), F.min(day).over(supplier)) + 1, F.lit(_MIN_DAYS_KNOWN)
     )
-    run = Window.partitionBy("supplier_id").orderBy(F.unix_date("order_date")).rangeBetween(1 - within_days, 0)
-    return days.select(
-        "supplier_id",
-        F.min("order_date").over(run).alias("first_date"),
-        F.col("order_date").alias("last_date"),
-        F.sum("n_orders").over(run).alias("n_orders"),
-        F.sum("amount").over(run).cast(TOTAL).alias("combined_total"),
-        F.max("largest").over(run).alias("largest_order"),
-    ).where(F.col("combined_total") >= limit)
+    run_days = F.greatest(F.datediff("last_date", "first_date") + 1, F.lit(within_days))
+    observed, expected = F.col("n_orders"), F.col("expected_orders")
+    runs = (
+        days.withColumn("daily_rate", F.sum("n").over(supplier) / days_known)
+        .withColumn("stretch_from", F.when(F.sum("amount").over(stretch) >= limit, F.min(day).over(stretch)))
+        # A day opens a run if a stretch covers it and none of those began earlier.
+        .withColumn("covered_from", F.min("stretch_from").over(by_day.rangeBetween(0, within_days - 1)))
+        .where(F.isnotnull("covered_from"))
+        .withColumn("first_date", F.max(F.when(F.col("covered_from") == day, day)).over(by_day))
+        .withColumn("last_date", F.max(day).over(run))
+        .select(
+            "supplier_id",
+            "order_date",
+            "first_date",
+            "last_date",
+            F.sum("n").over(run).alias("n_orders"),
+            F.sum("amount").over(run).cast(TOTAL).alias("combined_total"),
+            (F.col("daily_rate") * run_days).alias("expected_orders"),
+        )
+    )
+    surprise = F.when(observed > expected, observed * F.log(observed / expected) - observed + expected).otherwise(0.0)
+    listed = small.select("supplier_id", "order_date", "order_ref", "total_amount")
+    return lookup(listed, runs, ["supplier_id", "order_date"], "inner").withColumn("surprise", surprise)
 
 
 def supplier_scorecard(tables: Tables, ref_width: int = REF_WIDTH) -> DataFrame:
