@@ -4,8 +4,9 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderloom.plans.billing import invoices, orders
+from orderloom.plans.billing import invoices, orders, payments
 from orderloom.sources.data_folder import stored_tables
+from orderloom.sources.scratch import scratch_folder
 
 
 def invoice_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,3 +79,9 @@ def hold_reason_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def invoice_audit_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """A monetary-unit sample with one point in every 250,000 billed."""
     return invoices.invoice_audit_sample(stored_tables(spark, data_dir).invoices, interval=250_000, start=125_000)
+
+
+def propose_payment_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write a payment proposal, and give every pending invoice row with its outcome and the amount to pay."""
+    proposal = payments.propose_payment_run(stored_tables(spark, data_dir), scratch_folder(spark, "proposal"))
+    return proposal.read(payments.ITEMS).union(proposal.read(payments.BLOCKED))

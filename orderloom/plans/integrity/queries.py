@@ -1,10 +1,16 @@
 """Validation of the draft tables in a data folder."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from orderloom.plans.integrity import checks, drafts, jobs
+from orderloom.operators import union_of
+from orderloom.plans.billing.links import with_named_order
+from orderloom.plans.integrity import archive, checks, drafts, jobs
 from orderloom.sources.data_folder import QUERY_STAMP, draft_tables, stored_tables
 from orderloom.sources.scratch import scratch_folder
+from orderloom.sources.store import Store
 
 
 def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,3 +43,19 @@ def refresh_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     target = scratch_folder(spark, "tables")
     jobs.adopt_tables(stored_tables(spark, data_dir), target)
     return jobs.refresh_outcomes(jobs.refresh_tables(draft_tables(spark, data_dir), target, QUERY_STAMP))
+
+
+def archive_settled_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive what was settled before 2017 from a copy of the stored tables, and tell where each order is now."""
+    folders = {location: scratch_folder(spark, location) for location in ("live", "archive")}
+    jobs.adopt_tables(stored_tables(spark, data_dir), folders["live"])
+    blocked = archive.archive_settled_orders(spark, **folders, cutoff=date(2017, 1, 1))
+
+    def contents(location: str) -> DataFrame:
+        tables = Store(spark, folders[location]).tables()
+        orders = tables.orders.select("order_ref", F.lit(location).alias("location"))
+        for name, rows in {"n_lines": tables.order_lines, "n_invoices": with_named_order(tables.invoices)}.items():
+            orders = orders.join(rows.groupBy("order_ref").agg(F.count("*").alias(name)), "order_ref", "left")
+        return orders.fillna(0)
+
+    return union_of(map(contents, folders)).join(blocked, "order_ref", "left")

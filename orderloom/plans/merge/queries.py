@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from orderloom.model import INVOICES, ORDERS, SUPPLIERS
 from orderloom.plans.billing.orders import with_action, with_line_totals
 from orderloom.plans.integrity.jobs import adopt_tables
-from orderloom.plans.merge import jobs
+from orderloom.plans.merge import jobs, paths
 from orderloom.plans.merge.updates import UpdateMerge
 from orderloom.plans.migration.rules import LINE_FIELDS
 from orderloom.sources.data_folder import QUERY_STAMP, feed_updates, stored_tables
@@ -50,5 +50,10 @@ def supplier_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.write_supplier_history(feed_updates(spark, data_dir), scratch_folder(spark, "history"))
 
 
+def order_process_paths(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The routes that orders take through the updates, how common each is and how long it takes."""
+    return paths.order_process_paths(feed_updates(spark, data_dir))
+
+
 def _merge(spark: SparkSession, data_dir: str) -> UpdateMerge:
     return UpdateMerge(feed_updates(spark, data_dir), stored_tables(spark, data_dir), QUERY_STAMP)

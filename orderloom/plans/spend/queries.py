@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderloom.plans.spend import periods, suppliers
+from orderloom.plans.spend import periods, prices, suppliers
 from orderloom.sources.data_folder import stored_tables
 
 
@@ -39,3 +39,9 @@ def approval_limit_splits(spark: SparkSession, data_dir: str) -> DataFrame:
 def supplier_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every supplier's volume, orders needing action, holds and time to invoice."""
     return suppliers.supplier_scorecard(stored_tables(spark, data_dir))
+
+
+def compare_supplier_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each supplier's unit price for an item against the going price, and the saving forgone."""
+    tables = stored_tables(spark, data_dir)
+    return prices.compare_supplier_prices(tables.order_lines, tables.orders)
