@@ -17,6 +17,12 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
         "spark.driver.memory": "6g",
         "spark.sql.shuffle.partitions": "8",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("scratch")),
+        "spark.eventLog.enabled": "true",
+        "spark.eventLog.dir": str(tmp_path_factory.mktemp("events")),
+        "spark.eventLog.compress": "false",
+        "spark.eventLog.rolling.enabled": "false",
+        "spark.sql.ui.explainMode": "simple",
+        "spark.sql.maxMetadataStringLength": "400",
         "spark.ui.showConsoleProgress": "false",
         "spark.log.level": "ERROR",
     }
