@@ -5,7 +5,7 @@ shorter strings in it, so equal windows have equal anchors wherever they are. Co
 one anchor form a *segment*, and each window lies in exactly one segment.
 
 Segments are dealt to shards by anchor, which brings all copies of a window into one suffix array.
-A segment whose anchor occurs nowhere else can hold no repeat and is never moved, and equal segments
+A segment whose anchor occurs only once can hold no repeat and is never moved, and equal segments
 travel once, with their count. A passage that many documents share makes one anchor too crowded for
 a shard; its segments are then cut again by longer anchors, at last by the whole window.
 """
@@ -93,7 +93,9 @@ def _repeated_windows(
             runs = runs.unionByName(deeper.select("key.*", "runs"))
 
         shifted = F.struct(*((F.col(f"run.{edge}") + F.col("start")).alias(edge) for edge in ("start", "end")))
-        located = lookup(places, runs, ["anchor", "digest"], "inner").select("key", "start", F.explode("runs").alias("run"))
+        located = lookup(places, runs, ["anchor", "digest"], "inner").select(
+            "key", "start", F.explode("runs").alias("run")
+        )
         return scope.result(located.groupBy("key").agg(F.collect_set(shifted).alias("runs")))
 
 
@@ -104,29 +106,37 @@ def _shared_segments(texts: DataFrame, window: int, anchor_length: int) -> DataF
         for batch in batches:
             per_text = [_segments(data, window, anchor_length) for data in batch["data"].to_pylist()]
             if per_text:
-                anchor, digest, start, length = np.concatenate(per_text, axis=1)
+                anchor, digest, start, length, periodic = np.concatenate(per_text, axis=1)
                 key = batch["key"].take(np.repeat(np.arange(len(per_text)), [part.shape[1] for part in per_text]))
-                columns = [key, anchor, digest, start.astype(np.int32), length.astype(np.int32)]
-                yield pa.record_batch(columns, ["key", "anchor", "digest", "start", "length"])
+                columns = [key, anchor, digest, start.astype(np.int32), length.astype(np.int32), periodic > 0]
+                yield pa.record_batch(columns, ["key", "anchor", "digest", "start", "length", "periodic"])
 
     key_type = texts.schema["key"].dataType.simpleString()
+    schema = f"key {key_type}, anchor long, digest long, start int, length int, periodic boolean"
     with intermediates() as scope:
-        places = stage(texts.mapInArrow(to_segments, f"key {key_type}, anchor long, digest long, start int, length int"))
-        shared = places.groupBy("anchor").count().where("count > 1").select("anchor")
-        return scope.result(lookup(places, shared, "anchor", "left_semi"))
+        places = stage(texts.mapInArrow(to_segments, schema))
+        again = (F.count("*") > 1) | F.bool_or("periodic")
+        shared = places.groupBy("anchor").agg(again.alias("again")).where("again")
+        return scope.result(lookup(places.drop("periodic"), shared, "anchor", "left_semi"))
 
 
 def _segments(data: bytes, window: int, anchor_length: int) -> np.ndarray:
-    """The anchors, digests, starts and lengths of a text's segments, none with over ``window`` windows."""
-    parts = [np.zeros((4, 0), np.int64)]
+    """The anchors, digests, starts and lengths of a text's segments, and which of them are periodic.
+
+    None has over ``window`` windows, so all of a segment's windows share a core. Two of them can be
+    equal only if that core occurs again further on.
+    """
+    parts = [np.zeros((5, 0), np.int64)]
     for origin in range(0, len(data) - window + 1, _WINDOWS_AT_ONCE):
         piece = data[origin : origin + _WINDOWS_AT_ONCE + window - 1]
         anchors = _sliding_minima(_string_hashes(piece, anchor_length), window - anchor_length + 1)
         changes = run_starts(anchors).tolist()
         starts = [at for run in zip(changes, [*changes[1:], len(anchors)], strict=True) for at in range(*run, window)]
         ends = [at + window - 1 for at in [*starts[1:], len(anchors)]]
-        digests = [xxhash.xxh3_64_intdigest(piece[start:end]) for start, end in zip(starts, ends, strict=True)]
-        part = np.array([anchors[starts], digests, starts, ends], np.uint64).view(np.int64)
+        segments = [piece[start:end] for start, end in zip(starts, ends, strict=True)]
+        digests = list(map(xxhash.xxh3_64_intdigest, segments))
+        periodic = [segment.find(segment[-window:window], 1 - window) >= 0 for segment in segments]
+        part = np.array([anchors[starts], digests, starts, ends, periodic], np.uint64).view(np.int64)
         part[3] -= part[2]
         part[2] += origin
         parts.append(part)
@@ -163,7 +173,9 @@ def _distinct_segments(texts: DataFrame, places: DataFrame, crowded_from: int |
     return (
         texts.dropDuplicates(["key"])
         .join(wanted, "key")
-        .select(F.inline(F.transform("segments", lambda s: s.withField("data", F.substr("data", s.start + 1, s.length)))))
+        .select(
+            F.inline(F.transform("segments", lambda s: s.withField("data", F.substr("data", s.start + 1, s.length))))
+        )
         .select("anchor", "digest", "copied", "data", F.coalesce("kind", F.lit("plain")).alias("kind"))
     )
 
@@ -214,7 +226,9 @@ def _repeats_in_shard(segments: tuple[bytes, ...], copied: tuple[bool, ...], win
     borders = np.flatnonzero(np.diff((repeated[:-1] | np.repeat(copied, sizes)) & is_window, prepend=False))
     offsets = np.searchsorted(borders[::2], origins)
     starts, ends = (borders.reshape(-1, 2).T - np.repeat(origins[:-1], np.diff(offsets))).astype(np.int32)
-    return pa.ListArray.from_arrays(offsets.astype(np.int32), pa.StructArray.from_arrays([starts, ends], ["start", "end"]))
+    return pa.ListArray.from_arrays(
+        offsets.astype(np.int32), pa.StructArray.from_arrays([starts, ends], ["start", "end"])
+    )
 
 
 def _cut(data: bytes, window_runs: list[dict] | None, window: int) -> tuple[list[tuple[int, int]], bytes]:
