@@ -22,7 +22,9 @@ from orderloom.llm.runtime import per_text, valid_text_of
 _LEAVES_AT_ONCE = 2_048
 
 
-def train(pages: DataFrame, sample_pages: int = 200, max_sample_bytes: int = 100_000, n_layouts: int = 800) -> lstm.BiLstm:
+def train(
+    pages: DataFrame, sample_pages: int = 200, max_sample_bytes: int = 100_000, n_layouts: int = 800
+) -> lstm.BiLstm:
     """Fit the labeller to a bounded sample of the ``html`` of ``pages`` and to ``n_layouts`` rearrangements of it.
 
     The sample is the ``sample_pages`` rows with the lowest hash among those of up to ``max_sample_bytes``.

@@ -59,7 +59,10 @@ _TAG_GROUPS = (
 _ENTRIES = [*REGIONS, *(f"nearest {region}" for region in REGIONS), "landmark", *_TAG_GROUPS]
 BIT = {entry: 1 << place for place, entry in enumerate(_ENTRIES)}
 _NEAREST = sum(BIT[f"nearest {region}"] for region in REGIONS)
-_TAG_BITS = {tag: BIT[group] for group in _TAG_GROUPS for tag in group.split()} | dict.fromkeys(("article", "main"), BIT["landmark"])
+_TAG_BITS = (
+    {tag: BIT[group] for group in _TAG_GROUPS for tag in group.split()}
+    | dict.fromkeys(("article", "main"), BIT["landmark"])
+)
 _REGION_OF_TAG = {tag: region for region, (tags, _) in REGIONS.items() for tag in tags.split()}
 _REGION_OF_WORD = {word: region for region, (_, words) in REGIONS.items() for word in words.split()}
 

@@ -88,9 +88,16 @@ class _Layout:
         title = f"<h1>{_MARK}{self._words(2, 12)}</h1>" if self._chance(0.85) else ""
         if self.style != "bare" and self._chance(0.2):
             title = self._region("header", title + self._some("sharing", chance=0.4))
-        inserts = ("advert", "sidebar", "sharing", "form", "notice", "hidden", "menu") if self.style != "bare" else ("sharing",)
+        inserts = (
+            ("advert", "sidebar", "sharing", "form", "notice", "hidden", "menu")
+            if self.style != "bare"
+            else ("sharing",)
+        )
         opening, closing = self.rng.choice([("<p>", "</p>")] * 6 + [("<div>", "</div>"), ("", "<br><br>")])
-        blocks = (self._story_block(opening, closing) + self._some(*inserts, chance=0.02) for _ in range(self.rng.randint(1, 9)))
+        blocks = (
+            self._story_block(opening, closing) + self._some(*inserts, chance=0.02)
+            for _ in range(self.rng.randint(1, 9))
+        )
         body = "".join(f"<section>{block}</section>" if self._chance(0.04) else block for block in blocks)
         ending = self._some("footer", "comments", chance=0.12) if self.style != "bare" else ""
         return title + (self._region("story", body) if self._chance(0.25) else body) + ending
@@ -119,15 +126,25 @@ class _Layout:
             return self.rng.choice(_PHRASES[region]) if region in _PHRASES and self._chance(0.5) else self._words(1, 3)
 
         def links() -> str:
-            anchors = [f"<a>{self._words(3, 9) if region == 'sidebar' else label()}</a>" for _ in range(self.rng.randint(2, 5))]
-            return f"<ul><li>{'<li>'.join(anchors)}</ul>" if self._chance(0.6) else self.rng.choice((" ", " | ")).join(anchors)
+            anchors = [
+                f"<a>{self._words(3, 9) if region == 'sidebar' else label()}</a>" for _ in range(self.rng.randint(2, 5))
+            ]
+            return (
+                f"<ul><li>{'<li>'.join(anchors)}</ul>"
+                if self._chance(0.6)
+                else self.rng.choice((" ", " | ")).join(anchors)
+            )
 
         def remark() -> str:
             text = self._paragraph() if self.style != "bare" and self._chance(0.6) else self._words(4, 16)
             return f"<p>{text}</p>" if self._chance(0.6) else text
 
         def comment() -> str:
-            author = self.rng.choice(("<b>{}</b>", "<span>{}</span>", "<div><a>{}</a></div>", "<cite>{}</cite>")).format(label())
+            author = (
+                self.rng.choice(
+                    ("<b>{}</b>", "<span>{}</span>", "<div><a>{}</a></div>", "<cite>{}</cite>")
+                ).format(label())
+            )
             unsigned = self.style != "bare" and self._chance(0.3)
             body = self._region("story", remark()) if self._chance(0.3) else remark()
             return f"<div>{'' if unsigned else author}{body}{maybe(f'<a>{label()}</a>')}</div>"
@@ -139,18 +156,29 @@ class _Layout:
             case "menu" | "sharing":
                 content = maybe(maybe(f"<span>{label()}</span>")) + links()
             case "header":
-                content = self.rng.choice(("<a>{}</a>", "<h1><a>{}</a></h1>", "<div>{}</div>")).format(label()) + maybe(remark()) + maybe(links())
+                brand = self.rng.choice(("<a>{}</a>", "<h1>{}</h1>", "<h1><a>{}</a></h1>", "<div>{}</div>"))
+                content = (
+                    brand.format(label()) + maybe(remark()) + maybe(self.rng.choice((links(), self._furniture("menu"))))
+                )
             case "footer":
-                content = maybe(links()) + maybe(remark()) + self.rng.choice(("<p>© {}</p>", "© {}")).format(self._words(2, 14))
+                content = (
+                    maybe(links())
+                    + maybe(remark())
+                    + self.rng.choice(("<p>© {}</p>", "© {}")).format(self._words(2, 14))
+                )
             case "sidebar":
-                content = maybe(f"<h3>{label()}</h3>") + self.rng.choice((links(), links() + remark(), remark() + links()))
+                content = (
+                    maybe(f"<h3>{label()}</h3>") + self.rng.choice((links(), links() + remark(), remark() + links()))
+                )
             case "form":
                 content = maybe(remark()) + f"<label>{label()}</label><input><button>{label()}</button>"
             case "comments":
                 content = maybe(f"<h3>{label()}</h3>") + "".join(comment() for _ in range(self.rng.randint(1, 4)))
             case _:
                 action = self.rng.choice(("<a>{}</a>", "<button>{}</button>")).format(label())
-                content = maybe(f"<span>{label()}</span> ") + remark() + (action if self.style == "bare" else maybe(action))
+                content = (
+                    maybe(f"<span>{label()}</span> ") + remark() + (action if self.style == "bare" else maybe(action))
+                )
         if self.style != "bare" and self._chance(0.15):
             content = remark() + maybe(remark())
         return self._region(region, content)

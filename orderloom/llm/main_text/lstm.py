@@ -55,7 +55,9 @@ class BiLstm(NamedTuple):
         d_states = d_logits[:, None] * self.readout[:, None, :]
 
         width = embedded.shape[1]
-        d_gates, d_gate_bias, d_inputs = np.zeros_like(self.gates), np.zeros_like(self.gate_bias), np.zeros_like(states[:2])
+        d_gates, d_gate_bias, d_inputs = (
+            np.zeros_like(self.gates), np.zeros_like(self.gate_bias), np.zeros_like(states[:2])
+        )
         d_hidden, d_cell = np.zeros((2, 2, len(offsets) - 1, width), embedded.dtype)
         for items, inputs, opened, candidate, old_cell, squashed in reversed(tape):
             live = np.s_[:, : items.shape[1]]
@@ -67,10 +69,19 @@ class BiLstm(NamedTuple):
             d_gates += inputs.mT @ d_sums
             d_gate_bias += d_sums.sum(axis=1, keepdims=True)
             d_step = d_sums @ self.gates.mT
-            d_inputs[_DIRECTIONS, items], d_hidden[live], d_cell[live] = d_step[..., :width], d_step[..., width:], d_new_cell * keep
+            d_inputs[_DIRECTIONS, items], d_hidden[live], d_cell[live] = (
+                d_step[..., :width], d_step[..., width:], d_new_cell * keep
+            )
 
         d_dense = (d_states[2] + d_inputs.sum(axis=0)) * (1 - embedded**2)
-        return BiLstm(features.T @ d_dense, d_dense.sum(axis=0), d_gates, d_gate_bias, d_logits @ states, d_logits.sum(keepdims=True))
+        return BiLstm(
+            features.T @ d_dense,
+            d_dense.sum(axis=0),
+            d_gates,
+            d_gate_bias,
+            d_logits @ states,
+            d_logits.sum(keepdims=True),
+        )
 
     def _recur(self, embedded: np.ndarray, offsets: np.ndarray, tape: list | None) -> np.ndarray:
         """Each item's forward state, backward state and embedding. ``tape`` records what the gradient needs."""
