@@ -97,7 +97,9 @@ def drop_contaminated(
     """The rows in which :func:`find_contained_items` finds nothing, with their columns unchanged."""
     key = spare_name(docs, "key")
     matches = _matches(docs, benchmark, shingle_words, threshold, min_item_words)
-    return lookup(docs.withColumn(key, document_key()), matches.select(F.col("key").alias(key)), key, "left_anti").drop(key)
+    return lookup(
+        docs.withColumn(key, document_key()), matches.select(F.col("key").alias(key)), key, "left_anti"
+    ).drop(key)
 
 
 def _matches(docs: DataFrame, benchmark: DataFrame, shingle_words: int, threshold: float, min_words: int) -> DataFrame:
@@ -160,7 +162,9 @@ def _document_hashes(partitions: list[_Partition], sketch: bool) -> Column:
         hashes = _shingle_hashes(words, width)
         if not sketch:
             return hashes
-        ceilings = (F.when(F.size(words) - width + 1 >= p.fewest_needed, p.ceiling) for p in partitions if p.width == width)
+        ceilings = (
+            F.when(F.size(words) - width + 1 >= p.fewest_needed, p.ceiling) for p in partitions if p.width == width
+        )
         return let(F.greatest(F.lit(_LOWEST_HASH), *ceilings), lambda top: F.filter(hashes, lambda value: value <= top))
 
     widths = sorted({partition.width for partition in partitions})

@@ -130,7 +130,9 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
                 yield UNDETERMINED, 0.0, None
 
     lettered = F.when(text_of().rlike(r"\p{L}"), bytes_of()).otherwise(F.lit(b""))
-    predict = per_text(docs.sparkSession, best_language, "lang_pred string, score double, code_bits double", _GROUP_BYTES)
+    predict = per_text(
+        docs.sparkSession, best_language, "lang_pred string, score double, code_bits double", _GROUP_BYTES
+    )
     return with_fields(docs, predict(lettered))
 
 

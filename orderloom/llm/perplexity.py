@@ -102,7 +102,9 @@ def score(docs: DataFrame, model: NgramModel, carry: Sequence[str] = ("doc_id",
     for number in range(passes):
         with intermediates() as scope:
             blocks = stage(_blocks(rows.where(part_number == number)))
-            parts.append(scope.result(_perplexities(blocks, _look_up(blocks, model), model.order, model.n_words, model.n_shards)))
+            parts.append(
+                scope.result(_perplexities(blocks, _look_up(blocks, model), model.order, model.n_words, model.n_shards))
+            )
     return union_of(parts).select("row.*", "n_words", "perplexity")
 
 
@@ -119,7 +121,12 @@ def keep_likeliest(scored: DataFrame, quantile: float = KEEP_QUANTILE, by: str =
     language = Window.partitionBy(group)
     share = F.sum("count").over(language.orderBy("bin")) / F.sum("count").over(language)
     histogram = grouped.where(F.isnotnull("perplexity")).groupBy(group, own_bin.alias("bin")).count()
-    limits = histogram.withColumn("share", share).where(F.col("share") >= quantile).groupBy(group).agg(F.min("bin").alias(last_bin))
+    limits = (
+        histogram.withColumn("share", share)
+        .where(F.col("share") >= quantile)
+        .groupBy(group)
+        .agg(F.min("bin").alias(last_bin))
+    )
     verdict = {
         "threshold": F.pow(F.lit(2), F.col(last_bin) / _BINS_PER_BIT),
         "kept": F.coalesce(own_bin <= F.col(last_bin), F.lit(False)),
@@ -211,10 +218,17 @@ def _count_ngrams(trusted: DataFrame, words: list[str]) -> DataFrame:
             codes, distinct = pd.factorize(_sequence_hashes(columns, len(columns[0])))
             example = np.empty(len(distinct), np.intp)
             example[codes] = np.arange(len(codes))
-            yield pa.record_batch([*(column[example].view(np.int64) for column in columns), np.bincount(codes)], [*words, "n"])
+            yield pa.record_batch(
+                [*(column[example].view(np.int64) for column in columns), np.bincount(codes)], [*words, "n"]
+            )
 
     schema = ", ".join(f"{name} bigint" for name in [*words, "n"])
-    return trusted.select(valid_text_of().alias("text")).mapInArrow(count, schema).groupBy(*words).agg(F.sum("n").alias("n"))
+    return (
+        trusted.select(valid_text_of().alias("text"))
+        .mapInArrow(count, schema)
+        .groupBy(*words)
+        .agg(F.sum("n").alias("n"))
+    )
 
 
 def _continuations(grams: DataFrame, words: list[str]) -> DataFrame:
@@ -252,14 +266,18 @@ def _blocks(rows: DataFrame) -> DataFrame:
             packed = {name: [array.tobytes()] for name, array in _Block.of(batch["text"])._asdict().items()}
             yield pa.record_batch({**packed, "rows": pa.ListArray.from_arrays([0, len(batch)], batch["row"])})
 
-    schema = StructType.fromDDL("vocabulary binary, tokens binary, lengths binary").add("rows", ArrayType(rows.schema["row"].dataType))
+    schema = StructType.fromDDL("vocabulary binary, tokens binary, lengths binary").add(
+        "rows", ArrayType(rows.schema["row"].dataType)
+    )
     # The ids are read only after they are staged, so a task that runs again cannot mix them up.
     return rows.mapInArrow(to_blocks, schema.toNullable()).withColumn("block", F.monotonically_increasing_id())
 
 
 def _rows_by(key: str, batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, Iterator[dict]]]:
     """The rows of sorted batches as dicts of Arrow scalars, grouped by ``key``."""
-    rows = (dict(zip(batch.schema.names, row, strict=True)) for batch in batches for row in zip(*batch.columns, strict=True))
+    rows = (
+        dict(zip(batch.schema.names, row, strict=True)) for batch in batches for row in zip(*batch.columns, strict=True)
+    )
     return groupby(rows, key=lambda row: row[key].as_py())
 
 
@@ -284,8 +302,12 @@ def _look_up(blocks: DataFrame, model: NgramModel) -> DataFrame:
                 if index is None:
                     index = pd.Index(np.frombuffer(keys, np.uint64))
                     values += np.float32(0).tobytes()
-                found = np.frombuffer(values, np.float32)[index.get_indexer(np.frombuffer(row["keys"].as_py(), np.uint64))]
-                yield pa.record_batch({"block": [row["block"]], "shard": np.int32([shard]), "values": [found.tobytes()]})
+                found = np.frombuffer(values, np.float32)[
+                    index.get_indexer(np.frombuffer(row["keys"].as_py(), np.uint64))
+                ]
+                yield pa.record_batch(
+                    {"block": [row["block"]], "shard": np.int32([shard]), "values": [found.tobytes()]}
+                )
 
     requests = blocks.drop("rows").mapInArrow(ask, "shard int, keys binary, block bigint")
     return (
@@ -309,7 +331,12 @@ def _perplexities(blocks: DataFrame, answers: DataFrame, order: int, n_words: in
             perplexity = pa.array(np.exp2(bits / (block.lengths + 1)), mask=block.lengths == 0)
             yield pa.record_batch({"row": row["rows"].values, "n_words": block.lengths, "perplexity": perplexity})
 
-    schema = StructType().add("row", blocks.schema["rows"].dataType.elementType).add("n_words", "long").add("perplexity", "double")
+    schema = (
+        StructType()
+        .add("row", blocks.schema["rows"].dataType.elementType)
+        .add("n_words", "long")
+        .add("perplexity", "double")
+    )
     return (
         blocks.unionByName(answers, allowMissingColumns=True)
         .repartition("block")

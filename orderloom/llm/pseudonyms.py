@@ -154,7 +154,9 @@ def _read_ssn(value: Column) -> Column:
 
 
 def _write_ssn(_: Column, places: Column) -> Column:
-    return F.format_string("%03d-%02d-%04d", places[0] + 1 + (places[0] >= 665).cast("int"), places[1] + 1, places[2] + 1)
+    return F.format_string(
+        "%03d-%02d-%04d", places[0] + 1 + (places[0] >= 665).cast("int"), places[1] + 1, places[2] + 1
+    )
 
 
 def _north_american_parts(value: Column) -> list[Column]:
@@ -174,7 +176,9 @@ def _read_north_american(value: Column) -> Column:
 
 def _write_north_american(value: Column, places: Column) -> Column:
     area, exchange, _ = _north_american_parts(value)
-    digits = F.format_string("1%03d%03d%04d", places[0] + _lowest_code(area), places[2] + _lowest_code(exchange), places[1])
+    digits = F.format_string(
+        "1%03d%03d%04d", places[0] + _lowest_code(area), places[2] + _lowest_code(exchange), places[1]
+    )
     return _in_layout(value, F.right(digits, F.length(_digits(value))))
 
 
@@ -185,11 +189,15 @@ def _lowest_octet(octet: Column) -> Column:
 def _read_ipv4(value: Column) -> Column:
     """An octet keeps its number of digits: it stays within 0 to 9, 10 to 99 or 100 to 255."""
     sizes = F.lit([10, 90, 156])
-    return F.transform(F.split(value, r"\."), lambda o: _place(o.cast("int") - _lowest_octet(o), F.element_at(sizes, F.length(o))))
+    return F.transform(
+        F.split(value, r"\."), lambda o: _place(o.cast("int") - _lowest_octet(o), F.element_at(sizes, F.length(o)))
+    )
 
 
 def _write_ipv4(value: Column, places: Column) -> Column:
-    return F.array_join(F.zip_with(F.split(value, r"\."), places, lambda o, place: (_lowest_octet(o) + place).cast("string")), ".")
+    return F.array_join(
+        F.zip_with(F.split(value, r"\."), places, lambda o, place: (_lowest_octet(o) + place).cast("string")), "."
+    )
 
 
 def _parsed_date(value: Column) -> Column:
@@ -205,7 +213,9 @@ def _parsed_date(value: Column) -> Column:
 
 def _read_date(value: Column) -> Column:
     low, high = _DAY_RADICES
-    return let(_parsed_date(value)["day"], lambda day: F.array(_place(day % low, low), _place(F.floor(day / low), high)))
+    return let(
+        _parsed_date(value)["day"], lambda day: F.array(_place(day % low, low), _place(F.floor(day / low), high))
+    )
 
 
 def _write_date(value: Column, places: Column) -> Column:

@@ -129,7 +129,9 @@ def rule_ablation(ledger: DataFrame, policy: Policy = CURRENT_POLICY, rules: Seq
     rule's ``n_failed`` documents fail too.
     """
     mask = policy.mask(rules)
-    each_rule = (F.struct(F.lit(rule.name).alias("rule"), F.lit(1 << rule.bit).cast("bigint").alias("bit")) for rule in rules)
+    each_rule = (
+        F.struct(F.lit(rule.name).alias("rule"), F.lit(1 << rule.bit).cast("bigint").alias("bit")) for rule in rules
+    )
     failed = F.col("failed_bits").bitwiseAND(F.col("bit")) != 0
     others = F.col("failed_bits").bitwiseAND(F.bitwise_not("bit"))
     decided = failed & (others.bitwiseAND(mask) == 0)
@@ -150,7 +152,9 @@ def rule_ablation(ledger: DataFrame, policy: Policy = CURRENT_POLICY, rules: Seq
 def compare_policies(ledger: DataFrame, old: Policy, new: Policy, rules: Sequence[Rule] = RULES) -> DataFrame:
     """Documents and words by ``kept_before`` and ``kept_after`` a change of policy."""
     verdicts = (~fails(old, rules)).alias("kept_before"), (~fails(new, rules)).alias("kept_after")
-    return _per_pattern(ledger).groupBy(*verdicts).agg(F.sum("n_docs").alias("n_docs"), F.sum("n_words").alias("n_words"))
+    return (
+        _per_pattern(ledger).groupBy(*verdicts).agg(F.sum("n_docs").alias("n_docs"), F.sum("n_words").alias("n_words"))
+    )
 
 
 def measure(text: bytes) -> Measurements:

@@ -128,7 +128,9 @@ def with_fields(rows: DataFrame, record: Column) -> DataFrame:
     """Add each field of the struct ``record`` as a column, replacing any of the same name."""
     name = spare_name(rows, "record")
     extended = rows.withColumn(name, record)
-    return extended.withColumns({field: F.col(name)[field] for field in extended.schema[name].dataType.names}).drop(name)
+    return extended.withColumns(
+        {field: F.col(name)[field] for field in extended.schema[name].dataType.names}
+    ).drop(name)
 
 
 def join_by_size(rows: DataFrame, table: DataFrame, on: str, n_values: int, how: str = "inner") -> DataFrame:

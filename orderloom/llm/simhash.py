@@ -55,7 +55,9 @@ def simhash(text: bytes, shingle_words: int = SHINGLE_WORDS) -> int:
     n_shingles = len(words) - width + 1 if words else 0
     votes = np.zeros(64, np.int64)
     for start in range(0, n_shingles, _SHINGLES_AT_ONCE):
-        shingles = zip(*(words[start + shift : start + shift + _SHINGLES_AT_ONCE] for shift in range(width)), strict=False)
+        shingles = zip(
+            *(words[start + shift : start + shift + _SHINGLES_AT_ONCE] for shift in range(width)), strict=False
+        )
         digests = b"".join([xxhash.xxh64_digest(shingle, _SEED) for shingle in map(b" ".join, shingles)])
         votes += np.unpackbits(np.frombuffer(digests, np.uint8)).reshape(-1, 64).sum(axis=0, dtype=np.int32)
     return int.from_bytes(np.packbits(2 * votes > n_shingles).tobytes(), signed=True)
@@ -135,7 +137,9 @@ def _search(distinct: DataFrame, max_bits: int, shard_size: int, reduce_pairs: C
     prepare_workers(spark)
     fields = _fields(max_bits)
     sample = _sample(distinct, shard_size)
-    tops = spark.sparkContext.broadcast([VantageTree.build(sample, own, min(_SAMPLES_PER_SHARD, shard_size)) for own in fields])
+    tops = spark.sparkContext.broadcast(
+        [VantageTree.build(sample, own, min(_SAMPLES_PER_SHARD, shard_size)) for own in fields]
+    )
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -143,7 +147,9 @@ def _search(distinct: DataFrame, max_bits: int, shard_size: int, reduce_pairs: C
             for number, top in enumerate(tops.value):
                 point, leaf = top.within_reach(points)
                 home = top.home(points)[point]
-                routes = {"shard": leaf * len(fields) + number, "visitor": leaf != home, "point": points[point].view(np.int64)}
+                routes = {
+                    "shard": leaf * len(fields) + number, "visitor": leaf != home, "point": points[point].view(np.int64)
+                }
                 # A pair across two shards needs to meet in only one of them.
                 yield pa.record_batch(routes).filter(leaf >= home)
 

@@ -35,7 +35,7 @@ _STOPS = [ord(mark) for mark in ".!?…"]
 _RESULT = "score double, toxic_sentences array<struct<start: int, end: int, score: double>>"
 _BAG = "array<struct<features: array<int>, n: int>>"
 
-# The log-odds from which a sentence's features raise it. A sentence with none scores 0, so length alone convicts nobody.
+# The log-odds from which features raise a sentence. One with none scores 0, so length alone convicts nobody.
 _BIAS = -12.0
 
 # In training, a toxic sentence causes its document's label with this probability only. Each one of a
@@ -88,7 +88,9 @@ def score(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -
     is null or has no word scores 0.
     """
     predict = per_text(docs.sparkSession, lambda texts: _verdicts(texts, model, threshold), _RESULT, _GROUP_CHARS)
-    return with_fields(docs, predict(valid_text_of())).withColumn("predicted", (F.col("score") >= threshold).cast("int"))
+    return with_fields(docs, predict(valid_text_of())).withColumn(
+        "predicted", (F.col("score") >= threshold).cast("int")
+    )
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
@@ -162,7 +164,9 @@ def _telling_features(sample: DataFrame, max_features: int) -> tuple[np.ndarray,
     def count_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for label in (0, 1):
-                for texts in bounded_groups(batch["text"].filter(batch["toxic"].to_numpy() == label).to_pylist(), 1 << 21):
+                for texts in bounded_groups(
+                    batch["text"].filter(batch["toxic"].to_numpy() == label).to_pylist(), 1 << 21
+                ):
                     words = Words(texts)
                     text_index = words.text_index()
                     for word, hashes in _features_of(words):

@@ -10,7 +10,9 @@ from tests.support import frame
 DOCUMENTS = "doc_id bigint, text string, lang string"
 
 # Names that the operators use for results or while they work.
-CLASHING_NAMES = ("key", "record", "runs", "found", "score", "count", "n", "row", "group", "hash", "item", "data", "Kept")
+CLASHING_NAMES = (
+    "key", "record", "runs", "found", "score", "count", "n", "row", "group", "hash", "item", "data", "Kept"
+)
 
 
 def prose(seed: object, n_words: int, letters: str = "abcdefghiklmnoprstu", n_distinct: int = 5_000) -> str:

@@ -65,17 +65,32 @@ def test_perplexities_equal_the_formulas(session, order):
         assert sum(plain.probability((*context, word)) for word in [*plain.vocabulary, b"new"]) == pytest.approx(1)
 
     rows = [(seed, zipf_text(seed, 50), "en") for seed in range(55, 70)]
-    rows += [(1, None, None), (2, "", "en"), (3, " \n", "en"), (None, " w1\tw1 é\n", "fr"), rows[0], (4, "w1 w2 " * 200_000, "en")]
+    rows += [
+        (1, None, None),
+        (2, "", "en"),
+        (3, " \n", "en"),
+        (None, " w1\tw1 é\n", "fr"),
+        rows[0],
+        (4, "w1 w2 " * 200_000, "en"),
+    ]
     model = perplexity.train(with_clashing_columns(documents(session, list(enumerate(TRUSTED)))), order)
     scored = perplexity.score(with_clashing_columns(documents(session, rows)), model, passes=order - 1)
-    expected = [(doc_id, lang, len((text or "").encode().split()), plain.perplexity(text)) for doc_id, text, lang in rows]
+    expected = [
+        (doc_id, lang, len((text or "").encode().split()), plain.perplexity(text)) for doc_id, text, lang in rows
+    ]
     for got, wanted in zip(ordered(tuples(scored)), ordered(expected), strict=True):
         assert got == (*wanted[:3], wanted[3] and pytest.approx(wanted[3], rel=1e-5))
 
 
 def test_each_language_has_its_own_threshold_and_ties_stay_together(session):
-    rows = [("en", 10.0 * rank) for rank in range(1, 11)] + [("de", 1000.0)] * 4 + [(None, 5.0), (None, 7.0), ("en", None), ("xx", None)]
-    judged = perplexity.keep_likeliest(with_clashing_columns(frame(session, "lang string, perplexity double", rows)), quantile=0.5)
+    rows = (
+        [("en", 10.0 * rank) for rank in range(1, 11)]
+        + [("de", 1000.0)] * 4
+        + [(None, 5.0), (None, 7.0), ("en", None), ("xx", None)]
+    )
+    judged = perplexity.keep_likeliest(
+        with_clashing_columns(frame(session, "lang string, perplexity double", rows)), quantile=0.5
+    )
     kept = [(lang, value) for lang, value, is_kept in tuples(judged, "lang", "perplexity", "kept") if is_kept]
     assert ordered(kept) == ordered([*rows[:5], *rows[10:15]])
     thresholds = dict(tuples(judged, "lang", "threshold"))

@@ -55,7 +55,11 @@ def test_close_pairs_are_exact_across_many_shards(session, max_bits):
     points = clustered_points(max_bits)
     signed = np.array(points, np.uint64).view(np.int64).tolist()
     table = frame(session, "fingerprint bigint", [(value,) for value in [*signed, *signed[:9], None]])
-    expected = [(a, b, bits) for a, b in combinations(sorted(signed), 2) if (bits := ((a ^ b) & ALL_BITS).bit_count()) <= max_bits]
+    expected = [
+        (a, b, bits)
+        for a, b in combinations(sorted(signed), 2)
+        if (bits := ((a ^ b) & ALL_BITS).bit_count()) <= max_bits
+    ]
     assert sorted(tuples(simhash.close_pairs(table, max_bits, shard_size=70))) == expected
 
 
@@ -80,7 +84,9 @@ def test_one_row_of_each_group_stays(session):
     docs = with_clashing_columns(documents(session, corpus()))
     kept = simhash.drop_near_duplicates(docs)
     assert kept.columns == docs.columns
-    assert ordered(tuples(kept, "doc_id", "text", "key")) == ordered([(*group[0][:2], "mine") for group in plain_groups(corpus())])
+    assert ordered(tuples(kept, "doc_id", "text", "key")) == ordered(
+        [(*group[0][:2], "mine") for group in plain_groups(corpus())]
+    )
 
 
 def test_an_empty_table_has_no_groups(session):
