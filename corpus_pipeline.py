@@ -34,8 +34,7 @@ def pseudonymize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Add the token ids, with digests of them and of the bytes they decode to."""
-    vocabulary = read_vocabulary()
-    return byte_bpe.with_digests(byte_bpe.encode(docs, vocabulary), vocabulary)
+    return byte_bpe.round_trip(docs, read_vocabulary())
 
 
 STAGES = [

@@ -4,9 +4,9 @@ from __future__ import annotations
 
 import base64
 import hashlib
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass, field
-from functools import lru_cache
+from functools import cached_property, lru_cache
 from itertools import pairwise
 from pathlib import Path
 
@@ -14,14 +14,15 @@ import numpy as np
 import pyarrow as pa
 import regex
 import tiktoken
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.llm.runtime import per_text, prepare_workers, valid_text_of
+from orderloom.llm.runtime import per_text, prepare_workers, valid_text_of, with_fields
 
 # The pattern that the rank files were made with. Merges never cross one of its matches.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 MAX_RANK_FILE_BYTES = 64 << 20
+PIECE_CHARS = 16_384
 
 # A match always ends where white space follows anything else, or punctuation follows a letter or digit.
 # Only white space looks ahead and nothing looks behind, so neither side of such a cut matches differently.
@@ -42,10 +43,10 @@ class Vocabulary:
         if Path(path).stat().st_size > MAX_RANK_FILE_BYTES:
             raise ValueError(f"{path} is larger than a rank file may be ({MAX_RANK_FILE_BYTES} bytes)")
         rank_lines = Path(path).read_bytes()
-        return cls(hashlib.sha256(rank_lines).hexdigest(), rank_lines)
+        return cls(_sha256(rank_lines), rank_lines)
 
 
-def encode(docs: DataFrame, vocabulary: Vocabulary, piece_chars: int = 16_384) -> DataFrame:
+def encode(docs: DataFrame, vocabulary: Vocabulary, piece_chars: int = PIECE_CHARS) -> DataFrame:
     """Add ``token_ids`` and ``n_tokens``, without a shuffle.
 
     A null or empty text has no tokens, and the spelling of a special token is ordinary text. A long
@@ -67,19 +68,33 @@ def decode(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     They are bytes because a slice of ids may end inside a character. A null list gives no bytes, and
     an id outside the vocabulary is an error.
     """
-    return rows.withColumn("decoded", _decoder(rows.sparkSession, vocabulary)("token_ids"))
+    prepare_workers(rows.sparkSession)
+    shared = rows.sparkSession.sparkContext.broadcast(vocabulary)
 
+    def to_bytes(id_lists: pa.Array) -> pa.Array:
+        codec, ids = _codec(shared.value), id_lists.flatten().to_numpy()
+        ends = np.cumsum(id_lists.value_lengths().fill_null(0).to_numpy())
+        return pa.array([codec.decode(ids[start:end]) for start, end in pairwise([0, *ends.tolist()])], pa.binary())
+
+    return rows.withColumn("decoded", F.arrow_udf(to_bytes, "binary")("token_ids"))
+
+
+def round_trip(docs: DataFrame, vocabulary: Vocabulary, piece_chars: int = PIECE_CHARS) -> DataFrame:
+    """:func:`encode` and :func:`decode` in one worker, which also adds two SHA-256 digests as proof.
 
-def pack(rows: DataFrame) -> DataFrame:
-    """Add ``packed_ids``: ``token_ids`` as little-endian unsigned 32-bit integers, as data loaders map them."""
-    return rows.withColumn("packed_ids", _packer(rows.sparkSession)("token_ids"))
+    ``ids_sha256`` is of the ids as little-endian unsigned 32-bit integers, as data loaders store them.
+    ``decoded_sha256`` is of the bytes that the ids decode to, and so equals the digest of the text.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
 
+    def there_and_back(texts: list[str]) -> Iterator[tuple]:
+        codec = _codec(shared.value)
+        for text in texts:
+            ids = codec.encode(text, piece_chars)
+            yield ids, len(ids), _sha256(ids.astype("<u4").tobytes()), _sha256(codec.decode(ids))
 
-def with_digests(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """Add the SHA-256 of the packed ids and of the decoded bytes, by which a copy or a round trip can be checked."""
-    spark = rows.sparkSession
-    packed, decoded = _packer(spark)("token_ids"), _decoder(spark, vocabulary)("token_ids")
-    return rows.withColumns({"ids_sha256": F.sha2(packed, 256), "decoded_sha256": F.sha2(decoded, 256)})
+    fields = "token_ids array<int>, n_tokens bigint, ids_sha256 string, decoded_sha256 string"
+    return with_fields(docs, per_text(docs.sparkSession, there_and_back, fields)(valid_text_of()))
 
 
 def safe_pieces(text: str, piece_chars: int) -> Iterator[str]:
@@ -91,32 +106,22 @@ def safe_pieces(text: str, piece_chars: int) -> Iterator[str]:
     yield text[start:]
 
 
-def _decoder(spark: SparkSession, vocabulary: Vocabulary) -> Callable[[str], Column]:
-    shared = spark.sparkContext.broadcast(vocabulary)
-    return _per_id_list(spark, lambda ids: _codec(shared.value).decode(ids))
-
-
-def _packer(spark: SparkSession) -> Callable[[str], Column]:
-    return _per_id_list(spark, lambda ids: ids.astype("<u4").tobytes())
-
-
-def _per_id_list(spark: SparkSession, to_bytes: Callable[[np.ndarray], bytes]) -> Callable[[str], Column]:
-    prepare_workers(spark)
-
-    def over_lists(id_lists: pa.Array) -> pa.Array:
-        ids = id_lists.flatten().to_numpy()
-        ends = np.cumsum(id_lists.value_lengths().fill_null(0).to_numpy())
-        return pa.array([to_bytes(ids[start:end]) for start, end in pairwise([0, *ends.tolist()])], pa.binary())
-
-    return F.arrow_udf(over_lists, "binary")
+def _sha256(data: bytes) -> str:
+    return hashlib.sha256(data).hexdigest()
 
 
 class _Codec:
     def __init__(self, vocabulary: Vocabulary) -> None:
         lines = (line.split() for line in vocabulary.rank_lines.splitlines() if line.strip())
-        ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
-        self._splitting = tiktoken.Encoding("split", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
-        self._whole = tiktoken.Encoding("whole", pat_str=r"(?s).+", mergeable_ranks=ranks, special_tokens={})
+        self._ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
+        self._splitting = self._encoding(SPLIT_PATTERN)
+
+    @cached_property
+    def _whole(self) -> tiktoken.Encoding:
+        return self._encoding(r"(?s).+")
+
+    def _encoding(self, pattern: str) -> tiktoken.Encoding:
+        return tiktoken.Encoding("local", pat_str=pattern, mergeable_ranks=self._ranks, special_tokens={})
 
     def encode(self, text: str, piece_chars: int) -> np.ndarray:
         parts = [ids for piece in safe_pieces(text, piece_chars) for ids in self._encode_piece(piece, piece_chars)]

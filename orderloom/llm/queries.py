@@ -79,9 +79,8 @@ def score_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def round_trip_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's number of tokens, with digests of its ids and of the bytes they decode to."""
-    vocabulary = read_vocabulary()
-    encoded = byte_bpe.encode(read_table(spark, data_dir, "documents"), vocabulary)
-    return byte_bpe.with_digests(encoded, vocabulary).select("doc_id", "n_tokens", "ids_sha256", "decoded_sha256")
+    encoded = byte_bpe.round_trip(read_table(spark, data_dir, "documents"), read_vocabulary())
+    return encoded.select("doc_id", "n_tokens", "ids_sha256", "decoded_sha256")
 
 
 def judge_by_rules(spark: SparkSession, data_dir: str) -> DataFrame:
