@@ -113,7 +113,8 @@ def bytes_of(column: str = "text") -> Column:
 
 def document_key() -> Column:
     """A join key that is never null and tells apart rows that share a ``doc_id`` but not their text."""
-    return F.struct(F.col("doc_id").cast("bigint").alias("id"), F.xxhash64(text_of()).alias("digest"))
+    # With the type that it has once stored, joins on it need no cast and can reuse a partitioning.
+    return F.struct("doc_id", F.xxhash64(text_of())).cast("struct<id: bigint, digest: bigint>")
 
 
 def spare_name(rows: DataFrame, name: str) -> str:
