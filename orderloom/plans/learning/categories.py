@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from orderloom.functions.amounts import total_or_zero
 from orderloom.functions.votes import most_frequent
-from orderloom.operators import HotKeys, hot_keys, lookup
+from orderloom.operators import HotKeys, connected_components, hot_keys, lookup
 from orderloom.plans.billing.links import with_order
 from orderloom.plans.learning.features import item
 from orderloom.sources.scratch import intermediates, stage
@@ -20,6 +20,8 @@ GENERAL, UNDESCRIBED = "(general)", "(undescribed)"
 # A description that fewer suppliers use is a note or a one-off. It may join a category but cannot found or name one.
 MIN_SELLERS = 3
 
+_FACTION_SHARE = 0.15
+
 
 def item_purchases(order_lines: DataFrame, orders: DataFrame) -> DataFrame:
     """Lines and spend per ``item`` and ``supplier_id``; lines without an order have a null supplier."""
@@ -69,26 +71,40 @@ def discover_spend_categories(order_lines: DataFrame, orders: DataFrame, min_sel
 
 
 def _supplier_trades(offers: DataFrame, hot_items: HotKeys, hot_suppliers: HotKeys) -> DataFrame:
-    """Each supplier's ``trade``: at first its most telling item, then the trade of its items while trades still merge.
+    """Each supplier's ``trade``: at first its most telling item, then what its items vote for, until no trade dies out.
 
     An item votes by the square of its purity, so what all trades sell links none of them.
     """
-
-    def elected(votes: DataFrame) -> DataFrame:
-        tally = votes.groupBy("supplier_id", "trade").agg(F.sum(F.col("vote").cast("decimal(28,9)")).alias("votes"))
-        return stage(
-            tally.groupBy("supplier_id").agg(most_frequent("trade", "votes", among=F.lit(True)).alias("trade"))
-        )
-
-    trades = elected(offers.withColumns({"trade": F.col("item"), "vote": F.col("n_lines") / F.sqrt("n_sellers")}))
+    tally = offers.select(
+        "supplier_id", F.col("item").alias("trade"), (F.col("n_lines") / F.sqrt("n_sellers")).alias("votes")
+    )
     n_before = None
-    while (n_trades := trades.select("trade").distinct().count()) != n_before:
-        items = _item_trades(offers, trades, hot_suppliers)
-        votes = items.select(
-            "item", "trade", (F.col("purity") ** 2 * F.log1p(F.col("n_sellers") * F.col("purity"))).alias("vote")
-        )
-        trades, n_before = elected(lookup(offers, votes, "item", "inner", hot_items)), n_trades
-    return trades
+    while (n_trades := _elected(tally).select("trade").distinct().count()) != n_before:
+        vote = F.col("purity") ** 2 * F.log1p(F.col("n_sellers") * F.col("purity"))
+        items = _item_trades(offers, _elected(tally), hot_suppliers)
+        # As decimals, the votes add up alike in any order.
+        ballots = items.select("item", "trade", vote.cast("decimal(18,9)").alias("vote"))
+        cast = lookup(offers, ballots, "item", "inner", hot_items).groupBy("supplier_id", "trade")
+        tally, n_before = stage(cast.agg(F.sum("vote").alias("votes"))), n_trades
+    return _with_factions_joined(tally, hot_suppliers)
+
+
+def _elected(tally: DataFrame) -> DataFrame:
+    return tally.groupBy("supplier_id").agg(most_frequent("trade", "votes", among=F.lit(True)).alias("trade"))
+
+
+def _with_factions_joined(tally: DataFrame, hot_suppliers: HotKeys) -> DataFrame:
+    """Voting can settle with one trade in two factions. Those still give each other many votes, and are joined."""
+    trades = stage(_elected(tally))
+    own = trades.withColumnRenamed("trade", "a")
+    between = (
+        lookup(tally, own, "supplier_id", hot=hot_suppliers).groupBy("a", "trade").agg(F.sum("votes").alias("votes"))
+    )
+    foreign = F.col("trade") != F.col("a")
+    is_faction = F.max(F.when(foreign, F.col("votes"))) >= F.sum("votes") * _FACTION_SHARE
+    rivals = between.groupBy("a").agg(F.when(is_faction, most_frequent("trade", "votes", among=foreign)).alias("b"))
+    joined = lookup(trades, connected_components(rivals).withColumnRenamed("node", "trade"), "trade")
+    return joined.select("supplier_id", F.coalesce("component", "trade").alias("trade"))
 
 
 def _item_trades(offers: DataFrame, trades: DataFrame, hot_suppliers: HotKeys) -> DataFrame:
