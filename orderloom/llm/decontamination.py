@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.llm.expressions import let
-from orderloom.llm.runtime import configure, document_key, join_by_size, spare_name, text_of
+from orderloom.llm.runtime import document_key, join_by_size, spare_name, text_of
 from orderloom.operators import lookup
 from orderloom.sources.scratch import intermediates, stage
 
@@ -106,7 +106,6 @@ def _matches(docs: DataFrame, benchmark: DataFrame, shingle_words: int, threshol
     """The verified pairs by document ``key``, staged."""
     if shingle_words < 1 or not 0 < threshold <= 1:
         raise ValueError("a shingle needs at least one word, and the threshold must be above 0 and at most 1")
-    configure(docs.sparkSession)
     texts = docs.select(document_key().alias("key"), text_of().alias("text"))
     with intermediates() as scope:
         items = stage(_sketched_items(benchmark, shingle_words, threshold, max(min_words, 1)))

@@ -17,7 +17,7 @@ from orderloom.llm.arrays import offsets_of
 from orderloom.llm.main_text import lstm
 from orderloom.llm.main_text.leaves import Leaf, features, read_leaves
 from orderloom.llm.main_text.lessons import lessons
-from orderloom.llm.runtime import per_text, valid_text_of
+from orderloom.llm.runtime import lowest_hashes, per_text, valid_text_of
 
 _LEAVES_AT_ONCE = 2_048
 
@@ -33,8 +33,8 @@ def train(
     others = [name for name in ("page_id", "url") if name in pages.columns]
     usable = pages.where(F.octet_length("html").between(1, max_sample_bytes))
     # Ranking by the ids too keeps one much-copied page from filling the sample.
-    lowest = usable.orderBy(F.xxhash64("html", *others)).limit(sample_pages).select(valid_text_of("html")).distinct()
-    return fit(sorted(html for (html,) in lowest.collect()), n_layouts)
+    lowest = lowest_hashes(usable, F.xxhash64("html", *others), sample_pages).select(valid_text_of("html"))
+    return fit(sorted({html for (html,) in lowest.collect()}), n_layouts)
 
 
 def extract(pages: DataFrame, model: lstm.BiLstm) -> DataFrame:

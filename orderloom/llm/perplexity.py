@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from orderloom.llm.arrays import runs, scrambled, segment_sums
-from orderloom.llm.runtime import prepare_workers, spare_name, valid_text_of
+from orderloom.llm.runtime import prepare_workers, short_lived_shuffles, spare_name, valid_text_of
 from orderloom.operators import lookup, union_of
 from orderloom.session import shuffle_partitions
 from orderloom.sources.scratch import intermediates, stage
@@ -71,7 +71,7 @@ def train(trusted: DataFrame, order: int = ORDER) -> NgramModel:
     prepare_workers(spark)
     words = [f"w{place}" for place in range(order)]
     tables, n_entries = [], 0
-    with intermediates() as scope:
+    with intermediates() as scope, short_lived_shuffles(spark):
         grams = _count_ngrams(trusted, words)
         while words:
             grams = stage(grams)
@@ -100,7 +100,7 @@ def score(docs: DataFrame, model: NgramModel, carry: Sequence[str] = ("doc_id",
     part_number = F.pmod(F.xxhash64("row"), passes)
     parts = []
     for number in range(passes):
-        with intermediates() as scope:
+        with intermediates() as scope, short_lived_shuffles(docs.sparkSession):
             blocks = stage(_blocks(rows.where(part_number == number)))
             parts.append(
                 scope.result(_perplexities(blocks, _look_up(blocks, model), model.order, model.n_words, model.n_shards))

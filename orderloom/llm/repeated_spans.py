@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.llm.arrays import offsets_of, run_starts, scrambled
-from orderloom.llm.runtime import bytes_of, document_key, prepare_workers, spare_name, with_fields
+from orderloom.llm.runtime import bytes_of, document_key, prepare_workers, short_lived_shuffles, spare_name, with_fields
 from orderloom.llm.suffix_array import permuted_lcp, suffix_array
 from orderloom.operators import lookup
 from orderloom.sources.scratch import intermediates, stage
@@ -54,7 +54,8 @@ def remove_repeated_spans(
         raise ValueError(f"min_bytes must be at least {_WORD}, and crowded_from at least 2")
     prepare_workers(docs.sparkSession)
     texts = docs.select(document_key().alias("key"), bytes_of().alias("data"))
-    found = _repeated_windows(texts, min_bytes, _anchor_lengths(min_bytes), shard_bytes, crowded_from)
+    with short_lived_shuffles(docs.sparkSession):
+        found = _repeated_windows(texts, min_bytes, _anchor_lengths(min_bytes), shard_bytes, crowded_from)
 
     def cut(data: pa.Array, window_runs: pa.Array) -> pa.Array:
         results = [_cut(*row, min_bytes) for row in zip(data.to_pylist(), window_runs.to_pylist(), strict=True)]

@@ -5,8 +5,10 @@ from __future__ import annotations
 import io
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sized
+from contextlib import contextmanager
 from pathlib import Path
 from typing import TypeVar
+from uuid import uuid4
 from weakref import WeakSet
 
 import pyarrow as pa
@@ -22,13 +24,11 @@ from orderloom.sources.scratch import scratch_folder
 
 Item = TypeVar("Item", bound=Sized)
 
-# Applied only where the session has no value of its own. No result depends on them.
-SESSION_DEFAULTS = {
-    # Texts vary a thousandfold in length, so batches are bounded by bytes rather than rows.
-    "spark.sql.execution.arrow.maxBytesPerBatch": str(8 << 20),
-    # Nothing reads the shuffles behind a staged table again.
-    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
-}
+# Texts vary a thousandfold in length, so batches are bounded by bytes, unless the session has a bound of its own.
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = 8 << 20
+
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 # A table of up to this many 8-byte values (32 MB) may be copied to every executor.
 BROADCAST_VALUES_SETTING = "orderloom.llm.maxBroadcastValues"
@@ -38,23 +38,27 @@ _PACKAGE = Path(__file__).resolve().parents[1]
 _supplied: WeakSet[SparkContext] = WeakSet()
 
 
-def configure(spark: SparkSession) -> None:
-    """Fill in the ``SESSION_DEFAULTS``."""
-    for name, value in SESSION_DEFAULTS.items():
-        if spark.conf.get(name, None) is None:
-            spark.conf.set(name, value)
+@contextmanager
+def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark drop a query's shuffle files as soon as it ends. For steps that stage all they compute."""
+    before = spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, before)
 
 
 def prepare_workers(spark: SparkSession) -> None:
-    """Configure the session and send this library to its executors, once per application."""
-    configure(spark)
+    """Bound the session's Arrow batches, and send this library to the executors once per application."""
+    spark.conf.set(_BATCH_BYTES_SETTING, spark.conf.get(_BATCH_BYTES_SETTING, str(_BATCH_BYTES)))
     if spark.sparkContext in _supplied:
         return
     archive = io.BytesIO()
     with zipfile.ZipFile(archive, "w") as zipped:
         for source in sorted(_PACKAGE.rglob("*.py")):
             zipped.writestr(source.relative_to(_PACKAGE.parent).as_posix(), source.read_bytes())
-    system, location = files.resolve(spark, f"{scratch_folder(spark, 'code')}/{_PACKAGE.name}-sources.zip")
+    system, location = files.resolve(spark, f"{scratch_folder(spark, 'code')}/{_PACKAGE.name}-{uuid4().hex}.zip")
     stream = system.create(location, False)
     try:
         stream.write(archive.getvalue())
@@ -134,6 +138,15 @@ def with_fields(rows: DataFrame, record: Column) -> DataFrame:
     ).drop(name)
 
 
+def lowest_hashes(rows: DataFrame, hashed: Column, n: int) -> DataFrame:
+    """A repeatable sample of at most ``n`` rows: those with the lowest values of the 64-bit hash ``hashed``.
+
+    A filter goes first, or else each of a million tasks would send its own lowest ``n`` to one place.
+    """
+    share = (2 * n + 100) / max(rows.count(), 1)
+    return rows.where(hashed / 2.0**64 + 0.5 <= share).orderBy(hashed).limit(n)
+
+
 def join_by_size(rows: DataFrame, table: DataFrame, on: str, n_values: int, how: str = "inner") -> DataFrame:
     """Join a ``table`` counted to hold ``n_values`` numbers: broadcast if it is within the bound, else salted."""
     bound = int(rows.sparkSession.conf.get(BROADCAST_VALUES_SETTING, str(DEFAULT_BROADCAST_VALUES)))

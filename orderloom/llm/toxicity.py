@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.llm.arrays import run_starts, runs, segment_sums
-from orderloom.llm.runtime import bounded_groups, per_text, prepare_workers, valid_text_of, with_fields
+from orderloom.llm.runtime import bounded_groups, lowest_hashes, per_text, prepare_workers, valid_text_of, with_fields
 from orderloom.llm.words import Words
 from orderloom.operators import union_of
 from orderloom.sources.scratch import intermediates, stage
@@ -149,11 +149,10 @@ def _verdicts(texts: list[str], model: ToxicityModel, threshold: float) -> Itera
 
 
 def _labelled_sample(docs: DataFrame, labels: DataFrame, max_per_class: int) -> DataFrame:
-    per_id = labels.where(F.isnotnull("doc_id")).groupBy("doc_id").agg(F.max(F.col("toxic").cast("int")).alias("toxic"))
-    chosen = union_of(
-        per_id.where(F.col("toxic") == label).orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_per_class)
-        for label in (0, 1)
-    )
+    label = F.max(F.col("toxic").cast("int")).alias("toxic")
+    per_id = stage(labels.where(F.isnotnull("doc_id")).groupBy("doc_id").agg(label))
+    classes = (per_id.where(F.col("toxic") == value) for value in (0, 1))
+    chosen = union_of(lowest_hashes(members, F.xxhash64("doc_id"), max_per_class) for members in classes)
     labelled = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
     return labelled.groupBy(valid_text_of().alias("text")).agg(F.max("toxic").alias("toxic"))
 
