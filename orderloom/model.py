@@ -46,7 +46,7 @@ FEED_SCHEMA = f"src_row bigint, {FEED_TEXT_SCHEMA}"
 UPDATE_SCHEMA = f"update_id bigint, changed_at timestamp, received_at timestamp, {FEED_TEXT_SCHEMA}"
 EXTRACT_SCHEMA = "line_no bigint, file_name string, line_text string"
 
-# Of two updates to one row, the one keyed later wins, whichever arrived first.
+# Of two updates to one row, the one keyed later wins, whichever arrived first or in an earlier batch.
 VERSION = ("changed_at", "update_id")
 
 # Declared column widths: characters for text, digits for amounts.
