@@ -23,7 +23,7 @@ _LEAVES_AT_ONCE = 2_048
 
 
 def train(
-    pages: DataFrame, sample_pages: int = 200, max_sample_bytes: int = 100_000, n_layouts: int = 800
+    pages: DataFrame, sample_pages: int = 200, max_sample_bytes: int = 100_000, n_layouts: int = 1_500
 ) -> lstm.BiLstm:
     """Fit the labeller to a bounded sample of the ``html`` of ``pages`` and to ``n_layouts`` rearrangements of it.
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 import random
 import string
 from collections.abc import Iterator, Sequence
+from functools import partial
 from html import escape
 
 from orderloom.llm.main_text.leaves import BIT, REGIONS, Leaf, read_leaves
@@ -20,7 +21,7 @@ Lesson = tuple[list[Leaf], list[bool]]
 _LEAVES_PER_END = 32
 
 # A private-use character, no part of any word, that marks the main text of a page made here.
-_MARK = ""
+_MARK = "\ue000"
 _FURNITURE = sum(BIT[region] for region in REGIONS if region != "story")
 
 # Stock phrases of the parts around an article.
@@ -65,19 +66,20 @@ def _gibberish(rng: random.Random) -> str:
 
 
 class _Layout:
-    """One random page."""
+    """One random page. Any part of it may go without a name that the reader knows."""
 
     def __init__(self, prose: Sequence[str], rng: random.Random) -> None:
         self.prose, self.rng = prose, rng
-        self.style = rng.choice(("semantic", "semantic", "named", "named", "bare"))
+        self.style = rng.choice(("semantic", "semantic", "named", "named", "bare", "bare"))
+        self.story_is_named = self.style != "bare" and self._chance(0.8)
 
     def page(self) -> str:
-        before = self._some("header", "notice", "menu", "menu", "form", "advert", "sidebar", chance=0.35)
-        beside = self._some("sharing", "advert", "comments", "sidebar", chance=0.3)
-        after = self._some("comments", "form", "sidebar", "notice", chance=0.2) + self._some("footer", chance=0.85)
-        middle = self._region("story", self._story()) + beside
+        before = self._around("header", "notice", "menu", "menu", "form", "advert", "sidebar", chance=0.35)
+        beside = self._around("sharing", "advert", "comments", "sidebar", chance=0.3)
+        after = self._around("comments", "form", "sidebar", "notice", chance=0.2) + self._around("footer", chance=0.85)
+        middle = self._region("story", self._story(), self.story_is_named) + beside
         if self._chance(0.4):
-            middle = self._region("story", middle)
+            middle = self._region("story", middle, self.style != "bare" and self._chance(0.7))
         body = before + middle + after
         for _ in range(self.rng.choice((0, 0, 1, 1, 2, 5))):
             misleading = self.rng.choice(("has-sidebar", "form", "top", "ad-free")) if self._chance(0.06) else ""
@@ -86,21 +88,18 @@ class _Layout:
 
     def _story(self) -> str:
         title = f"<h1>{_MARK}{self._words(2, 12)}</h1>" if self._chance(0.85) else ""
-        if self.style != "bare" and self._chance(0.2):
-            title = self._region("header", title + self._some("sharing", chance=0.4))
-        inserts = (
-            ("advert", "sidebar", "sharing", "form", "notice", "hidden", "menu")
-            if self.style != "bare"
-            else ("sharing",)
-        )
+        if self.story_is_named and self._chance(0.2):
+            title = self._region("header", title + self._inserted("sharing", chance=0.4), named=True)
+        inserts = ("advert", "sidebar", "sharing", "form", "notice", "hidden", "menu")
         opening, closing = self.rng.choice([("<p>", "</p>")] * 6 + [("<div>", "</div>"), ("", "<br><br>")])
         blocks = (
-            self._story_block(opening, closing) + self._some(*inserts, chance=0.02)
+            self._story_block(opening, closing) + self._inserted(*inserts, chance=0.02)
             for _ in range(self.rng.randint(1, 9))
         )
         body = "".join(f"<section>{block}</section>" if self._chance(0.04) else block for block in blocks)
-        ending = self._some("footer", "comments", chance=0.12) if self.style != "bare" else ""
-        return title + (self._region("story", body) if self._chance(0.25) else body) + ending
+        if self._chance(0.25):
+            body = self._region("story", body, self.story_is_named)
+        return title + body + self._inserted("footer", "comments", chance=0.12)
 
     def _story_block(self, opening: str, closing: str) -> str:
         def short() -> str:
@@ -121,81 +120,82 @@ class _Layout:
         )
         return (self.rng.choice(leads) if self._chance(0.25) else "") + opening + text + closing
 
-    def _furniture(self, region: str) -> str:
-        def label() -> str:
-            return self.rng.choice(_PHRASES[region]) if region in _PHRASES and self._chance(0.5) else self._words(1, 3)
-
-        def links() -> str:
-            anchors = [
-                f"<a>{self._words(3, 9) if region == 'sidebar' else label()}</a>" for _ in range(self.rng.randint(2, 5))
-            ]
-            return (
-                f"<ul><li>{'<li>'.join(anchors)}</ul>"
-                if self._chance(0.6)
-                else self.rng.choice((" ", " | ")).join(anchors)
-            )
-
-        def remark() -> str:
-            text = self._paragraph() if self.style != "bare" and self._chance(0.6) else self._words(4, 16)
-            return f"<p>{text}</p>" if self._chance(0.6) else text
-
-        def comment() -> str:
-            author = (
-                self.rng.choice(
-                    ("<b>{}</b>", "<span>{}</span>", "<div><a>{}</a></div>", "<cite>{}</cite>")
-                ).format(label())
-            )
-            unsigned = self.style != "bare" and self._chance(0.3)
-            body = self._region("story", remark()) if self._chance(0.3) else remark()
-            return f"<div>{'' if unsigned else author}{body}{maybe(f'<a>{label()}</a>')}</div>"
-
-        def maybe(part: str) -> str:
-            return part if self._chance(0.5) else ""
-
+    def _around(self, *regions: str, chance: float) -> str:
+        """Some of ``regions``, to stand outside the story."""
+        chosen = (region for region in regions if self._chance(chance))
+        return "".join(self._furniture(region, named=self.style != "bare" and self._chance(0.7)) for region in chosen)
+
+    def _inserted(self, *regions: str, chance: float) -> str:
+        """Some of ``regions``, to stand within the story. Without a name, only links can be told from it there."""
+        named = self.style != "bare"
+        chosen = (region for region in regions if (named or region in ("menu", "sharing")) and self._chance(chance))
+        return "".join(self._furniture(region, named) for region in chosen)
+
+    def _furniture(self, region: str, named: bool) -> str:
+        # Where either it or the story has a name, furniture may read just like the story.
+        apart = named or self.story_is_named
+        label, maybe = partial(self._label, region), self._maybe
+        links, remark = partial(self._links, region), partial(self._remark, apart)
         match region:
+            case _ if apart and self._chance(0.15):
+                content = remark() + maybe(remark())
             case "menu" | "sharing":
                 content = maybe(maybe(f"<span>{label()}</span>")) + links()
             case "header":
                 brand = self.rng.choice(("<a>{}</a>", "<h1>{}</h1>", "<h1><a>{}</a></h1>", "<div>{}</div>"))
-                content = (
-                    brand.format(label()) + maybe(remark()) + maybe(self.rng.choice((links(), self._furniture("menu"))))
-                )
+                menu = self.rng.choice((links(), self._furniture("menu", named)))
+                content = brand.format(label()) + maybe(remark()) + maybe(menu)
             case "footer":
-                content = (
-                    maybe(links())
-                    + maybe(remark())
-                    + self.rng.choice(("<p>© {}</p>", "© {}")).format(self._words(2, 14))
-                )
+                rights = self.rng.choice(("<p>© {}</p>", "© {}")).format(self._words(2, 14))
+                content = maybe(links()) + maybe(remark()) + (rights if self._chance(0.8) else links())
             case "sidebar":
-                content = (
-                    maybe(f"<h3>{label()}</h3>") + self.rng.choice((links(), links() + remark(), remark() + links()))
-                )
+                parts = (links(), links() + remark(), remark() + links())
+                content = maybe(f"<h3>{label()}</h3>") + self.rng.choice(parts)
             case "form":
                 content = maybe(remark()) + f"<label>{label()}</label><input><button>{label()}</button>"
             case "comments":
-                content = maybe(f"<h3>{label()}</h3>") + "".join(comment() for _ in range(self.rng.randint(1, 4)))
+                comments = (self._comment(apart) for _ in range(self.rng.randint(1, 4)))
+                content = maybe(f"<h3>{label()}</h3>") + "".join(comments)
             case _:
                 action = self.rng.choice(("<a>{}</a>", "<button>{}</button>")).format(label())
-                content = (
-                    maybe(f"<span>{label()}</span> ") + remark() + (action if self.style == "bare" else maybe(action))
-                )
-        if self.style != "bare" and self._chance(0.15):
-            content = remark() + maybe(remark())
-        return self._region(region, content)
-
-    def _region(self, region: str, content: str) -> str:
+                content = maybe(f"<span>{label()}</span> ") + remark() + (maybe(action) if apart else action)
+        return self._region(region, content, named)
+
+    def _comment(self, apart: bool) -> str:
+        signature = self.rng.choice(("<b>{}</b>", "<span>{}</span>", "<div><a>{}</a></div>", "<cite>{}</cite>"))
+        author = "" if apart and self._chance(0.3) else signature.format(self._words(1, 3))
+        body = self._remark(may_be_long=True)
+        if self._chance(0.3):
+            body = self._region("story", body, named=self.style != "bare" and bool(author))
+        return f"<div>{author}{body}{self._maybe('<a>' + self._label('comments') + '</a>')}</div>"
+
+    def _region(self, region: str, content: str, named: bool) -> str:
         tags, words = (choices.split() for choices in REGIONS[region])
-        if self.style == "semantic" and tags and self._chance(0.85):
+        if named and self.style == "semantic" and tags and self._chance(0.85):
             tag = self.rng.choice(tags[:2] if region == "story" else tags[:1])
             return f"<{tag}>{content}</{tag}>"
-        name = "" if self.style == "bare" or (region == "story" and self._chance(0.2)) else self.rng.choice(words)
-        if self._chance(0.06):
+        name = self.rng.choice(words) if named else ""
+        if self._chance(0.08):
             return f'<table><tr><td class="{name}">{content}</td></tr></table>'
         tag = "section" if self._chance(0.15) else "div"
         return f'<{tag} class="{name}">{content}</{tag}>'
 
-    def _some(self, *regions: str, chance: float) -> str:
-        return "".join(self._furniture(region) for region in regions if self._chance(chance))
+    def _links(self, region: str) -> str:
+        count = self.rng.randint(2, 5)
+        anchors = [f"<a>{self._words(3, 9) if region == 'sidebar' else self._label(region)}</a>" for _ in range(count)]
+        if self._chance(0.6):
+            return f"<ul><li>{'<li>'.join(anchors)}</ul>"
+        return self.rng.choice((" ", " | ")).join(anchors)
+
+    def _label(self, region: str) -> str:
+        return self.rng.choice(_PHRASES[region]) if region in _PHRASES and self._chance(0.4) else self._words(1, 3)
+
+    def _remark(self, may_be_long: bool) -> str:
+        text = self._paragraph() if may_be_long and self._chance(0.6) else self._words(4, 16)
+        return f"<p>{text}</p>" if self._chance(0.6) else text
+
+    def _maybe(self, part: str) -> str:
+        return part if self._chance(0.5) else ""
 
     def _paragraph(self) -> str:
         return escape(" ".join(self.rng.choice(self.prose).replace(_MARK, "_").rsplit(maxsplit=80)[-80:]))

@@ -108,7 +108,7 @@ class BiLstm(NamedTuple):
 def fit(
     examples: Sequence[tuple[np.ndarray, np.ndarray]],
     width: int = 24,
-    steps: int = 300,
+    steps: int = 450,
     batch_size: int = 16,
     learning_rate: float = 0.02,
     seed: int = 0,

@@ -31,6 +31,9 @@ LAYOUTS = {
     "bare": f"""
         <div class="x1">{MENU}</div><div class="x2">{STORY}</div>
         <div class="x3"><h3>More</h3>{MENU}</div><div>&copy; Daily</div>""",
+    "unknown names": f"""
+        <div class="k1"><p>{OTHER}</p></div><article>{STORY}</article>
+        <div class="k2"><div><p>{OTHER}</p></div><div><p>{OTHER}</p></div></div>""",
     "table": f"<table><tr><td>{MENU}<td>{STORY}</table><div>&copy; 2020 Daily</div>",
 }
 
