@@ -6,6 +6,7 @@ import io
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sized
 from contextlib import contextmanager
+from itertools import groupby
 from pathlib import Path
 from typing import TypeVar
 from uuid import uuid4
@@ -18,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
+from orderloom.llm.arrays import runs
 from orderloom.operators import lookup
 from orderloom.sources import files
 from orderloom.sources.scratch import scratch_folder
@@ -81,6 +83,12 @@ def bounded_groups(items: Iterable[Item], limit: int) -> Iterator[list[Item]]:
         yield group
 
 
+def grouped_by(key: str, batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, Iterator[pa.RecordBatch]]]:
+    """Each value of the integer column that ``batches`` are sorted by, with its rows as a stream of slices."""
+    slices = (batch[start:end] for batch in batches for start, end in runs(batch[key].to_numpy()))
+    return groupby(slices, key=lambda rows: rows[key][0].as_py())
+
+
 def per_text(
     spark: SparkSession, function: Callable[[list], Iterable], returns: str, group_size: int = 1 << 20
 ) -> Callable[[Column], Column]:

@@ -12,7 +12,7 @@ tree over all 64 bits would have it cross more than half.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from itertools import groupby, pairwise
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -20,8 +20,8 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.llm.arrays import ranges, runs
-from orderloom.llm.runtime import bytes_of, document_key, per_text, prepare_workers, spare_name
+from orderloom.llm.arrays import ranges
+from orderloom.llm.runtime import bytes_of, document_key, grouped_by, per_text, prepare_workers, spare_name
 from orderloom.llm.vantage_tree import ALL_BITS, Field, VantageTree
 from orderloom.operators import connected_components, lookup
 from orderloom.session import shuffle_partitions
@@ -154,8 +154,7 @@ def _search(distinct: DataFrame, max_bits: int, shard_size: int, reduce_pairs: C
                 yield pa.record_batch(routes).filter(leaf >= home)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces = (batch[start:end] for batch in batches for start, end in runs(batch["shard"].to_numpy()))
-        for shard, rows in groupby(pieces, key=lambda piece: piece["shard"][0].as_py()):
+        for shard, rows in grouped_by("shard", batches):
             for pairs in reduce_pairs(_search_shard(rows, fields[shard % len(fields)])):
                 yield pa.record_batch(list(pairs.view(np.int64)), ["a", "b"])
 
