@@ -12,9 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from orderloom.catalog import QUERIES
 from orderloom.model import ORDERS, REF_WIDTH, LoadStamp
+from orderloom.plans.billing import payments
 from orderloom.plans.billing.orders import with_action
 from orderloom.plans.feed.jobs import stage_extract
 from orderloom.plans.integrity import jobs as integrity
+from orderloom.plans.integrity.archive import archive_settled_orders
 from orderloom.plans.integrity.checks import count_violations
 from orderloom.plans.merge.jobs import migrate_incrementally
 from orderloom.plans.migration import jobs as migration
@@ -42,6 +44,7 @@ _ARGUMENTS = {
     "updates": {"help": "Parquet file or folder with the updates"},
     "tables": {"help": "folder in which the four tables are published"},
     "output": {"help": "folder in which the result is published"},
+    "archive": {"help": "folder in which the archived orders are published"},
     "data_dir": {"help": "data folder, laid out as the README describes"},
     "order_ref": {"help": "the order's reference"},
     "query": {"choices": sorted(QUERIES), "metavar": "query", "help": "one of: %(choices)s"},
@@ -56,6 +59,7 @@ _ARGUMENTS = {
     "-n": {"type": int, "required": True, "help": "which highest order to report"},
     "--from": {"type": date.fromisoformat, "required": True, "dest": "date_from", "help": "first day, as YYYY-MM-DD"},
     "--to": {"type": date.fromisoformat, "required": True, "dest": "date_to", "help": "last day, as YYYY-MM-DD"},
+    "--before": {"type": date.fromisoformat, "required": True, "help": "first order date to keep, as YYYY-MM-DD"},
     "--legacy-phones": {"action": "store_true", "help": "spell 8-digit numbers as older reports did"},
     "--every": {"help": "keep running with a batch every interval, like '5 minutes'; default: catch up and stop"},
     "--keep": {"type": int, "default": 2, "help": "versions of each dataset to keep; default: %(default)s"},
@@ -94,6 +98,8 @@ def _parser() -> argparse.ArgumentParser:
     command("adopt", _adopt, "data_dir", "tables")
     command("refresh", _refresh, "data_dir", "tables", *_LOADING)
     command("clear", _clear, "tables")
+    command("archive", _archive, "tables", "archive", "--before", "--ref-width")
+    command("payment-run", _payment_run, "tables", "output", "--ref-width")
     command("order", _order, "tables", "order_ref", "--ref-width")
     command("check", _check, "tables", "--ref-width")
     command("summary", _summary, "tables", "output", "--ref-width")
@@ -150,6 +156,19 @@ def _clear(spark: SparkSession, args: argparse.Namespace) -> None:
     integrity.clear_tables(spark, args.tables)
 
 
+def _archive(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Move settled orders with their lines and invoices to an archive."""
+    blocked = archive_settled_orders(spark, args.tables, args.archive, args.before, args.ref_width)
+    integrity.table_totals(Store(spark, args.archive).tables()).show()
+    print(f"{blocked.count()} settled orders stay because they share invoices with unsettled ones")
+
+
+def _payment_run(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Propose which pending invoices to pay, and list those that are blocked."""
+    proposal = payments.propose_payment_run(Store(spark, args.tables).tables(), args.output, args.ref_width)
+    print(*map(proposal.path, (payments.TOTALS, payments.ITEMS, payments.BLOCKED)), sep="\n")
+
+
 def _order(spark: SparkSession, args: argparse.Namespace) -> None:
     """Show one order with its invoices and the action to take."""
     tables = Store(spark, args.tables).tables()

@@ -67,3 +67,12 @@ def test_stream_and_query_commands_publish_their_results(spark, small_dir, tmp_p
     assert_matches_sql(read_unmatched_lines(spark, job), "stream_unmatched_lines", small_dir)
     assert main(["query", "order_actions", small_dir, "--output", out]) == 0
     assert_matches_sql(Store(spark, out).read("order_actions"), "order_actions", small_dir)
+
+
+def test_archiving_leaves_the_payment_run_as_it_was(spark, small_dir, tmp_path):
+    tables, archive, out = (Store(spark, str(tmp_path / name)) for name in ("tables", "archive", "out"))
+    assert main(["adopt", small_dir, tables.folder]) == 0
+    assert main(["archive", tables.folder, archive.folder, "--before", "2017-01-01"]) == 0
+    assert not archive.tables().orders.isEmpty()
+    assert main(["payment-run", tables.folder, out.folder]) == 0
+    assert_matches_sql(out.read("payment_items").union(out.read("blocked_invoices")), "propose_payment_run", small_dir)
