@@ -142,14 +142,11 @@ class FeedLoad:
     @cached_property
     def _settled_headers(self) -> DataFrame:
         """The assessed headers, with all but the first acceptable one of an order rejected."""
-        repeated = (
-            rules.accepted(self._headers)
-            .groupBy("order_ref")
-            .agg(F.min("src_row").alias("first_row"), F.count("*").alias("n_headers"))
-            .where(F.col("n_headers") > 1)
-        )
-        duplicate = F.when(F.col("src_row") > F.col("first_row"), "duplicate_key")
-        return lookup(self._headers, stage(repeated), "order_ref").withColumn("reason", F.coalesce("reason", duplicate))
+        acceptable = self._headers.where(F.isnull("reason"))
+        firsts = acceptable.groupBy("order_ref").agg(F.min("src_row").alias("first_row"), F.count("*").alias("n"))
+        settled = lookup(acceptable, stage(firsts.where(F.col("n") > 1)), "order_ref", hot=self._hot_names_and_orders)
+        settled = settled.withColumn("reason", F.when(F.col("src_row") > F.col("first_row"), "duplicate_key"))
+        return settled.drop("first_row", "n").unionByName(self._headers.where(F.isnotnull("reason")))
 
     @cached_property
     def _assessed_lines(self) -> DataFrame:
@@ -163,10 +160,8 @@ class FeedLoad:
     @cached_property
     def _hot_groups(self) -> list[HotKeys]:
         """The hot orders and invoice bases. Lines without an invoice are in no base, so each counts alone."""
-        lines = rules.accepted(self._lines).withColumn(
-            "base", F.coalesce("inv_reference", F.col("src_row").cast("string"))
-        )
-        return hot_keys(lines, "order_ref", "base")
+        base = F.coalesce("inv_reference", F.col("src_row").cast("string"))
+        return hot_keys(rules.accepted(self._lines).withColumn("base", base), "order_ref", "base")
 
     @cached_property
     def _invoiced_lines(self) -> DataFrame:

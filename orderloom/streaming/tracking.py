@@ -119,8 +119,9 @@ def start_invoice_settlement(updates: DataFrame, folder: str, interval: str | No
             .groupBy("invoice_reference")
             .agg(F.min("pending_at").alias("pending_at"))
         )
+        all_payments = batch.reuse(payments.union(batch.before(_PAYMENTS, matching=touched)))
         settled = (
-            lookup(payments.union(batch.before(_PAYMENTS, matching=touched)), pending, "invoice_reference", "inner")
+            lookup(all_payments, pending, "invoice_reference", "inner")
             .where(F.col("paid_at") >= F.col("pending_at"))
             .groupBy("invoice_reference")
             .agg(F.min("paid_at").alias("paid_at"))

@@ -1,7 +1,7 @@
 """Reading extracts, exporting text and publishing. The broken CSV lines are made up for the tests."""
 
 import gzip
-from types import SimpleNamespace
+from unittest.mock import Mock
 
 import pyarrow.parquet as pq
 import pytest
@@ -138,11 +138,11 @@ def test_only_replaced_and_abandoned_releases_are_superseded(spark, tmp_path):
 
 def test_staged_tables_lie_in_the_checkpoint_folder(spark):
     files = stage(spark.range(3)).inputFiles()
-    assert all(spark.sparkContext.getCheckpointDir().removeprefix("file:") in path for path in files)
+    assert all(spark.conf.get("spark.checkpoint.dir") in path for path in files)
 
 
-@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
-def test_a_cluster_without_a_shared_folder_is_an_error(master):
-    cluster = SimpleNamespace(sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None), conf={})
-    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        scratch_folder(cluster, "stage")
+def test_without_a_named_folder_scratch_data_goes_to_the_shared_warehouse(spark, tmp_path):
+    cluster = Mock(_jvm=spark._jvm, _jsc=spark._jsc)
+    cluster.conf.get = {"spark.sql.warehouse.dir": str(tmp_path)}.get
+    cluster.sparkContext.getCheckpointDir.return_value = None
+    assert scratch_folder(cluster, "stage").startswith(f"{tmp_path}/orderloom-scratch/stage-")
