@@ -95,7 +95,7 @@ def _by_character(
     tail: str = "",
     repair: Callable[[Column], Column] = lambda compact: compact,
 ) -> Format:
-    """A format whose digits stay digits and whose letters keep their case; separators play no part.
+    """A format whose digits stay digits and whose letters A to Z keep their case; all else stays in place.
 
     What the patterns ``head`` and ``tail`` match at the two ends is kept, and ``repair`` sets check digits.
     """
@@ -232,7 +232,7 @@ _SECRET_LABEL = r"(?i:password|passwd|secret|token|api[_-]?key) ?[=:] ?[\"']?"
 FORMATS = (
     _by_character(
         "email",
-        r"[0-9A-Za-z][\w.%+-]{0,63}+@(?:[0-9A-Za-z-]{1,63}\.){1,8}[A-Za-z]{2,24}",
+        r"[0-9A-Za-z][\p{L}\w.%+-]{0,63}+@(?:[0-9A-Za-z-]{1,63}\.){1,8}[A-Za-z]{2,24}",
         tail=r"\.[A-Za-z]+",
     ),
     _by_character(
