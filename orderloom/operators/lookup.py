@@ -21,6 +21,7 @@ DEFAULT_HOT_KEY_ROWS = 10_000
 # A key outside the most frequent 4,096 holds under 0.025% of the rows and is joined unsalted.
 _MOST_FREQUENT = 4096
 _SAMPLES_PER_HOT_KEY = 20
+_SALT = "_orderloom_salt"
 _JOIN_TYPES = ("inner", "left", "left_semi", "left_anti")
 
 
@@ -81,11 +82,10 @@ def lookup(rows: DataFrame, table: DataFrame, on: Key, how: str = "left", hot: H
         return rows.join(table, key, how)
 
     n_salts = _salt_count(key, salts)
-    salt = "_salt" + "_" * max(len(name) for name in rows.columns + table.columns)
     # Unlike a random number, the partition id is the same when a lost task is run again.
-    salted = rows.withColumn(salt, F.spark_partition_id() % n_salts)
-    copies = table.withColumn(salt, F.explode(F.sequence(F.lit(0), n_salts - 1)))
-    return salted.join(copies, [*key, salt], how).drop(salt)
+    salted = rows.withColumn(_SALT, F.spark_partition_id() % n_salts)
+    copies = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), n_salts - 1)))
+    return salted.join(copies, [*key, _SALT], how).drop(_SALT)
 
 
 def missing_keys(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:

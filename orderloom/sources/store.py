@@ -103,9 +103,12 @@ class Store(_Datasets):
         return Tables(*(self._newest_with(spec.name, releases).table(spec) for spec in TABLE_SPECS))
 
     @contextmanager
-    def publishing(self) -> Iterator[Release]:
-        """Open a new release, and publish it if the block ends without an error."""
-        number = _next_number(self.releases())
+    def publishing(self, after: list[Release] | None = None) -> Iterator[Release]:
+        """Open a new release, and publish it if the block ends without an error.
+
+        A caller that has just listed the releases may say so with ``after``.
+        """
+        number = _next_number(self.releases() if after is None else after)
         release = self._release(f"release-{number:08d}-{uuid4().hex[:8]}")
         yield release
         if _next_number(self.releases()) != number:

@@ -143,7 +143,7 @@ def start_upserts(
             # Stateful operators upstream save their state only if the batch is read to the end.
             rows.write.format("noop").mode("append").save()
         elif batch_id == expected:
-            with store.publishing() as release:
+            with store.publishing(after=earlier) as release:
                 Batch(release, earlier).run(step, rows)
         else:
             raise RuntimeError(f"the checkpoint in {folder} is at batch {batch_id}, its tables at {expected}")
