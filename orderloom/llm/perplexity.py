@@ -17,7 +17,7 @@ of counts back. A frequent n-gram is thus asked for once per block, and no key i
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator, Sequence
-from itertools import groupby
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -29,8 +29,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
-from orderloom.llm.arrays import runs, scrambled, segment_sums
-from orderloom.llm.runtime import prepare_workers, short_lived_shuffles, spare_name, valid_text_of
+from orderloom.llm.arrays import run_starts, scrambled, segment_sums
+from orderloom.llm.runtime import (
+    bounded_groups,
+    grouped_by,
+    prepare_workers,
+    short_lived_shuffles,
+    spare_name,
+    valid_text_of,
+)
 from orderloom.operators import lookup, union_of
 from orderloom.session import shuffle_partitions
 from orderloom.sources.scratch import intermediates, stage
@@ -39,17 +46,20 @@ ORDER = 2
 KEEP_QUANTILE = 0.9
 
 _START, _END = 0, 1
-_KEPT, _TOTAL, _FREED = 1, 2, 3
+_VALUES = ("kept", "total", "freed")
 _FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 _ENTRIES_PER_SHARD = 2_000_000
 _BINS_PER_BIT = 1_000
 
+# Within its shard, a word sequence is known by this much of its hash: one lookup in 100 million finds a stranger.
+_KEY_BYTES = 6
+
 
 class NgramModel(NamedTuple):
     """``entries`` has rows of ``shard``, ``keys`` and ``values``, the last two as packed arrays.
 
-    An n-gram has one entry, its count less the discount. A context has two: the total of the counts
-    that follow it, and the total of their discounts.
+    A word sequence has three values: its own count less the discount and, as a context, the total of
+    the counts that follow it and the total of their discounts.
     """
 
     order: int
@@ -77,13 +87,12 @@ def train(trusted: DataFrame, order: int = ORDER) -> NgramModel:
             grams = stage(grams)
             n_grams, discount = _discounts(grams)
             contexts = grams.groupBy(*words[:-1]).agg(F.sum("n").alias("total"), F.sum(discount).alias("freed"))
-            tables.append((grams.select(*words, (F.col("n") - discount).alias("kept")), {"kept": _KEPT}))
-            tables.append((contexts.dropna(), {"total": _TOTAL, "freed": _FREED}))
+            tables += [grams.select(*words, (F.col("n") - discount).alias("kept")), contexts.dropna()]
             n_entries += n_grams
             words = words[1:]
             grams = _continuations(grams, words) if words else grams
-        n_shards = max(shuffle_partitions(spark), 3 * n_entries // _ENTRIES_PER_SHARD)
-        entries = scope.result(union_of(_packed_entries(rows, kinds, n_shards) for rows, kinds in tables))
+        n_shards = max(shuffle_partitions(spark), n_entries // _ENTRIES_PER_SHARD)
+        entries = scope.result(union_of(_packed_entries(rows, n_shards) for rows in tables))
     return NgramModel(order, n_grams, n_shards, entries)
 
 
@@ -151,8 +160,8 @@ class _Block(NamedTuple):
         return cls(np.fromiter(hashes, np.uint64), words.indices.to_numpy(), lengths)
 
     @classmethod
-    def unpack(cls, row: dict) -> _Block:
-        return cls(*map(np.frombuffer, (row[name].as_py() for name in cls._fields), (np.uint64, np.int32, np.int64)))
+    def unpack(cls, row: pa.RecordBatch) -> _Block:
+        return cls(*map(np.frombuffer, (row[name][0].as_py() for name in cls._fields), (np.uint64, np.int32, np.int64)))
 
     def offsets(self) -> np.ndarray:
         """Where each document's predictions begin: one for each word and one for its end."""
@@ -166,23 +175,21 @@ class _Block(NamedTuple):
             columns[0][self.offsets()[:-1]] = _START
         return columns
 
-    def lookups(self, order: int, n_shards: int) -> tuple[np.ndarray, list[tuple[np.ndarray, ...]]]:
-        """The keys to ask for, sorted by shard, and per order where each prediction's three values are among them."""
-        columns = self.ngrams(order)
-        keys, places, n_keys = [], [], 0
+    def lookups(self, order: int, n_shards: int) -> tuple[np.ndarray, list[tuple[np.ndarray, np.ndarray]]]:
+        """The hashes to ask for, sorted by shard, and per order the places of each n-gram and its context."""
+        # The extra last place stands for the start of a text, the only context that is not also a prediction.
+        columns = [np.append(column, np.uint64(_START)) for column in self.ngrams(order)]
+        hashes, codes = _sequence_hashes([], 1), [np.zeros(len(columns[0]), np.intp)]
         for length in range(1, order + 1):
-            for words, kinds in (columns[-length:], [_KEPT]), (columns[-length:-1], [_TOTAL, _FREED]):
-                codes, distinct = pd.factorize(_sequence_hashes(words, len(columns[0])))
-                for kind in kinds:
-                    keys.append(_keys(distinct, kind))
-                    places.append(codes.astype(np.int32) + n_keys)
-                    n_keys += len(distinct)
-        all_keys = np.concatenate(keys)
-        by_shard = np.argsort(_shard_of(all_keys, n_shards), kind="stable")
-        moved_to = np.empty(n_keys, np.int32)
-        moved_to[by_shard] = np.arange(n_keys)
-        moved = [moved_to[place] for place in places]
-        return all_keys[by_shard], list(zip(moved[::3], moved[1::3], moved[2::3], strict=True))
+            own, distinct = pd.factorize(_sequence_hashes(columns[-length:], len(columns[0])))
+            codes.append(own + len(hashes))
+            hashes = np.concatenate([hashes, distinct])
+        by_shard = np.argsort(_shard_of(hashes, n_shards), kind="stable")
+        moved_to = np.empty(len(hashes), np.int32)
+        moved_to[by_shard] = np.arange(len(hashes))
+        previous = np.arange(-1, len(columns[0]) - 2)
+        previous[self.offsets()[:-1]] = -1
+        return hashes[by_shard], [(moved_to[own[:-1]], moved_to[shorter[previous]]) for shorter, own in pairwise(codes)]
 
 
 def _sequence_hashes(columns: Sequence[np.ndarray], size: int) -> np.ndarray:
@@ -192,23 +199,38 @@ def _sequence_hashes(columns: Sequence[np.ndarray], size: int) -> np.ndarray:
     return hashes
 
 
-def _keys(sequence_hashes: np.ndarray, kind: int) -> np.ndarray:
-    return sequence_hashes + np.uint64(kind)
+def _shard_of(hashes: np.ndarray, n_shards: int) -> np.ndarray:
+    return ((hashes >> 32) * np.uint64(n_shards) >> 32).astype(np.min_scalar_type(n_shards))
 
 
-def _shard_of(keys: np.ndarray, n_shards: int) -> np.ndarray:
-    return ((keys >> 32) * np.uint64(n_shards) >> 32).astype(np.min_scalar_type(n_shards))
+def _per_shard(n_shards: int, hashes: np.ndarray, **aligned: np.ndarray) -> dict[str, pa.Array]:
+    """One row per shard with its stretch of ``hashes``, as ``keys``, and of ``aligned``; all are sorted by shard."""
+    shards = _shard_of(hashes, n_shards)
+    starts = run_starts(shards)
+    keys = hashes.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :_KEY_BYTES]
+    packed = {name: _packed(array, starts) for name, array in {"keys": keys, **aligned}.items()}
+    return {"shard": pa.array(shards[starts], pa.int32()), **packed}
 
 
-def _per_shard(n_shards: int, keys: np.ndarray, **aligned: np.ndarray) -> dict[str, pa.Array]:
-    """Columns of one row per shard, with its stretch of ``keys``, which are sorted by shard, and of ``aligned``."""
-    shards = _shard_of(keys, n_shards)
-    stretches = list(runs(shards))
-    packed = {
-        name: pa.array([array[start:end].tobytes() for start, end in stretches], pa.binary())
-        for name, array in {"keys": keys, **aligned}.items()
-    }
-    return {"shard": pa.array([int(shards[start]) for start, _ in stretches], pa.int32()), **packed}
+def _packed(rows: np.ndarray, starts: np.ndarray) -> pa.Array:
+    """The bytes of a matrix as a binary column, with one value from each of ``starts`` to the next."""
+    offsets = np.append(starts, len(rows)) * rows.shape[1] * rows.itemsize
+    buffers = [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(np.ascontiguousarray(rows))]
+    return pa.Array.from_buffers(pa.binary(), len(starts), buffers)
+
+
+def _joined(name: str, batches: Iterable[pa.RecordBatch]) -> bytes:
+    """All the values of a binary column, end to end."""
+    return b"".join(value for batch in batches for value in batch[name].drop_null().to_numpy(zero_copy_only=False))
+
+
+def _unpacked_keys(packed: bytes) -> np.ndarray:
+    words = np.ndarray(len(packed) // _KEY_BYTES, "<u8", packed + bytes(8), strides=_KEY_BYTES)
+    return words & np.uint64((1 << 8 * _KEY_BYTES) - 1)
+
+
+def _unpacked_values(packed: bytes) -> np.ndarray:
+    return np.frombuffer(packed, np.float32).reshape(-1, len(_VALUES))
 
 
 def _count_ngrams(trusted: DataFrame, words: list[str]) -> DataFrame:
@@ -247,15 +269,19 @@ def _discounts(grams: DataFrame) -> tuple[int, Column]:
     return n_grams, F.element_at(F.lit(list(discounts)), F.least("n", F.lit(3)).cast("int"))
 
 
-def _packed_entries(table: DataFrame, kinds: dict[str, int], n_shards: int) -> DataFrame:
+def _packed_entries(table: DataFrame, n_shards: int) -> DataFrame:
+    """Entries for a table of words and some of the three values; the others are 0."""
+    words = table.drop(*_VALUES).columns
+    given = {name: _VALUES.index(name) for name in table.drop(*words).columns}
+
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            words = [column.to_numpy().view(np.uint64) for column in batch.columns[: -len(kinds)]]
-            hashes = _sequence_hashes(words, len(batch))
-            keys = np.concatenate([_keys(hashes, kind) for kind in kinds.values()])
-            values = np.concatenate([batch[name].to_numpy().astype(np.float32) for name in kinds])
-            by_shard = np.argsort(_shard_of(keys, n_shards), kind="stable")
-            yield pa.record_batch(_per_shard(n_shards, keys[by_shard], values=values[by_shard]))
+        for rows in map(pa.Table.from_batches, bounded_groups(batches, 1 << 19)):
+            hashes = _sequence_hashes([rows[name].to_numpy().view(np.uint64) for name in words], len(rows))
+            values = np.zeros((len(rows), len(_VALUES)), np.float32)
+            for name, place in given.items():
+                values[:, place] = rows[name].to_numpy()
+            by_shard = np.argsort(_shard_of(hashes, n_shards), kind="stable")
+            yield pa.record_batch(_per_shard(n_shards, hashes[by_shard], values=values.take(by_shard, axis=0)))
 
     return table.mapInArrow(pack, "shard int, keys binary, values binary")
 
@@ -273,12 +299,21 @@ def _blocks(rows: DataFrame) -> DataFrame:
     return rows.mapInArrow(to_blocks, schema.toNullable()).withColumn("block", F.monotonically_increasing_id())
 
 
-def _rows_by(key: str, batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, Iterator[dict]]]:
-    """The rows of sorted batches as dicts of Arrow scalars, grouped by ``key``."""
-    rows = (
-        dict(zip(batch.schema.names, row, strict=True)) for batch in batches for row in zip(*batch.columns, strict=True)
-    )
-    return groupby(rows, key=lambda row: row[key].as_py())
+class _ShardCounts:
+    """One shard in memory, with a sequence's entries as an n-gram and as a context added up."""
+
+    def __init__(self, entries: list[pa.RecordBatch]) -> None:
+        keys, values = _joined("keys", entries), _joined("values", entries)
+        codes, distinct = pd.factorize(_unpacked_keys(keys))
+        self._index = pd.Index(distinct)
+        # The spare last row is for unknown keys.
+        sums = [np.bincount(codes, column, len(distinct) + 1) for column in _unpacked_values(values).T]
+        self._values = np.column_stack(sums).astype(np.float32)
+
+    def answer(self, requests: pa.RecordBatch) -> pa.RecordBatch:
+        found = self._values.take(self._index.get_indexer(_unpacked_keys(_joined("keys", [requests]))), axis=0)
+        sizes = pc.binary_length(requests["keys"]).to_numpy() // _KEY_BYTES
+        return requests.select(["block", "shard"]).append_column("values", _packed(found, np.cumsum(sizes) - sizes))
 
 
 def _look_up(blocks: DataFrame, model: NgramModel) -> DataFrame:
@@ -286,28 +321,21 @@ def _look_up(blocks: DataFrame, model: NgramModel) -> DataFrame:
     order, n_shards = model.order, model.n_shards
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block, (row,) in _rows_by("block", batches):
+        for block, (row,) in grouped_by("block", batches):
             requests = _per_shard(n_shards, _Block.unpack(row).lookups(order, n_shards)[0])
             yield pa.record_batch({**requests, "block": np.full(len(requests["shard"]), block)})
 
     def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """A shard's entries, which have no block, sort first and are held; the requests stream past them."""
-        for shard, rows in _rows_by("shard", batches):
-            keys, values, index = bytearray(), bytearray(), None
-            for row in rows:
-                if not row["block"].is_valid:
-                    keys += row["keys"].as_py()
-                    values += row["values"].as_py()
-                    continue
-                if index is None:
-                    index = pd.Index(np.frombuffer(keys, np.uint64))
-                    values += np.float32(0).tobytes()
-                found = np.frombuffer(values, np.float32)[
-                    index.get_indexer(np.frombuffer(row["keys"].as_py(), np.uint64))
-                ]
-                yield pa.record_batch(
-                    {"block": [row["block"]], "shard": np.int32([shard]), "values": [found.tobytes()]}
-                )
+        for _, slices in grouped_by("shard", batches):
+            entries, counts = [], None
+            for rows in slices:
+                n_entries = rows["block"].null_count
+                if n_entries:
+                    entries.append(rows[:n_entries])
+                if n_entries < len(rows):
+                    counts = counts or _ShardCounts(entries)
+                    yield counts.answer(rows[n_entries:])
 
     requests = blocks.drop("rows").mapInArrow(ask, "shard int, keys binary, block bigint")
     return (
@@ -320,16 +348,17 @@ def _look_up(blocks: DataFrame, model: NgramModel) -> DataFrame:
 
 def _perplexities(blocks: DataFrame, answers: DataFrame, order: int, n_words: int, n_shards: int) -> DataFrame:
     def interpolate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, (row, *by_shard) in _rows_by("block", batches):
-            block = _Block.unpack(row)
-            values = np.frombuffer(b"".join(part["values"].as_py() for part in by_shard), np.float32)
+        """A block's own row, which has no shard, sorts before its answers."""
+        for _, (first, *others) in grouped_by("block", batches):
+            block = _Block.unpack(first)
+            kept, total, freed = _unpacked_values(_joined("values", [first, *others])).T
             probabilities = np.full(block.offsets()[-1], 1 / (n_words + 1))
-            for kept, total, freed in block.lookups(order, n_shards)[1]:
-                totals = values[total]
-                np.divide(values[kept] + values[freed] * probabilities, totals, out=probabilities, where=totals > 0)
+            for gram, context in block.lookups(order, n_shards)[1]:
+                totals = total[context]
+                np.divide(kept[gram] + freed[context] * probabilities, totals, out=probabilities, where=totals > 0)
             bits = -segment_sums(np.log2(probabilities), block.offsets())
             perplexity = pa.array(np.exp2(bits / (block.lengths + 1)), mask=block.lengths == 0)
-            yield pa.record_batch({"row": row["rows"].values, "n_words": block.lengths, "perplexity": perplexity})
+            yield pa.record_batch({"row": first["rows"][0].values, "n_words": block.lengths, "perplexity": perplexity})
 
     schema = (
         StructType()
