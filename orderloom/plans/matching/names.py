@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from orderloom.functions.text import letters_and_digits
 from orderloom.operators import hot_keys, lookup
-from orderloom.session import shuffle_partitions
+from orderloom.session import concurrently, shuffle_partitions
 from orderloom.sources.scratch import intermediates, stage
 
 MAX_DISTANCE = 2
@@ -28,11 +28,8 @@ def similar_supplier_names(suppliers: DataFrame) -> DataFrame:
     """Every pair of suppliers whose names, as letters and digits in any case, are within two edits."""
     named = suppliers.select("supplier_id", letters_and_digits("supplier_name").alias("name")).dropna()
     names = stage(_distinct_names(named))
-    (hot,) = hot_keys(names, "name", weight="n_suppliers")
-    tile = F.pmod(F.xxhash64("supplier_id"), "n_tiles").alias("tile")
-    return _supplier_pairs(
-        _close_names(names), lookup(named, names, "name", hot=hot).select("name", "supplier_id", tile)
-    )
+    parts = [lambda: stage(_tile_pairs(_close_names(names))), lambda: stage(_supplier_tiles(named, names))]
+    return _supplier_pairs(*concurrently(suppliers.sparkSession, parts))
 
 
 def close_names(named: DataFrame) -> DataFrame:
@@ -127,13 +124,21 @@ def _letter_class_signatures(names: DataFrame) -> DataFrame:
     )
 
 
-def _supplier_pairs(name_pairs: DataFrame, members: DataFrame) -> DataFrame:
-    """Turn pairs of names into pairs of suppliers, one pair of tiles at a time."""
-    pairs = name_pairs
+def _supplier_tiles(named: DataFrame, names: DataFrame) -> DataFrame:
+    (hot,) = hot_keys(names, "name", weight="n_suppliers")
+    tile = F.pmod(F.xxhash64("supplier_id"), "n_tiles").alias("tile")
+    return lookup(named, names, "name", hot=hot).groupBy("name", tile).agg(F.collect_list("supplier_id").alias("ids"))
+
+
+def _tile_pairs(name_pairs: DataFrame) -> DataFrame:
     for side in "ab":
-        pairs = pairs.withColumn(f"tile_{side}", F.explode(F.sequence(F.lit(0), F.col(f"n_tiles_{side}") - 1)))
-    tiles = stage(members.groupBy("name", "tile").agg(F.collect_list("supplier_id").alias("ids")))
-    pairs = stage(pairs)
+        tiles = F.sequence(F.lit(0), F.col(f"n_tiles_{side}") - 1)
+        name_pairs = name_pairs.withColumn(f"tile_{side}", F.explode(tiles))
+    return name_pairs
+
+
+def _supplier_pairs(pairs: DataFrame, tiles: DataFrame) -> DataFrame:
+    """Turn pairs of tiles into pairs of suppliers, one pair of tiles at a time."""
     keys = {side: [f"name_{side}", f"tile_{side}"] for side in "ab"}
     for side, hot in zip(keys, hot_keys(pairs, *keys.values()), strict=True):
         pairs = lookup(pairs, _side(tiles, side), keys[side], "inner", hot)

@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from functools import cached_property, reduce
+from collections.abc import Callable, Sequence
+from functools import partial, reduce
 from operator import or_
 from typing import NamedTuple
 
@@ -11,7 +11,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.functions.references import invoice_base, parent_ref
-from orderloom.model import INVOICES, ORDER_LINES, ORDERS, REF_WIDTH, SUPPLIERS, VERSION, LoadStamp, Tables, TableSpec
+from orderloom.model import (
+    INVOICES,
+    ORDER_LINES,
+    ORDERS,
+    REF_WIDTH,
+    SUPPLIERS,
+    TABLE_SPECS,
+    VERSION,
+    LoadStamp,
+    Tables,
+    TableSpec,
+)
 from orderloom.operators import (
     HotKeys,
     compacted,
@@ -25,6 +36,7 @@ from orderloom.operators import (
 )
 from orderloom.plans.feed.suppliers import acceptable_suppliers, supplier_fault
 from orderloom.plans.migration import rules
+from orderloom.session import concurrently, step
 from orderloom.sources.scratch import stage
 
 _LINE_IDENTITY = ["order_ref", "order_ref_line_id"]
@@ -67,30 +79,30 @@ class UpdateMerge:
         self._ref_width = ref_width
         self._applied = no_rows(updates.sparkSession, APPLIED_SCHEMA) if applied is None else applied
 
-    @cached_property
+    @step
     def suppliers(self) -> DataFrame:
         """Known names take their latest details; new names get the next ids, in name order."""
         return self._apply(SUPPLIERS, self._supplier_changes)
 
-    @cached_property
+    @step
     def orders(self) -> DataFrame:
         """The latest acceptable header of an order replaces the stored one, nulls included."""
-        changes = self._order_changes
-        return self._combine(ORDERS, changes, changes.join(self._unstored_orders, "order_ref", "left_semi"))
+        changes, unstored = self._side_by_side(lambda: self._order_changes, lambda: self._unstored_orders)
+        return self._combine(ORDERS, changes, changes.join(unstored, "order_ref", "left_semi"))
 
-    @cached_property
+    @step
     def order_lines(self) -> DataFrame:
         """The merged lines, each pointing to the invoice row that its latest update restated or added."""
         billed = self._billed_changes.withColumns({"link": F.struct(*INVOICES.key), "inserted": F.col("new_line")})
         unbilled = self._line_changes.where(F.isnull("inv_reference"))
         return self._apply(ORDER_LINES, _as_lines(billed).union(_as_lines(unbilled)))
 
-    @cached_property
+    @step
     def order_lines_with_stored_links(self) -> DataFrame:
         """The merged lines for use with the stored invoices: links stay as they were, new lines have none."""
         return self._apply(ORDER_LINES, _as_lines(self._line_changes))
 
-    @cached_property
+    @step
     def invoices(self) -> DataFrame:
         """An update restates its line's invoice row if the base is the same, and otherwise adds one."""
         changes = self._billed_changes.select(*INVOICES.columns, *VERSION, "inserted")
@@ -99,7 +111,7 @@ class UpdateMerge:
 
     def tables(self) -> Tables:
         """All four merged tables."""
-        return Tables(self.suppliers, self.orders, self.order_lines, self.invoices)
+        return Tables(*self._side_by_side(*(partial(getattr, self, spec.name) for spec in TABLE_SPECS)))
 
     def applied_versions(self, *merged: TableSpec) -> DataFrame:
         """What the next merge must be given once the ``merged`` tables are published. Invoices go by their lines."""
@@ -134,7 +146,7 @@ class UpdateMerge:
         """The lines that are not acceptable or have no order. A redelivered update is listed once."""
         return rules.rejected(self._lines, ORDER_LINES.name).distinct()
 
-    @cached_property
+    @step
     def _mentions(self) -> DataFrame:
         """The batch's rows counted by their keys. Staged, so that Spark knows if it can broadcast them."""
         order_ref, base = parent_ref("order_ref", self._ref_width), invoice_base("invoice_reference", self._ref_width)
@@ -142,26 +154,29 @@ class UpdateMerge:
             self._updates.groupBy("supplier_name", order_ref.alias("order_ref"), base.alias("inv_reference")).count()
         )
 
-    @cached_property
+    @step
     def _hot(self) -> _Hot:
         return _Hot(*hot_keys(self._mentions, "supplier_name", "order_ref", "inv_reference", weight="count"))
 
+    def _side_by_side(self, *steps: Callable[[], object]) -> list:
+        return concurrently(self._updates.sparkSession, steps)
+
     def _mentioned(self, key: str) -> DataFrame:
         return self._mentions.select(key).distinct()
 
-    @cached_property
+    @step
     def _stored_directory(self) -> DataFrame:
         named = lookup(self._stored.suppliers, self._mentioned("supplier_name"), "supplier_name", "left_semi")
         return stage(rules.supplier_directory(named))
 
-    @cached_property
+    @step
     def _unstored_orders(self) -> DataFrame:
         """The orders that the batch mentions and the stored table lacks."""
         mentioned = self._mentioned("order_ref")
         stored = self._stored.orders.join(mentioned, "order_ref", "left_semi")
         return stage(mentioned.join(stored, "order_ref", "left_anti"))
 
-    @cached_property
+    @step
     def _supplier_changes(self) -> DataFrame:
         latest = self._latest(SUPPLIERS, acceptable_suppliers(self._updates, *VERSION), ["supplier_name"])
         resolved = stage(
@@ -171,30 +186,27 @@ class UpdateMerge:
         )
         return stage(_numbered_on(resolved, "supplier_id", by=["supplier_name"]))
 
-    @cached_property
+    @step
     def _headers(self) -> DataFrame:
-        added = self._supplier_changes.where("inserted").select("supplier_name", F.lit(1), "supplier_id")
+        changes, hot = self._side_by_side(lambda: self._supplier_changes, lambda: self._hot)
+        added = changes.where("inserted").select("supplier_name", F.lit(1), "supplier_id")
         directory = self._stored_directory.union(added)
-        return stage(rules.assess_headers(self._updates, directory, self._hot.names, self._ref_width))
+        return stage(rules.assess_headers(self._updates, directory, hot.names, self._ref_width))
 
-    @cached_property
+    @step
     def _order_changes(self) -> DataFrame:
         return stage(self._latest(ORDERS, rules.accepted(self._headers), ["order_ref"]))
 
-    @cached_property
+    @step
     def _lines(self) -> DataFrame:
         missing = self._unstored_orders.join(self._order_changes, "order_ref", "left_anti")
         return stage(rules.assess_lines(self._updates, missing, self._hot.orders, self._ref_width))
 
-    @cached_property
-    def _line_changes(self) -> DataFrame:
-        """The latest update of each line with its ``ord_line_seq``, and the stored ``link`` to its invoice.
-
-        Where an order holds a line id several times, the last of those rows is restated.
-        """
-        lines = rules.accepted(self._lines)
+    @step
+    def _stored_lines(self) -> DataFrame:
+        """The lines of the mentioned orders. Of several with one line id, the last stands for them all."""
         stored = self._stored.order_lines.select(*ORDER_LINES.key, *INVOICES.key)
-        siblings = stage(
+        return stage(
             lookup(stored, self._mentioned("order_ref"), "order_ref", "left_semi")
             .groupBy(*_LINE_IDENTITY)
             .agg(
@@ -202,22 +214,31 @@ class UpdateMerge:
                 F.max_by(F.struct(*INVOICES.key), "ord_line_seq").alias("link"),
             )
         )
+
+    @step
+    def _stored_invoice_keys(self) -> DataFrame:
+        stored = self._stored.invoices.select(*INVOICES.key)
+        return stage(compacted(lookup(stored, self._mentioned("inv_reference"), "inv_reference", "left_semi")))
+
+    @step
+    def _line_changes(self) -> DataFrame:
+        """The latest update of each line with its ``ord_line_seq``, and the stored ``link`` to its invoice."""
+        lines, siblings = self._side_by_side(lambda: rules.accepted(self._lines), lambda: self._stored_lines)
         highest = siblings.groupBy("order_ref").agg(F.max("ord_line_seq").alias("highest"))
         latest = self._latest(ORDER_LINES, lookup(lines, highest, "order_ref", hot=self._hot.orders), _LINE_IDENTITY)
         resolved = stage(latest.join(siblings, _LINE_IDENTITY, "left"))
         return _numbered_on(resolved, "ord_line_seq", per=["order_ref"], by=["order_ref_line_id"], hot=self._hot.orders)
 
-    @cached_property
+    @step
     def _billed_changes(self) -> DataFrame:
         """The line changes that carry an invoice, each with the key of the invoice row it is about."""
+        changes, siblings = self._side_by_side(lambda: self._line_changes, lambda: self._stored_invoice_keys)
         same_base = F.col("link.inv_reference") == F.col("inv_reference")
         billed = (
-            self._line_changes.where(F.isnotnull("inv_reference"))
+            changes.where(F.isnotnull("inv_reference"))
             .withColumnRenamed("inserted", "new_line")
             .withColumn("linked_seq", F.when(same_base, F.col("link.inv_seq")))
         )
-        stored = self._stored.invoices.select(*INVOICES.key)
-        siblings = stage(compacted(lookup(stored, self._mentioned("inv_reference"), "inv_reference", "left_semi")))
         highest = siblings.groupBy("inv_reference").agg(F.max("inv_seq").alias("highest"))
         linked = siblings.withColumn("linked_seq", F.col("inv_seq"))
         hot, link = self._hot.bases, ["inv_reference", "linked_seq"]

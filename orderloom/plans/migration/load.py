@@ -1,7 +1,5 @@
 """Normalizing one full feed into the four tables."""
 
-from functools import cached_property
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,6 +19,7 @@ from orderloom.operators import (
 )
 from orderloom.plans.feed.suppliers import supplier_fault, supplier_fields
 from orderloom.plans.migration import rules
+from orderloom.session import concurrently, step
 from orderloom.sources.scratch import stage
 
 # Lines load in the order of their references as text, so "-10" comes before "-2". A reference
@@ -40,14 +39,14 @@ class FeedLoad:
         self._feed = feed
         self.ref_width = ref_width
 
-    @cached_property
+    @step
     def suppliers(self) -> DataFrame:
         """Every distinct acceptable set of supplier details, numbered from 1 in name order."""
         variants = self._census.where(F.isnotnull("supplier")).select("supplier.*")
         name_order = ["supplier_name", "contact_name", "address", "contact_number", F.isnull("email"), "email"]
         return stage(in_order(variants, by=name_order, supplier_id=row_number()).select(*SUPPLIERS.columns))
 
-    @cached_property
+    @step
     def orders(self) -> DataFrame:
         """The first acceptable header of each order. Its total is as stated, not a sum of lines."""
         first = F.min_by(F.struct(*ORDERS.values), "src_row").alias("first")
@@ -55,7 +54,7 @@ class FeedLoad:
         # In files sorted by date, a report on a period can skip most Parquet pages.
         return orders.sortWithinPartitions("order_date")
 
-    @cached_property
+    @step
     def order_lines(self) -> DataFrame:
         """The acceptable lines, numbered within their order, each pointing to its invoice row."""
         lines, (hot, _) = rules.accepted(self._lines), self._hot_groups
@@ -63,7 +62,7 @@ class FeedLoad:
         numbered = in_order(billed, per=["order_ref"], by=_LOAD_ORDER, hot=hot, stored=lines, ord_line_seq=row_number())
         return numbered.select(*ORDER_LINES.columns)
 
-    @cached_property
+    @step
     def invoices(self) -> DataFrame:
         """One row per invoiced line; rows of one invoice base are numbered, never merged."""
         return self._invoiced_lines.select(*INVOICES.columns)
@@ -86,7 +85,8 @@ class FeedLoad:
 
     def rejects(self) -> DataFrame:
         """One quarantine record per feed row and table that it fails to reach."""
-        return compacted(union_of([self.rejected_suppliers(), self.rejected_headers(), self.rejected_lines()]))
+        parts = [self.rejected_suppliers, self.rejected_headers, self.rejected_lines]
+        return compacted(union_of(concurrently(self._feed.sparkSession, parts)))
 
     def control_totals(self) -> DataFrame:
         """Rows and amounts per kind of row that were ``loaded``, ``rejected`` or an ``orphan``."""
@@ -109,7 +109,7 @@ class FeedLoad:
             )
         )
 
-    @cached_property
+    @step
     def _census(self) -> DataFrame:
         """``n_rows`` per ``key``: an order that rows refer to, or a supplier's name with one set of details.
 
@@ -130,16 +130,17 @@ class FeedLoad:
             groups.agg(F.count("*").alias("n_rows")).withColumn("key", F.coalesce("order_ref", "supplier_name"))
         )
 
-    @cached_property
+    @step
     def _hot_names_and_orders(self) -> HotKeys:
         return hot_keys(self._census, "key", weight="n_rows")[0]
 
-    @cached_property
+    @step
     def _headers(self) -> DataFrame:
-        directory = rules.supplier_directory(self.suppliers)
-        return stage(rules.assess_headers(self._feed, directory, self._hot_names_and_orders, self.ref_width))
+        needed = [lambda: self.suppliers, lambda: self._hot_names_and_orders]
+        suppliers, hot = concurrently(self._feed.sparkSession, needed)
+        return stage(rules.assess_headers(self._feed, rules.supplier_directory(suppliers), hot, self.ref_width))
 
-    @cached_property
+    @step
     def _settled_headers(self) -> DataFrame:
         """The assessed headers, with all but the first acceptable one of an order rejected."""
         acceptable = self._headers.where(F.isnull("reason"))
@@ -148,22 +149,22 @@ class FeedLoad:
         settled = settled.withColumn("reason", F.when(F.col("src_row") > F.col("first_row"), "duplicate_key"))
         return settled.drop("first_row", "n").unionByName(self._headers.where(F.isnotnull("reason")))
 
-    @cached_property
+    @step
     def _assessed_lines(self) -> DataFrame:
         missing = missing_keys(self._census, rules.accepted(self._headers).select("order_ref").distinct(), "order_ref")
         return rules.assess_lines(self._feed, missing, self._hot_names_and_orders, self.ref_width)
 
-    @cached_property
+    @step
     def _lines(self) -> DataFrame:
         return stage(self._assessed_lines)
 
-    @cached_property
+    @step
     def _hot_groups(self) -> list[HotKeys]:
         """The hot orders and invoice bases. Lines without an invoice are in no base, so each counts alone."""
         base = F.coalesce("inv_reference", F.col("src_row").cast("string"))
         return hot_keys(rules.accepted(self._lines).withColumn("base", base), "order_ref", "base")
 
-    @cached_property
+    @step
     def _invoiced_lines(self) -> DataFrame:
         """The acceptable lines that have an invoice, with ``inv_seq``, which counts per base across orders."""
         invoiced, (_, hot) = rules.accepted(self._lines).where(F.isnotnull("inv_reference")), self._hot_groups

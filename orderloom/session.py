@@ -5,6 +5,8 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
+from functools import wraps
+from threading import Lock
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -45,3 +47,17 @@ def concurrently(spark: SparkSession, actions: Iterable[Callable[[], object]]) -
     actions = [inheritable_thread_target(spark)(action) for action in actions]
     with ThreadPoolExecutor(max(len(actions), 1)) as pool:
         return [future.result() for future in [pool.submit(copy_context().run, action) for action in actions]]
+
+
+def step(compute: Callable) -> property:
+    """A property of a job that is computed once. Threads that need it in the meantime wait for it."""
+
+    @wraps(compute)
+    def once(job: object) -> object:
+        lock, results = vars(job).setdefault(f"{compute.__name__}_step", (Lock(), []))
+        with lock:
+            if not results:
+                results.append(compute(job))
+        return results[0]
+
+    return property(once)
