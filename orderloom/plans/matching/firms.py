@@ -40,9 +40,8 @@ def find_firms(suppliers: DataFrame) -> Firms:
         groups = lookup(components, firsts, "component").select(F.col("node").alias("supplier_id"), "group_id")
 
         both_ways = links.selectExpr("stack(2, a, b, b, a) AS (supplier_id, matched_with)", "name_distance", "shared")
-        evidence = both_ways.groupBy("supplier_id").agg(
-            F.min(F.struct("matched_with", "name_distance", "shared")).alias("first")
-        )
+        first_link = F.min(F.struct("matched_with", "name_distance", "shared")).alias("first")
+        evidence = both_ways.groupBy("supplier_id").agg(first_link)
         merged = groups.where(F.col("supplier_id") != F.col("group_id")).join(evidence, "supplier_id")
         merges = scope.result(merged.select("supplier_id", "group_id", "first.*"))
         return Firms(merges, scope.result(_shared_between_firms(identifiers, merges)))

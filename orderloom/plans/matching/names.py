@@ -70,9 +70,8 @@ def _signature_tiles(names: DataFrame) -> DataFrame:
     with intermediates() as scope:
         shared = stage(signatures.groupBy("signature").count().where(F.col("count") > 1))
         (hot,) = hot_keys(shared, "signature", weight="count")
-        members = lookup(signatures, shared, "signature", "inner", hot).withColumn(
-            "n_tiles", F.ceil(F.col("count") / _TILE_SIZE)
-        )
+        tiled = shared.withColumn("n_tiles", F.ceil(F.col("count") / _TILE_SIZE))
+        members = lookup(signatures, tiled, "signature", "inner", hot)
         tile = F.pmod(F.xxhash64("name_id"), "n_tiles").alias("tile")
         return scope.result(members.groupBy("signature", "n_tiles", tile).agg(F.collect_list("name_id").alias("ids")))
 

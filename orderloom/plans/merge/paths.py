@@ -33,9 +33,8 @@ def order_paths(updates: DataFrame, ref_width: int = REF_WIDTH) -> DataFrame:
     steps = stage(compared.where(~F.col("before.path").eqNullSafe(F.col("path"))).drop("before"))
     seconds = whole_seconds_between(F.min("changed_at"), F.max("changed_at"))
     spans = events.groupBy("order_ref").agg(F.count("*").alias("n_updates"), seconds.alias("seconds"))
-    return concatenate_sorted(steps, "path", per=["order_ref"], separator=">", by=VERSION, hot=hot).join(
-        spans, "order_ref"
-    )
+    paths = concatenate_sorted(steps, "path", per=["order_ref"], separator=">", by=VERSION, hot=hot)
+    return paths.join(spans, "order_ref")
 
 
 def order_process_paths(updates: DataFrame, ref_width: int = REF_WIDTH) -> DataFrame:

@@ -251,12 +251,11 @@ class UpdateMerge:
     def _latest(self, spec: TableSpec, updates: DataFrame, identity: Sequence[str]) -> DataFrame:
         """The batch's latest update of each row, unless an earlier merge has applied a later one."""
         latest = latest_per_key(updates, identity, VERSION).withColumn("identity", F.concat_ws("-", *identity))
-        applied = self._applied.where(F.col("target") == spec.name).select(
-            "identity", F.struct(*VERSION).alias("applied")
-        )
+        version = F.struct(*VERSION)
+        applied = self._applied.where(F.col("target") == spec.name).select("identity", version.alias("applied"))
         leading = F.col("identity") if spec is SUPPLIERS else parent_ref("identity", self._ref_width)
         touched = applied.join(self._mentioned(identity[0]), leading == F.col(identity[0]), "left_semi")
-        superseded = (F.col("applied") > F.struct(*VERSION)).eqNullSafe(True)
+        superseded = (F.col("applied") > version).eqNullSafe(True)
         return latest.join(touched, "identity", "left").where(~superseded).drop("applied")
 
     def _apply(self, spec: TableSpec, changes: DataFrame) -> DataFrame:

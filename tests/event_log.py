@@ -12,7 +12,7 @@ class Trace:
     """The final plans of all the queries that ``job`` runs, with their metrics."""
 
     def __init__(self, spark: SparkSession, job: Callable[[], object]):
-        (log,) = Path(spark.conf.get("spark.eventLog.dir")).glob("local-*")
+        (log,) = Path(spark.sparkContext.getConf().get("spark.eventLog.dir")).glob("local-*")
         start = self._flushed_size(spark, log)
         job()
         self._flushed_size(spark, log)
@@ -42,6 +42,8 @@ class Trace:
 
     @staticmethod
     def _flushed_size(spark: SparkSession, log: Path) -> int:
+        """Spark flushes the log when a query ends."""
+        spark.range(0).collect()
         spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
         return log.stat().st_size
 
