@@ -99,7 +99,9 @@ def train(trusted: DataFrame, order: int = ORDER) -> NgramModel:
 def score(docs: DataFrame, model: NgramModel, carry: Sequence[str] = ("doc_id", "lang"), passes: int = 6) -> DataFrame:
     """One row per document: the columns to ``carry``, ``n_words`` and ``perplexity``.
 
-    The end of the text is predicted too. A text that is null or has no word has a null perplexity.
+    The end of the text is predicted too. A text that is null or has no word has a null perplexity, a
+    repeated row is scored each time, and other columns are left out.
+
     The corpus is scored in ``passes`` parts, one after the other, so that scratch space holds the
     lookups of only one part; the result does not depend on their number.
     """
@@ -111,9 +113,7 @@ def score(docs: DataFrame, model: NgramModel, carry: Sequence[str] = ("doc_id",
     for number in range(passes):
         with intermediates() as scope, short_lived_shuffles(docs.sparkSession):
             blocks = stage(_blocks(rows.where(part_number == number)))
-            parts.append(
-                scope.result(_perplexities(blocks, _look_up(blocks, model), model.order, model.n_words, model.n_shards))
-            )
+            parts.append(scope.result(_perplexities(blocks, _look_up(blocks, model), model)))
     return union_of(parts).select("row.*", "n_words", "perplexity")
 
 
@@ -292,9 +292,8 @@ def _blocks(rows: DataFrame) -> DataFrame:
             packed = {name: [array.tobytes()] for name, array in _Block.of(batch["text"])._asdict().items()}
             yield pa.record_batch({**packed, "rows": pa.ListArray.from_arrays([0, len(batch)], batch["row"])})
 
-    schema = StructType.fromDDL("vocabulary binary, tokens binary, lengths binary").add(
-        "rows", ArrayType(rows.schema["row"].dataType)
-    )
+    schema = StructType.fromDDL("vocabulary binary, tokens binary, lengths binary")
+    schema.add("rows", ArrayType(rows.schema["row"].dataType))
     # The ids are read only after they are staged, so a task that runs again cannot mix them up.
     return rows.mapInArrow(to_blocks, schema.toNullable()).withColumn("block", F.monotonically_increasing_id())
 
@@ -346,7 +345,9 @@ def _look_up(blocks: DataFrame, model: NgramModel) -> DataFrame:
     )
 
 
-def _perplexities(blocks: DataFrame, answers: DataFrame, order: int, n_words: int, n_shards: int) -> DataFrame:
+def _perplexities(blocks: DataFrame, answers: DataFrame, model: NgramModel) -> DataFrame:
+    order, n_words, n_shards, _ = model
+
     def interpolate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """A block's own row, which has no shard, sorts before its answers."""
         for _, (first, *others) in grouped_by("block", batches):

@@ -16,7 +16,7 @@ from typing import NamedTuple
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.llm.arrays import run_starts, runs, segment_sums
@@ -87,16 +87,17 @@ def score(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -
     are those more likely toxic than not and, in a predicted document, at least the worst. A text that
     is null or has no word scores 0.
     """
-    predict = per_text(docs.sparkSession, lambda texts: _verdicts(texts, model, threshold), _RESULT, _GROUP_CHARS)
-    return with_fields(docs, predict(valid_text_of())).withColumn(
-        "predicted", (F.col("score") >= threshold).cast("int")
-    )
+    scored = with_fields(docs, _verdict(docs.sparkSession, model, threshold))
+    return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
     """The rows that :func:`score` does not predict to be toxic, with their columns unchanged."""
-    predict = per_text(docs.sparkSession, lambda texts: _verdicts(texts, model, threshold), _RESULT, _GROUP_CHARS)
-    return docs.where(predict(valid_text_of())["score"] < threshold)
+    return docs.where(_verdict(docs.sparkSession, model, threshold)["score"] < threshold)
+
+
+def _verdict(spark: SparkSession, model: ToxicityModel, threshold: float) -> Column:
+    return per_text(spark, lambda texts: _verdicts(texts, model, threshold), _RESULT, _GROUP_CHARS)(valid_text_of())
 
 
 def _features_of(words: Words) -> Iterator[tuple[np.ndarray, np.ndarray]]:
