@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from orderloom.llm.arrays import offsets_of, run_starts, scrambled
 from orderloom.llm.runtime import bytes_of, document_key, prepare_workers, short_lived_shuffles, spare_name, with_fields
 from orderloom.llm.suffix_array import permuted_lcp, suffix_array
-from orderloom.operators import lookup
+from orderloom.operators import HotKeys, hot_keys, lookup
 from orderloom.sources.scratch import intermediates, stage
 
 MIN_BYTES = 400
@@ -81,9 +81,13 @@ def _repeated_windows(
     """For each ``key`` of ``texts`` whose ``data`` has repeated windows, the ``runs`` of their starts; staged."""
     anchor_length, *longer = anchor_lengths
     with intermediates() as scope:
-        places = _shared_segments(texts, window, anchor_length)
-        segments = stage(_distinct_segments(texts, places, crowded_from if longer else None), "kind")
-        runs = _search_shards(segments.where("kind = 'plain'"), window, shard_bytes)
+        places, hot_anchors, hot_segments = _shared_segments(texts, window, anchor_length)
+        distinct = _distinct_segments(places, hot_anchors, crowded_from if longer else None)
+        segments = stage(_with_data(distinct.where("kind != 'copied'"), texts), "kind")
+        every_window = F.array(F.struct(F.lit(0).alias("start"), (F.col("length") - window + 1).alias("end")))
+        runs = _search_shards(segments.where("kind = 'plain'"), window, shard_bytes).union(
+            distinct.where("kind = 'copied'").select("anchor", "digest", every_window)
+        )
 
         crowded = segments.where("kind = 'crowded'")
         if not crowded.isEmpty():
@@ -94,14 +98,12 @@ def _repeated_windows(
             runs = runs.unionByName(deeper.select("key.*", "runs"))
 
         shifted = F.struct(*((F.col(f"run.{edge}") + F.col("start")).alias(edge) for edge in ("start", "end")))
-        located = lookup(places, runs, ["anchor", "digest"], "inner").select(
-            "key", "start", F.explode("runs").alias("run")
-        )
+        located = lookup(places, runs, ["anchor", "digest"], "inner", hot_segments).withColumn("run", F.explode("runs"))
         return scope.result(located.groupBy("key").agg(F.collect_set(shifted).alias("runs")))
 
 
-def _shared_segments(texts: DataFrame, window: int, anchor_length: int) -> DataFrame:
-    """Where the segments lie whose anchor occurs more than once, with a ``digest`` of their bytes; staged."""
+def _shared_segments(texts: DataFrame, window: int, anchor_length: int) -> tuple[DataFrame, HotKeys, HotKeys]:
+    """Where the segments lie whose anchor occurs more than once, staged, and which anchors and segments are hot."""
 
     def to_segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -118,7 +120,9 @@ def _shared_segments(texts: DataFrame, window: int, anchor_length: int) -> DataF
         places = stage(texts.mapInArrow(to_segments, schema))
         again = (F.count("*") > 1) | F.bool_or("periodic")
         shared = places.groupBy("anchor").agg(again.alias("again")).where("again")
-        return scope.result(lookup(places.drop("periodic"), shared, "anchor", "left_semi"))
+        hot_anchors, hot_segments = hot_keys(places, "anchor", ["anchor", "digest"])
+        kept = scope.result(lookup(places.drop("periodic"), shared, "anchor", "left_semi", hot_anchors))
+    return kept, hot_anchors, hot_segments
 
 
 def _segments(data: bytes, window: int, anchor_length: int) -> np.ndarray:
@@ -163,22 +167,24 @@ def _sliding_minima(values: np.ndarray, width: int) -> np.ndarray:
     return values
 
 
-def _distinct_segments(texts: DataFrame, places: DataFrame, crowded_from: int | None) -> DataFrame:
-    """The ``data`` of each distinct segment, whether it is ``copied``, and the ``kind`` of its anchor."""
+def _distinct_segments(places: DataFrame, hot_anchors: HotKeys, crowded_from: int | None) -> DataFrame:
+    """One place of each distinct segment, whether it is ``copied``, and the ``kind`` of its anchor; staged.
+
+    If all of an anchor's segments are copied, each of their windows is repeated and none is left to search for.
+    """
     source = F.min(F.struct("key", "start", "length")).alias("source")
     distinct = stage(places.groupBy("anchor", "digest").agg((F.count("*") > 1).alias("copied"), source))
-    too_many = F.col("count") >= crowded_from if crowded_from else F.lit(False)
-    crowded = distinct.groupBy("anchor").count().where(too_many).select("anchor", F.lit("crowded").alias("kind"))
-    segment = F.struct("anchor", "digest", "copied", "kind", "source.start", "source.length")
-    wanted = lookup(distinct, crowded, "anchor").groupBy("source.key").agg(F.collect_list(segment).alias("segments"))
-    return (
-        texts.dropDuplicates(["key"])
-        .join(wanted, "key")
-        .select(
-            F.inline(F.transform("segments", lambda s: s.withField("data", F.substr("data", s.start + 1, s.length))))
-        )
-        .select("anchor", "digest", "copied", "data", F.coalesce("kind", F.lit("plain")).alias("kind"))
-    )
+    too_many = F.count("*") >= crowded_from if crowded_from else F.lit(False)
+    kind = F.when(F.bool_and("copied"), "copied").when(too_many, "crowded").otherwise("plain")
+    kinds = distinct.groupBy("anchor").agg(kind.alias("kind"))
+    return stage(lookup(distinct, kinds, "anchor", hot=hot_anchors).select("*", "source.*").drop("source"))
+
+
+def _with_data(segments: DataFrame, texts: DataFrame) -> DataFrame:
+    """Cut each segment out of its text, which is joined once for all of its segments."""
+    wanted = segments.groupBy("key").agg(F.collect_list(F.struct(*segments.drop("key").columns)).alias("segments"))
+    cut_out = F.transform("segments", lambda own: own.withField("data", F.substr("data", own.start + 1, own.length)))
+    return texts.dropDuplicates(["key"]).join(wanted, "key").select(F.inline(cut_out)).drop("start", "length")
 
 
 def _search_shards(segments: DataFrame, window: int, shard_bytes: int) -> DataFrame:
