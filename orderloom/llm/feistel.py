@@ -5,6 +5,8 @@ hash of the other half, modulo that place's radix. Subtracting undoes a round, s
 one on exactly the given format, for any number of places and any radices.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -12,6 +14,9 @@ from orderloom.llm.expressions import let
 
 ROUNDS = 10
 
+# A walk misses a class that holds a third of the format this many times in a row with a chance below 1e-22.
+_LONGEST_WALK = 128
+
 
 def permute(values: Column, radices: Column, key: Column, inverse: bool = False) -> Column:
     """Map an array of ints, each from 0 to below its radix, to another; ``inverse`` maps it back."""
@@ -33,5 +38,21 @@ def permute(values: Column, radices: Column, key: Column, inverse: bool = False)
     return F.aggregate(F.lit(numbers), values.cast("array<int>"), one_round)
 
 
+def permute_within_class(
+    values: Column, radices: Column, key: Column, class_of: Callable[[Column], Column], inverse: bool = False
+) -> Column:
+    """:func:`permute`, repeated until the result has the same ``class_of`` as ``values``.
+
+    This is cycle walking (Black and Rogaway, "Ciphers with arbitrary finite domains", 2002), and it is
+    one to one within each class. A class must hold at least a third of the format.
+    """
+
+    def one_step(state: Column, number: Column) -> Column:
+        arrived = (number > 1) & class_of(state).eqNullSafe(class_of(values))
+        return F.when(arrived, state).otherwise(permute(state, radices, key, inverse))
+
+    return F.aggregate(F.sequence(F.lit(1), F.lit(_LONGEST_WALK)), values.cast("array<int>"), one_step)
+
+
 def _digest(*parts: Column) -> Column:
     return F.sha2(F.concat_ws("|", *(part.cast("string") for part in parts)), 256)

@@ -2,8 +2,8 @@
 
 A value that has a known shape and passes that format's validation is read as a mixed-radix number,
 permuted under a secret key, and written back in its own layout. A card stays a card with a right
-check digit, a date stays a real date, and the text keeps its length. Equal values get equal
-pseudonyms in every document without a lookup table or a shuffle, and the key's holder can go back.
+check digit, and a date stays a real date in the same notation. Equal values get equal pseudonyms
+in every document without a lookup table or a shuffle, and the key's holder can go back.
 
 This is pseudonymization, not anonymization: frequencies and links between documents remain.
 """
@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.llm.expressions import let
-from orderloom.llm.feistel import permute
+from orderloom.llm.feistel import permute_within_class
 from orderloom.llm.runtime import with_fields
 
 # The dates from 1900 to 2099 are 17 * 4,297 days.
@@ -29,6 +29,7 @@ _FIRST_DAY, _DAY_RADICES = date(1900, 1, 1), (17, 4_297)
 
 # The notations of a date, as a pattern and as Spark's format. Where two read a value, the first wins.
 _MONTH = "(?:Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec)"
+_FULL_MONTH = "(?:January|February|March|April|May|June|July|August|September|October|November|December)"
 _DATE_NOTATIONS = (
     (r"\d{4}-\d\d-\d\d", "yyyy-MM-dd"),
     (r"\d{4}/\d\d/\d\d", "yyyy/MM/dd"),
@@ -38,6 +39,14 @@ _DATE_NOTATIONS = (
     (r"\d\d/\d\d/\d{4}", "dd/MM/yyyy"),
     (rf"\d\d {_MONTH} \d{{4}}", "dd MMM yyyy"),
     (rf"{_MONTH} \d\d, \d{{4}}", "MMM dd, yyyy"),
+    # In the rest, dates differ in length.
+    (r"\d\d?\.\d\d?\.\d{4}", "d.M.yyyy"),
+    (r"\d\d?/\d\d?/\d{4}", "M/d/yyyy"),
+    (r"\d\d?/\d\d?/\d{4}", "d/M/yyyy"),
+    (rf"\d\d? {_FULL_MONTH} \d{{4}}", "d MMMM yyyy"),
+    (rf"{_FULL_MONTH} \d\d?, \d{{4}}", "MMMM d, yyyy"),
+    (rf"\d {_MONTH} \d{{4}}", "d MMM yyyy"),
+    (rf"{_MONTH} \d, \d{{4}}", "MMM d, yyyy"),
 )
 
 _CLASSES = (string.digits, string.ascii_lowercase, string.ascii_uppercase)
@@ -48,7 +57,7 @@ class Format(NamedTuple):
 
     ``valid`` judges a match of ``pattern``, which must hold a digit or ``@``. ``read`` turns a valid one
     into an array of places, each a ``value`` and its ``radix``, and ``write`` puts other values into the
-    layout of the original.
+    layout of the original. ``trait`` is a test of the values, on which a pseudonym agrees with its original.
     """
 
     name: str
@@ -56,6 +65,7 @@ class Format(NamedTuple):
     valid: Callable[[Column], Column]
     read: Callable[[Column], Column]
     write: Callable[[Column, Column], Column]
+    trait: Callable[[Column], Column] = lambda values: F.lit(False)
 
 
 def _place(value: Column | int, radix: Column | int) -> Column:
@@ -218,9 +228,17 @@ def _read_date(value: Column) -> Column:
     )
 
 
+def _date_at(places: Column) -> Column:
+    return F.date_add(F.lit(_FIRST_DAY), places[0] + _DAY_RADICES[0] * places[1])
+
+
 def _write_date(value: Column, places: Column) -> Column:
-    day = F.date_add(F.lit(_FIRST_DAY), places[0] + _DAY_RADICES[0] * places[1])
-    return F.call_function("date_format", day, _parsed_date(value)["notation"])
+    return F.call_function("date_format", _date_at(places), _parsed_date(value)["notation"])
+
+
+def _day_is_no_month(places: Column) -> Column:
+    """Only this tells 13/02/2020 from a month-first date, so its pseudonym must not look like 04/05/1987."""
+    return F.dayofmonth(_date_at(places)) > 12
 
 
 # Every value of every format contains one of these, and looking for them is far quicker than for the values.
@@ -284,6 +302,7 @@ FORMATS = (
         lambda value: F.isnotnull(_parsed_date(value)),
         _read_date,
         _write_date,
+        _day_is_no_month,
     ),
     _by_character(
         "credential",
@@ -297,8 +316,8 @@ def pseudonymize(docs: DataFrame, secret: str, formats: Sequence[Format] = FORMA
     """Replace the valid values of ``formats`` in ``text``, and add ``pii_kinds``, their names in text order.
 
     Everything else stays as it is, including look-alikes that fail validation. A null text stays null
-    and has no kinds. The key derived from ``secret`` is part of the query plan, so guard event logs
-    as you guard the secret.
+    and has no kinds. Only a date without leading zeros, or with its month in full, can change in length.
+    The key derived from ``secret`` is part of the query plan, so guard event logs as you guard the secret.
     """
     return with_fields(docs, _rewritten(F.col("text"), secret, formats, inverse=False))
 
@@ -309,7 +328,7 @@ def pseudonymized_text(text: Column, secret: str, formats: Sequence[Format] = FO
 
 
 def restored_text(text: Column, secret: str, formats: Sequence[Format] = FORMATS) -> Column:
-    """Undo :func:`pseudonymize`. Only a day-first date with slashes is lost if its pseudonym also reads month-first."""
+    """Undo :func:`pseudonymize`. Every value comes back, but a date's leading zeros or month name may differ."""
     return _rewritten(text, secret, formats, inverse=True)["text"]
 
 
@@ -332,7 +351,12 @@ def _rewritten(text: Column, secret: str, formats: Sequence[Format], inverse: bo
     def replacement(match: Column) -> Column:
         value, kind = match["value"], match["kind"]
         places = first_of(lambda number, own: (kind == number, own.read(value)))
-        moved = let(places, lambda p: permute(p["value"], p["radix"], F.concat(F.lit(key), names[kind]), inverse))
+        own_key = F.concat(F.lit(key), names[kind])
+
+        def trait(values: Column) -> Column:
+            return first_of(lambda number, own: (kind == number, own.trait(values)))
+
+        moved = let(places, lambda p: permute_within_class(p["value"], p["radix"], own_key, trait, inverse))
         written = let(moved, lambda new: first_of(lambda number, own: (kind == number, own.write(value, new))))
         return F.when(F.isnull(kind), value).otherwise(written)
 
