@@ -1,39 +1,60 @@
 """From raw documents to token ids: a training corpus in five stages.
 
 Each stage takes the session, all documents that the stage before kept, and the data folder, which also
-holds the ``labels`` and the ``benchmark``. All stages but the last return the columns they were given.
+holds the ``labels`` and the ``benchmark``. All stages but the last return the columns they were given,
+whatever their names and with their nulls. Every text is read whole, and an empty table stays empty.
+
+As a script, this publishes each stage's result: ``spark-submit corpus_pipeline.py DATA_DIR OUTPUT``.
 """
 
+import sys
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderloom.llm import byte_bpe, decontamination, pseudonyms, simhash, toxicity
+from orderloom.llm import byte_bpe, cli, decontamination, pseudonyms, simhash, toxicity
 from orderloom.llm.queries import pseudonym_secret, read_table, read_vocabulary, train_toxicity
 from orderloom.sources.scratch import intermediates
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn toxicity from the labelled documents, and drop every document predicted to be toxic."""
+    """Learn toxicity from the labelled documents, and drop every document predicted to be toxic.
+
+    Null and empty texts stay, and repeated rows share their fate. Without labels of both classes, all stay.
+    """
     return toxicity.drop_toxic(docs, train_toxicity(docs, sf_dir))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group whose SimHashes are linked."""
+    """Keep the document with the lowest id of each group whose SimHashes are linked.
+
+    A null id counts as highest, one of repeated rows stays, and null and empty texts form one group.
+    """
     return simhash.drop_near_duplicates(docs, shingle_words=3, max_bits=3)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that contain a benchmark item."""
+    """Drop the documents that contain a benchmark item.
+
+    Null and empty texts stay, and repeated rows share their fate. Without any item, all stay.
+    """
     return decontamination.drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def pseudonymize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by pseudonyms. They are as long as what they replace, so ``n_chars`` stays right."""
-    return docs.withColumn("text", pseudonyms.pseudonymized_text(F.col("text"), pseudonym_secret(spark)))
+    """Replace personal data by pseudonyms, and count ``n_chars`` anew.
+
+    Every row stays, repeated or not. A null text stays null and keeps its ``n_chars``.
+    """
+    changed = docs.withColumn("text", pseudonyms.pseudonymized_text(F.col("text"), pseudonym_secret(spark)))
+    return changed.withColumn("n_chars", F.coalesce(F.length("text"), "n_chars"))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add the token ids, with digests of them and of the bytes they decode to."""
+    """Add the token ids, with digests of them and of the bytes they decode to.
+
+    Every row stays, and a null or empty text has no tokens. The new columns replace any of the same names.
+    """
     return byte_bpe.round_trip(docs, read_vocabulary())
 
 
@@ -61,3 +82,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             return scope.result(last_stage(spark, after(n_stages - 1), sf_dir))
 
     return after(len(STAGES))
+
+
+if __name__ == "__main__":
+    sys.exit(cli.run_stages(STAGES))
