@@ -3,9 +3,11 @@
 import hashlib
 
 import pyarrow.parquet as pq
+import pytest
 
 import corpus_pipeline
-from tests.llm.support import prose
+from orderloom.llm.queries import read_table
+from tests.llm.support import ordered, prose, with_clashing_columns
 from tests.support import arrow_table, tuples
 
 CARD = "4111111111111111"
@@ -42,6 +44,28 @@ def test_every_stage_takes_effect_on_what_the_one_before_kept(session, tmp_path)
     assert all(rest == [hashlib.sha256((text or "").encode()).hexdigest(), "mine", "mine"] for _, text, *rest in result)
 
 
+@pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
+def test_each_stage_leaves_clean_odd_rows_as_they_are(session, tmp_path, name, stage):
+    long = prose("odd", 500) * 200
+    single = [(1, None), (None, "no id", None, None, 5), (3, long, "en", "web", len(long)), (3, "same id", None, "", 7)]
+    copies = [(2, "", None, None, 0), single[-1]]
+    folder = data_folder(tmp_path, documents=single + copies, labels=[(None,)], benchmark=[(None, prose("item", 20))])
+    docs = with_clashing_columns(read_table(session, folder, "documents"))
+
+    result = stage(session, docs, folder)
+    expected = tuples(docs)[: len(single) if name == "near_duplicates" else None]
+    assert ordered(tuples(result, *docs.columns)) == ordered(expected)
+    assert result.dtypes == docs.dtypes or name == "tokens"
+
+
+def test_characters_are_counted_anew_when_a_date_changes_in_length(session, tmp_path):
+    texts = [f"Born on September {day}, 1970" for day in range(1, 9)]
+    folder = data_folder(tmp_path, documents=[(1, text, None, None, len(text)) for text in texts])
+    changed = corpus_pipeline.pseudonymize(session, read_table(session, folder, "documents"), folder)
+    rows = tuples(changed, "text", "n_chars")
+    assert all(len(text) == n_chars for text, n_chars in rows) and len({n_chars for _, n_chars in rows}) > 1
+
+
 def test_empty_tables_give_an_empty_corpus(session, tmp_path):
     result = corpus_pipeline.run(session, data_folder(tmp_path))
     assert result.isEmpty() and "token_ids" in result.columns
