@@ -45,7 +45,7 @@ REGIONS = {
     "notice": ("dialog", "cookie cookies consent gdpr notice alert modal popup overlay dialog disclaimer"),
     "advert": ("", "ad ads advert adverts advertisement advertising sponsor sponsored promo banner"),
     "form": ("form select button", "form search login signup subscribe newsletter"),
-    "comments": ("", "comment comments reply replies respond responses discussion thread"),
+    "comments": ("", "comment comments commentlist reply replies respond responses discussion thread"),
     "sharing": ("", "share sharing social tags meta byline"),
     "hidden": ("", "hidden"),
 }
@@ -56,7 +56,7 @@ _TAG_GROUPS = (
     "span", "b strong i em u", "small time cite address", "label option",
 )
 
-_ENTRIES = [*REGIONS, *(f"nearest {region}" for region in REGIONS), "landmark", *_TAG_GROUPS]
+_ENTRIES = [*REGIONS, *(f"nearest {region}" for region in REGIONS), "landmark", "inner story", *_TAG_GROUPS]
 BIT = {entry: 1 << place for place, entry in enumerate(_ENTRIES)}
 _NEAREST = sum(BIT[f"nearest {region}"] for region in REGIONS)
 _TAG_BITS = (
@@ -73,6 +73,8 @@ _MARKUP = re.compile(
     re.DOTALL | re.IGNORECASE | re.ASCII,
 )
 _NAMING = re.compile(r"""\b(?:class|id|role|itemprop)\s*=\s*("[^"]*"|'[^']*'|\S+)""", re.IGNORECASE)
+# Names such as "has-sidebar" or "tag-social" tell what an element holds or is about, not what it is.
+_QUALIFIER = re.compile(r"(?<![a-z])(?:has|with|without|no|tag|category)[-_][\w-]+", re.IGNORECASE)
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _HIDING = re.compile(r"""display:\s*none|aria-hidden=["']?true|\shidden(?:=|\s*$|\s+[\w-]+=)""", re.IGNORECASE)
 _OVERLONG_REFERENCE = re.compile(r"&#\d{100,};?")
@@ -158,6 +160,8 @@ class _OpenElements:
                 self.close(around)
         parent = self.stack[-1]
         bits = _element_bits(name, "" if name in ("a", "html", "body") else attributes)
+        if bits & parent.path & BIT["story"]:
+            bits |= BIT["inner story"]
         inherited = parent.path & ~_NEAREST if bits & _NEAREST else parent.path
         self.stack.append(_Element(name, inherited | bits, parent.block_name if name in _INLINE else name))
         self._n_open[name] += 1
@@ -172,7 +176,7 @@ class _OpenElements:
 
 @lru_cache(maxsize=4096)
 def _element_bits(name: str, attributes: str) -> int:
-    words = (word.lower() for value in _NAMING.findall(attributes) for word in _NAME_WORD.findall(value))
+    words = map(str.lower, _NAME_WORD.findall(_QUALIFIER.sub("", " ".join(_NAMING.findall(attributes)))))
     regions = {_REGION_OF_TAG[name]} if name in _REGION_OF_TAG else set()
     named = {_REGION_OF_WORD[word] for word in words if word in _REGION_OF_WORD}
     # The tag outweighs its names, except that comments are often marked up as articles.

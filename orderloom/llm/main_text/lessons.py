@@ -23,6 +23,7 @@ _LEAVES_PER_END = 32
 # A private-use character, no part of any word, that marks the main text of a page made here.
 _MARK = "\ue000"
 _FURNITURE = sum(BIT[region] for region in REGIONS if region != "story")
+_HEADING = BIT["h1"] | BIT["h2 h3 h4 h5 h6"]
 
 # Stock phrases of the parts around an article.
 _PHRASES = {
@@ -36,6 +37,20 @@ _PHRASES = {
     "sharing": ("Share", "Print", "Share this article"),
 }
 
+# The markup around the items and of one item, and at most how many items and words in each.
+_STRUCTURES = (
+    ("{}", "<h2>{}</h2>", 1, 10),
+    ("{}", "<h3>{}</h3>", 1, 10),
+    ("{}", "<div>{}</div>", 1, 40),
+    ("{}", "<pre>{}</pre>", 1, 30),
+    ("<pre>{}</pre>", "<code>{}</code>", 1, 30),
+    ("{}", "<blockquote>{}</blockquote>", 1, 40),
+    ("<blockquote>{}</blockquote>", "<p>{}</p>", 2, 60),
+    ("<ul>{}</ul>", "<li>{}", 10, 30),
+    ("<table>{}</table>", "<tr><td>{0}<td>{0}", 6, 10),
+    ("<figure>{}</figure>", "<figcaption>{}</figcaption>", 1, 10),
+)
+
 
 def lessons(pages: Sequence[str], n_layouts: int, seed: int = 0) -> Iterator[Lesson]:
     """The leaves and labels of the ``pages`` that label themselves, and of ``n_layouts`` new layouts."""
@@ -56,7 +71,7 @@ def lessons(pages: Sequence[str], n_layouts: int, seed: int = 0) -> Iterator[Les
 
 def _in_landmark(leaf: Leaf) -> bool:
     """Whether the leaf is in a landmark and in nothing else; the header of an article may hold its title."""
-    furniture = _FURNITURE & ~BIT["header"] if leaf.path & BIT["h1"] else _FURNITURE
+    furniture = _FURNITURE & ~BIT["header"] if leaf.path & _HEADING else _FURNITURE
     return bool(leaf.path & BIT["landmark"]) and not leaf.path & furniture
 
 
@@ -71,7 +86,8 @@ class _Layout:
     def __init__(self, prose: Sequence[str], rng: random.Random) -> None:
         self.prose, self.rng = prose, rng
         self.style = rng.choice(("semantic", "semantic", "named", "named", "bare", "bare"))
-        self.story_is_named = self.style != "bare" and self._chance(0.8)
+        self.story_is_named = self.style != "bare" and self._chance(0.75)
+        self.story_is_verse = self.story_is_named and self._chance(0.08)
 
     def page(self) -> str:
         before = self._around("header", "notice", "menu", "menu", "form", "advert", "sidebar", chance=0.35)
@@ -87,14 +103,15 @@ class _Layout:
         return self._story() if self._chance(0.04) else f"<html><body>{body}</body></html>"
 
     def _story(self) -> str:
-        title = f"<h1>{_MARK}{self._words(2, 12)}</h1>" if self._chance(0.85) else ""
-        if self.story_is_named and self._chance(0.2):
+        heading = "h1" if self._chance(0.75) else "h2"
+        title = f"<{heading}>{_MARK}{self._words(2, 12)}</{heading}>" if self._chance(0.85) else ""
+        if self.story_is_named and self._chance(0.3):
             title = self._region("header", title + self._inserted("sharing", chance=0.4), named=True)
         inserts = ("advert", "sidebar", "sharing", "form", "notice", "hidden", "menu")
         opening, closing = self.rng.choice([("<p>", "</p>")] * 6 + [("<div>", "</div>"), ("", "<br><br>")])
         blocks = (
             self._story_block(opening, closing) + self._inserted(*inserts, chance=0.02)
-            for _ in range(self.rng.randint(1, 9))
+            for _ in range(self.rng.randint(1, 40 if self._chance(0.06) else 9))
         )
         body = "".join(f"<section>{block}</section>" if self._chance(0.04) else block for block in blocks)
         if self._chance(0.25):
@@ -105,20 +122,19 @@ class _Layout:
         def short() -> str:
             return _MARK + self._words(1, 10)
 
-        text = _MARK + self._paragraph()
+        text = _MARK + (self._words(1, 3) if self.story_is_verse else self._paragraph())
         if self._chance(0.25):
             tag = self.rng.choice(("a", "a", "b", "em", "span", "code", "cite"))
             text = f"{short()} <{tag}>{_MARK}{self._words(1, 4)}</{tag}> {text}"
-        leads = (
-            f"<h2>{short()}</h2>",
-            f"<h3>{short()}</h3>",
-            f"<ul><li>{short()}<li>{short()}<li>{short()}</ul>",
-            f"<blockquote><p>{_MARK}{self._paragraph()}</p></blockquote>",
-            f"<pre>{short()}</pre>",
-            f"<table><tr><td>{short()}<td>{short()}<tr><td>{short()}<td>{short()}</table>",
-            f"<figure><figcaption>{short()}</figcaption></figure>",
-        )
-        return (self.rng.choice(leads) if self._chance(0.25) else "") + opening + text + closing
+        blocks = [opening + text + closing, self._structure() if self._chance(0.3) else ""]
+        return "".join(self.rng.sample(blocks, 2) if self.story_is_named else reversed(blocks))
+
+    def _structure(self) -> str:
+        """A part of the story that is no paragraph."""
+        around, item, most_items, most_words = self.rng.choice(_STRUCTURES)
+        longest = self.rng.choice((3, most_words))
+        items = (item.format(_MARK + self._words(1, longest)) for _ in range(self.rng.randint(1, most_items)))
+        return around.format("".join(items))
 
     def _around(self, *regions: str, chance: float) -> str:
         """Some of ``regions``, to stand outside the story."""
@@ -137,8 +153,12 @@ class _Layout:
         label, maybe = partial(self._label, region), self._maybe
         links, remark = partial(self._links, region), partial(self._remark, apart)
         match region:
+            case _ if apart and not named and self._chance(0.3):
+                content = self._paragraphs()
+            case _ if named and self._chance(0.2):
+                content = "".join(self._teaser() for _ in range(self.rng.randint(1, 2)))
             case _ if apart and self._chance(0.15):
-                content = remark() + maybe(remark())
+                content = maybe(f"<h3>{label()}</h3>") + remark() + maybe(remark())
             case "menu" | "sharing":
                 content = maybe(maybe(f"<span>{label()}</span>")) + links()
             case "header":
@@ -161,6 +181,10 @@ class _Layout:
                 content = maybe(f"<span>{label()}</span> ") + remark() + (maybe(action) if apart else action)
         return self._region(region, content, named)
 
+    def _teaser(self) -> str:
+        """Marked up like a story. Only the part that it stands in tells that it is none."""
+        return self._region("story", self._maybe(f"<h3>{self._words(2, 9)}</h3>") + self._paragraphs(), named=True)
+
     def _comment(self, apart: bool) -> str:
         signature = self.rng.choice(("<b>{}</b>", "<span>{}</span>", "<div><a>{}</a></div>", "<cite>{}</cite>"))
         author = "" if apart and self._chance(0.3) else signature.format(self._words(1, 3))
@@ -197,6 +221,9 @@ class _Layout:
     def _maybe(self, part: str) -> str:
         return part if self._chance(0.5) else ""
 
+    def _paragraphs(self) -> str:
+        return "".join(f"<p>{self._paragraph()}</p>" for _ in range(self.rng.randint(1, 3)))
+
     def _paragraph(self) -> str:
         return escape(" ".join(self.rng.choice(self.prose).replace(_MARK, "_").rsplit(maxsplit=80)[-80:]))
 

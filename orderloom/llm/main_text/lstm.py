@@ -14,6 +14,10 @@ import numpy as np
 from orderloom.llm.arrays import offsets_of
 
 _DIRECTIONS = np.array([[0], [1]])
+_REWEIGH_EVERY = 100
+
+# Unbounded, a cell would grow over a long sequence to values that it never had in training.
+_CELL_LIMIT = 2.0
 
 
 class BiLstm(NamedTuple):
@@ -59,11 +63,12 @@ class BiLstm(NamedTuple):
             np.zeros_like(self.gates), np.zeros_like(self.gate_bias), np.zeros_like(states[:2])
         )
         d_hidden, d_cell = np.zeros((2, 2, len(offsets) - 1, width), embedded.dtype)
-        for items, inputs, opened, candidate, old_cell, squashed in reversed(tape):
+        for items, inputs, opened, candidate, old_cell, cell in reversed(tape):
             live = np.s_[:, : items.shape[1]]
             admit, keep, emit = _thirds(opened)
             d_output = d_hidden[live] + d_states[_DIRECTIONS, items]
-            d_new_cell = d_cell[live] + d_output * emit * (1 - squashed**2)
+            squashed = np.tanh(cell)
+            d_new_cell = (d_cell[live] + d_output * emit * (1 - squashed**2)) * (np.abs(cell) < _CELL_LIMIT)
             d_opened = np.concatenate([d_new_cell * candidate, d_new_cell * old_cell, d_output * squashed], axis=2)
             d_sums = np.concatenate([d_opened * opened * (1 - opened), d_new_cell * admit * (1 - candidate**2)], axis=2)
             d_gates += inputs.mT @ d_sums
@@ -94,11 +99,10 @@ class BiLstm(NamedTuple):
             sums = inputs @ self.gates + self.gate_bias
             opened, candidate = _sigmoid(sums[..., :-width]), np.tanh(sums[..., -width:])
             admit, keep, emit = _thirds(opened)
-            cell = keep * old_cell + admit * candidate
-            squashed = np.tanh(cell)
-            states[_DIRECTIONS, items] = hidden = emit * squashed
+            cell = (keep * old_cell + admit * candidate).clip(-_CELL_LIMIT, _CELL_LIMIT)
+            states[_DIRECTIONS, items] = hidden = emit * np.tanh(cell)
             if tape is not None:
-                tape.append((items, inputs, opened, candidate, old_cell, squashed))
+                tape.append((items, inputs, opened, candidate, old_cell, cell))
         return states
 
     def _read_out(self, states: np.ndarray) -> np.ndarray:
@@ -108,17 +112,24 @@ class BiLstm(NamedTuple):
 def fit(
     examples: Sequence[tuple[np.ndarray, np.ndarray]],
     width: int = 24,
-    steps: int = 450,
+    steps: int = 700,
     batch_size: int = 16,
     learning_rate: float = 0.02,
     seed: int = 0,
 ) -> BiLstm:
-    """Train on sequences of feature rows and their 0 or 1 labels, by Adam with a rate that falls to zero."""
+    """Train on sequences of feature rows and their 0 or 1 labels, by Adam with a rate that falls to zero.
+
+    Most sequences are soon labelled right, so half of each batch is drawn by how wrong the model still is.
+    """
     rng = np.random.default_rng(seed)
     model = BiLstm.random(examples[0][0].shape[1], width, rng)
     means, squares = ([np.zeros_like(array) for array in model] for _ in range(2))
+    chances = None
     for step in range(1, steps + 1):
-        features, labels = zip(*(examples[at] for at in rng.integers(len(examples), size=batch_size)), strict=True)
+        if step % _REWEIGH_EVERY == 0 and step < steps:
+            errors = _worst_errors(model, examples) + 1e-9
+            chances = (errors / errors.sum() + 1 / len(examples)) / 2
+        features, labels = zip(*(examples[at] for at in rng.choice(len(examples), batch_size, p=chances)), strict=True)
         gradient = model.gradient(np.concatenate(features), offsets_of(labels), np.concatenate(labels))
         rate = learning_rate * min(1, 2 - 2 * step / steps)
         for weights, slope, mean, square in zip(model, gradient, means, squares, strict=True):
@@ -128,6 +139,14 @@ def fit(
     return model
 
 
+def _worst_errors(model: BiLstm, examples: Sequence[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
+    """Per sequence, the largest difference between a label and its predicted probability."""
+    features, labels = zip(*examples, strict=True)
+    offsets = offsets_of(labels)
+    predicted = _sigmoid(model.logits(np.concatenate([model.embed(rows) for rows in features]), offsets))
+    return np.maximum.reduceat(np.abs(predicted - np.concatenate(labels)), offsets[:-1]).astype(np.float64)
+
+
 def _steps(offsets: np.ndarray) -> Iterator[np.ndarray]:
     """The items that each direction reads at each step, the longest sequences first."""
     lengths = np.diff(offsets)

@@ -34,6 +34,13 @@ LAYOUTS = {
     "unknown names": f"""
         <div class="k1"><p>{OTHER}</p></div><article>{STORY}</article>
         <div class="k2"><div><p>{OTHER}</p></div><div><p>{OTHER}</p></div></div>""",
+    "qualified names": f"""
+        <div class="site-header">{MENU}</div><div class="post tag-social has-comments">{STORY}</div>
+        <div class="widget-area"><div class="widget-content"><p>{OTHER}</p></div></div>""",
+    "comments with a body": f"""
+        <article>{STORY}</article>
+        <ol class="commentlist"><li><div class="content"><p>{OTHER}</p><p>{OTHER}</p></div></ol>""",
+    "teasers": f"<main><article>{STORY}</article><aside><article><h3>Next</h3><p>{OTHER}</p></article></aside></main>",
     "table": f"<table><tr><td>{MENU}<td>{STORY}</table><div>&copy; 2020 Daily</div>",
 }
 
@@ -80,6 +87,11 @@ def test_the_story_is_found_in_unseen_layouts(model, layout):
     ) == [EXPECTED]
 
 
+def test_a_short_article_keeps_a_title_of_the_second_level(model):
+    page = f"<nav>{MENU}</nav><article><header><h2>{TITLE}</h2></header><p>{FIRST}</p></article><footer>x</footer>"
+    assert main_texts([page], model) == [f"{TITLE}\n{FIRST}"]
+
+
 def test_odd_pages(session, model):
     cases = [(None, ""), ("", ""), (f"<nav>{MENU}</nav>", ""), (LAYOUTS["bare"], EXPECTED), (LAYOUTS["bare"], EXPECTED)]
     cases += [("<article><p> a\n\t<b>b</b>c&nbsp;&lt;é📦<br>d<p>e<a href='", "a bc <é📦\nd\ne")]
