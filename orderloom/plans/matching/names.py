@@ -65,15 +65,18 @@ def _signature_tiles(names: DataFrame) -> DataFrame:
     """
     names = names.repartition(shuffle_partitions(names.sparkSession), "name_id")
     length = F.length("name")
-    deletions = _deletion_signatures(names.where(length <= _LONG_NAME)).distinct()
+    deletions = _deletion_signatures(names.where(length <= _LONG_NAME))
     signatures = deletions.union(_letter_class_signatures(names.where(length > _LONG_NAME - MAX_DISTANCE)))
+    # A name with doubled letters repeats signatures. The aggregates absorb those, which spares a shuffle each.
+    several = (F.min("name_id") < F.max("name_id")).alias("several")
+    counted = signatures.groupBy("signature").agg(F.count("*").alias("count"), several)
     with intermediates() as scope:
-        shared = stage(signatures.groupBy("signature").count().where(F.col("count") > 1))
+        shared = stage(counted.where("several").drop("several"))
         (hot,) = hot_keys(shared, "signature", weight="count")
         tiled = shared.withColumn("n_tiles", F.ceil(F.col("count") / _TILE_SIZE))
         members = lookup(signatures, tiled, "signature", "inner", hot)
         tile = F.pmod(F.xxhash64("name_id"), "n_tiles").alias("tile")
-        return scope.result(members.groupBy("signature", "n_tiles", tile).agg(F.collect_list("name_id").alias("ids")))
+        return scope.result(members.groupBy("signature", "n_tiles", tile).agg(F.collect_set("name_id").alias("ids")))
 
 
 def _candidates(tiles: DataFrame) -> DataFrame:
