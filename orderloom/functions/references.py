@@ -24,7 +24,7 @@ def order_number(order_ref: Column | str, ref_width: int = REF_WIDTH) -> Column:
 
 def line_id(line_ref: Column | str, ref_width: int = REF_WIDTH) -> Column:
     """The number after the order reference and a hyphen; null if anything else stands there."""
-    return _captured_number(F.substr(line_ref, F.lit(ref_width + 1)), r"^-([0-9]{1,9})\z")
+    return _number_after("-", F.substr(line_ref, F.lit(ref_width + 1)))
 
 
 def invoice_base(reference: Column | str, ref_width: int = REF_WIDTH) -> Column:
@@ -39,7 +39,7 @@ def named_order(reference: Column | str, ref_width: int = REF_WIDTH) -> Column:
 
 def payment_number(reference: Column | str, ref_width: int = REF_WIDTH) -> Column:
     """The number after the invoice base and a dot; null if there is none or it is malformed."""
-    return _captured_number(_after_base(reference, ref_width), r"^\.([0-9]{1,9})\z")
+    return _number_after(".", _after_base(reference, ref_width))
 
 
 def has_invalid_payment(reference: Column | str, ref_width: int = REF_WIDTH) -> Column:
@@ -56,5 +56,9 @@ def _after_base(reference: Column | str, ref_width: int) -> Column:
     return F.substr(reference, F.lit(INVOICE_PREFIX_WIDTH + ref_width + 1))
 
 
+def _number_after(mark: str, text: Column) -> Column:
+    return F.when(text.rlike(rf"^[{mark}][0-9]{{1,9}}\z"), F.substring(text, 2, 9).cast("bigint"))
+
+
 def _captured_number(text: Column | str, pattern: str) -> Column:
     return empty_as_null(F.regexp_extract(text, pattern, 1)).try_cast("bigint")

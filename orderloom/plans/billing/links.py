@@ -36,4 +36,5 @@ def with_invoice(
 ) -> DataFrame:
     """Add ``columns`` of the invoice row that each line points to, and ``has_invoice``: true or null."""
     wanted = invoices.select(*INVOICES.key, *columns, F.lit(True).alias("has_invoice"))
-    return lookup(lines, wanted, INVOICES.key, how, hot)
+    # A merge join sorts by the key's columns in turn. The reference tells rows apart, and a load writes in its order.
+    return lookup(lines, wanted, ["inv_reference", "inv_seq"], how, hot)

@@ -32,11 +32,17 @@ def supplier_fields() -> dict[str, Column]:
 
 def supplier_fault() -> Column:
     """Why a feed row's supplier cannot be stored: ``missing_value``, ``too_long`` or null."""
-    texts = FEED_COLUMN_OF | {"contact_number": repair_phones("supp_contact_number")}
+    widths, phones = column_widths(), FEED_COLUMN_OF["contact_number"]
+    # Most phone lists need no repair to be judged: one that starts with a digit keeps it, and upper case
+    # gives at most three characters for two bytes.
+    surely_fits = F.ascii(phones).between(ord("0"), ord("9")) & (
+        F.octet_length(phones) <= widths["contact_number"] * 2 // 3
+    )
+    texts = FEED_COLUMN_OF | {"contact_number": F.when(surely_fits, F.col(phones)).otherwise(repair_phones(phones))}
     required = (F.octet_length(text) for name, text in texts.items() if name in SUPPLIERS.required)
     missing = reduce(or_, (F.zeroifnull(size) == 0 for size in required))
-    too_long = reduce(or_, (F.length(text) > column_widths()[name] for name, text in texts.items()))
-    return F.when(missing, "missing_value").when(too_long, "too_long")
+    over = ((F.octet_length(text) > widths[name]) & (F.length(text) > widths[name]) for name, text in texts.items())
+    return F.when(missing, "missing_value").when(reduce(or_, over), "too_long")
 
 
 def name_key() -> Column:

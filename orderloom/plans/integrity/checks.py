@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from orderloom.model import REF_WIDTH, Tables, TableSpec, column_widths
-from orderloom.operators import HotKeys, hot_keys, lookup, union_of
+from orderloom.operators import HotKeys, hot_keys, lookup, missing_keys, union_of
 from orderloom.session import concurrently
 
 
@@ -37,10 +37,10 @@ def key_text(names: Sequence[str]) -> Column:
 
 
 def orphans(rows: DataFrame, spec: TableSpec, parent_keys: DataFrame, hot: HotKeys) -> DataFrame:
-    """The primary and foreign key of each row whose complete foreign key is not among the distinct ``parent_keys``."""
+    """The primary and foreign key of each row whose complete foreign key is not among the ``parent_keys``."""
     foreign_key = parent_keys.columns
     children = rows.where(is_complete(spec, foreign_key)).select(*dict.fromkeys([*spec.key, *foreign_key]))
-    return lookup(children, parent_keys, foreign_key, "left_anti", hot)
+    return lookup(children, missing_keys(children, parent_keys, foreign_key), foreign_key, "left_semi", hot)
 
 
 def check_not_null(tables: Tables) -> DataFrame:
@@ -90,7 +90,7 @@ def check_foreign_keys(tables: Tables) -> DataFrame:
     """One row per child row and ``missing_key``. A foreign key with a missing part is exempt."""
 
     def check(spec: TableSpec, rows: DataFrame, parent: TableSpec, hot: HotKeys) -> DataFrame:
-        return orphans(rows, spec, tables[parent].select(*parent.key).distinct(), hot).select(
+        return orphans(rows, spec, tables[parent].select(*parent.key), hot).select(
             *_violation(spec, F.lit(f"foreign_key:{parent.name}")), key_text(parent.key).alias("missing_key")
         )
 

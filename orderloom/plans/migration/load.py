@@ -8,6 +8,7 @@ from orderloom.functions.references import parent_ref
 from orderloom.model import INVOICES, ORDER_LINES, ORDERS, REF_WIDTH, SUPPLIERS, Tables
 from orderloom.operators import (
     HotKeys,
+    KeyFilter,
     compacted,
     hot_keys,
     in_order,
@@ -17,7 +18,8 @@ from orderloom.operators import (
     spread_if_small,
     union_of,
 )
-from orderloom.plans.feed.suppliers import supplier_fault, supplier_fields
+from orderloom.plans.feed.cleansing import is_line
+from orderloom.plans.feed.suppliers import FEED_COLUMN_OF, supplier_fault, supplier_fields
 from orderloom.plans.migration import rules
 from orderloom.session import concurrently, step
 from orderloom.sources.scratch import stage
@@ -42,15 +44,17 @@ class FeedLoad:
     @step
     def suppliers(self) -> DataFrame:
         """Every distinct acceptable set of supplier details, numbered from 1 in name order."""
-        variants = self._census.where(F.isnotnull("supplier")).select("supplier.*")
+        as_keyed = self._census.where(F.isnotnull("supplier_name") & F.isnull("reason"))
+        variants = stage(as_keyed.select(*(value.alias(name) for name, value in supplier_fields().items())).distinct())
         name_order = ["supplier_name", "contact_name", "address", "contact_number", F.isnull("email"), "email"]
         return stage(in_order(variants, by=name_order, supplier_id=row_number()).select(*SUPPLIERS.columns))
 
     @step
     def orders(self) -> DataFrame:
         """The first acceptable header of each order. Its total is as stated, not a sum of lines."""
-        first = F.min_by(F.struct(*ORDERS.values), "src_row").alias("first")
-        orders = rules.accepted(self._headers).groupBy("order_ref").agg(first).select("order_ref", "first.*")
+        headers, first = rules.accepted(self._headers), F.min_by(F.struct(*ORDERS.values), "src_row").alias("first")
+        firsts = headers.where("may_repeat").groupBy("order_ref").agg(first).select("order_ref", "first.*")
+        orders = headers.where(~F.col("may_repeat")).select(*ORDERS.columns).unionByName(firsts)
         # In files sorted by date, a report on a period can skip most Parquet pages.
         return orders.sortWithinPartitions("order_date")
 
@@ -73,7 +77,7 @@ class FeedLoad:
 
     def rejected_suppliers(self) -> DataFrame:
         """The feed rows whose supplier details cannot be stored."""
-        return rules.rejected(self._census.select("faulty.*"), SUPPLIERS.name)
+        return rules.rejected(self._census, SUPPLIERS.name)
 
     def rejected_headers(self) -> DataFrame:
         """The headers that give no order."""
@@ -111,24 +115,24 @@ class FeedLoad:
 
     @step
     def _census(self) -> DataFrame:
-        """``n_rows`` per ``key``: an order that rows refer to, or a supplier's name with one set of details.
+        """``n_rows`` and ``n_headers`` per ``key``: an order that rows refer to, or a supplier as keyed.
 
-        Details that can be stored are in ``supplier``. Otherwise each row stands alone, in ``faulty``.
+        A row whose supplier cannot be stored stands alone, with its identifiers, ``reason`` and ``raw`` text.
         """
-        reason = F.col("reason")
-        supplier = F.struct(*(value.alias(name) for name, value in supplier_fields().items()))
-        faulty = F.struct(*rules.identifiers(self._feed), reason, rules.raw_text().alias("raw"))
-        feed = spread_if_small(self._feed, "order_ref")
-        keys = feed.withColumn("reason", supplier_fault()).select(
+        feed = spread_if_small(self._feed, "order_ref").withColumn("reason", supplier_fault())
+        if_faulty = {name: F.col(name) for name in rules.identifiers(feed)} | {"raw": rules.raw_text()}
+        keys = feed.select(
+            (~is_line()).alias("is_header"),
             parent_ref("order_ref", self.ref_width).alias("order_ref"),
-            "supplier_name",
-            F.when(reason.isNull(), supplier).alias("supplier"),
-            F.when(reason.isNotNull(), faulty).alias("faulty"),
+            *FEED_COLUMN_OF.values(),
+            "reason",
+            *(F.when(F.isnotnull("reason"), value).alias(name) for name, value in if_faulty.items()),
         )
-        groups = keys.groupingSets([keys.columns[:1], keys.columns[1:]], *keys.columns)
-        return stage(
-            groups.agg(F.count("*").alias("n_rows")).withColumn("key", F.coalesce("order_ref", "supplier_name"))
+        _, order, *supplier = keys.columns
+        counts = keys.groupingSets([[order], supplier], order, *supplier).agg(
+            F.count("*").alias("n_rows"), F.count_if("is_header").alias("n_headers")
         )
+        return stage(counts.withColumn("key", F.coalesce("order_ref", "supplier_name")))
 
     @step
     def _hot_names_and_orders(self) -> HotKeys:
@@ -136,22 +140,27 @@ class FeedLoad:
 
     @step
     def _headers(self) -> DataFrame:
-        needed = [lambda: self.suppliers, lambda: self._hot_names_and_orders]
-        suppliers, hot = concurrently(self._feed.sparkSession, needed)
-        return stage(rules.assess_headers(self._feed, rules.supplier_directory(suppliers), hot, self.ref_width))
+        """The assessed headers. Only one that ``may_repeat`` an order can still be rejected and need its raw text."""
+        repeated = self._census.where(F.isnotnull("order_ref") & (F.col("n_headers") > 1)).select("order_ref")
+        needed = [lambda: self.suppliers, lambda: self._hot_names_and_orders, lambda: KeyFilter(repeated)]
+        suppliers, hot, repeats = concurrently(self._feed.sparkSession, needed)
+        headers = rules.assess_headers(self._feed, rules.supplier_directory(suppliers), hot, self.ref_width)
+        raw = F.when(F.isnotnull("reason") | F.col("may_repeat"), F.col("raw"))
+        return stage(repeats.mark(headers, "may_repeat").withColumn("raw", raw))
 
     @step
     def _settled_headers(self) -> DataFrame:
         """The assessed headers, with all but the first acceptable one of an order rejected."""
-        acceptable = self._headers.where(F.isnull("reason"))
-        firsts = acceptable.groupBy("order_ref").agg(F.min("src_row").alias("first_row"), F.count("*").alias("n"))
-        settled = lookup(acceptable, stage(firsts.where(F.col("n") > 1)), "order_ref", hot=self._hot_names_and_orders)
+        contested = F.isnull("reason") & F.col("may_repeat")
+        rivals = self._headers.where(contested)
+        firsts = rivals.groupBy("order_ref").agg(F.min("src_row").alias("first_row"), F.count("*").alias("n"))
+        settled = lookup(rivals, stage(firsts.where(F.col("n") > 1)), "order_ref", hot=self._hot_names_and_orders)
         settled = settled.withColumn("reason", F.when(F.col("src_row") > F.col("first_row"), "duplicate_key"))
-        return settled.drop("first_row", "n").unionByName(self._headers.where(F.isnotnull("reason")))
+        return settled.drop("first_row", "n").unionByName(self._headers.where(~contested))
 
     @step
     def _assessed_lines(self) -> DataFrame:
-        missing = missing_keys(self._census, rules.accepted(self._headers).select("order_ref").distinct(), "order_ref")
+        missing = missing_keys(self._census, rules.accepted(self._headers), "order_ref")
         return rules.assess_lines(self._feed, missing, self._hot_names_and_orders, self.ref_width)
 
     @step

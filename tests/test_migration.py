@@ -142,6 +142,14 @@ def test_bad_rows_are_quarantined_with_their_raw_text_while_the_rest_replaces_th
     assert contents(store.tables()) == contents(tables)
 
 
+def test_phones_are_judged_as_they_are_after_repair(spark):
+    # Made up for the test: lists that repair empties, shortens to fit, or lengthens by their upper case.
+    phones = {1: " . ", 2: "1 " * 50, 3: "1" * 51, 4: "1" + "\u0390" * 16, 5: "1" + "\u0390" * 17}
+    load = FeedLoad(feed(spark, {row: {"supp_contact_number": text} for row, text in phones.items()}), WIDTH)
+    rejected = sorted_tuples(load.rejected_suppliers(), "src_row", "reason", "supp_contact_number")
+    assert rejected == [(1, "missing_value", phones[1]), (3, "too_long", phones[3]), (5, "too_long", phones[5])]
+
+
 def test_strict_load_names_the_broken_rules_and_leaves_the_tables_alone(spark, tables, store):
     broken = feed(spark, {2: {"order_line_amount": "12x"}, 11: {"supp_contact_name": ""}})
     with pytest.raises(jobs.LoadRefused, match="2 feed rows.*order_lines:bad_amount x 1") as refusal:

@@ -8,12 +8,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from orderloom.operators import (
+    KeyFilter,
     concatenate_sorted,
     connected_components,
     following,
     in_order,
     latest_per_key,
     lookup,
+    missing_keys,
     previous,
     row_number,
     running_sum,
@@ -152,3 +154,19 @@ def test_components_of_a_long_chain_a_star_a_cycle_and_pairs(request, session):
         found[component].append(node)
     assert sorted(found.values()) == [[-2, -1], list(chain), list(star), list(cycle)]
     assert all(component in nodes for component, nodes in found.items())
+
+
+@pytest.mark.parametrize(("n_bits", "most_marked"), [(1 << 25, 101), (100, 1_000)])
+def test_a_key_filter_marks_every_row_with_one_of_its_keys_however_full_it_is(crowded, n_bits, most_marked):
+    rows = crowded.range(1_000).selectExpr("id", "nullif(string(id), '0') AS name", "nullif(id % 3, 0) AS part")
+    keys = rows.where("id % 10 = 0").drop("id")
+    marks = tuples(KeyFilter(keys.union(keys), n_bits).mark(rows, "marked"), "id", "marked")
+    assert sorted(number for number, _ in marks) == list(range(1_000))
+    assert all(marked for number, marked in marks if number % 10 == 0)
+    assert sum(marked for _, marked in marks) <= most_marked
+
+
+def test_missing_keys_are_listed_once_and_a_null_part_matches_nothing(crowded):
+    rows = frame(crowded, "seq int, ref string", [(1, "a"), (1, "a"), (2, "a"), (2, "a"), (None, "a")])
+    table = frame(crowded, "ref string, seq bigint", [("a", 1), ("a", 1), ("b", 2), ("a", None)])
+    assert sorted(tuples(missing_keys(rows, table, ["seq", "ref"])), key=str) == [(2, "a"), (None, "a")]

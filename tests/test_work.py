@@ -7,10 +7,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from orderloom.catalog import QUERIES
-from orderloom.model import UPDATE_SCHEMA
+from orderloom.model import FEED_COLUMNS, UPDATE_SCHEMA
+from orderloom.plans.integrity.checks import count_violations
 from orderloom.plans.matching import names
 from orderloom.plans.merge import jobs
 from orderloom.plans.merge.updates import UpdateMerge
+from orderloom.plans.migration.load import FeedLoad
 from orderloom.sources.data_folder import QUERY_STAMP, feed_updates, stored_tables
 from orderloom.sources.scratch import stage
 from orderloom.streaming import totals
@@ -26,6 +28,20 @@ def session_with(spark, **settings):
     return session
 
 
+def long_feed(spark, **columns: str):
+    """A staged feed, made up for the tests, of 4,000 orders with four lines each; ``columns`` are SQL."""
+    values = dict.fromkeys(FEED_COLUMNS, "NULL") | {
+        "order_ref": "format_string('PO%010d', id DIV 5) || IF(id % 5 = 0, '', '-' || (id % 5))",
+        "supplier_name": "'Supplier ' || (id DIV 5 % 10)",
+        "supp_contact_name": "'Ann Lee'",
+        "supp_address": "'1 Port Rd'",
+        "supp_contact_number": "'412 335O'",
+        "order_line_amount": "IF(id % 5 = 0, NULL, '10')",
+    }
+    texts = (f"string({value}) AS {name}" for name, value in (values | columns).items())
+    return stage(spark.range(20_000).selectExpr("id AS src_row", *texts))
+
+
 @pytest.mark.parametrize(
     ("name", "most_scans", "staged_column", "most_stagings"),
     [
@@ -52,6 +68,19 @@ def test_jobs_do_not_repeat_their_work(spark, small_dir, name, most_scans, stage
     assert not [join for sample in trace.nodes("Sample ") for join in trace.nodes("Join", under=sample)]
 
 
+def test_raw_text_is_staged_only_for_headers_that_can_be_rejected(spark):
+    load = FeedLoad(long_feed(spark, order_ref="format_string('PO%010d', greatest(id DIV 5, 1))"))
+    assert sorted(tuples(load._headers.where(F.isnotnull("raw")), "src_row")) == [(0,), (5,)]
+    assert tuples(load.rejected_headers(), "src_row", "reason", "supp_address") == [(5, "duplicate_key", "1 Port Rd")]
+    assert load.orders.count() == 3_999
+
+
+def test_valid_tables_are_checked_without_sorting_their_keys(spark, medium_dir):
+    tables = stored_tables(session_with(spark, autoBroadcastJoinThreshold="4k"), medium_dir)
+    trace = Trace(spark, lambda: count_violations(tables))
+    assert trace.rows_read("po_lines") > 0 and not trace.nodes("SortMergeJoin")
+
+
 def test_a_small_batch_shuffles_no_stored_order_keys(spark, small_dir, tmp_path):
     session = session_with(spark, autoBroadcastJoinThreshold="100k")
     stored = stored_tables(session, small_dir)
