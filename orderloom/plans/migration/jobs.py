@@ -23,7 +23,7 @@ from orderloom.model import (
     Tables,
     TableSpec,
 )
-from orderloom.operators import compacted
+from orderloom.operators import KeyFilter, compacted, spread_if_small
 from orderloom.plans.feed.jobs import stage_extract
 from orderloom.plans.integrity.checks import count_violations
 from orderloom.plans.migration.load import FeedLoad
@@ -69,9 +69,9 @@ def migrate(feed: DataFrame, target: str, stamp: LoadStamp, ref_width: int = REF
     with intermediates() as scope, Store(feed.sparkSession, target).publishing() as release:
         _log.info("assessing the feed")
         load = FeedLoad(feed, ref_width)
-        rejects = load.rejects()
         if strict:
-            _refuse_if_any(rejects.where("fatal"), scope)
+            _refuse_if_any(load.fatal_rejects(), scope)
+        rejects = load.rejects()
         _log.info("numbering lines and invoices, and writing to %s", release.folder)
         stamped = {spec.name: stamp.apply(rows, spec) for spec, rows in load.tables().with_specs()}
         release.write(stamped | {REJECTS: rejects})
@@ -117,8 +117,11 @@ def quarantine_rejects(feed: DataFrame, output: str, ref_width: int = REF_WIDTH)
 
 
 def without_fatal_rows(feed: DataFrame, rejects: DataFrame) -> DataFrame:
-    """The part of a refused feed that can be submitted again as it is."""
-    return stage(feed.join(rejects.where("fatal").select("src_row"), "src_row", "left_anti"))
+    """The part of a refused feed that can be submitted again as it is. It goes on reading ``feed``."""
+    fatal = rejects.where("fatal").select("src_row")
+    rows = KeyFilter(fatal).mark(spread_if_small(feed, "src_row"), "_suspect")
+    cleared = stage(rows.where("_suspect").join(fatal, "src_row", "left_anti"))
+    return rows.where(~F.col("_suspect")).unionByName(cleared).drop("_suspect")
 
 
 def refuse_if_malformed(extract: Extract) -> None:

@@ -92,6 +92,20 @@ class FeedLoad:
         parts = [self.rejected_suppliers, self.rejected_headers, self.rejected_lines]
         return compacted(union_of(concurrently(self._feed.sparkSession, parts)))
 
+    def fatal_rejects(self) -> DataFrame:
+        """The quarantine records of the rows that break a rule, staged.
+
+        Every row is assessed. But once a supplier or a header is at fault, nothing is going to be
+        loaded all-or-nothing, so the acceptable lines are not kept.
+        """
+        early = union_of(concurrently(self._feed.sparkSession, [self.rejected_suppliers, self.rejected_headers]))
+        if early.isEmpty():
+            lines = self._lines
+        else:
+            # No filter is pushed through a generator; below it, one would parse each amount many times over.
+            lines = self._assessed_lines.withColumn("reason", F.explode(F.array("reason")))
+        return stage(compacted(early.unionByName(rules.rejected(lines, ORDER_LINES.name)).where("fatal")))
+
     def control_totals(self) -> DataFrame:
         """Rows and amounts per kind of row that were ``loaded``, ``rejected`` or an ``orphan``."""
         reason, invoiced = F.col("reason"), F.isnotnull("inv_reference")

@@ -16,12 +16,13 @@ class Trace:
         start = self._flushed_size(spark, log)
         job()
         self._flushed_size(spark, log)
-        self._plans, self._metrics = {}, Counter()
+        self._plans, self._metrics, self.rows_written = {}, Counter(), 0
         with log.open("rb") as lines:
             lines.seek(start)
             for event in map(json.loads, lines):
                 if "sparkPlanInfo" in event:
                     self._plans[event["executionId"]] = event["sparkPlanInfo"]
+                self.rows_written += event.get("Task Metrics", {}).get("Output Metrics", {}).get("Records Written", 0)
                 for metric in event.get("Task Info", {}).get("Accumulables", []):
                     if metric.get("Metadata") == "sql":
                         self._metrics[metric["ID"]] += int(metric["Update"])

@@ -160,6 +160,12 @@ def test_strict_load_names_the_broken_rules_and_leaves_the_tables_alone(spark, t
     assert len(store.releases()) == 1 and contents(store.tables()) == contents(tables)
 
 
+def test_one_bad_line_is_enough_to_refuse_a_strict_load(spark, tmp_path):
+    with pytest.raises(jobs.LoadRefused) as refusal:
+        jobs.migrate(feed(spark, {2: {"order_line_amount": "12x"}}), str(tmp_path), STAMP, WIDTH, strict=True)
+    assert tuples(refusal.value.rejects, "src_row", "reason", "order_line_amount") == [(2, "bad_amount", "12x")]
+
+
 def test_row_order_and_junk_in_fields_that_are_not_loaded_change_nothing(crowded, tables, tmp_path):
     junk = {14: {"order_line_amount": "12x"}, 10: {"invoice_amount": "12x"}, 2: {"order_total_amount": "12x"}}
     shuffled = feed(crowded, junk).repartition(5, "order_status").sortWithinPartitions(F.desc("src_row"))

@@ -12,6 +12,7 @@ from orderloom.plans.integrity.checks import count_violations
 from orderloom.plans.matching import names
 from orderloom.plans.merge import jobs
 from orderloom.plans.merge.updates import UpdateMerge
+from orderloom.plans.migration.jobs import LoadRefused, migrate, without_fatal_rows
 from orderloom.plans.migration.load import FeedLoad
 from orderloom.sources.data_folder import QUERY_STAMP, feed_updates, stored_tables
 from orderloom.sources.scratch import stage
@@ -81,6 +82,22 @@ def test_valid_tables_are_checked_without_sorting_their_keys(spark, medium_dir):
     assert trace.rows_read("po_lines") > 0 and not trace.nodes("SortMergeJoin")
 
 
+def test_refusing_and_resubmitting_a_feed_writes_none_of_its_good_lines(spark, tmp_path):
+    def refuse():
+        with pytest.raises(LoadRefused, match="2 feed rows.*bad_amount x 1.*missing_value x 1") as refusal:
+            migrate(feed, str(tmp_path), QUERY_STAMP, strict=True)
+        kept = tuples(without_fatal_rows(feed, refusal.value.rejects))
+        assert sorted(kept) == sorted(tuples(feed.where("src_row NOT IN (7, 13)")))
+
+    feed = long_feed(
+        session_with(spark, autoBroadcastJoinThreshold=-1),
+        supp_address="IF(id = 7, NULL, '1 Port Rd')",
+        order_line_amount="CASE WHEN id = 13 THEN '12x' WHEN id % 5 > 0 THEN '10' END",
+    )
+    trace = Trace(spark, refuse)
+    assert 0 < trace.rows_written < 10_000
+
+
 def test_a_small_batch_shuffles_no_stored_order_keys(spark, small_dir, tmp_path):
     session = session_with(spark, autoBroadcastJoinThreshold="100k")
     stored = stored_tables(session, small_dir)
