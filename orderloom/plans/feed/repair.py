@@ -3,10 +3,10 @@
 from string import ascii_lowercase, ascii_uppercase
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.operators import lookup
+from orderloom.operators import KeyFilter, lookup
 from orderloom.plans.feed.suppliers import FEED_COLUMN_OF, name_key, supplier_fields, supplier_golden_records
 from orderloom.sources.scratch import stage
 
@@ -24,22 +24,39 @@ def repair_feed(feed: DataFrame) -> Repair:
     One stray address makes a supplier's name ambiguous and blocks all its orders with their lines,
     so this recovers far more rows than it touches. Amounts and dates are never guessed, and nothing is
     replaced by a value that would not fit its column.
+
+    Each spelling of a supplier is compared with its record once. Only rows that may need a correction
+    are joined to the records; all others pass from the feed to the result without a shuffle.
     """
-    records = supplier_golden_records(feed, storable_only=True)
-    golden = records.select("name_key", F.struct(*FEED_COLUMN_OF).alias("golden"))
-    rows = lookup(feed.withColumn("name_key", name_key()), stage(golden), "name_key")
+    details = list(FEED_COLUMN_OF.values())
+    spellings = stage(feed.groupBy(*details).count())
+    records = supplier_golden_records(spellings, storable_only=True, weight="count")
+    golden = stage(records.select("name_key", F.struct(*FEED_COLUMN_OF).alias("golden")))
+
+    def with_golden(rows: DataFrame) -> DataFrame:
+        return lookup(rows.withColumn("name_key", name_key()), golden, "name_key")
+
+    new_details = {
+        FEED_COLUMN_OF[name]: _if_different(own, F.col("golden")[name]) for name, own in supplier_fields().items()
+    }
+    stray = with_golden(spellings).where(F.coalesce(*new_details.values()).isNotNull()).select(*details)
+    marked = KeyFilter(stray).mark(feed, "_stray")
+    suspect = F.col("_stray") | ~F.upper(F.trim("order_ref")).eqNullSafe(F.col("order_ref"))
+    rows = with_golden(stage(marked.where(suspect)))
 
     # Only A to Z: the upper case of another letter may be longer.
     tidy_ref = F.translate(F.trim("order_ref"), ascii_lowercase, ascii_uppercase)
-    compared = {"order_ref": (F.col("order_ref"), tidy_ref)}
-    compared |= {FEED_COLUMN_OF[name]: (own, F.col("golden")[name]) for name, own in supplier_fields().items()}
-    new_values = {name: F.when(~better.eqNullSafe(own), better) for name, (own, better) in compared.items()}
-
+    new_values = {"order_ref": _if_different(F.col("order_ref"), tidy_ref)} | new_details
+    repaired = rows.withColumns({name: F.coalesce(new, name) for name, new in new_values.items()})
     cells = (
         F.struct(F.lit(name).alias("column_name"), F.col(name).alias("old_value"), new.alias("new_value"))
         for name, new in new_values.items()
     )
     return Repair(
-        rows.withColumns({name: F.coalesce(new, name) for name, new in new_values.items()}).select(*feed.columns),
+        marked.where(~suspect).select(*feed.columns).union(repaired.select(*feed.columns)),
         rows.select("src_row", F.inline(F.array(*cells))).where(F.isnotnull("new_value")),
     )
+
+
+def _if_different(own: Column, better: Column) -> Column:
+    return F.when(~better.eqNullSafe(own), better)

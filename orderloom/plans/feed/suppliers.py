@@ -82,16 +82,17 @@ def supplier_conflicts(feed: DataFrame) -> DataFrame:
     )
 
 
-def supplier_golden_records(feed: DataFrame, storable_only: bool = False) -> DataFrame:
+def supplier_golden_records(feed: DataFrame, storable_only: bool = False, weight: str | None = None) -> DataFrame:
     """One record per name, case and spacing aside; each field takes the value on the most rows.
 
-    With ``storable_only``, a value too long for its column gets no vote.
+    With ``storable_only``, a value too long for its column gets no vote. A feed that is already
+    counted names its ``weight`` column.
     """
     fields = supplier_fields()
     variants = (
         feed.where(F.trim("supplier_name") != "")
         .groupBy(*(value.alias(name) for name, value in fields.items()))
-        .count()
+        .agg(F.sum(weight or F.lit(1)).alias("count"))
         .withColumn("name_key", name_key())
     )
     votes = (

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from orderloom.catalog import QUERIES
 from orderloom.model import FEED_COLUMNS, UPDATE_SCHEMA
+from orderloom.plans.feed.jobs import write_repaired_feed
 from orderloom.plans.integrity.checks import count_violations
 from orderloom.plans.matching import names
 from orderloom.plans.merge import jobs
@@ -98,6 +99,19 @@ def test_refusing_and_resubmitting_a_feed_writes_none_of_its_good_lines(spark, t
     assert 0 < trace.rows_written < 10_000
 
 
+def test_a_repair_shuffles_no_row_that_is_already_right(spark, tmp_path):
+    def repair():
+        repaired, corrections = map(tuples, write_repaired_feed(feed, str(tmp_path)))
+        assert sorted(corrections) == [(7, "supp_address", None, "1 Port Rd"), (8, "supp_address", "", "1 Port Rd")]
+        assert sorted(repaired) == keyed_right
+
+    keyed_right = sorted(tuples(long_feed(spark)))
+    session = session_with(spark, autoBroadcastJoinThreshold=-1)
+    feed = long_feed(session, supp_address="CASE id WHEN 7 THEN NULL WHEN 8 THEN '' ELSE '1 Port Rd' END")
+    trace = Trace(spark, repair)
+    assert trace.total(trace.nodes("Exchange"), "shuffle records written") < 2_000
+
+
 def test_a_small_batch_shuffles_no_stored_order_keys(spark, small_dir, tmp_path):
     session = session_with(spark, autoBroadcastJoinThreshold="100k")
     stored = stored_tables(session, small_dir)
