@@ -14,7 +14,8 @@ SESSION_FOR = {"small_dir": "spark", "hostile_dir": "crowded", "empty_dir": "spa
 @pytest.fixture(scope="module")
 def results(request):
     """The selected cases, started together because one small query leaves most cores idle."""
-    cases = [item.callspec.params for item in request.session.items if "results" in item.fixturenames]
+    own = [item for item in request.session.items if item.module is request.module]
+    cases = [item.callspec.params for item in own if "results" in item.fixturenames]
 
     def run(name, spark, data_dir):
         return QUERIES[name](spark, data_dir).toArrow()
