@@ -31,7 +31,9 @@ def flatten_to_feed(tables: Tables) -> DataFrame:
     )
     hot_orders, hot_invoices = hot_links(tables.order_lines)
     billed = with_invoice(tables.order_lines, tables.invoices, *INVOICES.values, hot=hot_invoices)
-    lines = with_order(billed, orders, *FEED_COLUMN_OF.values(), hot=hot_orders).select(
+    supplied = with_order(billed, orders, *FEED_COLUMN_OF.values(), hot=hot_orders)
+    # A reload numbers lines with equal references by their position, which a join may have reversed.
+    lines = supplied.sortWithinPartitions("order_ref", "ord_line_seq").select(
         *FEED_COLUMN_OF.values(),
         F.concat_ws("-", "order_ref", "order_ref_line_id").alias("order_ref"),
         F.col("line_description").alias("order_description"),
