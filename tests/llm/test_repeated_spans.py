@@ -4,13 +4,14 @@ import os
 import random
 import re
 from collections import Counter
+from hashlib import sha256
 
 import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from orderloom.llm import repeated_spans
+from orderloom.llm import queries, repeated_spans
 from orderloom.llm.suffix_array import permuted_lcp, suffix_array
 from tests.llm.support import documents, ordered, prose, with_clashing_columns
 from tests.support import tuples
@@ -73,6 +74,25 @@ def test_a_passage_in_many_documents_is_cut_again_without_loss(session):
     assert_equals_counting(session, [*rows, rows[0]], 48, shard_bytes=2_000, crowded_from=3)
 
 
+def test_the_query_cuts_by_bytes_not_words_and_reports_the_input_length(session, tmp_path):
+    # Both made-up passages have 60 words, of 599 and 299 bytes.
+    long, short = (" ".join(f"{stem}{number:02}" for number in range(60)) for stem in ("passage", "ab"))
+    rows = [(1, f"é({long})"), (2, f"[{long}]"), (3, f"({short})"), (4, f"[{short}]"), (5, long.upper()), (6, None)]
+    documents(session, rows).write.parquet(f"{tmp_path}/documents.parquet")
+    expected = [
+        (1, 603, 599, 1, "é()"),
+        (2, 601, 599, 1, "[]"),
+        (3, 301, 0, 0, f"({short})"),
+        (4, 301, 0, 0, f"[{short}]"),
+        (5, 599, 0, 0, long.upper()),
+        (6, 0, 0, 0, ""),
+    ]
+    cut = queries.cut_repeated_spans(session, str(tmp_path))
+    assert sorted(tuples(cut, "doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256")) == [
+        (*counts, sha256(kept.encode()).hexdigest()) for *counts, kept in expected
+    ]
+
+
 def test_an_empty_table_loses_nothing(session):
     assert_equals_counting(session, [], 400)
 
